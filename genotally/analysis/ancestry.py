@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from genotally.analysis.evaluation import NO_SPREAD
-from genotally.analysis.study_matrix import StudyMatrix, distinct_variants, universal_variants
+from genotally.analysis.study_matrix import StudyMatrix, universal_variants
 from genotally.analysis.subjects import with_group_counts
+from genotally.functions.variants import canonical_id
 from genotally.operators.cohorts import for_each_cohort, persons_of
-from genotally.operators.records import with_calls
-from genotally.operators.scoring import SCORE_KEY, weighted_sums
-from genotally.runtime.batches import MISSING, row_means
+from genotally.operators.records import passing_autosomes, with_calls
+from genotally.operators.scoring import SCORE_KEY, weighted_sums, with_terms
+from genotally.runtime.cells import MISSING, row_means
 from genotally.runtime.scratch import checkpoint
 from genotally.schemas import PERSON, VARIANT
 
@@ -142,14 +143,16 @@ def classify_persons(genotypes: DataFrame, samples: DataFrame, model: CohortMode
     A cohort's log-likelihood is a score that weighs each allele by its log frequency there, so it
     is computed like any score. Missing calls are left out, never filled.
     """
-    alleles = F.create_map(
-        F.lit("alt"), F.log("alt_freq"), F.lit("ref"), F.log1p(-F.col("alt_freq"))
+    log_frequencies = {"alt_allele": F.log("alt_freq"), "ref_allele": F.log1p(-F.col("alt_freq"))}
+    alleles = [
+        F.struct(F.col(allele).alias("effect_allele"), beta.alias("beta"))
+        for allele, beta in log_frequencies.items()
+    ]
+    weights = model.frequencies.where(F.col("ref_allele") != F.col("alt_allele")).select(
+        canonical_id().alias("variant_id"), F.col("cohort").alias("label"), F.inline(F.array(alleles))
     )
-    weights = model.frequencies.select(
-        *VARIANT, F.col("cohort").alias("label"), F.explode(alleles).alias("status", "beta")
-    )
-    used = distinct_variants(genotypes).join(weights, list(VARIANT))
-    likelihoods = weighted_sums(used, genotypes, samples, ["label"])
+    renamed = passing_autosomes(genotypes).withColumn("variant_id", canonical_id())
+    likelihoods = weighted_sums(with_terms(renamed, weights, ["label"]), samples, ["label"])
 
     persons = persons_of(samples)
     candidates = for_each_cohort(persons, model.cohorts, name="label").join(

@@ -8,19 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genotally.operators.cohorts import list_keys, persons_of
-from genotally.operators.matching import used_weights
-from genotally.operators.records import RECORD_SITE, with_calls
+from genotally.operators.cohorts import merged_samples, persons_of
+from genotally.operators.matching import extract_variants
+from genotally.operators.merging import align_calls
 from genotally.operators.regions import RegionIndex, usable_regions
-from genotally.operators.scoring import weighted_sums
-from genotally.runtime.batches import (
-    BLOCK_CELLS,
-    MISSING,
-    call_blocks,
-    call_matrix,
-    centered_calls,
-    keyed_batch,
-)
+from genotally.operators.scoring import used_terms, weighted_sums, with_terms
+from genotally.operators.weights import usable_weights
+from genotally.runtime.batches import BLOCK_CELLS, call_blocks, keyed_batch, runs
+from genotally.runtime.broadcasts import lookup_table
+from genotally.runtime.cells import call_matrix, centered_calls
+from genotally.schemas import SHARD
 
 P_VALUE_THRESHOLDS = ("5e-8", "1e-5", "0.001", "0.05", "0.5", "1")
 
@@ -32,19 +29,28 @@ _CANDIDATE = np.dtype(
 
 def scores_by_chromosome(genotypes: DataFrame, samples: DataFrame, weights: DataFrame) -> DataFrame:
     """`weighted_sums` per list and `chrom`. A person's shares add up to their whole score."""
-    used = used_weights(weights, genotypes)
-    return weighted_sums(used, genotypes, samples, ["list_name", "chrom"])
+    rows = with_terms(genotypes, usable_weights(weights))
+    return weighted_sums(rows, samples, ["list_name", "chrom"])
 
 
 def scores_by_region_set(
     genotypes: DataFrame, samples: DataFrame, weights: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """`weighted_sums` per list and `region_set`. A weight counts once in each set that holds it."""
-    used = used_weights(weights, genotypes).select(
-        *RECORD_SITE, "list_name", "line_id", "beta", "status"
+    sites = extract_variants(genotypes, weights).select("chrom", "pos").distinct()
+    memberships = (
+        RegionIndex(usable_regions(regions), labels=["region_set"])
+        .label(sites)
+        .groupBy("chrom", "pos")
+        .agg(F.collect_set("region_set").alias("region_sets"))
+    )
+    terms_per_set = F.transform(
+        "region_sets", lambda name: F.transform("terms", lambda term: term.withField("region_set", name))
     )
-    in_sets = RegionIndex(usable_regions(regions), labels=["region_set"]).label(used).distinct()
-    return weighted_sums(in_sets, genotypes, samples, ["list_name", "region_set"])
+    rows = with_terms(genotypes, usable_weights(weights))
+    rows = rows.join(lookup_table(memberships), ["chrom", "pos"])
+    rows = rows.withColumn("terms", F.flatten(terms_per_set))
+    return weighted_sums(rows, samples, ["list_name", "region_set"])
 
 
 def scores_by_threshold(
@@ -53,19 +59,17 @@ def scores_by_threshold(
     weights: DataFrame,
     thresholds: Sequence[str] = P_VALUE_THRESHOLDS,
 ) -> DataFrame:
-    """Every person's `n_weights` and `score_sum` at every threshold, for one list with `p_value`."""
+    """Each person's `n_weights` and `score_sum` at every threshold, for one list with `p_value`."""
     threshold = F.explode(F.lit(list(thresholds)))
     significant = (
-        used_weights(weights, genotypes)
+        usable_weights(weights)
         .withColumn("threshold", threshold)
         .where(F.col("p_value") <= F.col("threshold").cast("double"))
     )
+    sums = weighted_sums(with_terms(genotypes, significant, ["threshold"]), samples, ["threshold"])
     grid = persons_of(samples).withColumn("threshold", threshold)
-    return (
-        grid.join(weighted_sums(significant, genotypes, samples, ["threshold"]), grid.columns, "left")
-        .select(*grid.columns, "n_weights", "score_sum")
-        .fillna(0)
-    )
+    filled = grid.join(sums, grid.columns, "left").fillna(0)
+    return filled.select(*grid.columns, "n_weights", "score_sum")
 
 
 def top_contributions(
@@ -77,70 +81,67 @@ def top_contributions(
     that agree to nine decimals tie, and the earlier line goes first. Each task keeps only its own
     best for each person, so the matrix is never exploded.
     """
-    shard = list_keys(samples)
-    used = used_weights(weights, genotypes).select(
-        *RECORD_SITE, "list_name", "line_id", "beta", (F.col("status") == "alt").alias("counts_alt")
-    )
-    candidates = with_calls(used, genotypes).mapInArrow(
-        partial(_best_in_task, [*shard, "list_name"], count),
-        "".join(f"{key} string, " for key in shard)
-        + "list_name string, sample_idx long, priority double, line_id long, effect_count int, "
-        + "contribution double",
+    rows = with_terms(genotypes, usable_weights(weights), ["list_name", "line_id"])
+    rows = align_calls(rows.select(*SHARD, "ref_allele", "alt_allele", "terms", "gt"), samples)
+    candidates = rows.mapInArrow(
+        partial(_best_in_task, count),
+        "cohort string, list_name string, sample_idx long, priority double, line_id long, "
+        "effect_count int, contribution double",
     )
-    person = persons_of(samples).columns
-    rank = F.row_number().over(Window.partitionBy(*person, "list_name").orderBy("priority", "line_id"))
+    ranking = Window.partitionBy("cohort", "list_name", "sample_idx").orderBy("priority", "line_id")
     return (
-        candidates.join(samples, [*shard, "sample_idx"])
-        .withColumn("contribution_rank", rank)
+        candidates.withColumn("contribution_rank", F.row_number().over(ranking))
         .where(F.col("contribution_rank") <= count)
-        .select(*person, "list_name", "contribution_rank", "line_id", "effect_count", "contribution")
+        .join(merged_samples(samples), ["cohort", "sample_idx"])
         .join(weights.select("list_name", "line_id", "variant_id"), ["list_name", "line_id"])
+        .drop("sample_idx", "priority")
     )
 
 
-def _best_in_task(
-    keys: list[str], count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _best_in_task(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     best: dict[tuple, np.ndarray] = {}
     n_held = 0
-    for key, block in call_blocks(batches, keys):
-        candidates = _best_in_block(block, count)
-        if key in best:
-            both = np.hstack([best[key], candidates])
-            order = np.lexsort((both["line_id"], both["priority"]))
-            candidates = np.take_along_axis(both, order[:, :count], axis=1)
-        else:
-            n_held += candidates.size
-        best[key] = candidates
-        if n_held > BLOCK_CELLS:
-            yield from _as_batches(best, keys)
-            best, n_held = {}, 0
-    yield from _as_batches(best, keys)
-
-
-def _best_in_block(block: pa.RecordBatch, count: int) -> np.ndarray:
-    """A samples-by-`count` table of candidates. Priority 0 marks an empty place; lower is better."""
-    order = np.argsort(block["line_id"].to_numpy())
-    line_id, beta, counts_alt = (
-        block[name].to_numpy(zero_copy_only=False)[order] for name in ("line_id", "beta", "counts_alt")
-    )
-    calls = call_matrix(block["gt"])[order]
-    copies = np.where(counts_alt[:, None] | (calls == MISSING), calls, 2 - calls)
-    contribution = np.ascontiguousarray((beta[:, None] * centered_calls(copies)).T)
+    for cohort, block in call_blocks(batches, ["cohort"]):
+        calls = call_matrix(block["gt"])
+        centered = np.ascontiguousarray(centered_calls(calls).T)
+        terms = used_terms(block).sort_by([("list_name", "ascending"), ("line_id", "ascending")])
+        for list_name, list_terms in runs(terms, ["list_name"]):
+            key, candidates = cohort + list_name, _best_of(list_terms, calls, centered, count)
+            if key in best:
+                both = np.hstack([best[key], candidates])
+                order = np.lexsort((both["line_id"], both["priority"]))
+                candidates = np.take_along_axis(both, order[:, :count], axis=1)
+            else:
+                n_held += candidates.size
+            best[key] = candidates
+            if n_held > BLOCK_CELLS:
+                yield from _as_batches(best)
+                best, n_held = {}, 0
+    yield from _as_batches(best)
+
+
+def _best_of(
+    terms: pa.RecordBatch, calls: np.ndarray, centered: np.ndarray, count: int
+) -> np.ndarray:
+    """A persons-by-`count` table of candidates. Lower priorities are better; 0 marks no entry."""
+    row, sign, beta, line_id = (terms[name].to_numpy() for name in ("row", "sign", "beta", "line_id"))
+    contribution = centered.take(row, axis=1) * (sign * beta)
     priority = -contribution.round(9) * (contribution > _NOISE)
 
-    sample = np.arange(len(priority))
-    candidates = np.zeros((len(sample), count), dtype=_CANDIDATE)
+    person = np.arange(len(priority))
+    candidates = np.zeros((len(person), count), dtype=_CANDIDATE)
     for place in candidates.T:
-        row = priority.argmin(axis=1)
-        place["priority"], place["contribution"] = priority[sample, row], contribution[sample, row]
-        place["line_id"], place["effect_count"] = line_id[row], copies[row, sample]
-        priority[sample, row] = 0
+        term = priority.argmin(axis=1)
+        place["priority"] = priority[person, term]
+        place["line_id"] = line_id[term]
+        place["effect_count"] = 1 + sign[term] * (calls[row[term], person] - 1)
+        place["contribution"] = contribution[person, term]
+        priority[person, term] = 0
     return candidates
 
 
-def _as_batches(best: dict[tuple, np.ndarray], keys: list[str]) -> Iterator[pa.RecordBatch]:
-    for key, candidates in best.items():
-        sample_idx, place = np.nonzero(candidates["priority"] < 0)
-        columns = {name: candidates[name][sample_idx, place] for name in _CANDIDATE.names}
-        yield keyed_batch(dict(zip(keys, key)), sample_idx=sample_idx, **columns)
+def _as_batches(best: dict[tuple, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for (cohort, list_name), candidates in best.items():
+        person, place = np.nonzero(candidates["priority"] < 0)
+        columns = {name: candidates[name][person, place] for name in _CANDIDATE.names}
+        yield keyed_batch({"cohort": cohort, "list_name": list_name}, sample_idx=person, **columns)

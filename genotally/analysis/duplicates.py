@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genotally.functions.calls import call_counts, calls_text, flip_calls
+from genotally.functions.packed import CALLED, count_where, cross_counts, packed
 from genotally.functions.text import ascii_upper
 from genotally.functions.variants import is_imputed
 from genotally.operators.conflicts import contested_sites
@@ -45,18 +45,18 @@ def class_concordance(genotypes: DataFrame) -> DataFrame:
     imputed = rows.where("imputed").withColumn("salt", every_salt).select(*key, "row")
 
     swapped = F.col("typed.ref") != F.col("row.ref")
-    typed_calls = F.when(swapped, flip_calls("typed.gt")).otherwise(F.col("typed.gt"))
-    counts = call_counts("gaps")
+    n_equal = sum(count_where("counts", [copies], [copies]) for copies in CALLED)
+    n_mirrored = sum(count_where("counts", [copies], [2 - copies]) for copies in CALLED)
     return (
         typed.join(imputed, key)
-        .withColumn("gaps", F.zip_with(typed_calls, "row.gt", lambda a, b: F.abs(a - b)))
+        .withColumn("counts", cross_counts("typed.gt", "row.gt"))
         .select(
             F.col("typed.record_id").alias("typed_record_id"),
             F.col("row.record_id").alias("imputed_record_id"),
             *site,
             swapped.alias("swapped"),
-            counts["n_called"].alias("n_compared"),
-            counts["n_hom_ref"].cast("long").alias("n_agree"),
+            count_where("counts", CALLED, CALLED).alias("n_compared"),
+            F.when(swapped, n_mirrored).otherwise(n_equal).alias("n_agree"),
         )
         .withColumn("concordance", F.try_divide("n_agree", "n_compared"))
     )
@@ -87,13 +87,13 @@ def id_collisions(genotypes: DataFrame, genome: Genome) -> DataFrame:
 
     # Each call becomes an octal digit with one bit set. OR-ing the rows, which Spark can do in
     # parts however many there are, leaves several bits set where calls differ.
-    digits = F.translate(calls_text(), "012.", "1240")
+    digits = F.translate("gt", "012.", "1240")
     words = F.regexp_extract_all(digits, F.lit(f".{{1,{_PLACES_PER_WORD}}}"), 0)
     lowest_bits = int("1" * _PLACES_PER_WORD, 8)
     a, b, c = (F.shiftright("seen", bit).bitwiseAND(lowest_bits) for bit in range(3))
     differing = a.bitwiseAND(b.bitwiseOR(c)).bitwiseOR(b.bitwiseAND(c))
     conflicts = (
-        with_calls(colliding, genotypes)
+        packed(with_calls(colliding, genotypes))
         .select(*variant, F.posexplode(words).alias("word_no", "word"))
         .groupBy(*variant, "word_no")
         .agg(F.bit_or(F.conv("word", 8, 10).cast("long")).alias("seen"))

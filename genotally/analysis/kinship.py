@@ -18,17 +18,9 @@ from genotally.analysis.matrix_sums import sum_matrices
 from genotally.analysis.quality import person_call_counts
 from genotally.operators.cohorts import merged_samples
 from genotally.operators.merging import align_calls
-from genotally.operators.records import first_records, passing_autosomes
-from genotally.runtime.batches import (
-    BLOCK_CELLS,
-    MISSING,
-    call_blocks,
-    call_matrix,
-    keyed_batch,
-    pack_calls,
-    sorted_groups,
-    unpack_calls,
-)
+from genotally.operators.records import drop_repeats, find_repeats, passing_autosomes
+from genotally.runtime.batches import BLOCK_CELLS, call_blocks, keyed_batch, sorted_groups
+from genotally.runtime.cells import MISSING, call_matrix, from_two_bits, to_two_bits
 from genotally.runtime.jobs import concurrently, task_count
 from genotally.runtime.scratch import checkpoint
 
@@ -45,7 +37,8 @@ _TILE_PAIR_SCHEMA = "cohort string, first_a long, width_a long, first_b long, wi
 
 def kinship_sites(genotypes: DataFrame) -> DataFrame:
     """The rows that kinship rests on: the first passing row of each autosomal site."""
-    return first_records(passing_autosomes(genotypes), ["cohort", "chrom", "pos"])
+    passing = passing_autosomes(genotypes)
+    return drop_repeats(passing, find_repeats(passing, ["cohort", "chrom", "pos"]))
 
 
 def related_pairs(
@@ -148,7 +141,7 @@ def _cut_into_tiles(
         for stripe in np.unique(stripes).tolist():
             rows = calls[stripes == stripe]
             tiles = [rows[:, start : start + tile_width] for start in starts]
-            packed = [(start, tile.shape[1], pack_calls(tile)) for start, tile in zip(starts, tiles)]
+            packed = [(start, tile.shape[1], to_two_bits(tile)) for start, tile in zip(starts, tiles)]
             for (*span_a, calls_a), (*span_b, calls_b) in combinations_with_replacement(packed, 2):
                 key = dict(zip(_TILE_PAIR, (cohort, *span_a, *span_b)), stripe=stripe, n_sites=len(rows))
                 yield keyed_batch(key, calls_a=pa.array([calls_a]), calls_b=pa.array([calls_b]))
@@ -164,8 +157,8 @@ def _count_agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         counts = np.zeros((4, width_a, width_b), dtype=np.int32)
         step = BLOCK_CELLS // max(width_a, width_b)
         for chunk in (chunk for piece in pieces for chunk in piece.to_pylist()):
-            a = unpack_calls(chunk["calls_a"], chunk["n_sites"] * width_a).reshape(-1, width_a)
-            b = unpack_calls(chunk["calls_b"], chunk["n_sites"] * width_b).reshape(-1, width_b)
+            a = from_two_bits(chunk["calls_a"], chunk["n_sites"] * width_a).reshape(-1, width_a)
+            b = from_two_bits(chunk["calls_b"], chunk["n_sites"] * width_b).reshape(-1, width_b)
             for start in range(0, len(a), step):
                 called_a, het_a, sign_a = _indicators(a[start : start + step])
                 called_b, het_b, sign_b = _indicators(b[start : start + step])

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genotally.analysis.graphs import connected_components, greedily_claimed
+from genotally.functions.packed import n_calls
 from genotally.functions.text import is_finite
 from genotally.operators.matching import listed_rows
 from genotally.operators.records import RECORD_SITE, with_calls
-from genotally.runtime.batches import BLOCK_CELLS, MISSING, call_matrix, keyed_batch
+from genotally.runtime.batches import BLOCK_CELLS, keyed_batch
+from genotally.runtime.cells import MISSING, call_matrix
 from genotally.runtime.scratch import checkpoint
 from genotally.schemas import RECORD, SHARD
 
@@ -55,7 +57,7 @@ def compare_nearby(
     )
     placed = placed.join(placed.groupBy(*SHARD, "bin").count(), [*SHARD, "bin"])
 
-    tile_rows = F.least(F.ceil(BLOCK_CELLS / (F.size("gt") + 1)), F.lit(rows_per_tile))
+    tile_rows = F.least(F.ceil(BLOCK_CELLS / (n_calls(genotypes) + 1)), F.lit(rows_per_tile))
     n_tiles = F.ceil(F.col("count") / tile_rows)
     tiled = with_calls(placed, genotypes).select(
         *RECORD_SITE,

@@ -12,7 +12,7 @@ from genotally.analysis.evaluation import with_z_scores
 from genotally.analysis.study_matrix import StudyMatrix, distinct_variants
 from genotally.analysis.subjects import is_case, is_control, with_subjects
 from genotally.functions.variants import canonical_id
-from genotally.runtime.batches import centered_calls
+from genotally.runtime.cells import centered_calls
 from genotally.runtime.scratch import checkpoint
 
 RISK_FACTORS = ("constant", "z_score", "male", "decades_over_60")

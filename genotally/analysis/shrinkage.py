@@ -21,7 +21,8 @@ from genotally.functions.calls import call_counts
 from genotally.operators.matching import used_weights
 from genotally.operators.ordering import first_rows, sum_so_far, with_running
 from genotally.operators.records import RECORD_SITE, with_calls
-from genotally.runtime.batches import centered_calls, keyed_batch
+from genotally.runtime.batches import keyed_batch
+from genotally.runtime.cells import centered_calls
 from genotally.runtime.scratch import checkpoint, scratch_table
 from genotally.schemas import RECORD, SHARD
 

@@ -18,8 +18,9 @@ from genotally.analysis.matrix_sums import sum_matrices
 from genotally.operators.cohorts import in_every_cohort, merged_samples
 from genotally.operators.merging import align_calls
 from genotally.operators.records import RECORD_SITE, passing_autosomes, with_calls
-from genotally.runtime.batches import BLOCK_CELLS, MISSING, pack_calls, unpack_calls
+from genotally.runtime.batches import BLOCK_CELLS
 from genotally.runtime.broadcasts import broadcast_limit
+from genotally.runtime.cells import MISSING, flat_calls, from_two_bits, to_two_bits
 from genotally.runtime.jobs import task_count
 from genotally.runtime.scratch import checkpoint
 from genotally.schemas import VARIANT
@@ -39,7 +40,8 @@ def distinct_variants(genotypes: DataFrame) -> DataFrame:
 
 def universal_variants(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
     """The `distinct_variants` that every cohort of `samples` holds."""
-    return in_every_cohort(distinct_variants(genotypes), VARIANT, samples)
+    rows = checkpoint(distinct_variants(genotypes))
+    return rows.join(in_every_cohort(rows, VARIANT, samples), list(VARIANT), "left_semi")
 
 
 @dataclass(frozen=True)
@@ -159,18 +161,17 @@ def _in_blocks(batches: Iterator[pa.RecordBatch], n_persons: int) -> Iterator[pa
 def _pack_variants(n_persons: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in _in_blocks(batches, n_persons):
         pieces = block["pieces"].flatten()
-        lengths = pc.list_value_length(pieces.field("gt")).to_numpy()
+        cells = flat_calls(pieces.field("gt"))
         row = pc.list_parent_indices(block["pieces"]).to_numpy()
-        shifts = row * n_persons + pieces.field("start").to_numpy() - (lengths.cumsum() - lengths)
-        values = pieces.field("gt").flatten().fill_null(MISSING).to_numpy()
+        shifts = row * n_persons + pieces.field("start").to_numpy() - cells.bounds[:-1]
         calls = np.full((block.num_rows, n_persons), MISSING, dtype=np.int8)
-        calls.ravel()[np.arange(len(values)) + np.repeat(shifts, lengths)] = values
+        calls.ravel()[np.arange(len(cells.values)) + cells.per_cell(shifts)] = cells.values
         called = calls != MISSING
         yield (
             block.select(VARIANT)
             .append_column("n_called", pa.array(called.sum(axis=1)))
             .append_column("alt_count", pa.array((calls * called).sum(axis=1)))
-            .append_column("calls", pa.array(map(pack_calls, calls), pa.binary()))
+            .append_column("calls", pa.array(map(to_two_bits, calls), pa.binary()))
         )
 
 
@@ -179,4 +180,4 @@ def _unpacked(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for block in _in_blocks(batches, n_persons):
         packed = b"".join(block["calls"].to_pylist())
-        yield block, unpack_calls(packed, 4 * len(packed)).reshape(block.num_rows, -1)[:, :n_persons]
+        yield block, from_two_bits(packed, 4 * len(packed)).reshape(block.num_rows, -1)[:, :n_persons]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genotally.functions.calls import call, count_calls
+from genotally.functions.packed import CALLED, count_where, cross_counts
 from genotally.operators.cohorts import list_keys, sample_arrays
 from genotally.operators.ordering import first_rows
 from genotally.runtime.broadcasts import lookup_table
@@ -37,17 +37,18 @@ def is_held_out() -> Column:
 def with_group_counts(genotypes: DataFrame, samples: DataFrame, **groups: Column) -> DataFrame:
     """Replace `gt` by `<group>_called` and `<group>_alt`: the calls and ALT copies of each group.
 
-    The groups are conditions on the rows of `samples` that exclude each other.
+    The groups are up to three conditions on the rows of `samples` that exclude each other.
     """
-    shifts = {name: 3 * number for number, name in enumerate(groups, start=1)}
-    shift = F.coalesce(*(F.when(groups[name], call(by)) for name, by in shifts.items()))
+    numbers = dict(zip(groups, CALLED))
+    number = F.coalesce(*(F.when(groups[name], str(n)) for name, n in numbers.items()), F.lit("."))
+    members = sample_arrays(samples, group=number).withColumn("group", F.array_join("group", ""))
     counts = {}
-    for name, by in shifts.items():
-        hom_ref, het, hom_alt = (count_calls(by + copies, "shifted") for copies in range(3))
+    for name, n in numbers.items():
+        hom_ref, het, hom_alt = (count_where("by_group", [n], [copies]) for copies in CALLED)
         counts |= {f"{name}_called": hom_ref + het + hom_alt, f"{name}_alt": het + 2 * hom_alt}
     return (
-        genotypes.join(lookup_table(sample_arrays(samples, shifts=shift)), list_keys(samples))
-        .withColumn("shifted", F.zip_with("gt", "shifts", lambda copies, by: copies + by))
+        genotypes.join(lookup_table(members), list_keys(samples))
+        .withColumn("by_group", cross_counts("group", "gt"))
         .withColumns(counts)
-        .drop("gt", "shifts", "shifted")
+        .drop("gt", "group", "by_group")
     )

@@ -1 +1 @@
-"""Column expressions. All of them run in the JVM."""
+"""Column expressions. Those in `packed` run on Arrow batches; all others run in the JVM."""

@@ -1,30 +1,20 @@
-"""Expressions over a row's array of calls.
-
-Where they can, they avoid lambda functions, which Spark interprets element by element.
-"""
+"""Expressions over a row's array of calls."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from genotally.functions.text import column
-
-HARD_CALL_THRESHOLD = 0.1
-"""How far a dosage may lie from a whole number and still give a call."""
-
-
-def calls_text(gt: Column | str = "gt") -> Column:
-    """One character per call: 0, 1, 2, or `.` for missing."""
-    return F.array_join(column(gt).cast("array<string>"), "", ".")
-
 
-def count_calls(value: int, gt: Column | str = "gt") -> Column:
-    """How many elements equal `value`."""
-    return F.size(gt) - F.size(F.array_remove(gt, call(value)))
+def call(copies: int) -> Column:
+    """A literal of the type that calls have."""
+    return F.lit(copies).cast("tinyint")
 
 
 def call_counts(gt: Column | str = "gt") -> dict[str, Column]:
-    """`n_hom_ref`, `n_het`, `n_hom_alt`, `n_called` and `alt_count`, for `withColumns`."""
-    hom_ref, het, hom_alt = (count_calls(value, gt) for value in (0, 1, 2))
+    """`n_hom_ref`, `n_het`, `n_hom_alt`, `n_called` and `alt_count`, for `withColumns`.
+
+    Counting by removal stays in generated code, whereas a lambda function would be interpreted.
+    """
+    hom_ref, het, hom_alt = (F.size(gt) - F.size(F.array_remove(gt, call(n))) for n in (0, 1, 2))
     return {
         "n_hom_ref": hom_ref,
         "n_het": het,
@@ -37,27 +27,3 @@ def call_counts(gt: Column | str = "gt") -> dict[str, Column]:
 def flip_calls(gt: Column | str = "gt") -> Column:
     """Count the other allele: each call or dosage c becomes 2 - c."""
     return F.transform(gt, lambda copies: call(2) - copies)
-
-
-def hard_calls(ds: Column | str = "ds", threshold: float = HARD_CALL_THRESHOLD) -> Column:
-    """The nearest of 0, 1 and 2 for each dosage, or missing if that is beyond `threshold`."""
-
-    def nearest(dosage: Column) -> Column:
-        return (
-            F.when(dosage <= threshold, call(0))
-            .when(dosage >= 2 - threshold, call(2))
-            .when(dosage.between(1 - threshold, 1 + threshold), call(1))
-        )
-
-    return F.transform(ds, nearest)
-
-
-def pick_elements(values: Column | str, places: Column | str) -> Column:
-    """Element i of the result is `values[places[i]]`, or null where the place is null."""
-    picked = F.transform(places, lambda place: F.get(values, place))
-    return F.when(column(values).isNotNull(), picked)
-
-
-def call(copies: int) -> Column:
-    """A literal of the type that calls have."""
-    return F.lit(copies).cast("tinyint")

@@ -23,7 +23,7 @@ def persons_of(samples: DataFrame) -> DataFrame:
     """One row per person. In a cohort-wide list every place is a person, even if names repeat."""
     if "chrom" in samples.columns:
         return samples.select(*PERSON).distinct()
-    return samples.select(*PERSON, "sample_idx")
+    return samples.select("cohort", "sample_idx", "fid", "iid")
 
 
 def merged_samples(samples: DataFrame) -> DataFrame:
@@ -70,12 +70,7 @@ def for_each_cohort(rows: DataFrame, samples: DataFrame, name: str = "cohort") -
 
 
 def in_every_cohort(rows: DataFrame, keys: Sequence[str], samples: DataFrame) -> DataFrame:
-    """Of rows that are unique by cohort and `keys`, those whose keys all cohorts of `samples` have."""
+    """The values of `keys` that all cohorts of `samples` have. A cohort must not repeat any."""
     cohorts = samples.select("cohort").distinct()
-    n_holders = F.count("*").over(Window.partitionBy(*keys))
-    return (
-        rows.join(cohorts, "cohort", "left_semi")
-        .withColumn("_n_holders", n_holders)
-        .where(F.col("_n_holders") == cohorts.agg(F.count("*")).scalar())
-        .drop("_n_holders")
-    )
+    holders = rows.join(cohorts, "cohort", "left_semi").groupBy(*keys).count()
+    return holders.where(F.col("count") == cohorts.agg(F.count("*")).scalar()).drop("count")

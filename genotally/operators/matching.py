@@ -26,10 +26,15 @@ REPORT_COLUMNS = (
 )
 
 
+def scorable(genotypes: DataFrame) -> DataFrame:
+    """The rows that a weight can meet: those on an autosome that have an ID."""
+    return genotypes.where(is_autosome() & has_id())
+
+
 def extract_variants(genotypes: DataFrame, listed: DataFrame) -> DataFrame:
-    """The autosomal rows whose ID is a `variant_id` of `listed`. Alleles are not compared."""
+    """The `scorable` rows whose ID is a `variant_id` of `listed`. Alleles are not compared."""
     ids = listed.select("variant_id").distinct()
-    return genotypes.where(is_autosome() & has_id()).join(ids, "variant_id", "left_semi")
+    return scorable(genotypes).join(ids, "variant_id", "left_semi")
 
 
 def listed_rows(genotypes: DataFrame, listed: DataFrame, **extras: Column) -> DataFrame:
@@ -78,9 +83,11 @@ def used_variants(met: DataFrame) -> DataFrame:
     return met.where(is_used()).select("cohort", "list_name", "variant_id", "chrom", "pos").distinct()
 
 
-def shared_weights(used: DataFrame, samples: DataFrame) -> DataFrame:
-    """The used weights that every cohort of `samples` uses."""
-    return in_every_cohort(used, ["list_name", "line_id"], samples)
+def shared_weights(weights: DataFrame, genotypes: DataFrame, samples: DataFrame) -> DataFrame:
+    """The weight lines that every cohort of `samples` uses."""
+    line = ["list_name", "line_id"]
+    shared = in_every_cohort(used_weights(weights, genotypes), line, samples)
+    return weights.join(shared, line, "left_semi")
 
 
 def weight_statuses(weights: DataFrame, genotypes: DataFrame, samples: DataFrame) -> DataFrame:

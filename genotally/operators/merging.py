@@ -1,48 +1,50 @@
 """Uniting a cohort's chromosomes into one data set with one sample list."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genotally.functions.aggregates import collect_in_order
-from genotally.functions.calls import pick_elements
 from genotally.functions.chromosomes import chrom_order
+from genotally.functions.packed import n_calls, packed, reordered_calls, reordered_dosages
 from genotally.operators.cohorts import merged_samples, sample_arrays
 from genotally.operators.ordering import with_rank
-from genotally.operators.records import RECORD_SITE, with_calls
+from genotally.operators.records import RECORD_SITE
 from genotally.runtime.broadcasts import lookup_table
-from genotally.schemas import PERSON, SHARD
+from genotally.schemas import PERSON, RECORD, SHARD
 
 # Stands for every chromosome without a sample list, whose rows have no calls.
 _NO_LIST = ""
 
 
+def variant_order() -> list[Column | str]:
+    """Sort keys that put the rows of a cohort in order of chromosome, position and `record_id`."""
+    return [*chrom_order(), "pos", "record_id"]
+
+
 def merge_shards(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
-    """Align all rows to `merged_samples` and add each row's `variant_rank` in its cohort."""
-    sites = genotypes.select(*RECORD_SITE)
-    ranks = with_rank(sites, ["cohort"], [*chrom_order(), "pos", "record_id"], "variant_rank")
-    others = [name for name in genotypes.columns if name not in RECORD_SITE]
-    ranked = with_calls(ranks, genotypes, others).select(*genotypes.columns, "variant_rank")
-    return align_calls(ranked, samples)
+    """The rows aligned to `merged_samples`, partitioned into even ranges of `variant_order`."""
+    return align_calls(genotypes.repartitionByRange("cohort", *variant_order()), samples)
+
+
+def with_variant_rank(genotypes: DataFrame) -> DataFrame:
+    """Add each row's `variant_rank` in its cohort, from 1 in `variant_order`."""
+    ranks = with_rank(genotypes.select(*RECORD_SITE), ["cohort"], variant_order(), "variant_rank")
+    return genotypes.join(lookup_table(ranks.drop("chrom", "pos")), list(RECORD))
 
 
 def align_calls(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
-    """Reorder the calls and dosages of each row to follow `merged_samples(samples)`.
+    """Pack the calls and dosages of each row in the order of `merged_samples(samples)`.
 
     Shards may list persons in any order. Someone whom a shard lacks is missing on all its rows.
     """
     if "chrom" not in samples.columns:
-        return genotypes
-    listed_chrom = F.when(F.size("gt") > 0, F.col("chrom")).otherwise(_NO_LIST)
-    is_aligned = F.col("_places").isNull()
-    aligned = {
-        name: F.when(is_aligned, F.col(name)).otherwise(pick_elements(name, "_places"))
-        for name in ("gt", "ds")
-        if name in genotypes.columns
-    }
-    reorderings = lookup_table(_reorderings(samples).withColumnRenamed("chrom", "_chrom"))
+        return packed(genotypes)
+    reorderers = {"gt": reordered_calls, "ds": reordered_dosages}
+    aligned = {name: reorderers[name](name, "_places") for name in reorderers.keys() & genotypes.columns}
+    has_list = n_calls(genotypes) > 0
     return (
-        genotypes.withColumn("_chrom", listed_chrom)
-        .join(reorderings, ["cohort", "_chrom"], "left")
+        genotypes.withColumn("_chrom", F.when(has_list, F.col("chrom")).otherwise(_NO_LIST))
+        .join(lookup_table(_reorderings(samples)), ["cohort", "_chrom"], "left")
         .withColumns(aligned)
         .select(*genotypes.columns)
     )
@@ -73,18 +75,15 @@ def merge_manifest(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _reorderings(samples: DataFrame) -> DataFrame:
-    """For each shard that is not in merged order: where it keeps each person of its cohort."""
+    """For each shard, the `_places` at which it keeps the persons of its cohort."""
     chroms = F.array_append(F.collect_set("chrom"), _NO_LIST)
     shards = samples.groupBy("cohort").agg(F.explode(chroms).alias("chrom"))
-    seats = merged_samples(samples).join(shards, "cohort")
     listed = samples.select(*PERSON, "chrom", F.col("sample_idx").alias("place"))
+    place_digits = F.coalesce(F.lpad(F.hex("place"), 8, "0"), F.lit("FFFFFFFF"))
     return (
-        seats.join(listed, [*PERSON, "chrom"], "left")
-        .groupBy(*SHARD)
-        .agg(
-            collect_in_order("place", "sample_idx").alias("_places"),
-            F.bool_and(F.col("place").eqNullSafe(F.col("sample_idx"))).alias("is_aligned"),
-        )
-        .where(~F.col("is_aligned"))
-        .drop("is_aligned")
+        merged_samples(samples)
+        .join(shards, "cohort")
+        .join(listed, [*PERSON, "chrom"], "left")
+        .groupBy("cohort", F.col("chrom").alias("_chrom"))
+        .agg(F.unhex(F.array_join(collect_in_order(place_digits, "sample_idx"), "")).alias("_places"))
     )

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genotally.operators.cohorts import list_keys, persons_of
-from genotally.runtime.batches import call_blocks, list_array
+from genotally.runtime.batches import call_blocks
+from genotally.runtime.cells import Cells
 from genotally.runtime.scratch import checkpoint
 
 _HELD_VALUES = 2**24
@@ -92,6 +93,6 @@ def _as_batch(sums: dict[tuple, list[np.ndarray]], names: list[str]) -> pa.Recor
     columns = [
         *(pa.array(values, pa.string()) for values in zip(*sums)),
         *(pa.array(values, pa.float64()) for values in zip(*common)),
-        *(list_array(vectors) for vectors in zip(*own)),
+        *(Cells.of(vectors).as_lists() for vectors in zip(*own)),
     ]
     return pa.record_batch(columns, names)

@@ -1,4 +1,4 @@
-"""Choosing genotype rows by their variant fields, and fetching the calls only afterwards.
+"""Choosing genotype rows by their variant fields, and touching the calls only afterwards.
 
 Calls and dosages are nearly all of a row's bytes. The operators decide on a scan without them, and
 apply the verdict in a second scan, which needs no shuffle as long as the verdict is small.
@@ -6,7 +6,7 @@ apply the verdict in a second scan, which needs no shuffle as long as the verdic
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genotally.functions.chromosomes import AUTOSOMES, is_autosome
@@ -31,40 +31,43 @@ def passing_autosomes(genotypes: DataFrame) -> DataFrame:
     return genotypes.where(is_autosome() & passes_filter())
 
 
-def first_records(
-    genotypes: DataFrame, keys: Sequence[str], among: Column | None = None
-) -> DataFrame:
-    """Keep only the lowest `record_id` of the rows that share `keys`.
-
-    `among` is a condition on the keys; rows that fail it all stay.
-    """
-    contenders = genotypes if among is None else genotypes.where(among)
+def find_repeats(genotypes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values of `keys` that several rows share, with their first row, for `drop_repeats`."""
     repeats = (
-        contenders.groupBy(*(F.col(key).alias(f"_{key}") for key in keys))
-        .agg(F.min("record_id").alias("_first"), F.count("*").alias("_n_rows"))
-        .where(F.col("_n_rows") > 1)
-        .drop("_n_rows")
+        genotypes.groupBy(*(F.col(key).alias(f"repeated_{key}") for key in keys))
+        .agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > 1)
     )
-    same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
-    is_later = F.col("record_id") > F.col("_first")
-    return genotypes.join(lookup_table(repeats), [*same_key, is_later], "left_anti")
+    return lookup_table(repeats.drop("n_rows"))
+
+
+def drop_repeats(genotypes: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Of the rows with repeated keys, keep only the one with the lowest `record_id`."""
+    keys = repeats.drop("first_record_id").columns
+    same_key = [F.col(key.removeprefix("repeated_")) == F.col(key) for key in keys]
+    is_later = F.col("record_id") > F.col("first_record_id")
+    return genotypes.join(repeats, [*same_key, is_later], "left_anti")
+
+
+def with_calls(chosen: DataFrame, genotypes: DataFrame) -> DataFrame:
+    """Add `gt` from the genotype row that each chosen row names by `RECORD_SITE`."""
+    calls = genotypes.select(*RECORD_SITE, "gt")
+    return join_to_calls(calls, checkpoint(chosen), RECORD_SITE, sieve=["chrom", "pos"])
 
 
-def with_calls(
-    chosen: DataFrame, genotypes: DataFrame, columns: Sequence[str] = ("gt",)
+def join_to_calls(
+    genotypes: DataFrame, table: DataFrame, keys: Sequence[str], sieve: Sequence[str]
 ) -> DataFrame:
-    """Add `columns` of the genotype row that each chosen row names by `RECORD_SITE`.
+    """Join a stored table to genotype rows, moving as few calls as the table's size allows.
 
-    The rows of a shard stay together, which lets the next step add them up inside each task.
+    A small table is broadcast. Otherwise the hashes of its `sieve` columns, some of the keys, may
+    still be small, and keep most rows out of the shuffle. Either way the rows of a shard end up
+    together, which lets the next step add them up inside each task.
     """
-    chosen = checkpoint(chosen)
-    wide = genotypes.select(*RECORD_SITE, *columns)
-    if fits_broadcast(chosen):
-        return wide.join(F.broadcast(chosen.drop("chrom", "pos")), list(RECORD))
-    # Cohorts share their sites, so these may still fit and keep most rows out of the shuffle.
-    site = F.xxhash64("chrom", "pos")
-    sites = checkpoint(chosen.select(site.alias("_site")).distinct())
-    if fits_broadcast(sites):
-        wide = wide.join(F.broadcast(sites), site == F.col("_site"), "left_semi")
-    joined = wide.join(chosen.drop("chrom", "pos").hint("merge"), list(RECORD))
-    return joined.hint("rebalance", *SHARD)
+    if fits_broadcast(table):
+        return genotypes.join(F.broadcast(table), list(keys))
+    hashes = checkpoint(table.select(F.xxhash64(*sieve).alias("_hash")).distinct())
+    if fits_broadcast(hashes):
+        is_wanted = F.xxhash64(*sieve) == F.col("_hash")
+        genotypes = genotypes.join(F.broadcast(hashes), is_wanted, "left_semi")
+    return genotypes.join(table.hint("merge"), list(keys)).hint("rebalance", *SHARD)

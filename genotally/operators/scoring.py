@@ -1,11 +1,12 @@
 """Polygenic scores: per person, the sum of beta times the count of the effect allele.
 
-The count is the call if the effect allele is ALT, and 2 minus the call if it is REF. A missing count
-is filled with the mean count of its row, which is twice the allele's frequency in the cohort, or
-with 1 if the row has no call at all.
+Weights meet rows as described in `matching`. The count is the call if the effect allele is ALT, and
+2 minus the call if it is REF. A missing count is filled with the mean count of its row, which is
+twice the allele's frequency in the cohort, or with 1 if the row has no call at all.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from genotally.operators.cohorts import persons_of
-from genotally.operators.matching import used_weights
+from genotally.operators.cohorts import list_keys, persons_of
+from genotally.operators.matching import extract_variants, scorable
 from genotally.operators.person_sums import Tally, sum_by_person
-from genotally.operators.records import RECORD_SITE, with_calls
-from genotally.runtime.batches import BLOCK_CELLS, MISSING, call_matrix, number_groups, row_means
+from genotally.operators.records import drop_repeats, find_repeats, join_to_calls
+from genotally.operators.weights import usable_weights
+from genotally.runtime.batches import BLOCK_CELLS, number_groups
+from genotally.runtime.cells import MISSING, call_matrix, flat_dosages, row_means
+from genotally.runtime.jobs import concurrently
+from genotally.runtime.scratch import checkpoint
 
 SCORE_KEY = ("cohort", "list_name", "fid", "iid")
 SCORE_COLUMNS = ("allele_ct", "denom", "named_allele_dosage_sum", "score_avg", "score_sum")
@@ -36,23 +41,12 @@ def polygenic_scores(
     and `denom` counts only the alleles that were called. With `use_dosages`, a dosage stands in
     for the call wherever there is one.
     """
-    used = used_weights(weights, genotypes)
-    return apply_weights(used, genotypes, samples, mean_impute, use_dosages)
-
-
-def apply_weights(
-    used: DataFrame,
-    genotypes: DataFrame,
-    samples: DataFrame,
-    mean_impute: bool = True,
-    use_dosages: bool = False,
-) -> DataFrame:
-    """`polygenic_scores` for weights that `used_weights` has already matched to rows."""
+    rows = with_terms(genotypes, usable_weights(weights))
     allele_ct = 2 * F.col("n_observed")
     denom = 2 * F.col("n_weights") if mean_impute else allele_ct
     score_sum = F.col("score_sum" if mean_impute else "observed_sum")
     copies = F.col("effect_copies").cast("double" if use_dosages else "long")
-    return weighted_sums(used, genotypes, samples, ["list_name"], use_dosages).select(
+    return weighted_sums(rows, samples, ["list_name"], use_dosages).select(
         "cohort",
         "list_name",
         *persons_of(samples).drop("cohort").columns,
@@ -64,14 +58,69 @@ def apply_weights(
     )
 
 
-def score_changes(
-    added: DataFrame, withdrawn: DataFrame, genotypes: DataFrame, samples: DataFrame
+def terms_by_variant(weights: DataFrame, labels: Sequence[str] = ("list_name",)) -> DataFrame:
+    """Usable weights as one array of `terms` per ID: their `labels`, effect allele and beta.
+
+    Usable weights do not repeat, so an array has one entry per list and allele at most.
+    """
+    term = F.struct(*labels, "effect_allele", F.col("beta").cast("double").alias("beta"))
+    return weights.groupBy("variant_id").agg(F.collect_list(term).alias("terms"))
+
+
+def with_terms(
+    genotypes: DataFrame, weights: DataFrame, labels: Sequence[str] = ("list_name",)
 ) -> DataFrame:
-    """What adding some used weights and withdrawing others does to scores; see `add_scores`."""
-    term = [*RECORD_SITE, "list_name", "beta", "status"]
-    terms = added.select(*term, F.lit("1").alias("sign")).union(withdrawn.select(*term, F.lit("-1")))
-    sign = F.col("sign").cast("long")
-    return weighted_sums(terms, genotypes, samples, ["list_name", "sign"]).select(
+    """The rows that the usable `weights` meet, each with its `terms_by_variant`.
+
+    As long as the terms fit in a broadcast, no call is shuffled.
+    """
+    terms, repeats = concurrently(
+        genotypes.sparkSession,
+        [
+            partial(checkpoint, terms_by_variant(weights, labels)),
+            partial(find_repeats, extract_variants(genotypes, weights), ["cohort", "variant_id"]),
+        ],
+    )
+    first_rows = drop_repeats(scorable(genotypes), repeats)
+    return join_to_calls(first_rows, terms, ["variant_id"], sieve=["variant_id"])
+
+
+def weighted_sums(
+    rows: DataFrame, samples: DataFrame, by: Sequence[str], use_dosages: bool = False
+) -> DataFrame:
+    """Add up the used `terms` of genotype rows per person and group.
+
+    `by` names text columns of the rows or labels of the terms. `n_weights` and `score_sum` cover
+    all weights of a group; `n_observed`, `observed_sum` and `effect_copies` cover those for which
+    the person's count is not missing.
+    """
+    needed = {*list_keys(samples), *by, "ref_allele", "alt_allele", "terms", "gt"}
+    needed |= {"ds"} if use_dosages else set()
+    tally = Tally(
+        keys=[f"key_{name}" for name in by],
+        cohort_sums=["n_weights", "mean_score"],
+        own_sums=["n_observed", "effect_copies", "observed_sum", "observed_mean"],
+        measure=partial(_weigh_block, by),
+    )
+    sums = sum_by_person(rows.select(sorted(needed & set(rows.columns))), samples, tally)
+    return sums.select(
+        *persons_of(samples).columns,
+        *(F.col(key).alias(name) for key, name in zip(tally.keys, by)),
+        F.col("n_weights").cast("long"),
+        F.col("n_observed").cast("long"),
+        "effect_copies",
+        "observed_sum",
+        (F.col("observed_sum") + (F.col("mean_score") - F.col("observed_mean"))).alias("score_sum"),
+    )
+
+
+def score_changes(rows: DataFrame, samples: DataFrame) -> DataFrame:
+    """What rows with `terms` do to scores, for `add_scores`.
+
+    The column or label `change` is `added` or `withdrawn`.
+    """
+    sign = F.when(F.col("change") == "added", 1).otherwise(-1)
+    return weighted_sums(rows, samples, ["list_name", "change"]).select(
         *SCORE_KEY,
         (sign * 2 * F.col("n_observed")).alias("allele_ct"),
         (sign * 2 * F.col("n_weights")).alias("denom"),
@@ -93,61 +142,36 @@ def add_scores(scores: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def weighted_sums(
-    used: DataFrame,
-    genotypes: DataFrame,
-    samples: DataFrame,
-    by: Sequence[str],
-    use_dosages: bool = False,
-) -> DataFrame:
-    """Add up used weights per person and per group of the text columns `by`.
-
-    `n_weights` and `score_sum` cover all weights of the group. `n_observed`, `observed_sum` and
-    `effect_copies` cover those for which the person's count is not missing.
-    """
-    keys = {f"key_{name}": name for name in by}
-    term = F.struct(
-        *(F.col(name).alias(key) for key, name in keys.items()),
-        F.col("beta").cast("double").alias("beta"),
-        (F.col("status") == "alt").alias("counts_alt"),
-    )
-    terms = used.groupBy(*RECORD_SITE).agg(F.collect_list(term).alias("terms"))
-    rows = with_calls(terms, genotypes, ("gt", "ds") if use_dosages else ("gt",))
-    tally = Tally(
-        keys=list(keys),
-        cohort_sums=["n_weights", "mean_score"],
-        own_sums=["n_observed", "effect_copies", "observed_sum", "observed_mean"],
-        measure=_weigh_block,
-    )
-    return sum_by_person(rows, samples, tally).select(
-        *persons_of(samples).columns,
-        *(F.col(key).alias(name) for key, name in keys.items()),
-        F.col("n_weights").cast("long"),
-        F.col("n_observed").cast("long"),
-        "effect_copies",
-        "observed_sum",
-        (F.col("observed_sum") + (F.col("mean_score") - F.col("observed_mean"))).alias("score_sum"),
-    )
+def used_terms(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Inside a task: the used terms, with their `row` and a `sign` of 1 for ALT or -1 for REF."""
+    row = pc.list_parent_indices(block["terms"])
+    terms = pa.RecordBatch.from_struct_array(block["terms"].flatten())
+    is_alt = pc.equal(terms["effect_allele"], block["alt_allele"].take(row))
+    is_ref = pc.equal(terms["effect_allele"], block["ref_allele"].take(row))
+    signed = terms.append_column("row", row).append_column("sign", pc.if_else(is_alt, 1, -1))
+    return signed.filter(pc.or_(is_alt, is_ref))
 
 
-def _weigh_block(block: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+def _weigh_block(
+    by: Sequence[str], block: pa.RecordBatch
+) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
     """The sums of `weighted_sums` for one block, as products of coefficient and call matrices.
 
     A weight's count is `offset + sign * value`. The score of someone with no call at all is
     `mean_score`; each call replaces its share of that, `observed_mean`, by the real term.
     """
+    terms = used_terms(block)
+    row, sign, beta = (terms[name].to_numpy() for name in ("row", "sign", "beta"))
+    labels = [terms[name] if name in terms.schema.names else block[name].take(row) for name in by]
+    keys, group = number_groups(pa.record_batch(labels, list(by)))
+
     values, known = _values_of(block)
     n_rows, n_samples = values.shape
-    row = pc.list_parent_indices(block["terms"]).to_numpy()
-    terms = pa.RecordBatch.from_struct_array(block["terms"].flatten())
-    beta = terms["beta"].to_numpy()
-    sign = np.where(terms["counts_alt"].to_numpy(zero_copy_only=False), 1.0, -1.0)
     offset = 1 - sign
     mean_term = beta * (offset + sign * row_means(values, known)[row, 0])
     factors = [np.ones(len(row)), offset, beta * offset, mean_term, sign, beta * sign]
+    values, known = values.astype(np.float64), known.astype(np.float64)
 
-    keys, group = number_groups(terms.drop_columns(["beta", "counts_alt"]))
-    known = known.astype(np.float64)
     step = max(1, BLOCK_CELLS // (len(factors) * max(n_rows, n_samples)))
     for first in range(0, len(keys), step):
         n_keys = min(step, len(keys) - first)
@@ -167,12 +191,12 @@ def _values_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The block's ALT counts, 0 where missing, and where they are known. Dosages beat calls."""
     calls = call_matrix(block["gt"])
     known = calls != MISSING
-    values = (calls * known).astype(np.float64)
+    values = calls * known
     if "ds" in block.schema.names:
         rows = block["ds"].is_valid().to_numpy(zero_copy_only=False)
-        dosages = block["ds"].flatten().to_numpy(zero_copy_only=False)
-        dosages = dosages.reshape(rows.sum(), values.shape[1])
+        dosages = flat_dosages(block["ds"]).values.reshape(rows.sum(), values.shape[1])
         has_dosage = ~np.isnan(dosages)
+        values = values.astype(dosages.dtype)
         values[rows] = np.where(has_dosage, dosages, values[rows])
         known[rows] |= has_dosage
     return values, known

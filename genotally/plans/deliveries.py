@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genotally.functions.variants import canonical_id
+from genotally.operators.matching import extract_variants
 from genotally.operators.records import passing_autosomes
 from genotally.operators.scoring import polygenic_scores
 from genotally.parameters import Names, split_names
 from genotally.runtime import storage
-from genotally.runtime.scratch import checkpoint
+from genotally.runtime.scratch import checkpoint, scratch_table
 from genotally.sinks.publishing import publish
 from genotally.sinks.results import person_score_files
-from genotally.sources.vcf import VcfFiles
+from genotally.sources.vcf import VcfFiles, parse_calls
 
 
 def import_deliveries(
@@ -31,9 +32,10 @@ def score_deliveries(
     field says. Only the calls of records that meet a weight are parsed.
     """
     vcf = VcfFiles(spark, paths, base or storage.common_folder(split_names(paths)))
-    genotypes = passing_autosomes(vcf.variants()).withColumns(
+    records = passing_autosomes(vcf.records()).withColumns(
         {"cohort": F.col("file_path"), "record_id": F.col("line_no"), "variant_id": canonical_id()}
     )
+    genotypes = scratch_table(parse_calls(extract_variants(records, weights)))
     samples = vcf.samples().withColumnRenamed("file_path", "cohort")
     scores = checkpoint(polygenic_scores(genotypes, samples, weights))
     publish(folder, person_score_files(scores), **_reports(vcf))

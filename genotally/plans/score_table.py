@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from genotally import schemas
 from genotally.errors import InputError
-from genotally.operators.matching import used_weights
-from genotally.operators.scoring import SCORE_KEY, add_scores, polygenic_scores, score_changes
+from genotally.operators.scoring import (
+    SCORE_KEY,
+    add_scores,
+    polygenic_scores,
+    score_changes,
+    with_terms,
+)
 from genotally.operators.weights import usable_weights
 from genotally.runtime import storage
 from genotally.runtime.scratch import checkpoint
@@ -45,19 +50,16 @@ class ScoreTable:
         wanted = checkpoint(weights.select(_WEIGHT_VALUE))
         published = self._read("weights", schemas.WEIGHT_LISTS).select(_WEIGHT_VALUE)
         differences = checkpoint(
-            wanted.withColumn("change", F.lit(1))
-            .union(published.withColumn("change", F.lit(-1)))
+            wanted.withColumn("change", F.lit("added"))
+            .union(published.withColumn("change", F.lit("withdrawn")))
             .groupBy(_WEIGHT_VALUE)
-            .agg(F.sum("change").alias("change"), F.lit(0).alias("line_id"))
-            .where(F.col("change") != 0)
+            .agg(F.when(F.count("*") == 1, F.first("change")).alias("change"))
+            .dropna()
         )
         new = old
         if not differences.isEmpty():
-            added, withdrawn = (
-                used_weights(differences.where(F.col("change") == change), self.genotypes)
-                for change in (1, -1)
-            )
-            changes = score_changes(added, withdrawn, self.genotypes, self.samples)
+            rows = with_terms(self.genotypes, differences, ["list_name", "change"])
+            changes = score_changes(rows, self.samples)
             scores = add_scores(old, changes).where(F.col("denom") > 0)
             new = publish(self.folder, scores=scores, weights=wanted)["scores"]
         return _side(old, "old").join(_side(new, "new"), list(SCORE_KEY), "full")

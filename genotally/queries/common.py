@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genotally.functions.calls import calls_text
+from genotally.functions.packed import packed
 from genotally.operators.cohorts import cohort_names
 from genotally.operators.weights import unpivot_weights
 from genotally.runtime.scratch import scratch_folder
@@ -50,7 +50,12 @@ def scratch_run(*tables: DataFrame) -> RunFolder:
     return RunFolder(spark, scratch_folder(spark, "run"), cohort_names(*tables))
 
 
+def with_calls_text(genotypes: DataFrame) -> DataFrame:
+    """Replace `gt` by `calls`, with one character per call: 0, 1, 2, or `.` for missing."""
+    return packed(genotypes).withColumnRenamed("gt", "calls")
+
+
 def variant_listing(genotypes: DataFrame, *extras: Column | str) -> DataFrame:
     """The fields that identify each row, any `extras`, and its calls as text."""
     fields = ["record_id", "cohort", "chrom", "pos", "variant_id", "ref_allele", "alt_allele"]
-    return genotypes.select(*fields, *extras, calls_text().alias("calls"))
+    return with_calls_text(genotypes).select(*fields, *extras, "calls")

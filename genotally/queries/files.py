@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genotally.functions.calls import calls_text
+from genotally.functions.packed import count_dosages
 from genotally.plans.deliveries import import_deliveries
 from genotally.plans.detect import detect_conflicts
 from genotally.plans.exports import export_filesets, export_vcf_shards
-from genotally.queries.common import variant_listing
+from genotally.queries.common import variant_listing, with_calls_text
 from genotally.runtime.broadcasts import broadcast_if_small
 from genotally.runtime.scratch import scratch_folder
 from genotally.schemas import SHARD
@@ -21,7 +21,7 @@ from genotally.sources.genome_files import read_contig_index, read_fasta, uninde
 from genotally.sources.region_files import read_regions
 from genotally.sources.release import read_release
 from genotally.sources.sample_files import read_sample_tables
-from genotally.sources.shards import ShardPaths
+from genotally.sources.shards import Release, ShardPaths
 from genotally.sources.tables import read_table, read_tables
 from genotally.sources.text import read_text
 from genotally.sources.variant_files import read_variant_tables
@@ -93,7 +93,7 @@ def import_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the VCF deliveries as tables of variants and samples; return the variants."""
     folder = unpack_archive(read_table(spark, data_dir, "vcf_lines"))
     tables = import_deliveries(spark, [folder], scratch_folder(spark, "imported"), folder)
-    return tables["variants"].withColumn("calls", calls_text()).drop("info", "gt")
+    return with_calls_text(tables["variants"]).drop("info")
 
 
 def split_multiallelic_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def split_multiallelic_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = unpack_archive(read_table(spark, data_dir, "vcf_lines"))
     fields = ["file_path", "line_no", "alt_index", "chrom", "pos", "ref_allele", "alt_allele"]
     variants = VcfFiles(spark, [folder], folder).split_variants()
-    return variants.select(*fields, calls_text().alias("calls"))
+    return with_calls_text(variants).select(*fields, "calls")
 
 
 def export_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def scan_genotype_store(spark: SparkSession, data_dir: str, cohorts: str = "ALD,
     """Lay the genotypes out by shard, then load some cohorts' autosomes through a path pattern."""
     tables = read_tables(spark, data_dir, "genotypes", "shard_samples")
     release = read_release(spark, write_store(*tables, scratch_folder(spark, "store")), cohorts)
-    return _release_listing(*release)
+    return _release_listing(release)
 
 
 def write_binary_filesets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def write_binary_filesets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_binary_filesets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert all shards to binary file sets and read these; return their rows."""
-    return _release_listing(*read_filesets(_export_filesets(spark, data_dir)))
+    return _release_listing(read_filesets(_export_filesets(spark, data_dir)))
 
 
 def _unpack(spark: SparkSession, data_dir: str, suffix: str) -> str:
@@ -149,9 +149,9 @@ def _export_filesets(spark: SparkSession, data_dir: str) -> ShardPaths:
     return ShardPaths.of(spark, pattern, samples.select(*SHARD).distinct().collect())
 
 
-def _release_listing(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
-    sizes = samples.groupBy(*SHARD).agg(F.count("*").cast("int").alias("n_samples"))
-    n_dosages = F.array_size(F.array_compact("ds")).alias("n_dosages")
-    rows = genotypes.join(broadcast_if_small(sizes), list(SHARD))
+def _release_listing(release: Release) -> DataFrame:
+    sizes = release.samples.groupBy(*SHARD).agg(F.count("*").cast("int").alias("n_samples"))
+    n_dosages = count_dosages("ds").alias("n_dosages")
+    rows = release.genotypes.join(broadcast_if_small(sizes), list(SHARD))
     listing = variant_listing(rows, "filter_status", "info", n_dosages, "n_samples")
     return listing.select(*listing.drop("n_dosages", "n_samples").columns, "n_dosages", "n_samples")

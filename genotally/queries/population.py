@@ -7,8 +7,8 @@ from genotally.analysis import ancestry, kinship, linkage
 from genotally.analysis.shrinkage import shrink_effects
 from genotally.analysis.subjects import is_held_out, with_subjects
 from genotally.operators.cohorts import persons_of
-from genotally.operators.matching import listed_rows, shared_weights, used_weights
-from genotally.operators.scoring import apply_weights
+from genotally.operators.matching import listed_rows, shared_weights
+from genotally.operators.scoring import polygenic_scores
 from genotally.queries.common import scoring_tables, study_weights
 from genotally.runtime.jobs import concurrently
 from genotally.runtime.scratch import checkpoint, scratch_folder
@@ -62,11 +62,11 @@ def genotype_principal_components(spark: SparkSession, data_dir: str) -> DataFra
 def ancestry_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores on shared variants without their ancestry trend, on one scale for all cohorts."""
     genotypes, samples, weights = scoring_tables(spark, data_dir)
-    shared = shared_weights(used_weights(weights, genotypes), samples)
+    shared = shared_weights(weights, genotypes, samples)
     scores, components = concurrently(
         spark,
         [
-            lambda: apply_weights(shared, genotypes, samples),
+            lambda: polygenic_scores(genotypes, samples, checkpoint(shared)),
             lambda: checkpoint(ancestry.principal_components(genotypes, samples)),
         ],
     )

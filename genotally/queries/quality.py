@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from genotally.analysis import quality, releases
-from genotally.functions.calls import calls_text
 from genotally.functions.chromosomes import is_autosome
+from genotally.queries.common import with_calls_text
 from genotally.sources.tables import read_table, read_tables
 
 _ROW = ("record_id", "cohort", "variant_id")
@@ -27,7 +27,7 @@ def variant_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def dosage_to_hard_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hard calls made from the dosages, compared with the delivered calls."""
     rows = quality.recall_from_dosages(read_table(spark, data_dir, "genotypes"))
-    return rows.select(*_ROW, calls_text().alias("calls"), "n_called", "n_lost", "n_gained")
+    return with_calls_text(rows).select(*_ROW, "calls", "n_called", "n_lost", "n_gained")
 
 
 def sample_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from genotally.analysis import breakdowns
 from genotally.analysis.quality import well_measured
+from genotally.functions.packed import packed
 from genotally.operators import matching
 from genotally.operators.revisions import apply_revisions
-from genotally.operators.scoring import SCORE_KEY, apply_weights, polygenic_scores
+from genotally.operators.scoring import SCORE_KEY, polygenic_scores
 from genotally.plans.deliveries import score_deliveries
 from genotally.plans.score_table import ScoreTable
 from genotally.plans.stages import score_stage
 from genotally.queries.common import scoring_tables, scratch_run, study_weights, variant_listing
-from genotally.runtime.scratch import checkpoint, scratch_folder
+from genotally.runtime.scratch import checkpoint, scratch_folder, scratch_table
+from genotally.schemas import RECORD, VARIANT
 from genotally.sinks.lists import id_lists
 from genotally.sinks.publishing import publish
 from genotally.sinks.run_folder import RunFolder
@@ -70,18 +72,19 @@ def score_from_dosages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_filtered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores without rows that failed a filter, are poorly imputed or called, or are very rare."""
     genotypes, samples, weights = scoring_tables(spark, data_dir)
-    used = matching.used_weights(weights, well_measured(genotypes))
-    return apply_weights(used, genotypes, samples)
+    kept = well_measured(matching.extract_variants(genotypes, weights))
+    stored = scratch_table(packed(kept.select(*RECORD, *VARIANT, "variant_id", "gt")))
+    return polygenic_scores(stored, samples, weights)
 
 
 def shared_variant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores on only the weights that every cohort can use; their IDs are written per list."""
     genotypes, samples, weights = scoring_tables(spark, data_dir)
-    shared = checkpoint(matching.shared_weights(matching.used_weights(weights, genotypes), samples))
+    shared = checkpoint(matching.shared_weights(weights, genotypes, samples))
     ids = shared.select("list_name", "variant_id").distinct()
     name = F.concat("list_name", F.lit(".shared.txt"))
     publish(scratch_folder(spark, "shared"), id_lists(ids, name, weights.select("list_name").distinct()))
-    return apply_weights(shared, genotypes, samples)
+    return polygenic_scores(genotypes, samples, shared)
 
 
 def score_vcf_files(spark: SparkSession, data_dir: str) -> DataFrame:

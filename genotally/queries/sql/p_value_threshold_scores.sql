@@ -1,4 +1,4 @@
--- uses: weight_lists = study_weights
+-- uses: weight_lists = study_list
 -- uses: effect_counts, persons
 SELECT
     cohort,

@@ -1,4 +1,4 @@
-"""Turning the Arrow batches of a task into NumPy matrices of bounded size, and back."""
+"""Grouping the rows of the Arrow batches that a task receives, and building the ones it returns."""
 
 import itertools
 from collections.abc import Iterator, Mapping, Sequence
@@ -8,14 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MISSING = 3
-"""Stands for a missing call in a matrix, so that every call fits in two bits."""
+from genotally.runtime.cells import flat_calls
 
 BLOCK_CELLS = 2**22
 """How many calls a task expands to floating point at a time."""
 
-_CALL_SHIFTS = np.array([0, 2, 4, 6], dtype=np.uint8)
-
 Group = tuple[tuple, pa.RecordBatch]
 
 
@@ -59,55 +56,16 @@ def call_blocks(
     """
     for batch in batches:
         for key, rows in runs(_clustered(batch, keys), keys):
-            height = max(1, max_cells // max(1, len(rows["gt"][0])))
+            height = max(1, max_cells // max(1, len(flat_calls(rows["gt"][:1]).values)))
             for start in range(0, rows.num_rows, height):
                 yield key, rows.slice(start, height)
 
 
-def call_matrix(gt: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long call arrays as a variants-by-samples matrix, with `MISSING` for null."""
-    calls = pc.list_flatten(gt).fill_null(MISSING).to_numpy()
-    return calls.reshape(len(gt), len(calls) // len(gt))
-
-
-def row_means(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The mean of each row's known values, as a column; 1 for a row without any."""
-    counts = known.sum(axis=1, keepdims=True)
-    totals = (values * known).sum(axis=1, keepdims=True, dtype=np.float64)
-    return np.divide(totals, counts, out=np.ones(totals.shape), where=counts > 0)
-
-
-def centered_calls(calls: np.ndarray) -> np.ndarray:
-    """Each call minus the mean call of its row, and 0 where it is missing."""
-    called = calls != MISSING
-    return (calls - row_means(calls, called)) * called
-
-
-def list_array(rows: Sequence[np.ndarray], null_value: float | None = None) -> pa.ListArray:
-    """One list per vector. Elements that equal `null_value` become null."""
-    values = np.concatenate(rows)
-    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    nulls = None if null_value is None else values == null_value
-    return pa.ListArray.from_arrays(offsets, pa.array(values, mask=nulls))
-
-
 def keyed_batch(key: Mapping[str, str | int], **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """The columns as a batch, after one constant column for each entry of `key`."""
     length = len(next(iter(columns.values())))
-    return pa.record_batch({name: pa.repeat(value, length) for name, value in key.items()} | columns)
-
-
-def pack_calls(calls: np.ndarray) -> bytes:
-    """Store calls four to a byte, the first in the lowest bits."""
-    padded = np.zeros(-(-calls.size // 4) * 4, dtype=np.uint8)
-    padded[: calls.size] = calls.ravel()
-    return (padded[0::4] | padded[1::4] << 2 | padded[2::4] << 4 | padded[3::4] << 6).tobytes()
-
-
-def unpack_calls(packed: bytes, count: int) -> np.ndarray:
-    """The first `count` calls of what `pack_calls` stored."""
-    quads = np.frombuffer(packed, dtype=np.uint8)[:, None] >> _CALL_SHIFTS & 3
-    return quads.ravel()[:count].view(np.int8)
+    constants = {name: pa.repeat(value, length) for name, value in key.items()}
+    return pa.record_batch(constants | columns)
 
 
 def _clustered(batch: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:

@@ -4,6 +4,9 @@ Positions count from 1 and intervals include both ends. A *shard* is one chromos
 `gt[i]` and `ds[i]` of a genotype row belong to the sample with `sample_idx = i` in the row's shard;
 `gt` counts copies of the ALT allele, `ds` is the expected count, and null means missing.
 `record_id` identifies a row within its cohort and, like `line_id`, gives the order in the source.
+
+The stages of a run store `gt` and `ds` in the form of `functions.packed`, which the operators behind
+them accept as well as arrays.
 """
 
 SHARD = ("cohort", "chrom")
@@ -12,11 +15,12 @@ RECORD = ("cohort", "record_id")
 VARIANT = ("chrom", "pos", "ref_allele", "alt_allele")
 WEIGHT = ("list_name", "variant_id", "effect_allele")
 
-GENOTYPES = (
+_VARIANT_FIELDS = (
     "record_id bigint, cohort string, chrom string, pos bigint, variant_id string, "
-    "ref_allele string, alt_allele string, filter_status string, info string, "
-    "gt array<tinyint>, ds array<float>, called_at timestamp"
+    "ref_allele string, alt_allele string, filter_status string, info string"
 )
+GENOTYPES = f"{_VARIANT_FIELDS}, gt array<tinyint>, ds array<float>, called_at timestamp"
+PACKED_GENOTYPES = f"{_VARIANT_FIELDS}, gt string, ds binary, called_at timestamp"
 SHARD_SAMPLES = "cohort string, chrom string, sample_idx int, fid string, iid string"
 SUBJECTS = (
     "subject_id bigint, cohort string, fid string, iid string, pat string, mat string, "

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from genotally import schemas
 from genotally.functions.calls import call_counts
+from genotally.functions.packed import packed
 from genotally.functions.variants import has_id, is_imputed, passes_filter
 from genotally.operators.conflicts import class_counts, imputed_wins
-from genotally.operators.matching import allele_status, extract_variants, is_used
+from genotally.operators.matching import scorable
 from genotally.operators.ordering import first_rows
 from genotally.operators.records import passing_autosomes
 from genotally.operators.regions import RegionIndex, usable_regions
-from genotally.operators.scoring import SCORE_KEY, add_scores, score_changes
+from genotally.operators.scoring import SCORE_KEY, add_scores, score_changes, terms_by_variant
 from genotally.operators.slicing import ID_IN_SHARD
 from genotally.operators.weights import usable_weights
+from genotally.runtime.broadcasts import lookup_table
 from genotally.runtime.scratch import checkpoint
 from genotally.streaming.jobs import StreamJob
 from genotally.streaming.tables import BatchTable
@@ -27,12 +29,12 @@ class SliceStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, regions: DataFrame, padding: int = 0):
         super().__init__(spark, folder)
         self._regions = RegionIndex(usable_regions(regions), padding=padding)
-        self._slices = self._table("slices", f"{schemas.GENOTYPES}, seat bigint", [*ID_IN_SHARD, "seat"])
+        self._slices = self._table("slices", f"{schemas.PACKED_GENOTYPES}, seat bigint", [*ID_IN_SHARD, "seat"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Rows with one ID compete for one seat; each row without an ID has its own.
         seat = F.when(has_id(), 0).otherwise(F.col("record_id"))
-        return self._regions.keep(passing_autosomes(stream)).withColumn("seat", seat)
+        return packed(self._regions.keep(passing_autosomes(stream))).withColumn("seat", seat)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         _keep_first_records(self._slices, batch, batch_id)
@@ -96,30 +98,29 @@ class ScoreStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, samples: DataFrame, weights: DataFrame):
         super().__init__(spark, folder)
         self._samples = samples
-        self._weights = checkpoint(usable_weights(weights))
-        self._holders = self._table("scored_rows", schemas.GENOTYPES, ["cohort", "variant_id"])
+        self._terms = lookup_table(terms_by_variant(usable_weights(weights)))
+        self._holders = self._table("scored_rows", schemas.PACKED_GENOTYPES, ["cohort", "variant_id"])
         self._scores = self._table("scores", schemas.SCORES, SCORE_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        listed = extract_variants(stream, self._weights)
-        return listed.select(*schemas.RECORD, *schemas.VARIANT, "variant_id", "gt")
+        listed = scorable(stream).join(self._terms, "variant_id", "left_semi")
+        return packed(listed.select(*schemas.RECORD, *schemas.VARIANT, "variant_id", "gt"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         _keep_first_records(self._holders, batch, batch_id)
         new = self._holders.written_by(batch_id)
         displaced = self._holders.read(batch_id, matching=new.select(*self._holders.keys))
-        rows = new.union(self._holders.history(batch_id))
-        changes = checkpoint(score_changes(self._used(new), self._used(displaced), rows, self._samples))
+        rows = new.withColumn("change", F.lit("added")).unionByName(
+            displaced.withColumn("change", F.lit("withdrawn"))
+        )
+        rows = rows.join(self._terms, "variant_id").hint("rebalance", *schemas.SHARD)
+        changes = checkpoint(score_changes(rows, self._samples))
         scores = self._scores.read(batch_id, matching=changes.select("cohort", "list_name").distinct())
         self._scores.commit(batch_id, add_scores(scores, changes))
 
     def result(self) -> DataFrame:
         return self._scores.read().where(F.col("denom") > 0)
 
-    def _used(self, rows: DataFrame) -> DataFrame:
-        met = rows.join(self._weights, "variant_id")
-        return met.withColumn("status", allele_status()).where(is_used())
-
 
 class DeliveryMonitor(StreamJob):
     """Counts rows, failed filters, imputed rows and missing calls per cohort and hour.

@@ -42,10 +42,6 @@ class BatchTable:
         """The rows that one batch committed."""
         return self._scan([self._folder("changes", batch_id)]).drop(_BATCH)
 
-    def history(self, before: int) -> DataFrame:
-        """The current rows together with any that they replaced. It needs no shuffle."""
-        return self._versions(before).drop(_BATCH)
-
     def commit(self, batch_id: int, changes: DataFrame) -> None:
         """Publish a batch's rows, at most one per key. The batch -1 holds initial rows."""
         self._write(self._folder("changes", batch_id), batch_id, changes)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genotally.functions.calls import call_counts
+from genotally.functions.packed import count_missing
 from genotally.runtime import storage
 from genotally.runtime.jobs import concurrently
 from genotally.sources.archives import unpack_archive
@@ -29,7 +29,7 @@ class VcfImportStream(StreamJob):
             "variants",
             "file_path string, line_no bigint, chrom string, pos bigint, variant_id string, "
             "ref_allele string, alt_allele string, filter_status string, info string, "
-            "gt array<tinyint>",
+            "gt string",
         )
         self.samples = self._table("samples", "file_path string, sample_idx int, fid string, iid string")
         self.rejected = self._table(
@@ -78,7 +78,7 @@ class VcfImportStream(StreamJob):
             .groupBy("file_path")
             .agg(
                 F.count("*").alias("n_accepted"),
-                F.sum(F.size("gt") - call_counts()["n_called"]).alias("n_missing_calls"),
+                F.sum(count_missing("gt")).alias("n_missing_calls"),
             )
         )
         rejected = (

@@ -20,7 +20,7 @@ from genotally.runtime.scratch import checkpoint
 from genotally.schemas import PERSON, VARIANT
 
 _RESIDUAL_TOLERANCE = 1e-7
-_SEARCH_WIDTH = 4
+_SEARCH_WIDTH = 8
 _MAX_BASIS_BLOCKS = 8
 
 
@@ -40,7 +40,9 @@ def principal_components(
 
     values, vectors = np.zeros(0), np.zeros((matrix.n_persons, 0))
     if matrix.n_variants >= count:
-        values, vectors = leading_eigenpairs(matrix.similarity(_standardized), matrix.n_persons, count)
+        values, vectors = leading_eigenpairs(
+            matrix.similarity(_standardized), matrix.n_persons, count
+        )
     place, component = np.indices(vectors.shape).reshape(2, -1)
     coordinates = pa.table(
         {
@@ -50,7 +52,8 @@ def principal_components(
             "coordinate": vectors.ravel(),
         }
     )
-    return matrix.persons.join(samples.sparkSession.createDataFrame(coordinates), "place").drop("place")
+    placed = samples.sparkSession.createDataFrame(coordinates)
+    return matrix.persons.join(placed, "place").drop("place")
 
 
 def leading_eigenpairs(
@@ -72,7 +75,8 @@ def leading_eigenpairs(
         basis, image = basis @ rotation, image @ rotation
         residuals = image[:, :width] - basis[:, :width] * values[:width]
         allowed = _RESIDUAL_TOLERANCE * np.maximum(values[:count], 1e-5 * values[0])
-        if basis.shape[1] == size or (np.linalg.norm(residuals[:, :count], axis=0) <= allowed).all():
+        errors = np.linalg.norm(residuals[:, :count], axis=0)
+        if basis.shape[1] == size or (errors <= allowed).all():
             vectors = basis[:, :count]
             largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=0)[None], axis=0)
             return values[:count], vectors * np.sign(largest)
@@ -86,7 +90,9 @@ def adjust_for_ancestry(scores: DataFrame, components: DataFrame) -> DataFrame:
     """
     scores = checkpoint(scores.select(*SCORE_KEY, "score_sum"))
     means = scores.groupBy("list_name").agg(F.avg("score_sum").alias("mean"))
-    centered = scores.join(means, "list_name").withColumn("centered", F.col("score_sum") - F.col("mean"))
+    centered = scores.join(means, "list_name").withColumn(
+        "centered", F.col("score_sum") - F.col("mean")
+    )
     placed = centered.join(components.where(F.col("eigenvalue") > NO_SPREAD), list(PERSON))
     slopes = placed.groupBy("list_name", "component").agg(
         F.sum(F.col("centered") * F.col("coordinate")).alias("slope")
@@ -103,7 +109,9 @@ def adjust_for_ancestry(scores: DataFrame, components: DataFrame) -> DataFrame:
     )
     spreads = residuals.groupBy("list_name").agg(F.stddev_samp("residual").alias("spread"))
     adjusted = F.when(F.col("spread") >= NO_SPREAD, F.col("residual") / F.col("spread"))
-    return residuals.join(spreads, "list_name").select(*scores.columns, adjusted.alias("adjusted_score"))
+    return residuals.join(spreads, "list_name").select(
+        *scores.columns, adjusted.alias("adjusted_score")
+    )
 
 
 class CohortModel(NamedTuple):
@@ -149,7 +157,9 @@ def classify_persons(genotypes: DataFrame, samples: DataFrame, model: CohortMode
         for allele, beta in log_frequencies.items()
     ]
     weights = model.frequencies.where(F.col("ref_allele") != F.col("alt_allele")).select(
-        canonical_id().alias("variant_id"), F.col("cohort").alias("label"), F.inline(F.array(alleles))
+        canonical_id().alias("variant_id"),
+        F.col("cohort").alias("label"),
+        F.inline(F.array(alleles)),
     )
     renamed = passing_autosomes(genotypes).withColumn("variant_id", canonical_id())
     likelihoods = weighted_sums(with_terms(renamed, weights, ["label"]), samples, ["label"])

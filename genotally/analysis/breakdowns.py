@@ -8,16 +8,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from genotally.functions.calls import effect_allele_count, mean_call, with_call_counts
+from genotally.functions.packed import unpacked
 from genotally.operators.cohorts import merged_samples, persons_of
-from genotally.operators.matching import extract_variants
+from genotally.operators.matching import extract_variants, used_weights
 from genotally.operators.merging import align_calls
+from genotally.operators.records import RECORD_SITE, with_calls
 from genotally.operators.regions import RegionIndex, usable_regions
-from genotally.operators.scoring import used_terms, weighted_sums, with_terms
+from genotally.operators.scoring import SCORE_KEY, used_terms, weighted_sums, with_terms
 from genotally.operators.weights import usable_weights
 from genotally.runtime.batches import BLOCK_CELLS, call_blocks, keyed_batch, runs
 from genotally.runtime.broadcasts import lookup_table
 from genotally.runtime.cells import call_matrix, centered_calls
-from genotally.schemas import SHARD
+from genotally.schemas import SHARD, WEIGHT
 
 P_VALUE_THRESHOLDS = ("5e-8", "1e-5", "0.001", "0.05", "0.5", "1")
 
@@ -45,7 +48,8 @@ def scores_by_region_set(
         .agg(F.collect_set("region_set").alias("region_sets"))
     )
     terms_per_set = F.transform(
-        "region_sets", lambda name: F.transform("terms", lambda term: term.withField("region_set", name))
+        "region_sets",
+        lambda name: F.transform("terms", lambda term: term.withField("region_set", name)),
     )
     rows = with_terms(genotypes, usable_weights(weights))
     rows = rows.join(lookup_table(memberships), ["chrom", "pos"])
@@ -72,6 +76,28 @@ def scores_by_threshold(
     return filled.select(*grid.columns, "n_weights", "score_sum")
 
 
+def effect_counts(genotypes: DataFrame, samples: DataFrame, weights: DataFrame) -> DataFrame:
+    """The terms of all scores as a long table, one row per person and used weight.
+
+    `effect_count` is null where the call is missing; `filled_count` is what the score uses.
+    """
+    used = used_weights(weights, genotypes).select(*RECORD_SITE, *WEIGHT, "beta", "status")
+    rows = unpacked(with_call_counts(align_calls(with_calls(used, genotypes), samples)))
+    counts_alt = F.col("status") == "alt"
+    return (
+        rows.select("*", F.posexplode("gt").alias("sample_idx", "call"))
+        .join(lookup_table(merged_samples(samples)), ["cohort", "sample_idx"])
+        .select(
+            *SCORE_KEY,
+            "variant_id",
+            "effect_allele",
+            "beta",
+            effect_allele_count(F.col("call"), counts_alt).alias("effect_count"),
+            effect_allele_count(F.coalesce("call", mean_call()), counts_alt).alias("filled_count"),
+        )
+    )
+
+
 def top_contributions(
     genotypes: DataFrame, samples: DataFrame, weights: DataFrame, count: int = 5
 ) -> DataFrame:
@@ -124,7 +150,9 @@ def _best_of(
     terms: pa.RecordBatch, calls: np.ndarray, centered: np.ndarray, count: int
 ) -> np.ndarray:
     """A persons-by-`count` table of candidates. Lower priorities are better; 0 marks no entry."""
-    row, sign, beta, line_id = (terms[name].to_numpy() for name in ("row", "sign", "beta", "line_id"))
+    row, sign, beta, line_id = (
+        terms[name].to_numpy() for name in ("row", "sign", "beta", "line_id")
+    )
     contribution = centered.take(row, axis=1) * (sign * beta)
     priority = -contribution.round(9) * (contribution > _NOISE)
 

@@ -14,7 +14,7 @@ from genotally.runtime.broadcasts import lookup_table
 from genotally.runtime.scratch import checkpoint
 from genotally.schemas import RECORD, VARIANT
 
-_TYPED_ROWS_PER_SALT = 64
+_ROWS_PER_SALT = 256
 _PLACES_PER_WORD = 20
 
 
@@ -23,36 +23,32 @@ def class_concordance(genotypes: DataFrame) -> DataFrame:
 
     The rows share a site and their alleles, which may be `swapped`. `n_compared` counts the places
     where both have a call, and `n_agree` those where the calls mean the same. A crowded site is
-    spread over many tasks by salting its typed rows.
+    spread over many tasks by salting both classes.
     """
     site = ["cohort", "chrom", "pos"]
-    n_salts = F.ceil(F.col("n_typed") / _TYPED_ROWS_PER_SALT).alias("n_salts")
-    sites = lookup_table(contested_sites(genotypes).select(*site, n_salts))
     ref, alt = ascii_upper("ref_allele"), ascii_upper("alt_allele")
     rows = checkpoint(
-        genotypes.join(sites, site).select(
+        packed(genotypes.join(lookup_table(contested_sites(genotypes)), site)).select(
             *site,
             F.sort_array(F.array(ref, alt)).alias("alleles"),
             F.struct("record_id", ref.alias("ref"), "gt").alias("row"),
-            is_imputed().alias("imputed"),
-            "n_salts",
+            is_imputed().alias("is_imputed"),
+            "n_typed",
+            "n_imputed",
         )
     )
-    salt = F.pmod(F.xxhash64("row.record_id"), "n_salts")
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
-    key = [*site, "alleles", "salt"]
-    typed = rows.where("NOT imputed").withColumn("salt", salt).select(*key, F.col("row").alias("typed"))
-    imputed = rows.where("imputed").withColumn("salt", every_salt).select(*key, "row")
+    typed = _salted(rows.where("NOT is_imputed"), own="typed", other="imputed")
+    imputed = _salted(rows.where("is_imputed"), own="imputed", other="typed")
 
-    swapped = F.col("typed.ref") != F.col("row.ref")
+    swapped = F.col("typed.ref") != F.col("imputed.ref")
     n_equal = sum(count_where("counts", [copies], [copies]) for copies in CALLED)
     n_mirrored = sum(count_where("counts", [copies], [2 - copies]) for copies in CALLED)
     return (
-        typed.join(imputed, key)
-        .withColumn("counts", cross_counts("typed.gt", "row.gt"))
+        typed.join(imputed, [*site, "alleles", "typed_salt", "imputed_salt"])
+        .withColumn("counts", cross_counts("typed.gt", "imputed.gt"))
         .select(
             F.col("typed.record_id").alias("typed_record_id"),
-            F.col("row.record_id").alias("imputed_record_id"),
+            F.col("imputed.record_id").alias("imputed_record_id"),
             *site,
             swapped.alias("swapped"),
             count_where("counts", CALLED, CALLED).alias("n_compared"),
@@ -101,3 +97,13 @@ def id_collisions(genotypes: DataFrame, genome: Genome) -> DataFrame:
         .agg(F.sum(F.bit_count(differing)).alias("n_conflicting"))
     )
     return collisions.join(conflicts, variant, "left").fillna(0, ["n_conflicting"])
+
+
+def _salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Give each row one salt of its own class, and repeat it for every salt of the other class."""
+    n_own, n_other = (F.ceil(F.col(f"n_{name}") / _ROWS_PER_SALT) for name in (own, other))
+    return (
+        rows.withColumn(f"{own}_salt", F.pmod(F.xxhash64("row.record_id"), n_own))
+        .withColumn(f"{other}_salt", F.explode(F.sequence(F.lit(0), n_other - 1)))
+        .withColumnRenamed("row", own)
+    )

@@ -72,7 +72,8 @@ def case_control_auc(scores: DataFrame, subjects: DataFrame) -> DataFrame:
     `auc` is the share of case-control pairs in which the case scores higher, ties counting half.
     It comes from running counts; the pairs are never formed.
     """
-    case_score, control_score = (F.when(side(), F.col("score_sum")) for side in (is_case, is_control))
+    case_score = F.when(is_case(), F.col("score_sum"))
+    control_score = F.when(is_control(), F.col("score_sum"))
     up_to_here = Window.partitionBy(*_SCALE).orderBy("level")
     controls_beaten = F.sum("controls").over(up_to_here) - F.col("controls") / 2
     n_cases, n_controls = F.sum("cases"), F.sum("controls")

@@ -11,6 +11,7 @@ from genotally.operators.cohorts import for_each_cohort
 from genotally.operators.genome import Genome
 from genotally.operators.normalization import with_normal_form
 from genotally.operators.ordering import max_so_far, min_from_here, name_pairs, with_running
+from genotally.operators.records import RECORD_SITE
 from genotally.operators.weights import located_lines
 from genotally.runtime.scratch import checkpoint
 from genotally.schemas import VARIANT
@@ -27,8 +28,9 @@ def normalize_weights(weights: DataFrame, genome: Genome) -> DataFrame:
         F.col("ref_allele").rlike(is_ascii) & F.col("alt_allele").rlike(is_ascii)
     )
     effect_allele = ascii_upper("effect_allele")
-    new_effect_allele = F.when(effect_allele == F.col("alt_allele"), F.col("normal.alt_allele")).when(
-        effect_allele == F.col("ref_allele"), F.col("normal.ref_allele")
+    new_effect_allele = F.coalesce(
+        F.when(effect_allele == F.col("alt_allele"), F.col("normal.alt_allele")),
+        F.when(effect_allele == F.col("ref_allele"), F.col("normal.ref_allele")),
     )
     status = (
         F.when(F.col("ref_status").isNull(), "invalid")
@@ -36,7 +38,8 @@ def normalize_weights(weights: DataFrame, genome: Genome) -> DataFrame:
         .when(F.col("normal.variant_id") == F.col("variant_id"), "unchanged")
         .otherwise("rewritten")
     )
-    return weights.join(with_normal_form(checkpoint(variants), genome), "variant_id", "left").select(
+    examined = with_normal_form(checkpoint(variants), genome)
+    return weights.join(examined, "variant_id", "left").select(
         *weights.columns,
         F.col("normal.variant_id").alias("new_variant_id"),
         new_effect_allele.alias("new_effect_allele"),
@@ -66,13 +69,11 @@ def harmonize_alleles(weights: DataFrame, genotypes: DataFrame, samples: DataFra
         "flipped": (complement(ref), complement(alt)),
         "flipped_swapped": (complement(alt), complement(ref)),
     }
-    readings = lines.select(*VARIANT).distinct().select(
-        *VARIANT,
-        F.posexplode(F.array(*(F.concat(*pair) for pair in fits.values()))).alias("fit", "bases"),
-    )
+    reading = F.posexplode(F.array(*(F.concat(*pair) for pair in fits.values())))
+    readings = lines.select(*VARIANT).distinct().select(*VARIANT, reading.alias("fit", "bases"))
     held = (
         genotypes.where(is_autosome() & (F.length(ref) == 1) & (F.length(alt) == 1))
-        .select("cohort", "record_id", "chrom", "pos", ascii_upper(F.concat(ref, alt)).alias("bases"))
+        .select(*RECORD_SITE, ascii_upper(F.concat(ref, alt)).alias("bases"))
         .join(readings, ["chrom", "pos", "bases"])
         .groupBy("cohort", *VARIANT)
         .agg(F.min(F.struct("fit", "record_id")).alias("best"))

@@ -54,6 +54,7 @@ def related_pairs(
     """
     pairs = _related_places(kinship_sites(genotypes), samples, min_kinship, persons_per_tile)
     persons = merged_samples(samples).select("cohort", "sample_idx", "fid", "iid")
+    measures = ["n_compared", "n_both_het", "n_opposite", "kinship"]
     relation = (
         F.when(F.col("kinship") >= DUPLICATE, "duplicate")
         .when(F.col("kinship") >= FIRST_DEGREE, "first_degree")
@@ -62,11 +63,7 @@ def related_pairs(
     return (
         pairs.join(persons.toDF("cohort", "a", "fid_a", "iid_a"), ["cohort", "a"])
         .join(persons.toDF("cohort", "b", "fid_b", "iid_b"), ["cohort", "b"])
-        .select(
-            *("cohort", "fid_a", "iid_a", "fid_b", "iid_b"),
-            *("n_compared", "n_both_het", "n_opposite", "kinship"),
-            relation.alias("relation"),
-        )
+        .select("cohort", "fid_a", "iid_a", "fid_b", "iid_b", *measures, relation.alias("relation"))
     )
 
 
@@ -135,16 +132,17 @@ def _cut_into_tiles(
     """Pack the calls of each pair of tiles. A cohort with few pairs gets stripes for all tasks."""
     for (cohort,), block in call_blocks(batches, ["cohort"], _CELLS_PER_CUT):
         calls = call_matrix(block["gt"])
-        starts = range(0, calls.shape[1], tile_width)
-        n_stripes = 1 + 2 * n_tasks // (len(starts) ** 2 + 1)
+        size = calls.shape[1]
+        widths = {start: min(tile_width, size - start) for start in range(0, size, tile_width)}
+        n_stripes = 1 + 2 * n_tasks // (len(widths) ** 2 + 1)
         stripes = block["record_id"].to_numpy() // _STRIPE_RUN % n_stripes
         for stripe in np.unique(stripes).tolist():
             rows = calls[stripes == stripe]
-            tiles = [rows[:, start : start + tile_width] for start in starts]
-            packed = [(start, tile.shape[1], to_two_bits(tile)) for start, tile in zip(starts, tiles)]
-            for (*span_a, calls_a), (*span_b, calls_b) in combinations_with_replacement(packed, 2):
-                key = dict(zip(_TILE_PAIR, (cohort, *span_a, *span_b)), stripe=stripe, n_sites=len(rows))
-                yield keyed_batch(key, calls_a=pa.array([calls_a]), calls_b=pa.array([calls_b]))
+            stored = {start: to_two_bits(rows[:, start : start + tile_width]) for start in widths}
+            for a, b in combinations_with_replacement(widths, 2):
+                key = dict(zip(_TILE_PAIR, (cohort, a, widths[a], b, widths[b])))
+                key |= {"stripe": stripe, "n_sites": len(rows)}
+                yield keyed_batch(key, calls_a=pa.array([stored[a]]), calls_b=pa.array([stored[b]]))
 
 
 def _count_agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,7 +172,9 @@ def _indicators(calls: np.ndarray) -> list[np.ndarray]:
     return [values.astype(np.float32) for values in (called, calls == 1, (calls - 1) * called)]
 
 
-def _pick_related(min_kinship: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pick_related(
+    min_kinship: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for tiles in (tiles for batch in batches for tiles in batch.to_pylist()):
         counts = np.frombuffer(tiles["values"], np.int32).reshape(4, tiles["width_a"], -1)
         compared, both_het, hets, agreement = counts.astype(np.int64)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genotally.analysis.graphs import connected_components, greedily_claimed
-from genotally.functions.packed import n_calls
+from genotally.functions.calls import n_calls
 from genotally.functions.text import is_finite
 from genotally.operators.matching import listed_rows
 from genotally.operators.records import RECORD_SITE, with_calls
@@ -46,7 +46,7 @@ def compare_nearby(
 ) -> DataFrame:
     """Compare the chosen rows of each shard that lie at most `window` bases apart.
 
-    Returns the pairs worth keeping as `record_a` below `record_b`, with their `distance` and values.
+    Returns the pairs worth keeping as `record_a` below `record_b`, with `distance` and the values.
     Rows are compared as matrices within a bin of the chromosome, where those just after the bin are
     guests. A crowded bin is cut into tiles, and each pair of tiles is a task's work of its own.
     """
@@ -114,7 +114,10 @@ def linked_pairs(
 
 
 def linked_blocks(
-    genotypes: DataFrame, weights: DataFrame, window: int = WINDOW, min_r_squared: float = MIN_R_SQUARED
+    genotypes: DataFrame,
+    weights: DataFrame,
+    window: int = WINDOW,
+    min_r_squared: float = MIN_R_SQUARED,
 ) -> DataFrame:
     """Group each cohort's listed rows into blocks that chains of linked pairs connect.
 
@@ -138,7 +141,10 @@ def linked_blocks(
 
 
 def clump(
-    genotypes: DataFrame, weights: DataFrame, window: int = WINDOW, min_r_squared: float = MIN_R_SQUARED
+    genotypes: DataFrame,
+    weights: DataFrame,
+    window: int = WINDOW,
+    min_r_squared: float = MIN_R_SQUARED,
 ) -> DataFrame:
     """Reduce weights with a `p_value` to independent hits in each cohort.
 
@@ -204,7 +210,7 @@ def _compare_tiles(tiles: pa.Table, window: int, comparison: Comparison) -> pa.T
 
 
 def _scaled_moments(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    """Over the n calls that two rows share: n, and n squared times covariance and both variances."""
+    """Over the n calls that two rows share: n, and the covariance and variances times n squared."""
     known_a, known_b = ((calls != MISSING).astype(np.float64) for calls in (left, right))
     a, b = left * known_a, right * known_b
     n, sum_a, sum_b = known_a @ known_b.T, a @ known_b.T, known_a @ b.T

@@ -17,7 +17,11 @@ def sum_matrices(parts: DataFrame, keys: Sequence[str], dtype: str) -> DataFrame
     return grouped.mapInArrow(partial(_add, keys, dtype), parts.schema)
 
 
-def _add(keys: Sequence[str], dtype: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add(
+    keys: Sequence[str], dtype: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for key, pieces in sorted_groups(batches, keys):
-        total = sum(np.frombuffer(part.as_buffer(), dtype) for piece in pieces for part in piece["values"])
+        total = sum(
+            np.frombuffer(part.as_buffer(), dtype) for piece in pieces for part in piece["values"]
+        )
         yield keyed_batch(dict(zip(keys, key)), values=pa.array([total.tobytes()]))

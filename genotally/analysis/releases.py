@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genotally.errors import refuse_rows
-from genotally.functions.aggregates import key_or_total
-from genotally.functions.calls import call_counts
+from genotally.functions.aggregates import with_subtotals
+from genotally.functions.calls import with_call_counts
 from genotally.functions.chromosomes import AUTOSOMES, is_autosome
 from genotally.functions.text import ascii_upper
 from genotally.functions.variants import passes_filter
@@ -66,17 +66,12 @@ def shard_inventory(
 
 def distinct_variant_estimates(genotypes: DataFrame) -> DataFrame:
     """Exact `n_rows` and estimated distinct `n_variants` per shard, with subtotals marked `*`."""
-    return (
-        genotypes.groupBy(F.col("cohort").alias("group"), F.col("chrom").alias("part"))
-        .agg(F.count("*").alias("n_rows"), _variant_sketch().alias("sketch"))
-        .cube("group", "part")
-        .agg(
-            key_or_total("group").alias("cohort"),
-            key_or_total("part").alias("chrom"),
-            F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_variants"),
-        )
-        .drop("group", "part")
+    shards = genotypes.groupBy(*SHARD).agg(
+        F.count("*").alias("n"), _variant_sketch().alias("sketch")
+    )
+    n_variants = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return with_subtotals(
+        checkpoint(shards), SHARD, n_rows=F.zeroifnull(F.sum("n")), n_variants=n_variants
     )
 
 
@@ -104,8 +99,7 @@ def frequency_divergence(genotypes: DataFrame) -> DataFrame:
     first_called = F.when(n > 0, F.col("record_id"))
     variance = F.greatest(F.col("mean_square") - pooled**2, F.lit(0.0))
     return (
-        passing_autosomes(genotypes)
-        .withColumns(call_counts())
+        with_call_counts(passing_autosomes(genotypes))
         .groupBy("cohort", *VARIANT)
         .agg(*(F.min_by(name, first_called).alias(name) for name in ("n_called", "alt_count")))
         .where(n > 0)

@@ -115,7 +115,9 @@ def _centered_by_cohort(cohort_sizes: tuple[int, ...], calls: np.ndarray) -> np.
     return np.hstack([centered_calls(cohort) for cohort in cohorts])
 
 
-def _conjugate_gradients(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray
+) -> np.ndarray:
     """Solve a positive definite system that is known only through its products."""
     solution, residual, direction = np.zeros_like(target), target, target
     while np.linalg.norm(residual) > _RIDGE_TOLERANCE * np.linalg.norm(target):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from genotally.analysis.linkage import WINDOW, Comparison, compare_nearby
 from genotally.errors import InputError
-from genotally.functions.calls import call_counts
+from genotally.functions.calls import with_call_counts
 from genotally.operators.matching import used_weights
 from genotally.operators.ordering import first_rows, sum_so_far, with_running
 from genotally.operators.records import RECORD_SITE, with_calls
@@ -56,14 +56,14 @@ def shrink_effects(
 
 def _standardized(genotypes: DataFrame, weights: DataFrame) -> DataFrame:
     """The used variants, with the `scale` from a beta to an ALT effect per standard deviation."""
-    used = first_rows(used_weights(weights, genotypes), RECORD, ["line_id"]).select(
-        *RECORD_SITE, "line_id", "variant_id", "effect_allele", "status", F.col("beta").alias("study_beta")
-    )
+    line = ["line_id", "variant_id", "effect_allele", "status", F.col("beta").alias("study_beta")]
+    first_lines = first_rows(used_weights(weights, genotypes), RECORD, ["line_id"])
+    used = first_lines.select(*RECORD_SITE, *line)
     n, total = F.col("n_called"), F.col("alt_count")
     squares = F.col("n_het") + 4 * F.col("n_hom_alt")
     deviation = F.zeroifnull(F.try_divide(F.sqrt(n * squares - total * total), n))
     scale = F.when(F.col("status") == "alt", deviation).otherwise(-deviation)
-    counted = with_calls(used, genotypes).withColumns(call_counts())
+    counted = with_call_counts(with_calls(used, genotypes))
     return checkpoint(counted.select(*used.columns, scale.alias("scale")))
 
 
@@ -77,11 +77,15 @@ def _links(variants: DataFrame, genotypes: DataFrame, window: int, strength: flo
             for one, other in (("record_a", "record_b"), ("record_b", "record_a"))
         )
     )
-    entries = pairs.select("cohort", F.inline(both_ways), (strength * fading * F.col("r")).alias("link"))
+    entries = pairs.select(
+        "cohort", F.inline(both_ways), (strength * fading * F.col("r")).alias("link")
+    )
     return checkpoint(entries.union(variants.select(*RECORD, "record_id", F.lit(1.0))))
 
 
-def _solve(variants: DataFrame, links: DataFrame, penalty: float, links_per_block: int) -> DataFrame:
+def _solve(
+    variants: DataFrame, links: DataFrame, penalty: float, links_per_block: int
+) -> DataFrame:
     """Solve blocks of neighbouring variants in parallel, each against the others' last effects.
 
     Every other pass moves the bounds by half a block, so that no link is always cut.
@@ -132,7 +136,8 @@ def _solve_block(block: pa.Table, penalty: float) -> pa.Table:
     column = np.searchsorted(record_ids, neighbour) * inside
 
     tether = np.bincount(row, np.abs(link) * ~inside)
-    pull = target + tether * last - np.bincount(row, link * ~inside * block["neighbour_effect"].to_numpy())
+    explained_outside = np.bincount(row, link * ~inside * block["neighbour_effect"].to_numpy())
+    pull = target + tether * last - explained_outside
     inner_link, curvature = link * inside, np.bincount(row, np.abs(link))
     effect, change = last, np.inf
     while change > _TOLERANCE / 10:

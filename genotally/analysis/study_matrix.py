@@ -1,7 +1,7 @@
 """The calls of all cohorts as one matrix, for methods that need linear algebra across them.
 
-The matrix stays distributed, one packed row per variant. As in Spark's own `RowMatrix`, only
-vectors with one value per person are held in one place; they do not grow with the variants.
+The matrix stays distributed, one row of two-bit calls per variant. As in Spark's own `RowMatrix`,
+only vectors with one value per person are held in one place; they do not grow with the variants.
 """
 
 from collections.abc import Callable, Iterator
@@ -46,7 +46,7 @@ def universal_variants(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StudyMatrix:
-    """`variants` has `n_called`, `alt_count` and the packed `calls` of each variant.
+    """`variants` has `n_called`, `alt_count` and the two-bit `calls` of each variant.
 
     `persons` gives each person's `place` among these calls; `cohort_sizes` are in that order too.
     """
@@ -111,7 +111,9 @@ class StudyMatrix:
 
         def multiply_slab(vectors: np.ndarray) -> np.ndarray:
             shared = self.variants.sparkSession.sparkContext.broadcast(vectors)
-            product = self._sum_over_blocks(coding, lambda x: x.T @ (x @ shared.value), vectors.shape)
+            product = self._sum_over_blocks(
+                coding, lambda x: x.T @ (x @ shared.value), vectors.shape
+            )
             shared.destroy()
             return product
 
@@ -127,7 +129,8 @@ class StudyMatrix:
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, calls in _unpacked(batches, n):
-                yield block.select(VARIANT).append_column("value", pa.array(coding(calls) @ person_values))
+                values = pa.array(coding(calls) @ person_values)
+                yield block.select(VARIANT).append_column("value", values)
 
         schema = self.variants.select(*VARIANT, F.lit(None).cast("double").alias("value")).schema
         return self.variants.mapInArrow(multiply, schema)
@@ -179,5 +182,6 @@ def _unpacked(
     batches: Iterator[pa.RecordBatch], n_persons: int
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for block in _in_blocks(batches, n_persons):
-        packed = b"".join(block["calls"].to_pylist())
-        yield block, from_two_bits(packed, 4 * len(packed)).reshape(block.num_rows, -1)[:, :n_persons]
+        stored = b"".join(block["calls"].to_pylist())
+        padded = from_two_bits(stored, 4 * len(stored)).reshape(block.num_rows, -1)
+        yield block, padded[:, :n_persons]

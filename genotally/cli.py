@@ -12,7 +12,9 @@ from genotally.plans.detect import detect_conflicts
 from genotally.plans.prepare import prepare_weight_files
 from genotally.plans.run import run
 from genotally.plans.settings import RunSettings
+from genotally.queries import all_jobs
 from genotally.session import build_session
+from genotally.sinks.publishing import publish
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -32,6 +34,10 @@ def _run(spark: SparkSession, **options) -> None:
     run(spark, RunSettings(**options))
 
 
+def _job(spark: SparkSession, name: str, tables: str, folder: str) -> None:
+    publish(folder, result=all_jobs()[name](spark, tables))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("genotally", description="Polygenic scoring on Apache Spark.")
     commands = parser.add_subparsers(required=True)
@@ -73,4 +79,9 @@ def _parser() -> argparse.ArgumentParser:
     add = options_of("import-vcf", import_deliveries, "Import VCF files as Parquet tables.")
     add("paths", nargs="+", help="VCF files or folders of them")
     add("--output", dest="folder", required=True, help="the folder to publish in")
+
+    add = options_of("job", _job, "Run a ready-made job and publish it as result.parquet.")
+    add("name", choices=all_jobs(), metavar="name", help="one of: %(choices)s")
+    add("--tables", required=True, help="the folder that holds the input tables")
+    add("--output", dest="folder", required=True, help="the folder to publish in")
     return parser

@@ -1,6 +1,8 @@
-"""Aggregate expressions."""
+"""Aggregations that several jobs share."""
 
-from pyspark.sql import Column
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genotally.functions.text import column
@@ -15,9 +17,15 @@ def collect_in_order(value: Column | str, order: Column | str) -> Column:
     return F.sort_array(F.collect_list(entry))["value"]
 
 
-def key_or_total(key: str) -> Column:
-    """A key of a cube, with `*` on the rows that add up over it."""
-    return F.when(F.grouping(key) == 1, TOTAL).otherwise(F.col(key))
+def with_subtotals(cells: DataFrame, keys: tuple[str, str], **totals: Column) -> DataFrame:
+    """The `totals` of a two-way table per cell, row, column and overall, with `*` for all values.
+
+    Unlike a cube, it has an overall row even if there are no cells.
+    """
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    levels = [cells.groupBy(*kept).agg(*aggregates) for kept in (keys, keys[:1], keys[1:], ())]
+    stack = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(stack, levels).fillna(TOTAL, keys)
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:

@@ -1,29 +1,53 @@
-"""Expressions over a row's array of calls."""
+"""Counting the calls of a row, whether `gt` is an array or packed."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from genotally.runtime.barriers import compute_once
 
-def call(copies: int) -> Column:
-    """A literal of the type that calls have."""
-    return F.lit(copies).cast("tinyint")
 
+def n_calls(genotypes: DataFrame) -> Column:
+    """The length of a row's `gt`."""
+    return F.size("gt") if _has_arrays(genotypes) else F.octet_length("gt")
 
-def call_counts(gt: Column | str = "gt") -> dict[str, Column]:
-    """`n_hom_ref`, `n_het`, `n_hom_alt`, `n_called` and `alt_count`, for `withColumns`.
 
-    Counting by removal stays in generated code, whereas a lambda function would be interpreted.
+def with_call_counts(genotypes: DataFrame) -> DataFrame:
+    """Add `n_hom_ref`, `n_het`, `n_hom_alt`, `n_missing`, `n_called` and `alt_count`.
+
+    The calls 0, 1 and 2 are removed in turn, the commonest first. Unlike a lambda function, that
+    stays in generated code.
     """
-    hom_ref, het, hom_alt = (F.size(gt) - F.size(F.array_remove(gt, call(n))) for n in (0, 1, 2))
-    return {
-        "n_hom_ref": hom_ref,
-        "n_het": het,
-        "n_hom_alt": hom_alt,
-        "n_called": (hom_ref + het + hom_alt).cast("long"),
-        "alt_count": (het + 2 * hom_alt).cast("long"),
+    rest, sizes = F.col("gt"), [n_calls(genotypes)]
+    for copies in (0, 1, 2):
+        if _has_arrays(genotypes):
+            rest = F.array_remove(rest, F.lit(copies).cast("tinyint"))
+            sizes.append(F.size(rest))
+        else:
+            rest = F.replace(rest, F.lit(str(copies)))
+            sizes.append(F.octet_length(rest))
+    counted = compute_once(genotypes, _sizes=F.array(sizes))
+    total, nonzero, above_one, missing = (F.col("_sizes")[place] for place in range(4))
+    counts = {
+        "n_hom_ref": total - nonzero,
+        "n_het": nonzero - above_one,
+        "n_hom_alt": above_one - missing,
+        "n_missing": missing,
+        "n_called": (total - missing).cast("long"),
+        "alt_count": (nonzero + above_one - 2 * missing).cast("long"),
     }
+    return counted.withColumns(counts).drop("_sizes")
+
+
+def effect_allele_count(alt_count: Column, counts_alt: Column) -> Column:
+    """The copies of a weight's effect allele, given those of ALT and whether it is ALT."""
+    return F.when(counts_alt, alt_count).otherwise(2 - alt_count)
+
+
+def mean_call() -> Column:
+    """What fills a missing call, after `with_call_counts`: the row's mean, or 1 without calls."""
+    return F.coalesce(F.try_divide("alt_count", "n_called"), F.lit(1.0))
 
 
-def flip_calls(gt: Column | str = "gt") -> Column:
-    """Count the other allele: each call or dosage c becomes 2 - c."""
-    return F.transform(gt, lambda copies: call(2) - copies)
+def _has_arrays(genotypes: DataFrame) -> bool:
+    return isinstance(genotypes.schema["gt"].dataType, ArrayType)

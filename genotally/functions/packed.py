@@ -41,15 +41,13 @@ def unpacked(genotypes: DataFrame) -> DataFrame:
     return _converted(genotypes, unpackers, from_arrays=False)
 
 
-def n_calls(genotypes: DataFrame) -> Column:
-    """The length of a row's `gt`, in the form that the table has."""
-    is_array = isinstance(genotypes.schema["gt"].dataType, ArrayType)
-    return F.size("gt") if is_array else F.octet_length("gt")
-
-
-def count_missing(packed_gt: Column | str) -> Column:
-    """How many of a row's packed calls are missing."""
-    return F.octet_length(packed_gt) - F.octet_length(F.replace(packed_gt, F.lit(".")))
+def flipped_where(genotypes: DataFrame, condition: Column) -> DataFrame:
+    """The packed rows. Where the condition holds, each call and dosage c has become 2 - c."""
+    flippers = {"gt": (_flip_calls, "string"), "ds": (_flip_dosages, "binary")}
+    present = [key for key in flippers if key in genotypes.columns]
+    return genotypes.withColumns(
+        {key: F.arrow_udf(*flippers[key])(key, condition) for key in present}
+    )
 
 
 def hard_calls(ds: Column | str = "ds", threshold: float = HARD_CALL_THRESHOLD) -> Column:
@@ -110,7 +108,7 @@ def spelled_calls(gt: Column | str, spellings: Sequence[str]) -> Column:
 
 
 def cross_counts(a: Column | str, b: Column | str) -> Column:
-    """How often each call of `a` stands at the same place as each call of `b`; see `count_where`."""
+    """How often each call of `a` shares a place with each call of `b`; see `count_where`."""
 
     def tabulate(first: pa.Array, second: pa.Array) -> pa.Array:
         calls, starts = flat_calls(first), 16 * np.arange(len(first) + 1)
@@ -153,6 +151,19 @@ def _unpack_dosages(ds: pa.Array) -> pa.Array:
     return dosages.as_lists(null_cells=np.isnan(dosages.values), null_rows=ds.is_null())
 
 
+def _flip_calls(gt: pa.Array, flips: pa.Array) -> pa.Array:
+    calls = flat_calls(gt)
+    is_flipped = calls.per_cell(flips.to_numpy(zero_copy_only=False)) & (calls.values != MISSING)
+    return calls_as_text(Cells(np.where(is_flipped, 2 - calls.values, calls.values), calls.bounds))
+
+
+def _flip_dosages(ds: pa.Array, flips: pa.Array) -> pa.Array:
+    dosages = flat_dosages(ds)
+    is_flipped = dosages.per_cell(flips.to_numpy(zero_copy_only=False))
+    values = np.where(is_flipped, 2 - dosages.values, dosages.values)
+    return Cells(values, dosages.bounds).as_bytes(null_rows=ds.is_null())
+
+
 def _pick(cells: Cells, order: pa.Array, missing: float) -> Cells:
     places = flat_bytes(order, ">i4")
     sources = places.per_cell(cells.bounds[:-1]) + places.values

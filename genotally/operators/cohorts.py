@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genotally.functions.aggregates import collect_in_order
+from genotally.functions.packed import unpacked
 from genotally.runtime.broadcasts import broadcast_if_small
 from genotally.schemas import PERSON, SHARD
 
@@ -47,7 +48,8 @@ def carrier_calls(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
     A missing call has a row, with a null `alt_count`.
     """
     return (
-        genotypes.select("*", F.posexplode("gt").alias("sample_idx", "alt_count"))
+        unpacked(genotypes)
+        .select("*", F.posexplode("gt").alias("sample_idx", "alt_count"))
         .drop("gt", "ds")
         .withColumn("alt_count", F.col("alt_count").cast("int"))
         .where(~F.col("alt_count").eqNullSafe(0))

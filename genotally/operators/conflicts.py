@@ -38,21 +38,29 @@ def contested_sites(variants: DataFrame, scope: str = "cohort") -> DataFrame:
     )
 
 
+def with_verdict(variants: DataFrame, scope: str = "cohort") -> DataFrame:
+    """Add `wins`: whether the record belongs to the class that takes its site."""
+    site = [scope, "chrom", "pos"]
+    own_class = F.when(is_imputed(), "imputed").when(~is_imputed(), "typed")
+    wins = F.coalesce(F.col("own_class") == F.coalesce("winner", "own_class"), F.lit(False))
+    return (
+        variants.withColumn("own_class", own_class)
+        .join(contested_sites(variants, scope).select(*site, "winner"), site, "left")
+        .select(*variants.columns, wins.alias("wins"))
+    )
+
+
 def exclusion_list(variants: DataFrame, scope: str = "cohort") -> DataFrame:
     """The IDs that no winning record carries, with the number of records (`n_rows`) that do.
 
     Records are excluded by ID, so a loser survives if a winner anywhere in the scope shares its ID.
     """
-    site = [scope, "chrom", "pos"]
-    winners = contested_sites(variants, scope).select(*site, "winner")
-    own_class = F.when(is_imputed(), "imputed").when(~is_imputed(), "typed")
-    wins = own_class == F.coalesce("winner", own_class)
     return (
-        variants.join(winners, site, "left")
+        with_verdict(variants, scope)
         .groupBy(scope, "variant_id")
-        .agg(F.count("*").alias("n_rows"), F.count_if(wins).alias("n_winning"))
-        .where(F.col("n_winning") == 0)
-        .drop("n_winning")
+        .agg(F.count("*").alias("n_rows"), F.bool_or("wins").alias("is_kept"))
+        .where(~F.col("is_kept"))
+        .drop("is_kept")
     )
 
 

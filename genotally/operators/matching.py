@@ -1,13 +1,13 @@
 """Finding the genotype row that each weight applies to.
 
-In each cohort a weight meets the first autosomal row with exactly its ID. It is *used* if its effect
-allele is that row's ALT or REF; strands are never flipped.
+In each cohort a weight meets the first autosomal row with exactly its ID. It is *used* if its
+effect allele is that row's ALT or REF; strands are never flipped.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genotally.functions.calls import call_counts
+from genotally.functions.calls import effect_allele_count, mean_call, with_call_counts
 from genotally.functions.chromosomes import is_autosome
 from genotally.functions.variants import has_id
 from genotally.operators.cohorts import for_each_cohort, in_every_cohort
@@ -80,7 +80,8 @@ def used_weights(weights: DataFrame, genotypes: DataFrame) -> DataFrame:
 
 def used_variants(met: DataFrame) -> DataFrame:
     """The distinct variants behind each cohort's score for each list."""
-    return met.where(is_used()).select("cohort", "list_name", "variant_id", "chrom", "pos").distinct()
+    used = met.where(is_used())
+    return used.select("cohort", "list_name", "variant_id", "chrom", "pos").distinct()
 
 
 def shared_weights(weights: DataFrame, genotypes: DataFrame, samples: DataFrame) -> DataFrame:
@@ -95,14 +96,11 @@ def weight_statuses(weights: DataFrame, genotypes: DataFrame, samples: DataFrame
 
     Besides the outcomes of `allele_status`, a line may be `invalid`, `repeated` or `absent`.
     """
-    counts = call_counts()
-    alt_freq = F.coalesce(F.try_divide(counts["alt_count"], 2 * counts["n_called"]), F.lit(0.5))
-    effect_freq = F.when(F.col("status") == "alt", F.col("alt_freq")).when(
-        F.col("status") == "ref", 1 - F.col("alt_freq")
-    )
+    counted = with_call_counts(extract_variants(genotypes, weights))
+    mean_count = effect_allele_count(F.col("mean_call"), F.col("status") == "alt")
     line = ["cohort", "list_name", "line_id"]
-    met = meet_weights(weights, genotypes, alt_freq=alt_freq).select(
-        *line, "status", "record_id", effect_freq.alias("effect_freq")
+    met = meet_weights(weights, counted, mean_call=mean_call()).select(
+        *line, "status", "record_id", F.when(is_used(), mean_count / 2).alias("effect_freq")
     )
     return (
         for_each_cohort(_with_fault(weights), samples)
@@ -119,15 +117,15 @@ def match_counts(weights: DataFrame, met: DataFrame, samples: DataFrame) -> Data
     list's total absolute effect that the used weights carry.
     """
     size = F.abs("beta")
-    usable = (
-        usable_weights(weights)
-        .groupBy("list_name")
-        .agg(F.count("*").alias("n_usable"), F.sum(size).alias("total_effect"))
-    )
     lists = (
-        weights.groupBy("list_name")
-        .agg(F.count("*").alias("n_lines"), F.count_if(~is_valid_weight()).alias("n_invalid"))
-        .join(usable, "list_name", "left")
+        _line_counts(weights)
+        .groupBy("list_name")
+        .agg(
+            F.count(size).alias("n_usable"),
+            F.sum(size).alias("total_effect"),
+            F.sum("n_invalid").alias("n_invalid"),
+            (F.sum("n_copies") - F.count(size)).alias("n_repeated"),
+        )
     )
     found = met.groupBy("cohort", "list_name").agg(
         *(
@@ -140,7 +138,6 @@ def match_counts(weights: DataFrame, met: DataFrame, samples: DataFrame) -> Data
     )
     derived = {
         "n_absent": F.col("n_usable") - F.col("n_met"),
-        "n_repeated": F.col("n_lines") - F.col("n_invalid") - F.col("n_usable"),
         "beta_share": F.try_divide("used_effect", "total_effect"),
     }
     return (
@@ -158,10 +155,8 @@ def ambiguous_matches(weights: DataFrame, met: DataFrame, samples: DataFrame) ->
     `repeated_weight` is a weight on several valid lines; `repeated_id` is a weight whose ID stands
     on several genotype rows.
     """
-    repeated_weights = (
-        weights.where(is_valid_weight())
-        .groupBy(*WEIGHT, F.lit("repeated_weight").alias("problem"))
-        .agg(F.count("*").alias("n_copies"))
+    repeated_weights = _line_counts(weights).select(
+        *WEIGHT, F.lit("repeated_weight").alias("problem"), "n_copies"
     )
     repeated_ids = met.select(
         "cohort", *WEIGHT, F.lit("repeated_id").alias("problem"), F.col("n_rows").alias("n_copies")
@@ -170,6 +165,16 @@ def ambiguous_matches(weights: DataFrame, met: DataFrame, samples: DataFrame) ->
     return both.where(F.col("n_copies") > 1)
 
 
+def _line_counts(weights: DataFrame) -> DataFrame:
+    """Per weight: `n_copies` valid lines, the first one's `beta`, and `n_invalid` other lines."""
+    is_valid = is_valid_weight()
+    return weights.groupBy(*WEIGHT).agg(
+        F.count_if(is_valid).alias("n_copies"),
+        F.min_by("beta", F.when(is_valid, F.col("line_id"))).alias("beta"),
+        F.count_if(~is_valid).alias("n_invalid"),
+    )
+
+
 def _with_fault(weights: DataFrame) -> DataFrame:
     """Add `fault`: `invalid`, `repeated`, or null for a usable line."""
     line = ["list_name", "line_id"]

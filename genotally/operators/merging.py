@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from genotally.functions.aggregates import collect_in_order
+from genotally.functions.calls import n_calls
 from genotally.functions.chromosomes import chrom_order
-from genotally.functions.packed import n_calls, packed, reordered_calls, reordered_dosages
+from genotally.functions.packed import packed, reordered_calls, reordered_dosages
 from genotally.operators.cohorts import merged_samples, sample_arrays
 from genotally.operators.ordering import with_rank
 from genotally.operators.records import RECORD_SITE
@@ -40,7 +41,8 @@ def align_calls(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
     if "chrom" not in samples.columns:
         return packed(genotypes)
     reorderers = {"gt": reordered_calls, "ds": reordered_dosages}
-    aligned = {name: reorderers[name](name, "_places") for name in reorderers.keys() & genotypes.columns}
+    present = [name for name in reorderers if name in genotypes.columns]
+    aligned = {name: reorderers[name](name, "_places") for name in present}
     has_list = n_calls(genotypes) > 0
     return (
         genotypes.withColumn("_chrom", F.when(has_list, F.col("chrom")).otherwise(_NO_LIST))
@@ -80,10 +82,11 @@ def _reorderings(samples: DataFrame) -> DataFrame:
     shards = samples.groupBy("cohort").agg(F.explode(chroms).alias("chrom"))
     listed = samples.select(*PERSON, "chrom", F.col("sample_idx").alias("place"))
     place_digits = F.coalesce(F.lpad(F.hex("place"), 8, "0"), F.lit("FFFFFFFF"))
+    places = F.unhex(F.array_join(collect_in_order(place_digits, "sample_idx"), ""))
     return (
         merged_samples(samples)
         .join(shards, "cohort")
         .join(listed, [*PERSON, "chrom"], "left")
         .groupBy("cohort", F.col("chrom").alias("_chrom"))
-        .agg(F.unhex(F.array_join(collect_in_order(place_digits, "sample_idx"), "")).alias("_places"))
+        .agg(places.alias("_places"))
     )

@@ -84,7 +84,7 @@ def first_rows(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
 
 
 def name_pairs(rows: DataFrame, name: str) -> DataFrame:
-    """Each pair of the column's few values, as `<name>_a` before `<name>_b`, for pairwise reports."""
+    """The rows of a report on pairs of cohorts or lists: `<name>_a` before `<name>_b`."""
     return (
         rows.agg(F.sort_array(F.collect_set(name)).alias("names"))
         .select("names", F.posexplode("names").alias("place", f"{name}_a"))

@@ -55,4 +55,5 @@ def remaining_weights(states: DataFrame) -> DataFrame:
 
 def apply_revisions(weights: DataFrame, revisions: DataFrame) -> DataFrame:
     """The weights that remain after all revisions, whatever their order and however often sent."""
-    return remaining_weights(latest_states(initial_states(weights).union(revised_states(revisions))))
+    states = initial_states(weights).union(revised_states(revisions))
+    return remaining_weights(latest_states(states))

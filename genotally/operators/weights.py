@@ -13,6 +13,7 @@ from genotally.functions.chromosomes import bare_chrom, chrom_rank
 from genotally.functions.text import is_finite, whole_number
 from genotally.functions.variants import NO_ID, has_id
 from genotally.operators.ordering import first_rows
+from genotally.runtime.barriers import compute_once
 from genotally.schemas import WEIGHT
 
 
@@ -38,27 +39,17 @@ def parse_ids(lines: DataFrame) -> DataFrame:
     `id_status` is `ok`, or says why all four are null: `no_id`, `bad_fields`, `bad_chrom` or
     `bad_pos`. Nothing is trimmed, and the alleles may be any text.
     """
-    fields = F.col("_fields")
-    parts = {
-        "chrom": bare_chrom(F.get(fields, 0)),
-        "pos": whole_number(F.get(fields, 1)),
-        "ref_allele": F.get(fields, 2),
-        "alt_allele": F.get(fields, 3),
-    }
+    parts = _id_parts(F.col("_fields"))
     status = (
         F.when(F.col("variant_id").isNull() | F.col("variant_id").isin("", NO_ID), "no_id")
-        .when(F.size(fields) != 4, "bad_fields")
+        .when(F.size("_fields") != 4, "bad_fields")
         .when(chrom_rank(parts["chrom"]).isNull(), "bad_chrom")
         .when(parts["pos"].isNull(), "bad_pos")
         .otherwise("ok")
     )
-    is_ok = F.col("id_status") == "ok"
-    return (
-        lines.withColumn("_fields", F.split("variant_id", ":"))
-        .withColumn("id_status", status)
-        .withColumns({name: F.when(is_ok, part) for name, part in parts.items()})
-        .drop("_fields")
-    )
+    split = lines.withColumn("_fields", F.split("variant_id", ":"))
+    if_ok = {name: F.when(F.col("id_status") == "ok", part) for name, part in parts.items()}
+    return compute_once(split, id_status=status).withColumns(if_ok).drop("_fields")
 
 
 def names_locus(variant_id: str = "variant_id") -> Column:
@@ -69,7 +60,7 @@ def names_locus(variant_id: str = "variant_id") -> Column:
 
 def located_lines(lines: DataFrame) -> DataFrame:
     """The lines whose ID names a locus, with the parts that `parse_ids` finds."""
-    return parse_ids(lines.where(names_locus())).drop("id_status")
+    return compute_once(lines.where(names_locus()), **_id_parts(F.split("variant_id", ":")))
 
 
 def first_loci(lines: DataFrame, by: str = "list_name") -> DataFrame:
@@ -103,3 +94,12 @@ def is_valid_weight() -> Column:
 def usable_weights(weights: DataFrame) -> DataFrame:
     """The first valid line for each allele of a variant in a list."""
     return first_rows(weights.where(is_valid_weight()), WEIGHT, ["line_id"])
+
+
+def _id_parts(fields: Column) -> dict[str, Column]:
+    return {
+        "chrom": bare_chrom(F.get(fields, 0)),
+        "pos": whole_number(F.get(fields, 1)),
+        "ref_allele": F.get(fields, 2),
+        "alt_allele": F.get(fields, 3),
+    }

@@ -25,7 +25,8 @@ class Detected(NamedTuple):
 
     def read_lists(self) -> DataFrame:
         """The written lists as `(file_path, variant_id, id_rank)`."""
-        lines = read_text(self.summary.sparkSession, [self.folder], self.folder, suffix=".txt").lines
+        spark = self.summary.sparkSession
+        lines = read_text(spark, [self.folder], self.folder, suffix=".txt").lines
         named = lines.toDF("list_file", "id_rank", "variant_id").join(self.summary, "list_file")
         return named.select("file_path", "variant_id", "id_rank")
 

@@ -3,3 +3,33 @@
 Each takes a session and that folder and returns a DataFrame. Jobs that publish files do so in a
 scratch folder, which lasts until the program ends; the functions in `plans` take a folder to keep.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from genotally.queries import (
+    evaluation,
+    files,
+    genotypes,
+    population,
+    quality,
+    regions,
+    runs,
+    scores,
+    streams,
+    weights,
+)
+
+_AREAS = weights, regions, genotypes, scores, runs, files, quality, evaluation, population, streams
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by its name."""
+    return {
+        name: job
+        for area in _AREAS
+        for name, job in inspect.getmembers(area, inspect.isfunction)
+        if job.__module__ == area.__name__ and not name.startswith("_")
+    }

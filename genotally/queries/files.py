@@ -110,7 +110,9 @@ def export_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     export_vcf_shards(*read_tables(spark, data_dir, "genotypes", "shard_samples"), folder)
     text = read_text(spark, [folder], folder, header_starts=["#CHROM"], suffix=".vcf")
     cohort, chrom = (F.regexp_extract("file_path", r"(.*)/chr(.*)\.vcf", group) for group in (1, 2))
-    files = text.files.select("file_path", "header_no", cohort.alias("cohort"), chrom.alias("chrom"))
+    files = text.files.select(
+        "file_path", "header_no", cohort.alias("cohort"), chrom.alias("chrom")
+    )
     line_rank = (F.col("line_no") - F.col("header_no")).alias("line_rank")
     lines = text.lines.join(broadcast_if_small(files), "file_path")
     return lines.select(*SHARD, line_rank, "line_text").where(F.col("line_rank") >= 0)

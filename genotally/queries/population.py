@@ -75,7 +75,9 @@ def ancestry_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier of cohorts; return its predictions for the held-out persons."""
-    genotypes, samples, subjects = read_tables(spark, data_dir, "genotypes", "shard_samples", "subjects")
+    genotypes, samples, subjects = read_tables(
+        spark, data_dir, "genotypes", "shard_samples", "subjects"
+    )
     enrolled = checkpoint(with_subjects(persons_of(samples), subjects))
     model = ancestry.fit_cohort_model(genotypes, samples, enrolled.where(~is_held_out()))
     saved = ancestry.CohortModel(**publish(scratch_folder(spark, "model"), **model._asdict()))

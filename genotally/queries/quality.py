@@ -34,7 +34,9 @@ def sample_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's call rate and heterozygosity, to spot failed or contaminated samples."""
     persons = quality.person_quality(*read_tables(spark, data_dir, "genotypes", "shard_samples"))
     counts = ["n_variants", "n_called", "n_het"]
-    return persons.select("cohort", "fid", "iid", *counts, "call_rate", "expected_het", "inbreeding")
+    return persons.select(
+        "cohort", "fid", "iid", *counts, "call_rate", "expected_het", "inbreeding"
+    )
 
 
 def imputation_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,14 +83,17 @@ def shared_variant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = checkpoint(matching.shared_weights(weights, genotypes, samples))
     ids = shared.select("list_name", "variant_id").distinct()
     name = F.concat("list_name", F.lit(".shared.txt"))
-    publish(scratch_folder(spark, "shared"), id_lists(ids, name, weights.select("list_name").distinct()))
+    lists = weights.select("list_name").distinct()
+    publish(scratch_folder(spark, "shared"), id_lists(ids, name, lists))
     return polygenic_scores(genotypes, samples, shared)
 
 
 def score_vcf_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish scores for the samples of the raw VCF deliveries, each file as its own cohort."""
     archive, weights = read_tables(spark, data_dir, "vcf_lines", "weight_lists")
-    return score_deliveries(spark, [unpack_archive(archive)], weights, scratch_folder(spark, "scores"))
+    return score_deliveries(
+        spark, [unpack_archive(archive)], weights, scratch_folder(spark, "scores")
+    )
 
 
 def rescore_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +124,11 @@ def p_value_threshold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return breakdowns.scores_by_threshold(genotypes, samples, study_weights(spark, data_dir))
 
 
+def effect_allele_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every person's count of every used weight's effect allele, as called and as filled."""
+    return breakdowns.effect_counts(*scoring_tables(spark, data_dir))
+
+
 def top_contributing_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five weights that raise each person's score most above their cohort's average."""
     return breakdowns.top_contributions(*scoring_tables(spark, data_dir)).select(

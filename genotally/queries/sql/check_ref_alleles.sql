@@ -6,7 +6,8 @@ WITH placed AS (
         upper(ref_allele) AS ref,
         upper(alt_allele) AS alt,
         CASE
-            WHEN NOT (SELECT starts_with(contig, 'chr') FROM contig_index WHERE line_no = 1) THEN chrom
+            WHEN NOT (SELECT starts_with(contig, 'chr')
+            FROM contig_index WHERE line_no = 1) THEN chrom
             WHEN chrom SIMILAR TO '[1-9]|1[0-9]|2[0-2]|X|Y' THEN 'chr' || chrom
             WHEN chrom IN ('M', 'MT') THEN 'chrM'
             ELSE chrom

@@ -3,7 +3,8 @@ WITH shards AS (
     SELECT
         cohort,
         n::VARCHAR AS chrom,
-        (SELECT if(contig LIKE 'chr%', 'chr', '') FROM contig_index WHERE line_no = 1) || n AS contig
+        (SELECT if(contig LIKE 'chr%', 'chr', '')
+        FROM contig_index WHERE line_no = 1) || n AS contig
     FROM (SELECT DISTINCT cohort FROM subjects) CROSS JOIN range(1, 23) autosomes (n)
 ),
 counted AS (

@@ -3,7 +3,8 @@ WITH first_rows AS (
     SELECT chrom, pos, ref_allele, alt_allele, n_called AS n, alt_count / (2 * n_called) AS p
     FROM tagged_rows
     WHERE autosomal AND passes AND n_called > 0
-    QUALIFY record_id = min(record_id) OVER (PARTITION BY cohort, chrom, pos, ref_allele, alt_allele)
+    QUALIFY record_id = min(record_id)
+        OVER (PARTITION BY cohort, chrom, pos, ref_allele, alt_allele)
 ),
 pooled AS (
     SELECT *, sum(n * p) OVER variant / sum(n) OVER variant AS pooled_freq

@@ -4,7 +4,8 @@ SELECT
     row_number() OVER (PARTITION BY cohort, chrom ORDER BY pos, record_id) AS line_rank,
     array_to_string(
         [chrom, pos::VARCHAR, variant_id, ref_allele, alt_allele, '.', coalesce(filter_status, '.'),
-            coalesce(info, '.'), 'GT'] || [coalesce(['0/0', '0/1', '1/1'][c + 1], './.') FOR c IN gt],
+            coalesce(info, '.'), 'GT']
+            || [coalesce(['0/0', '0/1', '1/1'][c + 1], './.') FOR c IN gt],
         chr(9)
     ) AS line_text
 FROM genotypes

@@ -5,7 +5,8 @@ SELECT
     chrom,
     pos,
     variant_id,
-    min(CASE WHEN pos < start_pos THEN start_pos - pos WHEN pos > end_pos THEN pos - end_pos ELSE 0 END)
+    min(CASE WHEN pos < start_pos THEN start_pos - pos
+        WHEN pos > end_pos THEN pos - end_pos ELSE 0 END)
         AS distance,
     count(DISTINCT (start_pos, end_pos)) AS n_regions
 FROM genotypes JOIN usable_regions USING (chrom)

@@ -25,7 +25,8 @@ SELECT
     line_id,
     ['same', 'swapped', 'flipped', 'flipped_swapped', 'absent'][fit] AS status,
     if(fit < 5, record_id, NULL) AS record_id,
-    CASE WHEN fit <= 2 THEN effect_allele WHEN fit <= 4 THEN translate(effect_allele, 'ACGT', 'TGCA')
+    CASE WHEN fit <= 2 THEN effect_allele
+        WHEN fit <= 4 THEN translate(effect_allele, 'ACGT', 'TGCA')
         END AS counted_allele,
     ambiguous
 FROM fits

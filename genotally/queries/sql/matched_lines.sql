@@ -5,11 +5,13 @@ WITH lines AS (
         *,
         CASE
             WHEN NOT valid THEN 'invalid'
-            WHEN line_id > min(line_id) OVER (PARTITION BY valid, list_name, variant_id, effect_allele)
+            WHEN line_id > min(line_id)
+                OVER (PARTITION BY valid, list_name, variant_id, effect_allele)
                 THEN 'repeated'
         END AS fault
     FROM (
-        SELECT *, (variant_id <> '.' AND effect_allele IS NOT NULL AND isfinite(beta)) IS TRUE AS valid
+        SELECT *, (variant_id <> '.' AND effect_allele IS NOT NULL AND isfinite(beta)) IS TRUE
+            AS valid
         FROM weight_lists
     )
 ),
@@ -38,4 +40,5 @@ SELECT
     END AS status
 FROM lines w
 CROSS JOIN cohorts c
-LEFT JOIN first_rows g ON g.cohort = c.cohort AND g.variant_id = if(fault IS NULL, w.variant_id, NULL)
+LEFT JOIN first_rows g
+    ON g.cohort = c.cohort AND g.variant_id = if(fault IS NULL, w.variant_id, NULL)

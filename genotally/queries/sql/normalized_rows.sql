@@ -6,11 +6,13 @@ WITH RECURSIVE steps AS (
     FROM genotypes g JOIN check_ref_alleles USING (record_id)
     WHERE status = 'ok'
     UNION ALL
-    SELECT record_id, contig, step + 1, pos - len(added), added || ref[:-2], added || alt[:-2], plain
+    SELECT record_id, contig, step + 1, pos - len(added),
+        added || ref[:-2], added || alt[:-2], plain
     FROM (
         SELECT
             s.*,
-            if(least(len(ref), len(alt)) > 1, '', rpad(upper(concat(bases[pos - start_pos])), 1, 'N'))
+            if(least(len(ref), len(alt)) > 1, '',
+                rpad(upper(concat(bases[pos - start_pos])), 1, 'N'))
                 AS added
         FROM steps s
         LEFT JOIN genome_tiles t ON t.contig = s.contig AND start_pos = pos - 1 - (pos - 2) % 240

@@ -16,7 +16,8 @@ grouped AS (
     FROM reached
 ),
 blocks AS (
-    SELECT region_set, chrom, block_start AS start_pos, max(end_pos) AS end_pos, count(*) AS n_regions
+    SELECT region_set, chrom, block_start AS start_pos, max(end_pos) AS end_pos, count(*)
+        AS n_regions
     FROM grouped
     GROUP BY region_set, chrom, block_start
 )

@@ -7,7 +7,8 @@ WITH quintiles AS (
         count(*) FILTER (phenotype = 2) AS n_cases,
         count(*) FILTER (phenotype = 1) AS n_controls
     FROM (
-        SELECT *, 5 * (rank() OVER (scale ORDER BY level) - 1) // count(*) OVER scale + 1 AS quintile
+        SELECT *, 5 * (rank() OVER (scale ORDER BY level) - 1) // count(*) OVER scale + 1
+            AS quintile
         FROM ranked_scores
         WINDOW scale AS (PARTITION BY cohort, list_name)
     )

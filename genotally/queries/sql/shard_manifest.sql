@@ -5,7 +5,8 @@ WITH slices AS (
     GROUP BY ALL
 ),
 lists AS (
-    SELECT cohort, chrom, list([fid, iid] ORDER BY sample_idx) AS names FROM shard_samples GROUP BY ALL
+    SELECT cohort, chrom, list([fid, iid] ORDER BY sample_idx) AS names
+    FROM shard_samples GROUP BY ALL
 )
 SELECT
     cohort,

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT list_name, variant_id, effect_allele, beta, line_id FROM weight_lists WHERE isfinite(beta)
+    SELECT list_name, variant_id, effect_allele, beta, line_id
+    FROM weight_lists WHERE isfinite(beta)
     UNION ALL BY NAME
     SELECT * FROM weight_revisions
     WHERE change_kind = 'drop' OR (change_kind = 'set' AND isfinite(beta))

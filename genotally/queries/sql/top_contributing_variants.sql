@@ -5,7 +5,8 @@ SELECT
     fid,
     iid,
     (row_number() OVER (
-        PARTITION BY cohort, list_name, fid, iid ORDER BY round(beta * (d - mean_d), 9) DESC, line_id
+        PARTITION BY cohort, list_name, fid, iid
+        ORDER BY round(beta * (d - mean_d), 9) DESC, line_id
     ))::INTEGER AS contribution_rank,
     line_id,
     variant_id,

@@ -32,7 +32,7 @@ def stream_running_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_delivery_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor deliveries by cohort and hour: volume, failed filters, imputed rows, missing calls."""
+    """Count rows, failed filters, imputed rows and missing calls by cohort and hour."""
     genotypes = read_table(spark, data_dir, "genotypes").drop("ds")
     return replay(DeliveryMonitor(spark, scratch_folder(spark, "monitor")), genotypes)
 

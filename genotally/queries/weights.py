@@ -91,7 +91,8 @@ def count_duplicate_loci(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_weight_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim and left-align the weights' variants as the genotypes are, so that indels match."""
-    weights, genome = read_table(spark, data_dir, "weight_lists"), read_genome_tables(spark, data_dir)
+    weights = read_table(spark, data_dir, "weight_lists")
+    genome = read_genome_tables(spark, data_dir)
     return harmonization.normalize_weights(weights, genome).select(
         "line_id", "list_name", "new_variant_id", "new_effect_allele", "beta", "status"
     )
@@ -112,5 +113,5 @@ def nearest_variant_for_absent_weights(spark: SparkSession, data_dir: str) -> Da
 
 
 def weight_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pair of lists, the variants they share and whether the effects point the same way."""
+    """For each pair of lists, the variants they share and whether the effects agree."""
     return harmonization.list_overlap(read_table(spark, data_dir, "weight_lists"))

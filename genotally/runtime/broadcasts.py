@@ -1,7 +1,8 @@
 """Broadcast joins behind a measurement.
 
 Genotype rows are thousands of times wider than the tables that decide their fate. It pays to
-compute such a table first and weigh it: if it is small, the genotypes are never shuffled.
+compute such a table first and weigh it: if it is small, the genotypes are never shuffled. If it is
+not, the join sorts and merges, and adaptive execution splits its hot keys.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,7 +29,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark rows for a broadcast join if they fit, else for a shuffle join, whose skew AQE splits."""
+    """Mark rows for a broadcast join if they fit, and else for a shuffle join."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
 
 

@@ -23,6 +23,10 @@ class Cells(NamedTuple):
         """Join vectors."""
         return cls(np.concatenate(rows), np.cumsum([0, *map(len, rows)]))
 
+    def rows(self) -> list[np.ndarray]:
+        """Each row as a vector."""
+        return np.split(self.values, self.bounds[1:-1])
+
     def per_cell(self, row_values: np.ndarray) -> np.ndarray:
         """Repeat a value of each row for each of its cells."""
         return np.repeat(row_values, np.diff(self.bounds))

@@ -5,8 +5,7 @@ Positions count from 1 and intervals include both ends. A *shard* is one chromos
 `gt` counts copies of the ALT allele, `ds` is the expected count, and null means missing.
 `record_id` identifies a row within its cohort and, like `line_id`, gives the order in the source.
 
-The stages of a run store `gt` and `ds` in the form of `functions.packed`, which the operators behind
-them accept as well as arrays.
+Published stages store `gt` and `ds` in the form of `functions.packed`. Operators accept both forms.
 """
 
 SHARD = ("cohort", "chrom")

@@ -1,8 +1,8 @@
 """Writing many named files, each in a given order, in one job.
 
 Spark's own writers choose their file names and would give a large file to a single task. Here the
-rows of all files are sorted and formatted in even ranges across the cluster. The only serial step is
-the one that a single file makes unavoidable: joining its finished parts, as a stream of bytes.
+rows of all files are sorted and formatted in even ranges across the cluster. The only serial step
+is the one that a single file makes unavoidable: joining its finished parts, as a stream of bytes.
 """
 
 import itertools

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from genotally.functions.file_names import escape_name
 from genotally.runtime import storage
-from genotally.runtime.jobs import concurrently
+from genotally.runtime.jobs import concurrently, task_count
+from genotally.schemas import SHARD
 from genotally.sinks.publishing import OutputFolder
-from genotally.sinks.tables import shard_tables
+from genotally.sinks.tables import SplitTable, by_shard
 
 
 def write_store(genotypes: DataFrame, samples: DataFrame, folder: str) -> str:
@@ -18,7 +19,11 @@ def write_store(genotypes: DataFrame, samples: DataFrame, folder: str) -> str:
     """
     folder = storage.qualify(folder)
     staging = storage.WorkFolder(folder, "_staging")
-    tables = shard_tables(genotypes, samples)
+    whole_lists = samples.repartition(task_count(samples.sparkSession), *SHARD)
+    tables = {
+        "genotypes": by_shard(genotypes),
+        "shard_samples": SplitTable(whole_lists, SHARD, ["sample_idx"]),
+    }
     writes = [partial(table.write, f"{staging.path}/{name}") for name, table in tables.items()]
     concurrently(genotypes.sparkSession, writes)
 

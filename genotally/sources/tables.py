@@ -17,7 +17,8 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(storage.literal(table_path(folder, name)))
+    path = storage.literal(table_path(folder, name))
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -82,7 +82,7 @@ def read_text(
 
 
 def scan_text(spark: SparkSession, paths: Names, suffix: str = "") -> DataFrame:
-    """Spark's plain text scan, with the column `value`, of the files whose names end in `suffix`."""
+    """The unnumbered lines, in the column `value`, of the files whose names end in `suffix`."""
     require_parameters(paths=paths)
     paths = list(dict.fromkeys(map(storage.qualify, split_names(paths))))
     storage.require_paths(paths, "input")

@@ -1,12 +1,13 @@
 """Jobs on a stream of genotype rows."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genotally import schemas
-from genotally.functions.calls import call_counts
+from genotally.functions.calls import with_call_counts
 from genotally.functions.packed import packed
 from genotally.functions.variants import has_id, is_imputed, passes_filter
 from genotally.operators.conflicts import class_counts, imputed_wins
@@ -18,6 +19,7 @@ from genotally.operators.scoring import SCORE_KEY, add_scores, score_changes, te
 from genotally.operators.slicing import ID_IN_SHARD
 from genotally.operators.weights import usable_weights
 from genotally.runtime.broadcasts import lookup_table
+from genotally.runtime.jobs import concurrently
 from genotally.runtime.scratch import checkpoint
 from genotally.streaming.jobs import StreamJob
 from genotally.streaming.tables import BatchTable
@@ -29,7 +31,9 @@ class SliceStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, regions: DataFrame, padding: int = 0):
         super().__init__(spark, folder)
         self._regions = RegionIndex(usable_regions(regions), padding=padding)
-        self._slices = self._table("slices", f"{schemas.PACKED_GENOTYPES}, seat bigint", [*ID_IN_SHARD, "seat"])
+        self._slices = self._table(
+            "slices", f"{schemas.PACKED_GENOTYPES}, seat bigint", [*ID_IN_SHARD, "seat"]
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Rows with one ID compete for one seat; each row without an ID has its own.
@@ -78,11 +82,17 @@ class ExclusionStream(StreamJob):
                 {"n_winning": n_winning, "n_gained": n_winning - F.col("n_winning")}
             )
         )
-        self._tallies.commit(batch_id, settled.select(*key, "n_typed", "n_imputed", "n_winning"))
-
+        new_tallies = settled.select(*key, "n_typed", "n_imputed", "n_winning")
         changes = settled.select(*self._ID, "n_rows", F.col("n_gained").alias("n_winning"))
         known_ids = self._ids.read(batch_id, matching=changes.select(*self._ID))
-        self._ids.commit(batch_id, _add_up(changes.unionByName(known_ids), self._ID))
+        new_ids = _add_up(changes.unionByName(known_ids), self._ID)
+        concurrently(
+            self.spark,
+            [
+                partial(self._tallies.commit, batch_id, new_tallies),
+                partial(self._ids.commit, batch_id, new_ids),
+            ],
+        )
 
     def result(self) -> DataFrame:
         return self._ids.read().where(F.col("n_winning") == 0).drop("n_winning")
@@ -99,8 +109,10 @@ class ScoreStream(StreamJob):
         super().__init__(spark, folder)
         self._samples = samples
         self._terms = lookup_table(terms_by_variant(usable_weights(weights)))
-        self._holders = self._table("scored_rows", schemas.PACKED_GENOTYPES, ["cohort", "variant_id"])
-        self._scores = self._table("scores", schemas.SCORES, SCORE_KEY)
+        self._holders = self._table(
+            "scored_rows", schemas.PACKED_GENOTYPES, ["cohort", "variant_id"]
+        )
+        self._scores = self._table("scores", schemas.SCORES, SCORE_KEY, often_replaced=True)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         listed = scorable(stream).join(self._terms, "variant_id", "left_semi")
@@ -115,7 +127,7 @@ class ScoreStream(StreamJob):
         )
         rows = rows.join(self._terms, "variant_id").hint("rebalance", *schemas.SHARD)
         changes = checkpoint(score_changes(rows, self._samples))
-        scores = self._scores.read(batch_id, matching=changes.select("cohort", "list_name").distinct())
+        scores = self._scores.read(batch_id, matching=changes.select("cohort", "list_name"))
         self._scores.commit(batch_id, add_scores(scores, changes))
 
     def result(self) -> DataFrame:
@@ -138,17 +150,19 @@ class DeliveryMonitor(StreamJob):
             "cohort string, window_start timestamp, n_rows bigint, n_failed bigint, "
             "n_imputed bigint, n_calls bigint, n_missing bigint",
             ["cohort", "window_start"],
+            often_replaced=True,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.groupBy("cohort", F.window("called_at", "1 hour").start.alias("window_start"))
+            with_call_counts(stream)
+            .groupBy("cohort", F.window("called_at", "1 hour").start.alias("window_start"))
             .agg(
                 F.count("*").alias("n_rows"),
                 F.count_if(~passes_filter()).alias("n_failed"),
                 F.count_if(is_imputed()).alias("n_imputed"),
-                F.sum(F.size("gt")).alias("n_calls"),
-                F.sum(F.size("gt") - call_counts()["n_called"]).alias("n_missing"),
+                F.sum(F.col("n_called") + F.col("n_missing")).alias("n_calls"),
+                F.sum("n_missing").alias("n_missing"),
             )
         )
 

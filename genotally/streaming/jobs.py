@@ -11,6 +11,8 @@ from genotally.runtime import storage
 from genotally.runtime.scratch import scratch_folder
 from genotally.streaming.tables import BatchTable
 
+_BATCHES_PER_SNAPSHOT = 16
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder.
@@ -49,8 +51,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The published table as of the last finished batch."""
 
-    def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str] = (), often_replaced: bool = False
+    ) -> BatchTable:
+        snapshot_every = _BATCHES_PER_SNAPSHOT if often_replaced else None
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys, snapshot_every)
 
     def _store_and_apply(self, batch: DataFrame, batch_id: int) -> None:
         """Compute the batch once. As a table, its readers get column pruning and adaptive plans."""
@@ -68,10 +73,10 @@ def replay(job: StreamJob, table: DataFrame, n_deliveries: int = 3) -> DataFrame
     stops after each delivery and resumes for the next.
     """
     folder = scratch_folder(job.spark, "replay")
+    waiting, watched = f"{folder}/waiting", f"{folder}/watched"
     delivery = F.pmod(F.xxhash64(table.columns[0]), F.lit(n_deliveries))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    watched = f"{folder}/watched"
-    for name, path in storage.children(f"{folder}/waiting").items():
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    for name, path in storage.children(waiting).items():
         if name.startswith("delivery="):
             storage.move(path, f"{watched}/{name}")
             reader = job.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)

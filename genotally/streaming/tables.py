@@ -17,23 +17,24 @@ _BATCH = "batch_no"
 class BatchTable:
     """A batch writes only the rows that it changes, into a folder of its own.
 
-    With `keys`, a row replaces earlier rows with the same key; without, rows add up. Every
-    `snapshot_every` batches a keyed table is also written whole, which bounds the work of a read.
-    A batch that is run again finds its folder finished and leaves it, and reads the table as it was
-    `before` that batch, so it comes to the same result.
+    With `keys`, a row replaces earlier rows with the same key; without, rows add up. A table whose
+    rows are often replaced is also written whole every `snapshot_every` batches, so that reads can
+    skip the older versions. A batch that is run again reads the table as it was `before` that
+    batch, comes to the same result, and leaves a folder alone that it finds finished.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str] = ()
-    snapshot_every: int = 16
+    snapshot_every: int | None = None
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of `matching` in its key columns."""
+        """The current rows, or only those with the key values of some row of `matching`."""
         versions = self._versions(before)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi").select(versions.columns)
+            matches = versions.join(matching.distinct(), matching.columns, "left_semi")
+            versions = matches.select(versions.columns)
         if self.keys:
             versions = first_rows(versions, self.keys, [F.desc(_BATCH)])
         return versions.drop(_BATCH)
@@ -45,7 +46,7 @@ class BatchTable:
     def commit(self, batch_id: int, changes: DataFrame) -> None:
         """Publish a batch's rows, at most one per key. The batch -1 holds initial rows."""
         self._write(self._folder("changes", batch_id), batch_id, changes)
-        if self.keys and batch_id > 0 and batch_id % self.snapshot_every == 0:
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             self._write(self._folder("snapshot", batch_id), batch_id, self.read(batch_id + 1))
 
     def _write(self, folder: str, batch_id: int, rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from genotally.functions.packed import count_missing
+from genotally.functions.calls import with_call_counts
 from genotally.runtime import storage
 from genotally.runtime.jobs import concurrently
 from genotally.sources.archives import unpack_archive
@@ -31,7 +31,9 @@ class VcfImportStream(StreamJob):
             "ref_allele string, alt_allele string, filter_status string, info string, "
             "gt string",
         )
-        self.samples = self._table("samples", "file_path string, sample_idx int, fid string, iid string")
+        self.samples = self._table(
+            "samples", "file_path string, sample_idx int, fid string, iid string"
+        )
         self.rejected = self._table(
             "rejected", "file_path string, line_no bigint, reason string, line_text string"
         )
@@ -74,11 +76,11 @@ class VcfImportStream(StreamJob):
 
     def _ledger_entries(self, files: DataFrame, batch_id: int) -> DataFrame:
         accepted = (
-            self.variants.written_by(batch_id)
+            with_call_counts(self.variants.written_by(batch_id))
             .groupBy("file_path")
             .agg(
                 F.count("*").alias("n_accepted"),
-                F.sum(count_missing("gt")).alias("n_missing_calls"),
+                F.sum("n_missing").alias("n_missing_calls"),
             )
         )
         rejected = (

@@ -19,7 +19,7 @@ class RevisionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, weights: DataFrame):
         super().__init__(spark, folder)
-        self._states = self._table("weights", WEIGHT_STATE, schemas.WEIGHT)
+        self._states = self._table("weights", WEIGHT_STATE, schemas.WEIGHT, often_replaced=True)
         self._rejected = self._table("rejected", f"{schemas.WEIGHT_REVISIONS}, reason string")
         self._states.commit(-1, initial_states(weights))
 

@@ -29,7 +29,8 @@ class Study:
         self._rows = [
             row
             for row in sorted(self._read("genotypes"), key=lambda row: row["record_id"])
-            if row["chrom"] in map(str, range(1, 23)) and row["filter_status"] in ("PASS", ".", None)
+            if row["chrom"] in map(str, range(1, 23))
+            and row["filter_status"] in ("PASS", ".", None)
         ]
 
     def select(self, name: str) -> list[dict]:
@@ -45,7 +46,9 @@ class Study:
                 holders[value].add(row["cohort"])
                 vector = vectors.setdefault(value, np.full(len(self.persons), np.nan))
                 vector[self._columns[row["cohort"], row["chrom"]]] = np.array(row["gt"], float)
-        return {k: v for k, v in vectors.items() if holders[k] == self.cohorts or not in_all_cohorts}
+        return {
+            k: v for k, v in vectors.items() if holders[k] == self.cohorts or not in_all_cohorts
+        }
 
     def _read(self, name: str) -> list[dict]:
         return pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()
@@ -126,7 +129,9 @@ def held_out_risks(study: Study) -> dict[tuple[str, int], float]:
         if subject and row["z_score"] is not None:
             age = 60 if subject["age_years"] is None else subject["age_years"]
             factors = [1, row["z_score"], subject["sex"] == 1, (age - 60) / 10]
-            lists[row["list_name"]].append((subject["subject_id"], subject["phenotype"] or 0, factors))
+            lists[row["list_name"]].append(
+                (subject["subject_id"], subject["phenotype"] or 0, factors)
+            )
     risks = {}
     for name, rows in lists.items():
         ids, phenotypes, x = map(np.array, zip(*rows))

@@ -186,7 +186,8 @@ def _genotypes(rng: random.Random, variants: list[tuple], lists: dict) -> list[d
                 ]
                 gt = [rng.randrange(3) if rng.random() < 0.04 else call for call in gt]
                 dosages = [rng.choice([None, 0, 0.1, 0.05, 0.5, 0.9, 1.1, 1.9, 2]) for _ in gt]
-                alleles = rng.choice([(ref, alt), (alt, ref), (ref.lower(), alt)]) if copy else (ref, alt)
+                spellings = [(ref, alt), (alt, ref), (ref.lower(), alt)]
+                alleles = rng.choice(spellings) if copy else (ref, alt)
                 rows.append(
                     {
                         "cohort": cohort,
@@ -282,11 +283,17 @@ def _revisions(rng: random.Random, weights: list[dict]) -> list[dict]:
 
 def _regions(rng: random.Random, variants: list[tuple]) -> list[dict]:
     bounds = [
-        (rng.choice(["", "chr"]) + chrom, pos + rng.choice([0, -30, 50, 51]), pos + rng.choice([0, 60]))
+        (
+            rng.choice(["", "chr"]) + chrom,
+            pos + rng.choice([0, -30, 50, 51]),
+            pos + rng.choice([0, 60]),
+        )
         for chrom, pos, _, _ in rng.choices(variants, k=90)
     ]
     bounds += [("2", -(2**63), 2**63 - 1), ("3", 0, 50), ("3", 51, 60), ("3", 60, 70), ("3", 0, 50)]
-    bounds += [(None, 1, 9), ("1", None, 9), ("chrchr1", 1, 9), ("", 1, 2), ("M", 1, 2), ("é", -9, -2)]
+    bounds += [
+        (None, 1, 9), ("1", None, 9), ("chrchr1", 1, 9), ("", 1, 2), ("M", 1, 2), ("é", -9, -2)
+    ]
     return [
         {
             "region_id": number,
@@ -305,22 +312,27 @@ def _vcf_files(rng: random.Random, variants: list[tuple]) -> dict[str, list[str]
     genotypes = ["0/0", "0|1", "1/0", "1|1"] * 4 + ["0", "1", "./.", "./1", "", "0/2", "2|2", "2"]
     genotypes += ["0/1/1", "01/1", "0-1", "3/1", "99999999999/0", "é"]
 
+    def sample_entries(keys: list[str]) -> list[str]:
+        entries = [rng.choice(genotypes) if "GT" in key else "1" for key in keys]
+        return entries[: rng.choice([1, 3, 3, 3])]
+
     def record(variant: tuple) -> str:
         chrom, pos, ref, alt = variant
         keys = rng.choice(["GT", "GT", "GT:DS", "DS:GT", "DS", "XGT:GT:GT"]).split(":")
-        entries = [
-            [rng.choice(genotypes) if "GT" in key else "1" for key in keys][: rng.choice([1, 3, 3, 3])]
-            for _ in names
-        ]
+        entries = [sample_entries(keys) for _ in names]
         alts = alt + rng.choice([""] * 5 + [",T", ",,G"])
-        fixed = [f"chr{chrom}", str(pos), ".", ref, alts, ".", rng.choice(["PASS", ".", "q10"]), "."]
+        fixed = [
+            f"chr{chrom}", str(pos), ".", ref, alts, ".", rng.choice(["PASS", ".", "q10"]), "."
+        ]
         return "\t".join([*fixed, ":".join(keys), *map(":".join, entries)]) + rng.choice(["", "\r"])
 
     full_header = "\t".join([header, *names])
     first = record(variants[20])
     damaged = ["", " ", full_header, first + "\t0/0", first.replace("\t", "\tx", 1), first[:9]]
     return {
-        "in/one.vcf": ["##fileformat=VCFv4.2", first, full_header, *map(record, variants), *damaged],
+        "in/one.vcf": [
+            "##fileformat=VCFv4.2", first, full_header, *map(record, variants), *damaged
+        ],
         "in/_two {1}.vcf.gz": [full_header + "\r", *map(record, rng.choices(variants, k=60))],
         "one.vcf": [header[:-7], "1\t5\t.\tA\tC\t.\tPASS\t."],
         "in/no_header.vcf": [first],

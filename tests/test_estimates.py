@@ -41,7 +41,8 @@ def test_overlap_of_sets_that_fill_the_sketches(spark):
     genotypes = spark.range(600_000).select(
         F.when(F.col("id") < 300_000, "A").otherwise("B").alias("cohort"),
         (F.col("id") % 400_000).alias("pos"),
-        *(F.lit(".").alias(name) for name in ("chrom", "ref_allele", "alt_allele", "filter_status")),
+        F.lit("PASS").alias("filter_status"),
+        *(F.lit(".").alias(name) for name in ("chrom", "ref_allele", "alt_allele")),
     )
     (pair,) = releases.cohort_overlap_estimates(genotypes).collect()
     assert pair.n_union == pytest.approx(400_000, rel=0.03)

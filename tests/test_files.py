@@ -82,11 +82,14 @@ def test_score_files_by_comma_separated_paths(spark, tmp_path):
     paths = f"{tmp_path}/a.score, {tmp_path}/b.score,,{tmp_path}/a.score ,{tmp_path}/old/b.score"
     files = read_score_sets(spark, paths, tmp_path)
     assert rows_of(files.weights, "list_name", "variant_id", "beta") == [("a", "x", 1.0)]
-    assert rows_of(files.failed_files) == [("b.score", "shared_name"), ("old/b.score", "shared_name")]
+    assert rows_of(files.failed_files) == [
+        ("b.score", "shared_name"), ("old/b.score", "shared_name")
+    ]
 
 
 def test_study_table_with_named_columns(spark, tmp_path):
-    write(tmp_path, {"s.tsv": "logOR\tA1\tSNP\n0.5\tC\tv1\n1\tC\n", "t.tsv": "A1\tSNP\tOR\n", "u.tsv": ""})
+    study = "logOR\tA1\tSNP\n0.5\tC\tv1\n1\tC\n"
+    write(tmp_path, {"s.tsv": study, "t.tsv": "A1\tSNP\tOR\n", "u.tsv": ""})
     files = read_weight_tables(spark, tmp_path, tmp_path, "SNP", "A1", ["logOR"])
     assert rows_of(files.weights) == [("s.tsv", 2, "s_logOR", "v1", "C", 0.5)]
     assert rows_of(files.rejected_lines) == [("s.tsv", 3, "bad_fields", "1\tC")]
@@ -130,12 +133,15 @@ def test_vcf_import_quarantines(spark, tmp_path):
 
 def test_exported_vcf_reads_back_as_a_release(spark, table, tmp_path):
     samples = table(schemas.SHARD_SAMPLES, [("A", "1", 0, "F_1", "ü"), ("A", "1", 1, "a^b", "c")])
-    genotypes = table(schemas.GENOTYPES, [(1, "A", "1", 5, "v", "A", "C", "PASS", "TYPED", [2, None])])
+    genotypes = table(
+        schemas.GENOTYPES, [(1, "A", "1", 5, "v", "A", "C", "PASS", "TYPED", [2, None])]
+    )
     release = read_release(spark, export_vcf_shards(genotypes, samples, tmp_path), "A", ["1"])
     assert (tmp_path / "A/chr1.vcf").read_text().startswith("##fileformat=VCF")
     assert rows_of(release.genotypes, "cohort", "pos", "info", "gt") == [("A", 5, "TYPED", "2.")]
     assert rows_of(release.samples)[0] == ("A", "1", 0, "F_1", "ü")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/ambiguous_samples.parquet")) == [("A", "a^b", "c")]
+    ambiguous = spark.read.parquet(f"{tmp_path}/ambiguous_samples.parquet")
+    assert rows_of(ambiguous) == [("A", "a^b", "c")]
 
 
 def test_store_reads_only_requested_shards_and_checks_them(spark, table, tmp_path):
@@ -170,7 +176,8 @@ def test_prepared_files(spark, tmp_path, caplog):
     assert (out / "regions/hits.score.bed").read_text() == "10\t5\t5\n2\t9\t9\n"
     assert (out / "combined.bed").read_text() == "2\t9\t9\n10\t5\t5\n"
     assert rows_of(spark.read.parquet(f"{out}/invalid_ids.parquet")) == [("hits.score", 4, "rs1")]
-    assert rows_of(spark.read.parquet(f"{out}/rejected_lines.parquet"), "line_text") == [("broken",)]
+    rejected = spark.read.parquet(f"{out}/rejected_lines.parquet")
+    assert rows_of(rejected, "line_text") == [("broken",)]
     assert "hits.score has 1 repeated loci and 1 invalid IDs" in caplog.text
 
 
@@ -183,7 +190,9 @@ def test_two_score_sets_of_one_name_are_refused(table, tmp_path):
 def test_exclusion_files(spark, tmp_path):
     header = "#CHROM POS ID REF ALT INFO\n"
     contested = "".join(f"{n} 5 chr{n}:i A C IMPUTED\n{n} 5 chr{n}:t C A TYPED\n" for n in (2, 10))
-    files = {"a.pvar": header + contested, "b.pvar": header, "c.pvar": "#CHROM POS\n", "d.pvar": "x"}
+    files = {
+        "a.pvar": header + contested, "b.pvar": header, "c.pvar": "#CHROM POS\n", "d.pvar": "x"
+    }
     write(tmp_path / "in", files)
     detected = detect_conflicts(spark, [tmp_path / "in" / name for name in files], tmp_path / "out")
     assert (tmp_path / "out/a_exclude.txt").read_text() == "chr10:i\nchr2:i\n"

@@ -44,7 +44,9 @@ def test_records_round_trip(n_samples, shares, dosage_share):
     dosages = np.where(rng.random(n_samples) < dosage_share, 2 * rng.random(n_samples), np.nan)
     decoded, decoded_dosages = pgen.decode_record(*pgen.encode_record(calls, dosages), n_samples)
     np.testing.assert_array_equal(decoded, calls)
-    np.testing.assert_allclose(np.nan if decoded_dosages is None else decoded_dosages, dosages, atol=2**-15)
+    np.testing.assert_allclose(
+        np.nan if decoded_dosages is None else decoded_dosages, dosages, atol=2**-15
+    )
 
 
 def test_all_forms_of_calls_behind_a_four_bit_index():
@@ -124,8 +126,12 @@ def test_a_shard_of_several_index_blocks(spark, table, tmp_path, capsys):
 
 
 def test_mismatched_files_are_errors(spark, table, tmp_path):
-    genotypes = table(schemas.GENOTYPES, [(n, "A", "1", n, ".", "A", "C", None, None, [1]) for n in (1, 2)])
-    pattern = export_filesets(genotypes, table(schemas.SHARD_SAMPLES, [("A", "1", 0, "f", "i")]), tmp_path)
+    genotypes = table(
+        schemas.GENOTYPES, [(n, "A", "1", n, ".", "A", "C", None, None, [1]) for n in (1, 2)]
+    )
+    pattern = export_filesets(
+        genotypes, table(schemas.SHARD_SAMPLES, [("A", "1", 0, "f", "i")]), tmp_path
+    )
     with pytest.raises(InputError, match="Missing shard: .*chr2.pgen"):
         read_release(spark, pattern, "A", ["1", "2"])
     (tmp_path / "A/chr1.psam").write_text("#IID\ni\nj\n")

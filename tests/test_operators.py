@@ -133,7 +133,9 @@ def test_normalization(table, contig_name):
     assert rows_of(accepted, "record_id", *SPELLING, "variant_id") == [
         (n, *normal, "chr1:{}:{}:{}".format(*normal)) for n, normal in enumerate(cases.values())
     ]
-    assert rows_of(rejected, "pos", "ref_status") == [(2, "swapped"), (3, "mismatch"), (20, "uncovered")]
+    assert rows_of(rejected, "pos", "ref_status") == [
+        (2, "swapped"), (3, "mismatch"), (20, "uncovered")
+    ]
 
 
 def test_every_spelling_of_a_haplotype_gets_one_normal_form(table):
@@ -143,14 +145,17 @@ def test_every_spelling_of_a_haplotype_gets_one_normal_form(table):
     def haplotype(pos, ref, alt):
         return text[: pos - 1] + alt + text[pos - 1 + len(ref) :]
 
-    spellings = [
-        (pos, text[pos - 1 : pos + rng.randrange(5)], "".join(rng.choices("AC", k=rng.randint(1, 5))))
-        for pos in rng.choices(range(1, 41), k=3000)
-    ]
+    def spelling_at(pos):
+        ref = text[pos - 1 : pos + rng.randrange(5)]
+        return pos, ref, "".join(rng.choices("AC", k=rng.randint(1, 5)))
+
+    spellings = map(spelling_at, rng.choices(range(1, 41), k=3000))
     spellings = [spelling for spelling in spellings if haplotype(*spelling) != text]
     accepted, _ = normalize_variants(spelled(table, spellings), genome_of(table, text))
     forms = {}
-    for spelling, (_, *normal) in zip(spellings, rows_of(accepted, "record_id", *SPELLING), strict=True):
+    for spelling, (_, *normal) in zip(
+        spellings, rows_of(accepted, "record_id", *SPELLING), strict=True
+    ):
         assert haplotype(*normal) == haplotype(*spelling)
         assert forms.setdefault(haplotype(*spelling), normal) == normal
 
@@ -168,7 +173,7 @@ def test_ways_to_treat_a_mismatch(table):
     with pytest.raises(InputError, match="pos=2"):
         normalize_variants(variants, genome, strict=True)
     assert rows_of(check_ref(variants, genome, "drop"), "pos") == [(1,)]
-    assert rows_of(repair_swaps(variants, genome).accepted, "variant_id", "gt", "ds") == [
+    assert rows_of(unpacked(repair_swaps(variants, genome).accepted), "variant_id", "gt", "ds") == [
         ("chr1:1:A:G", [0, 1, None], [0.25, None, 2.0]),
         ("chr1:2:C:T", [2, 1, None], [1.75, None, 0.0]),
     ]
@@ -185,7 +190,8 @@ def test_scores_fill_missing_calls_with_the_mean(scoring_case):
 
 def test_weight_statuses(scoring_case):
     genotypes, samples, weights = scoring_case
-    assert rows_of(weight_statuses(weights, genotypes, samples), "line_id", "status", "effect_freq") == [
+    statuses = weight_statuses(weights, genotypes, samples)
+    assert rows_of(statuses, "line_id", "status", "effect_freq") == [
         (1, "alt", 0.5),
         (2, "ref", 0.625),
         (3, "allele_mismatch", None),
@@ -194,7 +200,9 @@ def test_weight_statuses(scoring_case):
 
 
 def test_count_matrix_in_blocks(scoring_case):
-    cells = rows_of(count_matrix(*scoring_case, block_cells=8).cells, "sample_idx", "block", "counts")
+    cells = rows_of(
+        count_matrix(*scoring_case, block_cells=8).cells, "sample_idx", "block", "counts"
+    )
     assert [counts for _, _, counts in cells] == ["02", "0", "12", "0", "21", "0", ".0", "."]
 
 

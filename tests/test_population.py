@@ -97,7 +97,9 @@ def test_components_of_shuffled_chains_and_a_hub(table, like_a_cluster):
     nodes = random.Random(1).sample(range(10**6), 400)
     edges = [(a, b) for n, (a, b) in enumerate(zip(nodes, nodes[1:250])) if n != 100]
     edges += [(nodes[-1], spoke) for spoke in nodes[250:-1]]
-    roots = graphs.connected_components(table("a long, b long", edges).withColumn("cohort", F.lit("A")))
+    roots = graphs.connected_components(
+        table("a long, b long", edges).withColumn("cohort", F.lit("A"))
+    )
     groups = brute_force.groups_of(nodes, edges)
     assert rows_of(roots, "node", "root") == sorted((n, min(group)) for n, group in groups.items())
 
@@ -156,14 +158,14 @@ def test_components_without_forming_the_relationship_matrix(spark, odd_study):
     finally:
         spark.conf.unset("spark.genotally.broadcastBytes")
     expected = np.linalg.eigvalsh(brute_force.relationship_matrix(known))[-4:]
-    assert [v for (v,) in rows_of(components.select("eigenvalue").distinct())] == pytest.approx(expected)
+    assert sorted({row.eigenvalue for row in components.collect()}) == pytest.approx(expected)
 
 
 def test_too_few_variants_give_no_components_and_a_constant_fit(spark, odd_study, table):
     genotypes, samples = read_tables(spark, odd_study, "genotypes", "shard_samples")
     components = ancestry.principal_components(genotypes.where("pos < 3"), samples)
     assert components.isEmpty()
-    rows = [{"cohort": "ALD", "list_name": "w", "fid": "F", "iid": f"{n}", "score_sum": n} for n in range(3)]
+    rows = [("ALD", "w", "F", f"{n}", 2, 2, n, n / 2, n) for n in range(3)]
     adjusted = ancestry.adjust_for_ancestry(table(schemas.SCORES, rows), components)
     assert rows_of(adjusted, "adjusted_score") == [(-1.0,), (0.0,), (1.0,)]
 
@@ -193,7 +195,9 @@ def test_cohorts_of_held_out_persons_are_mostly_right(spark, test_data):
     known = brute_force.Study(str(test_data / "sf0.01"))
     predictions = population.predict_cohort(spark, known.folder).collect()
     enrolled = [known.subjects[p]["subject_id"] for p in known.persons if p in known.subjects]
-    assert sorted(row.subject_id for row in predictions) == sorted(n for n in enrolled if n % 5 == 0)
+    assert sorted(row.subject_id for row in predictions) == sorted(
+        n for n in enrolled if n % 5 == 0
+    )
     assert all(0 < row.confidence <= 1 for row in predictions)
     assert np.mean([row.cohort == row.predicted_cohort for row in predictions]) >= 0.65
 
@@ -212,7 +216,8 @@ def test_held_out_calls_do_not_shape_the_cohort_model(table):
         for calls in ([2, None], [0, 1])
     )
     assert rows_of(model.frequencies) == rows_of(other.frequencies)
-    predictions = ancestry.classify_persons(genotypes([2, None]), samples, model).where("iid = 'i2'")
-    mislabelled, uncalled = rows_of(predictions, "cohort", "predicted_cohort", "confidence")
+    predictions = ancestry.classify_persons(genotypes([2, None]), samples, model)
+    held_out = predictions.where("iid = 'i2'")
+    mislabelled, uncalled = rows_of(held_out, "cohort", "predicted_cohort", "confidence")
     assert mislabelled[:2] == ("A", "B")
     assert uncalled == ("B", "A", 0.5)

@@ -45,9 +45,8 @@ def first_run(table, tmp_path_factory):
         for place, iid in enumerate(["p_2", "p_1"] if chrom == "2" else ["p_1", "p_2"])
     ]
     genotypes = [(n, cohort, *row) for cohort in "AB" for n, row in enumerate(ROWS)]
-    pattern = export_filesets(
-        table(schemas.GENOTYPES, genotypes), table(schemas.SHARD_SAMPLES, samples), folder / "release"
-    )
+    release = table(schemas.GENOTYPES, genotypes), table(schemas.SHARD_SAMPLES, samples)
+    pattern = export_filesets(*release, folder / "release")
     (folder / "genome.fa.gz").write_bytes(gzip.compress(b">chr1\nACGTGAAAAC\n>chr2\nTTTT\n"))
     (folder / "genome.fa.gz.fai").write_text("chr1\t10\t6\t10\t11\nchr2\t4\t23\t4\t5\n")
     (folder / "hits.score").write_text(WEIGHTS)
@@ -76,7 +75,9 @@ def settings(first_run, tmp_path):
 
 def stamps(folder):
     """When each published file below the folder was written."""
-    files = [path for path in folder.rglob("*") if path.is_file() and "_superseded" not in path.parts]
+    files = [
+        path for path in folder.rglob("*") if path.is_file() and "_superseded" not in path.parts
+    ]
     return {path: path.stat().st_mtime_ns for path in files if path.name != "_published.json"}
 
 
@@ -84,6 +85,7 @@ def test_published_files(spark, settings, tmp_path):
     def text(name):
         return (tmp_path / "first/B" / name).read_text()
 
+    assert text("slice/chr2.psam") == "#FID\tIID\tSEX\nf\tp_2\tNA\nf\tp_1\tNA\n"
     assert text("merge/merge_list.txt") == "chr1\nchr2\n"
     assert text("detect/exclude.txt") == "imputed\n"
     assert text("detect/summary.tsv") == "n_excluded\n1\n"
@@ -130,7 +132,9 @@ def test_missing_inputs_fail_before_any_work(spark, first_run, tmp_path, paramet
 
 def test_resuming_scores_only_new_and_changed_sets(spark, settings, tmp_path):
     before = stamps(tmp_path / "first")
-    more = replace(settings, score_files=[settings.score_files, tmp_path / "more.score"], resume=True)
+    more = replace(
+        settings, score_files=[settings.score_files, tmp_path / "more.score"], resume=True
+    )
     for beta in (1, 3):
         (tmp_path / "more.score").write_text(f"chr2:1:T:A\tA\t{beta}\n")
         result = run(spark, more)
@@ -145,7 +149,9 @@ def test_a_stopped_run_resumes_without_reading_unfinished_output(spark, settings
         if stage == "merge":
             raise InterruptedError
 
-    fresh = replace(settings, run_name="second", cohorts="A", use_dosages=True, write_filesets=False)
+    fresh = replace(
+        settings, run_name="second", cohorts="A", use_dosages=True, write_filesets=False
+    )
     with pytest.raises(InterruptedError):
         run(spark, fresh, before_publish=stop)
     assert list(tmp_path.glob("second/_staging-merge*/tables/genotypes/*/*.parquet"))
@@ -174,6 +180,7 @@ def test_a_rerun_that_leaves_a_cohort_empty_replaces_it_whole(spark, settings, t
     assert result.reused_stages == set()
     assert stage_genotypes(result.folder, "normalize").isEmpty()
     assert read_scores(result.folder).isEmpty()
-    assert sorted(path.name for path in stamps(tmp_path / "first/A")) == ["exclude.txt", "summary.tsv"]
+    remaining = sorted(path.name for path in stamps(tmp_path / "first/A"))
+    assert remaining == ["exclude.txt", "summary.tsv"]
     assert stamps(tmp_path / "first/B") == others
     assert "scoring is skipped" in caplog.text

@@ -87,11 +87,14 @@ def test_a_batch_table_reads_from_its_last_snapshot(spark, table, tmp_path):
     stored.commit(3, table(schema, [(0, 99)]))
     assert rows_of(stored.read()) == [(0, 3), (1, 1), (2, 2)]
     assert rows_of(stored.read(before=2)) == [(0, 0), (1, 1)]
-    assert {path.split("/")[-3] for path in stored.read().inputFiles()} == {"snapshot_2", "changes_3"}
+    folders_read = {path.split("/")[-3] for path in stored.read().inputFiles()}
+    assert folders_read == {"snapshot_2", "changes_3"}
 
 
 def test_the_same_correction_twice_writes_nothing(table, tmp_path):
-    genotypes, samples = table(schemas.GENOTYPES, [record(1)]), table(schemas.SHARD_SAMPLES, SAMPLES)
+    genotypes, samples = table(schemas.GENOTYPES, [record(1)]), table(
+        schemas.SHARD_SAMPLES, SAMPLES
+    )
     scores = ScoreTable(str(tmp_path), genotypes, samples)
     scores.create(table(schemas.WEIGHT_LISTS, [(1, "old", "v", "C", 1.0), (2, "w", "v", "C", 1.0)]))
     revised = table(schemas.WEIGHT_LISTS, [(2, "w", "v", "C", 3.0)])

@@ -22,6 +22,7 @@ from genotally.schemas import PERSON, VARIANT
 _RESIDUAL_TOLERANCE = 1e-7
 _SEARCH_WIDTH = 8
 _MAX_BASIS_BLOCKS = 8
+_MAX_BASIS_VALUES = 2**26
 
 
 def principal_components(
@@ -61,10 +62,11 @@ def leading_eigenpairs(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The largest eigenpairs of a positive semi-definite matrix known only through its products.
 
-    Each step widens the search space by a block of residuals. Wide blocks make for few products,
-    and so for few passes over the genotypes. A vector's largest element is made positive.
+    Each step widens the search space by a block of residuals. Blocks are as wide as memory allows,
+    which makes for few passes over the genotypes. A vector's largest element is made positive.
     """
-    width = _SEARCH_WIDTH * count
+    affordable = _MAX_BASIS_VALUES // (size * _MAX_BASIS_BLOCKS)
+    width = max(count, min(_SEARCH_WIDTH * count, affordable))
     basis, image = np.zeros((size, 0)), np.zeros((size, 0))
     residuals = np.random.default_rng(0).standard_normal((size, width))
     while True:

@@ -2,11 +2,13 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from genotally.errors import InputError
+from genotally.functions.chromosomes import chrom_rank
+from genotally.plans.check import check_inputs
 from genotally.plans.deliveries import import_deliveries
 from genotally.plans.detect import detect_conflicts
 from genotally.plans.prepare import prepare_weight_files
@@ -30,6 +32,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"{error}\n")
 
 
+def _check(spark: SparkSession, **options) -> None:
+    inventory = check_inputs(spark, **options).orderBy("cohort", chrom_rank())
+    for fields in [inventory.columns, *inventory.collect()]:
+        print(*fields, sep="\t")
+
+
 def _run(spark: SparkSession, **options) -> None:
     run(spark, RunSettings(**options))
 
@@ -42,7 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("genotally", description="Polygenic scoring on Apache Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def options_of(name: str, command, summary: str):
+    def options_of(name: str, command: Callable, summary: str) -> Callable:
         subparser = commands.add_parser(
             name, help=summary, description=summary, argument_default=argparse.SUPPRESS
         )
@@ -54,13 +62,15 @@ def _parser() -> argparse.ArgumentParser:
     add("--tables", help="comma-separated tables with a header and Beta_* columns")
     add("--output", dest="folder", required=True, help="the folder to publish in")
 
+    add = options_of("check", _check, "List each requested shard with its samples and variants.")
+    _add_release_options(add)
+    add("--strict", action="store_true", help="fail on a missing shard")
+
     add = options_of("run", _run, "Slice, merge, clean, normalize and score cohorts.")
+    _add_release_options(add)
     add("--output-root", help="the folder that holds runs")
     add("--run-name", help="this run's folder in it")
-    add("--cohorts", help="comma-separated cohorts")
-    add("--input-pattern", help="the path of a shard, with {ancestry} and {chr}")
     add("--regions", help="a region file or table")
-    add("--genome", help="an indexed FASTA file, or a folder with the genome's tables")
     add("--score-files", help="comma-separated score files, folders or tables")
     add("--region-sets", help="use only these sets of a region table")
     add("--score-sets", help="use only these score sets")
@@ -85,3 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--tables", required=True, help="the folder that holds the input tables")
     add("--output", dest="folder", required=True, help="the folder to publish in")
     return parser
+
+
+def _add_release_options(add: Callable) -> None:
+    add("--cohorts", help="comma-separated cohorts")
+    add("--input-pattern", help="the path of a shard, with {ancestry} and {chr}")
+    add("--genome", help="an indexed FASTA file, or a folder with the genome's tables")

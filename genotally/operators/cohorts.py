@@ -6,7 +6,8 @@ list; without one, as after merging, a single list serves all rows of the cohort
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genotally.functions.aggregates import collect_in_order
@@ -65,6 +66,11 @@ def cohort_names(*tables: DataFrame) -> list[str]:
     return sorted(row.cohort for row in cohorts.distinct().collect())
 
 
+def cohort_table(spark: SparkSession, cohorts: Sequence[str]) -> DataFrame:
+    """Some cohorts as a one-column table."""
+    return spark.createDataFrame(pa.table({"cohort": pa.array(cohorts, pa.string())}))
+
+
 def for_each_cohort(rows: DataFrame, samples: DataFrame, name: str = "cohort") -> DataFrame:
     """Repeat each row for every cohort of `samples`, for reports that also show what is absent."""
     cohorts = samples.agg(F.collect_set("cohort")).scalar()

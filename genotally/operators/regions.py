@@ -1,7 +1,7 @@
 """Region sets, and joins between positions and regions.
 
 A region is `(chrom, start_pos, end_pos)`. Spark would join positions to regions on the chromosome
-alone, so the joins here go through fixed-width bins, or sweep along the chromosome.
+alone, so the joins here go through bins, or sweep along the chromosome.
 """
 
 from collections.abc import Sequence
@@ -23,7 +23,7 @@ from genotally.runtime.scratch import checkpoint
 
 BOUNDS = ("chrom", "start_pos", "end_pos")
 
-_BIN_BITS = 12
+_MAX_BIN_BITS = 12
 # No human chromosome is this long. Later positions share one bin, so open-ended regions stay cheap.
 _LAST_BINNED_POSITION = 2**28
 
@@ -52,24 +52,27 @@ def union_regions(regions: DataFrame) -> DataFrame:
 class RegionIndex:
     """Regions cut into bins, ready to be joined to rows that have `chrom` and `pos`.
 
-    Of the regions that start at one place in a bin only the longest is kept, so the work per row
-    is bounded by the bin width however many regions pile up. `labels` names columns that tell
-    regions apart and that `label` hands on. `padding` widens every region on both sides.
+    Bins are about as wide as the average region, so a region has few pieces and a bin few regions.
+    Of the regions that start at one place in a bin only the longest is kept, which bounds the work
+    per row however many pile up. `labels` names columns that tell regions apart and that `label`
+    hands on. `padding` widens every region on both sides.
     """
 
     def __init__(self, regions: DataFrame, labels: Sequence[str] = (), padding: int = 0):
         start, end = _padded_bounds(padding)
+        (measured,) = regions.agg(F.avg(_binnable(end) - _binnable(start))).collect()
+        self._bin_bits = min(int(measured[0] or 0).bit_length(), _MAX_BIN_BITS)
+        self._labels = labels
         binned = regions.select(
             *labels,
             F.col("chrom").alias("_chrom"),
-            F.explode(F.sequence(_bin_of(start), _bin_of(end))).alias("_bin"),
+            F.explode(F.sequence(self._bin_of(start), self._bin_of(end))).alias("_bin"),
             start.alias("_start"),
             end.alias("_end"),
         )
-        start_in_bin = F.greatest("_start", F.shiftleft("_bin", _BIN_BITS)).alias("_start")
+        start_in_bin = F.greatest("_start", F.shiftleft("_bin", self._bin_bits)).alias("_start")
         pieces = binned.groupBy(*labels, "_chrom", "_bin", start_in_bin)
         self._pieces = lookup_table(pieces.agg(F.max("_end").alias("_end")))
-        self._labels = labels
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in some region, each once. `rows` may be a stream."""
@@ -79,14 +82,16 @@ class RegionIndex:
         """Each row with the labels of the regions that hold it. Overlaps may repeat a row."""
         return rows.join(self._pieces, self._holds_row()).select(*rows.columns, *self._labels)
 
-    @staticmethod
-    def _holds_row() -> Column:
+    def _holds_row(self) -> Column:
         return (
             (F.col("chrom") == F.col("_chrom"))
-            & (_bin_of(F.col("pos")) == F.col("_bin"))
+            & (self._bin_of(F.col("pos")) == F.col("_bin"))
             & F.col("pos").between(F.col("_start"), F.col("_end"))
         )
 
+    def _bin_of(self, pos: Column) -> Column:
+        return F.shiftright(_binnable(pos), self._bin_bits)
+
 
 def extract_regions(rows: DataFrame, regions: DataFrame, padding: int = 0) -> DataFrame:
     """The rows in, or within `padding` bases of, a usable region."""
@@ -189,6 +194,5 @@ def _padded_bounds(padding: int) -> tuple[Column, Column]:
     return start, end
 
 
-def _bin_of(pos: Column) -> Column:
-    clamped = F.least(F.greatest(pos, F.lit(0)), F.lit(_LAST_BINNED_POSITION))
-    return F.shiftright(clamped, _BIN_BITS)
+def _binnable(pos: Column) -> Column:
+    return F.least(F.greatest(pos, F.lit(0)), F.lit(_LAST_BINNED_POSITION))

@@ -20,7 +20,16 @@ from genotally.errors import InputError
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+class _Connections(dict):
+    """Open file systems by their root. A task gets an empty copy and opens its own."""
+
+    def __reduce__(self) -> tuple:
+        return dict, ()
+
+
+_connections = _Connections()
 
 
 def qualify(path: str | os.PathLike) -> str:

@@ -16,8 +16,11 @@ from genotally.functions.file_names import unescape_name
 from genotally.parameters import Names, require_parameters, split_names
 from genotally.runtime import storage
 from genotally.runtime.broadcasts import broadcast_if_small
+from genotally.runtime.jobs import task_count
 from genotally.runtime.scratch import checkpoint
 
+_SERIAL_RUN_BITS = 8
+
 
 class TextFiles(NamedTuple):
     """`lines(file_path, line_no, line_text)` and `files(file_path, header_no, header_text)`.
@@ -60,24 +63,27 @@ def read_text(
     for start in header_starts:
         is_header |= text.startswith(start)
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    # How Spark splits a file depends on the executors at hand, so the numbered scan is stored.
-    scanned = checkpoint(
-        scan.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            without_return.alias("value"),
-        )
+    scanned = scan.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        without_return.alias("value"),
     )
+    uris = scan.inputFiles()
+    if any(uri.endswith(".gz") for uri in uris):
+        # One task has to unpack such a file, but many can parse it.
+        scanned = scanned.repartition(task_count(spark), F.shiftright("serial", _SERIAL_RUN_BITS))
+    # How Spark splits a file depends on the executors at hand, so the numbered scan is stored.
+    scanned = checkpoint(scanned)
     splits = checkpoint(_number_splits(scanned, is_header, base))
 
     shifts = broadcast_if_small(splits.select("uri", "split", "file_path", "shift"))
     lines = scanned.join(shifts, ["uri", "split"]).select(
         "file_path", (F.col("serial") + F.col("shift")).alias("line_no"), text.alias("line_text")
     )
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
     headers = splits.where("has_header").select("file_path", "header_no", "header_text")
-    files = uris.select(file_label(F.col("uri"), base).alias("file_path"))
+    files = listing.select(file_label(F.col("uri"), base).alias("file_path"))
     return TextFiles(lines, files.join(headers, "file_path", "left"))
 
 

@@ -16,13 +16,14 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A local session in which a task gets a second attempt, as it would on a cluster."""
     settings = {
         "spark.driver.memory": "8g",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -2,7 +2,9 @@
 
 import gzip
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from genotally.plans.deliveries import import_deliveries
 from genotally.plans.detect import detect_conflicts
 from genotally.plans.exports import export_vcf_shards
 from genotally.plans.prepare import prepare_weight_files, prepare_weights
+from genotally.runtime import storage
 from genotally.sinks.files import tab_files
-from genotally.sinks.publishing import publish
+from genotally.sinks.publishing import OutputFolder, publish
 from genotally.sinks.store import write_store
 from genotally.sources.genome_files import read_fasta, unindexed_assemblies
 from genotally.sources.release import read_release
@@ -59,6 +62,43 @@ def test_a_file_in_many_parts_and_splits_keeps_its_order(spark, tmp_path, like_a
     ]
 
 
+def test_tasks_that_fail_halfway_and_run_again_write_each_line_once(
+    spark, tmp_path, like_a_cluster
+):
+    @F.arrow_udf("long")
+    def fails_at_first(ids: pa.Array) -> pa.Array:
+        if TaskContext.get().attemptNumber() == 0 and 29_900 in ids.to_pylist():
+            raise OSError("executor lost")
+        return ids
+
+    publish(tmp_path, tab_files(spark.range(30_000), F.lit("ids"), ["id"], [fails_at_first("id")]))
+    assert (tmp_path / "ids").read_text().split() == [str(n) for n in range(30_000)]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_published.json", "ids"]
+
+
+def test_publishing_on_a_store_without_folder_renames():
+    # "mock" is PyArrow's in-memory file system.
+    output = OutputFolder("mock:///bucket/out")
+    for name in ("old", "new"):
+        storage.create_file(f"mock:///bucket/staged/{name}/part=1/rows").close()
+        output.replace({name: f"mock:///bucket/staged/{name}"}, {"holds": name})
+    assert output.record() == {"holds": "new"}
+    manifest, superseded, current = storage.files_below(output.path)
+    assert (manifest, current) == ("_published.json", "new/part=1/rows")
+    assert superseded.startswith("_superseded/") and superseded.endswith("/old/part=1/rows")
+
+
+def test_a_publication_that_breaks_off_is_not_finished(tmp_path):
+    output = OutputFolder(f"file://{tmp_path}/out")
+    write(tmp_path, {"a": "1", "b": "2", "c": "3"})
+    output.replace({"a": f"file://{tmp_path}/a"})
+    with pytest.raises(FileNotFoundError):
+        output.replace({"b": f"file://{tmp_path}/b", "lost": f"file://{tmp_path}/lost"})
+    assert output.record() is None
+    output.replace({"c": f"file://{tmp_path}/c"})
+    assert visible(tmp_path / "out") == ["c"]
+
+
 def test_publishing_sets_earlier_output_aside_and_leaves_other_files(table, tmp_path):
     write(tmp_path, {"notes.txt": "mine"})
     for names in (["a", "b"], ["b", "../c"]):

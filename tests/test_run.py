@@ -109,6 +109,14 @@ def test_published_files(spark, settings, tmp_path):
     assert rows_of(fileset.genotypes, "chrom", "gt") == [("1", "02"), ("1", "1."), ("2", "02")]
 
 
+def test_checking_a_release_lists_missing_shards(first_run, capsys):
+    arguments = ["check", "--cohorts=A,gone", f"--genome={first_run.genome}"]
+    cli.main([*arguments, f"--input-pattern={first_run.input_pattern}"])
+    lines = capsys.readouterr().out.replace("\t", " ").splitlines()
+    assert lines[1:4] == ["A 1 2 4 0 0 ok", "A 2 2 2 0 0 ok", "A 3 2 0 0 0 empty"]
+    assert lines[23:] == [f"gone {chrom} 0 0 0 0 missing" for chrom in AUTOSOMES]
+
+
 def test_blank_parameters_are_all_named(spark, capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.main(["run", "--run-name", " ", "--cohorts", ",", "--regions", "r", "--genome", "g"])

@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--products", help="scores, counts or, by default, scores,counts")
     add("--padding", type=int, help="widen each region by this many bases")
     add("--strict", action="store_true", help="fail on rows that do not match the genome")
+    add("--repair-swaps", action="store_true", help="turn around rows with REF and ALT exchanged")
     add("--use-dosages", action="store_true", help="score from dosages where they exist")
     add("--no-mean-impute", dest="mean_impute", action="store_false", help="skip missing calls")
     add("--write-filesets", action="store_true", help="also publish .pgen file sets")
@@ -88,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add = options_of("import-vcf", import_deliveries, "Import VCF files as Parquet tables.")
     add("paths", nargs="+", help="VCF files or folders of them")
+    add("--with-dosages", action="store_true", help="also import the DS entries")
     add("--output", dest="folder", required=True, help="the folder to publish in")
 
     add = options_of("job", _job, "Run a ready-made job and publish it as result.parquet.")

@@ -4,7 +4,8 @@ A region is `(chrom, start_pos, end_pos)`. Spark would join positions to regions
 alone, so the joins here go through bins, or sweep along the chromosome.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from genotally.runtime.scratch import checkpoint
 BOUNDS = ("chrom", "start_pos", "end_pos")
 
 _MAX_BIN_BITS = 12
+_MAX_REGIONS_IN_FILTER = 256
 # No human chromosome is this long. Later positions share one bin, so open-ended regions stay cheap.
 _LAST_BINNED_POSITION = 2**28
 
@@ -60,9 +62,13 @@ class RegionIndex:
 
     def __init__(self, regions: DataFrame, labels: Sequence[str] = (), padding: int = 0):
         start, end = _padded_bounds(padding)
-        (measured,) = regions.agg(F.avg(_binnable(end) - _binnable(start))).collect()
-        self._bin_bits = min(int(measured[0] or 0).bit_length(), _MAX_BIN_BITS)
+        length = _binnable(end) - _binnable(start)
+        ((n_regions, mean_length),) = regions.agg(F.count("*"), F.avg(length)).collect()
+        self._bin_bits = min(int(mean_length or 0).bit_length(), _MAX_BIN_BITS)
         self._labels = labels
+        self._scan_filter = F.lit(True)
+        if n_regions <= _MAX_REGIONS_IN_FILTER:
+            self._scan_filter = _as_condition(regions.select("chrom", start, end).collect())
         binned = regions.select(
             *labels,
             F.col("chrom").alias("_chrom"),
@@ -75,8 +81,12 @@ class RegionIndex:
         self._pieces = lookup_table(pieces.agg(F.max("_end").alias("_end")))
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows that lie in some region, each once. `rows` may be a stream."""
-        return rows.join(self._pieces, self._holds_row(), "left_semi")
+        """The rows that lie in some region, each once. `rows` may be a stream.
+
+        A few regions, such as a study's lead hits, are also stated as a plain condition. Unlike the
+        join, that reaches a Parquet scan, which then skips the row groups and pages outside them.
+        """
+        return rows.where(self._scan_filter).join(self._pieces, self._holds_row(), "left_semi")
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Each row with the labels of the regions that hold it. Overlaps may repeat a row."""
@@ -187,6 +197,16 @@ def block_coverage(regions: DataFrame, genotypes: DataFrame) -> DataFrame:
     return blocks.join(covered, block, "left").fillna(0, ["n_sites", "n_cohorts"])
 
 
+def _as_condition(regions: Iterable[tuple[str, int, int]]) -> Column:
+    ranges = defaultdict(list)
+    for chrom, start, end in sorted(set(regions)):
+        ranges[chrom].append(f"pos = {end}" if start == end else f"pos >= {start} AND pos <= {end}")
+    condition = F.lit(False)
+    for chrom, tests in ranges.items():
+        condition |= (F.col("chrom") == chrom) & F.expr(" OR ".join(tests))
+    return condition
+
+
 def _padded_bounds(padding: int) -> tuple[Column, Column]:
     """A region's bounds moved outwards, stopping at position 0 and at the largest position."""
     start = F.greatest(F.col("start_pos"), F.lit(padding)) - padding

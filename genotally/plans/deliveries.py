@@ -12,32 +12,38 @@ from genotally.runtime import storage
 from genotally.runtime.scratch import checkpoint, scratch_table
 from genotally.sinks.publishing import publish
 from genotally.sinks.results import person_score_files
-from genotally.sources.vcf import VcfFiles, parse_calls
+from genotally.sources.vcf import VcfFiles
+from genotally.sources.vcf_samples import parse_calls
 
 
 def import_deliveries(
-    spark: SparkSession, paths: Names, folder: str, base: str | None = None
+    spark: SparkSession,
+    paths: Names,
+    folder: str,
+    base: str | None = None,
+    with_dosages: bool = False,
 ) -> dict[str, DataFrame]:
     """Publish and return the tables `variants`, `samples`, `rejected_lines` and `failed_files`."""
     vcf = VcfFiles(spark, paths, base)
-    return publish(folder, variants=vcf.variants(), samples=vcf.samples(), **_reports(vcf))
+    variants = vcf.variants(with_dosages)
+    return publish(folder, variants=variants, samples=vcf.samples(), **_reports(vcf))
 
 
 def score_deliveries(
-    spark: SparkSession, paths: Names, weights: DataFrame, folder: str, base: str | None = None
+    spark: SparkSession, paths: Names, weights: DataFrame, folder: str, use_dosages: bool = False
 ) -> DataFrame:
     """Score each file as a cohort of its own, and publish `<file_path>/<list_name>.sscore`.
 
     Passing records are matched by the canonical ID of their position and alleles, whatever their ID
     field says. Only the calls of records that meet a weight are parsed.
     """
-    vcf = VcfFiles(spark, paths, base or storage.common_folder(split_names(paths)))
+    vcf = VcfFiles(spark, paths, storage.common_folder(split_names(paths)))
     records = passing_autosomes(vcf.records()).withColumns(
         {"cohort": F.col("file_path"), "record_id": F.col("line_no"), "variant_id": canonical_id()}
     )
-    genotypes = scratch_table(parse_calls(extract_variants(records, weights)))
+    genotypes = scratch_table(parse_calls(extract_variants(records, weights), use_dosages))
     samples = vcf.samples().withColumnRenamed("file_path", "cohort")
-    scores = checkpoint(polygenic_scores(genotypes, samples, weights))
+    scores = checkpoint(polygenic_scores(genotypes, samples, weights, use_dosages=use_dosages))
     publish(folder, person_score_files(scores), **_reports(vcf))
     return scores.withColumnRenamed("cohort", "file_path")
 

@@ -90,10 +90,12 @@ def shared_variant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_vcf_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish scores for the samples of the raw VCF deliveries, each file as its own cohort."""
-    archive, weights = read_tables(spark, data_dir, "vcf_lines", "weight_lists")
-    return score_deliveries(
-        spark, [unpack_archive(archive)], weights, scratch_folder(spark, "scores")
-    )
+    return _delivery_scores(spark, data_dir, use_dosages=False)
+
+
+def score_vcf_dosages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As `score_vcf_files`, but from the deliveries' dosages where they exist."""
+    return _delivery_scores(spark, data_dir, use_dosages=True)
 
 
 def rescore_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +143,9 @@ def _published(spark: SparkSession, data_dir: str, product: str) -> RunFolder:
     run = scratch_run(samples)
     run.publish(score_stage(genotypes, samples, weights, run.cohort_table(), [product]))
     return run
+
+
+def _delivery_scores(spark: SparkSession, data_dir: str, use_dosages: bool) -> DataFrame:
+    archive, weights = read_tables(spark, data_dir, "vcf_lines", "weight_lists")
+    folder = scratch_folder(spark, "scores")
+    return score_deliveries(spark, [unpack_archive(archive)], weights, folder, use_dosages)

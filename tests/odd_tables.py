@@ -311,9 +311,10 @@ def _vcf_files(rng: random.Random, variants: list[tuple]) -> dict[str, list[str]
     names = ["f^i", "f^i", "no_delimiter", "a^b^c", "^", "é^ü"]
     genotypes = ["0/0", "0|1", "1/0", "1|1"] * 4 + ["0", "1", "./.", "./1", "", "0/2", "2|2", "2"]
     genotypes += ["0/1/1", "01/1", "0-1", "3/1", "99999999999/0", "é"]
+    dosages = ["0.02", "1", "1.98", "2.", "5e-1", ".", "", "2.01", "-0.1", "0,5", "nan", "1e99"]
 
     def sample_entries(keys: list[str]) -> list[str]:
-        entries = [rng.choice(genotypes) if "GT" in key else "1" for key in keys]
+        entries = [rng.choice(genotypes if "GT" in key else dosages) for key in keys]
         return entries[: rng.choice([1, 3, 3, 3])]
 
     def record(variant: tuple) -> str:

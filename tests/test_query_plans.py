@@ -2,15 +2,19 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from genotally.operators.conflicts import exclusion_list
 from genotally.operators.normalization import normalize_variants
+from genotally.operators.regions import extract_regions
 from genotally.operators.scoring import with_terms
 from genotally.operators.slicing import slice_variants
 from genotally.operators.weights import usable_weights
 from genotally.queries import scores
 from genotally.sources.tables import read_genome_tables, read_tables
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -41,6 +45,20 @@ def test_slicing_normalizing_and_matching_shuffle_no_calls(spark, odd_study, tab
     assert re.search(r"PushedFilters: .*In\(chrom", plan)
 
 
+def test_few_regions_let_the_scan_skip_row_groups(spark, table, tmp_path):
+    path = tmp_path / "rows.parquet"
+    rows = {"chrom": ["1"] * 20, "pos": range(20), "gt": ["0120"] * 20}
+    pq.write_table(pa.table(rows), path, row_group_size=10)
+    # The calls of the second row group are deliberately destroyed, so reading them would fail.
+    calls = pq.read_metadata(path).row_group(1).column(2)
+    with path.open("r+b") as file:
+        file.seek(calls.dictionary_page_offset)
+        file.write(bytes(calls.total_compressed_size))
+
+    regions = table("chrom string, start_pos long, end_pos long", [("1", 3, 3), ("1", 30, 40)])
+    assert rows_of(extract_regions(spark.read.parquet(str(path)), regions)) == [("1", 3, "0120")]
+
+
 def test_nothing_over_the_limit_is_broadcast(tables, plan_of, like_a_cluster):
     genotypes, regions, weights = tables
     plan = plan_of(with_terms(slice_variants(genotypes, regions), usable_weights(weights)))

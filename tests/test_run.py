@@ -25,6 +25,7 @@ ROWS = [
     ("1", 5, "padded", "GAA", "GA", "PASS", "IMPUTED", [0, 2]),
     ("2", 1, "reversed", "T", "A", "PASS", "TYPED", [2, 0]),
     ("2", 2, "wrong_ref", "G", "A", "PASS", "TYPED", [1, 1]),
+    ("2", 2, "swapped", "C", "T", "PASS", "TYPED", [1, 2]),
 ]
 WEIGHTS = "chr1:2:C:T\tT\t0.5\nchr1:5:GA:G\tGA\t-0.25\nchr2:1:T:A\tA\t2\nchr2:2:G:A\tA\t9\n"
 SCORES = (
@@ -104,7 +105,8 @@ def test_published_files(spark, settings, tmp_path):
         "f p_2 0 0 NA NA NA 0 2\n"
     )
     rejected = spark.read.parquet(f"{tmp_path}/first/B/normalize/rejected.parquet")
-    assert rows_of(rejected, "variant_id", "ref_status") == [("wrong_ref", "mismatch")]
+    reasons = rows_of(rejected, "variant_id", "ref_status")
+    assert reasons == [("swapped", "swapped"), ("wrong_ref", "mismatch")]
     fileset = read_release(spark, f"{tmp_path}/first/{{ancestry}}/normalize/normalized", "B")
     assert rows_of(fileset.genotypes, "chrom", "gt") == [("1", "02"), ("1", "1."), ("2", "02")]
 
@@ -113,7 +115,7 @@ def test_checking_a_release_lists_missing_shards(first_run, capsys):
     arguments = ["check", "--cohorts=A,gone", f"--genome={first_run.genome}"]
     cli.main([*arguments, f"--input-pattern={first_run.input_pattern}"])
     lines = capsys.readouterr().out.replace("\t", " ").splitlines()
-    assert lines[1:4] == ["A 1 2 4 0 0 ok", "A 2 2 2 0 0 ok", "A 3 2 0 0 0 empty"]
+    assert lines[1:4] == ["A 1 2 4 0 0 ok", "A 2 2 3 0 0 ok", "A 3 2 0 0 0 empty"]
     assert lines[23:] == [f"gone {chrom} 0 0 0 0 missing" for chrom in AUTOSOMES]
 
 
@@ -178,6 +180,12 @@ def test_a_changed_parameter_redoes_the_stages_that_it_affects(spark, settings,
         run(spark, replace(settings, strict=True, resume=True))
     assert stamps(tmp_path / "first") == before
 
+    repairing = replace(settings, repair_swaps=True, write_filesets=False, score_files=None)
+    result = run(spark, replace(repairing, cohorts="A", resume=True))
+    assert result.reused_stages == {("A", stage) for stage in STAGES[:4]}
+    normalized = stage_genotypes(result.folder, "normalize")
+    assert rows_of(normalized, "variant_id", "gt")[-1] == ("chr2:2:T:C", "01")
+
 
 def test_a_rerun_that_leaves_a_cohort_empty_replaces_it_whole(spark, settings, tmp_path, caplog):
     others = stamps(tmp_path / "first/B")

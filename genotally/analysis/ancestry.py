@@ -92,23 +92,18 @@ def adjust_for_ancestry(scores: DataFrame, components: DataFrame) -> DataFrame:
     """
     scores = checkpoint(scores.select(*SCORE_KEY, "score_sum"))
     means = scores.groupBy("list_name").agg(F.avg("score_sum").alias("mean"))
-    centered = scores.join(means, "list_name").withColumn(
-        "centered", F.col("score_sum") - F.col("mean")
-    )
-    placed = centered.join(components.where(F.col("eigenvalue") > NO_SPREAD), list(PERSON))
+    with_means, centered = scores.join(means, "list_name"), F.col("score_sum") - F.col("mean")
+    placed = with_means.join(components.where(F.col("eigenvalue") > NO_SPREAD), list(PERSON))
     slopes = placed.groupBy("list_name", "component").agg(
-        F.sum(F.col("centered") * F.col("coordinate")).alias("slope")
+        F.sum(centered * F.col("coordinate")).alias("slope")
     )
     trends = (
         components.join(slopes, "component")
         .groupBy(*PERSON, "list_name")
         .agg(F.sum(F.col("slope") * F.col("coordinate")).alias("trend"))
     )
-    residuals = checkpoint(
-        centered.join(trends, [*PERSON, "list_name"], "left").withColumn(
-            "residual", F.col("centered") - F.zeroifnull("trend")
-        )
-    )
+    fitted = with_means.join(trends, [*PERSON, "list_name"], "left")
+    residuals = checkpoint(fitted.withColumn("residual", centered - F.zeroifnull("trend")))
     spreads = residuals.groupBy("list_name").agg(F.stddev_samp("residual").alias("spread"))
     adjusted = F.when(F.col("spread") >= NO_SPREAD, F.col("residual") / F.col("spread"))
     return residuals.join(spreads, "list_name").select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from genotally.functions.calls import effect_allele_count, mean_call, with_call_counts
 from genotally.functions.packed import unpacked
 from genotally.operators.cohorts import merged_samples, persons_of
-from genotally.operators.matching import extract_variants, used_weights
+from genotally.operators.matching import listed_fields, used_weights
 from genotally.operators.merging import align_calls
 from genotally.operators.records import RECORD_SITE, with_calls
 from genotally.operators.regions import RegionIndex, usable_regions
@@ -40,7 +40,7 @@ def scores_by_region_set(
     genotypes: DataFrame, samples: DataFrame, weights: DataFrame, regions: DataFrame
 ) -> DataFrame:
     """`weighted_sums` per list and `region_set`. A weight counts once in each set that holds it."""
-    sites = extract_variants(genotypes, weights).select("chrom", "pos").distinct()
+    sites = listed_fields(genotypes, weights).select("chrom", "pos").distinct()
     memberships = (
         RegionIndex(usable_regions(regions), labels=["region_set"])
         .label(sites)

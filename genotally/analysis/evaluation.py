@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from genotally.analysis.subjects import is_case, is_control, with_group_counts, with_subjects
+from genotally.analysis.subjects import is_case, is_control, with_group_counts
+from genotally.operators.cohorts import with_subjects
 from genotally.operators.matching import used_weights
 from genotally.operators.records import RECORD_SITE, with_calls
 from genotally.runtime.scratch import checkpoint

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     local = checkpoint(
         both_ways.repartitionByRange("cohort", "a", "b")
         .sortWithinPartitions("cohort", "a")
-        .mapInArrow(_contract, "cohort string, node long, local_root long")
+        .mapInArrow(_join_within_task, "cohort string, node long, local_root long")
     )
     roots = local.groupBy("cohort", "node").agg(F.min("local_root").alias("root"))
     # A node that was given several roots ties these together.
@@ -71,7 +71,7 @@ def greedily_claimed(edges: DataFrame) -> DataFrame:
             return reduce(DataFrame.union, claimed)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (cohort,), pieces in sorted_groups(batches, ["cohort"]):
         held, n_held = [], 0
         for piece in pieces:

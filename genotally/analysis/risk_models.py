@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from genotally.analysis.evaluation import with_z_scores
 from genotally.analysis.study_matrix import StudyMatrix, distinct_variants
-from genotally.analysis.subjects import is_case, is_control, with_subjects
+from genotally.analysis.subjects import is_case, is_control
 from genotally.functions.variants import canonical_id
+from genotally.operators.cohorts import with_subjects
 from genotally.runtime.cells import centered_calls
 from genotally.runtime.scratch import checkpoint
 

@@ -5,20 +5,13 @@ from pyspark.sql import functions as F
 
 from genotally.functions.packed import CALLED, count_where, cross_counts
 from genotally.operators.cohorts import list_keys, sample_arrays
-from genotally.operators.ordering import first_rows
 from genotally.runtime.broadcasts import lookup_table
-from genotally.schemas import PERSON
 
 _CONTROL = 1
 _CASE = 2
 _HELD_OUT_ONE_IN = 5
 
 
-def with_subjects(persons: DataFrame, subjects: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each person's entry in the roll; the one with the lowest `subject_id` if repeated."""
-    return persons.join(first_rows(subjects, PERSON, ["subject_id"]), list(PERSON), how)
-
-
 def is_case() -> Column:
     """Whether the subject has the disease."""
     return F.col("phenotype") == _CASE

@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--run-name", help="this run's folder in it")
     add("--regions", help="a region file or table")
     add("--score-files", help="comma-separated score files, folders or tables")
+    add("--subjects", help="a table of parents, sex and phenotype for the count matrices")
     add("--region-sets", help="use only these sets of a region table")
     add("--score-sets", help="use only these score sets")
     add("--products", help="scores, counts or, by default, scores,counts")

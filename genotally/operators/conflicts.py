@@ -45,7 +45,7 @@ def with_verdict(variants: DataFrame, scope: str = "cohort") -> DataFrame:
     wins = F.coalesce(F.col("own_class") == F.coalesce("winner", "own_class"), F.lit(False))
     return (
         variants.withColumn("own_class", own_class)
-        .join(contested_sites(variants, scope).select(*site, "winner"), site, "left")
+        .join(lookup_table(contested_sites(variants, scope).select(*site, "winner")), site, "left")
         .select(*variants.columns, wins.alias("wins"))
     )
 

@@ -11,7 +11,9 @@ from genotally.functions.calls import effect_allele_count, mean_call, with_call_
 from genotally.functions.chromosomes import is_autosome
 from genotally.functions.variants import has_id
 from genotally.operators.cohorts import for_each_cohort, in_every_cohort
+from genotally.operators.records import join_to_calls
 from genotally.operators.weights import is_valid_weight, usable_weights
+from genotally.runtime.scratch import checkpoint
 from genotally.schemas import VARIANT, WEIGHT
 
 REPORT_COLUMNS = (
@@ -33,8 +35,15 @@ def scorable(genotypes: DataFrame) -> DataFrame:
 
 def extract_variants(genotypes: DataFrame, listed: DataFrame) -> DataFrame:
     """The `scorable` rows whose ID is a `variant_id` of `listed`. Alleles are not compared."""
+    ids = checkpoint(listed.select("variant_id").distinct())
+    extracted = join_to_calls(scorable(genotypes), ids, ["variant_id"], sieve=["variant_id"])
+    return extracted.select(genotypes.columns)
+
+
+def listed_fields(genotypes: DataFrame, listed: DataFrame) -> DataFrame:
+    """`extract_variants` without calls and dosages. Such narrow rows are left to Spark to join."""
     ids = listed.select("variant_id").distinct()
-    return scorable(genotypes).join(ids, "variant_id", "left_semi")
+    return scorable(genotypes).drop("gt", "ds").join(ids, "variant_id", "left_semi")
 
 
 def listed_rows(genotypes: DataFrame, listed: DataFrame, **extras: Column) -> DataFrame:
@@ -44,7 +53,7 @@ def listed_rows(genotypes: DataFrame, listed: DataFrame, **extras: Column) -> Da
     """
     row = F.struct("record_id", *VARIANT, *(value.alias(name) for name, value in extras.items()))
     return (
-        extract_variants(genotypes, listed)
+        listed_fields(genotypes, listed)
         .select("cohort", "variant_id", row.alias("row"))
         .groupBy("cohort", "variant_id")
         .agg(F.min("row").alias("row"), F.count("*").alias("n_rows"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from genotally.operators.cohorts import list_keys, persons_of
-from genotally.operators.matching import extract_variants, scorable
+from genotally.operators.matching import listed_fields, scorable
 from genotally.operators.person_sums import Tally, sum_by_person
 from genotally.operators.records import drop_repeats, find_repeats, join_to_calls
 from genotally.operators.weights import usable_weights
@@ -78,7 +78,7 @@ def with_terms(
         genotypes.sparkSession,
         [
             partial(checkpoint, terms_by_variant(weights, labels)),
-            partial(find_repeats, extract_variants(genotypes, weights), ["cohort", "variant_id"]),
+            partial(find_repeats, listed_fields(genotypes, weights), ["cohort", "variant_id"]),
         ],
     )
     first_rows = drop_repeats(scorable(genotypes), repeats)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from genotally.analysis import ancestry, kinship, linkage
 from genotally.analysis.shrinkage import shrink_effects
-from genotally.analysis.subjects import is_held_out, with_subjects
-from genotally.operators.cohorts import persons_of
+from genotally.analysis.subjects import is_held_out
+from genotally.operators.cohorts import persons_of, with_subjects
 from genotally.operators.matching import listed_rows, shared_weights
 from genotally.operators.scoring import polygenic_scores
 from genotally.queries.common import scoring_tables, study_weights

@@ -1,4 +1,7 @@
-"""Reading and writing text files, and replacing published output."""
+"""Reading and writing text files, and replacing published output.
+
+All file contents, the damaged lines included, are made up for these tests.
+"""
 
 import gzip
 

@@ -154,6 +154,15 @@ def test_resuming_scores_only_new_and_changed_sets(spark, settings, tmp_path):
     assert before.items() < stamps(tmp_path / "first").items()
 
 
+def test_count_matrices_take_traits_from_the_roll(spark, table, settings, tmp_path):
+    roll = f"{tmp_path}/roll.parquet"
+    table(schemas.SUBJECTS, [(1, "A", "f", "p_2", "p_1", None, 2, -9)]).write.parquet(roll)
+    run(spark, replace(settings, cohorts="A", subjects=roll, products="counts", resume=True))
+    lines = (tmp_path / "first/A/score/hits.raw").read_text().replace("\t", " ").splitlines()
+    assert lines[1:] == ["f p_1 0 0 NA NA 1 2 0", "f p_2 p_1 0 2 NA NA 0 2"]
+    assert not (tmp_path / "first/A/score/hits.sscore").exists()
+
+
 def test_a_stopped_run_resumes_without_reading_unfinished_output(spark, settings, tmp_path):
     def stop(stage):
         if stage == "merge":

@@ -103,6 +103,8 @@ def weighted_sums(
         measure=partial(_weigh_block, by),
     )
     sums = sum_by_person(rows.select(sorted(needed & set(rows.columns))), samples, tally)
+    has_gaps = F.col("n_observed") < F.col("n_weights")
+    filled_sum = F.when(has_gaps, F.col("mean_score") - F.col("observed_mean")).otherwise(0.0)
     return sums.select(
         *persons_of(samples).columns,
         *(F.col(key).alias(name) for key, name in zip(tally.keys, by)),
@@ -110,7 +112,7 @@ def weighted_sums(
         F.col("n_observed").cast("long"),
         "effect_copies",
         "observed_sum",
-        (F.col("observed_sum") + (F.col("mean_score") - F.col("observed_mean"))).alias("score_sum"),
+        (F.col("observed_sum") + filled_sum).alias("score_sum"),
     )
 
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from genotally.errors import refuse_rows
 from genotally.functions.chromosomes import bare_chrom, chrom_rank
 from genotally.functions.text import is_finite, whole_number
 from genotally.functions.variants import NO_ID, has_id
@@ -33,6 +34,11 @@ def name_clashes(weights: DataFrame) -> DataFrame:
     return claims.where(F.col("n_sources") > 1)
 
 
+def refuse_name_clashes(weights: DataFrame) -> None:
+    """Fail if there are `name_clashes`, as the sets would be mixed up in one file."""
+    refuse_rows(name_clashes(weights), "Several score sets have one name")
+
+
 def parse_ids(lines: DataFrame) -> DataFrame:
     """Split `variant_id` into `chrom`, `pos`, `ref_allele` and `alt_allele`.
 

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genotally.analysis import harmonization
-from genotally.errors import refuse_rows
 from genotally.functions.chromosomes import chrom_rank
 from genotally.functions.text import file_stem, tab_fields
 from genotally.operators.ordering import with_rank
-from genotally.operators.weights import first_loci, name_clashes, parse_ids
+from genotally.operators.weights import first_loci, parse_ids, refuse_name_clashes
 from genotally.plans.prepare import prepare_weight_files, prepare_weights
 from genotally.queries.common import all_score_sets, scoring_tables
 from genotally.runtime.jobs import concurrently
@@ -46,7 +45,7 @@ def prepare_variant_list_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_score_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every score set as a score file; return the lines as read back."""
     weights, folder = all_score_sets(spark, data_dir), scratch_folder(spark, "scores")
-    refuse_rows(name_clashes(weights), "Several score sets have one name")
+    refuse_name_clashes(weights)
     publish(folder, score_files(weights))
     variant_id, effect_allele, beta = (
         F.nullif(tab_fields("line_text")[place], F.lit("")) for place in range(3)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from genotally.errors import InputError
 from genotally.runtime import storage
+from genotally.runtime.jobs import concurrently
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
@@ -30,9 +31,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """`checkpoint` several independent tables at the same time."""
+    actions = [functools.partial(checkpoint, table) for table in tables]
+    return concurrently(tables[0].sparkSession, actions)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune columns and plan with the true size."""
-    spark = reader or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(storage.literal(path))

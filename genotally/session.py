@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     # One row can hold 100,000 calls and dosages, so batches and size checks cover fewer rows.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.hadoop.parquet.page.size.row.check.min": "10",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "32m",
+    # Checkpoints are removed once no DataFrame needs them, which matters for endless streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run plans and compiles hundreds of small stages; these three make that cheaper.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -21,7 +21,7 @@ def write_store(genotypes: DataFrame, samples: DataFrame, folder: str) -> str:
     staging = storage.WorkFolder(folder, "_staging")
     whole_lists = samples.repartition(task_count(samples.sparkSession), *SHARD)
     tables = {
-        "genotypes": by_shard(genotypes),
+        "genotypes": by_shard(genotypes, genotypes.groupBy(*SHARD).count()),
         "shard_samples": SplitTable(whole_lists, SHARD, ["sample_idx"]),
     }
     writes = [partial(table.write, f"{staging.path}/{name}") for name, table in tables.items()]

@@ -5,7 +5,7 @@ import struct
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ HAND_MADE = [
 ]
 
 
+@settings(deadline=None)
 @given(
     n_samples=st.sampled_from([1, 3, 64, 255, 256, 3000, 70_000]),
     shares=st.lists(st.sampled_from([0, 1, 30, 1000]), min_size=4, max_size=4).filter(any),

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from genotally.functions.samples import sample_name, split_sample_name
 from genotally.operators.conflicts import exclusion_list
 from genotally.operators.count_matrix import count_matrix
 from genotally.operators.genome import Genome
-from genotally.operators.matching import weight_statuses
+from genotally.operators.matching import ambiguous_matches, meet_weights, weight_statuses
 from genotally.operators.merging import align_calls
 from genotally.operators.normalization import check_ref, normalize_variants, repair_swaps
 from genotally.operators.ordering import max_so_far, min_from_here, sum_so_far, with_running
@@ -199,6 +200,38 @@ def test_weight_statuses(scoring_case):
     ]
 
 
+def test_repeats_are_reported_and_only_the_first_counts(table, scoring_case):
+    genotypes, samples, weights = scoring_case
+    later_row = (9, "A", "1", 5, "chr1:5:GA:G", "GA", "G", None, None, [2, 2, 2, 2])
+    genotypes = genotypes.union(table(schemas.GENOTYPES, [later_row]))
+    weights = weights.union(table(schemas.WEIGHT_LISTS, [(9, "w", "chr1:2:C:T", "T", 7.0)]))
+    reported = ambiguous_matches(weights, meet_weights(weights, genotypes), samples)
+    assert rows_of(reported, "variant_id", "problem", "n_copies") == [
+        ("chr1:2:C:T", "repeated_weight", 2),
+        ("chr1:5:GA:G", "repeated_id", 2),
+    ]
+    expected = rows_of(polygenic_scores(*scoring_case))
+    assert rows_of(polygenic_scores(packed(genotypes), samples, weights)) == expected
+
+
+def test_many_lists_on_a_wide_shard(spark, table):
+    """Enough persons and lists that a task works in several blocks and hands over sums early."""
+    n_persons, n_lists = 60_000, 75
+    calls = np.random.default_rng(6).integers(0, 3, (80, n_persons))
+    rows = [
+        (n, "A", "1", n, f"v{n}", "A", "C", None, None, "".join(map(str, row)))
+        for n, row in enumerate(calls)
+    ]
+    lines = [(n, str(k), f"v{n}", "C", k) for n in range(len(calls)) for k in range(n_lists)]
+    samples = spark.range(n_persons).selectExpr(
+        "'A' AS cohort", "int(id) AS sample_idx", "'f' AS fid", "string(id) AS iid"
+    )
+    genotypes = table(schemas.PACKED_GENOTYPES, rows).coalesce(1)
+    scores = polygenic_scores(genotypes, samples, table(schemas.WEIGHT_LISTS, lines))
+    last_person = rows_of(scores.where(F.col("sample_idx") == n_persons - 1), "score_sum", "denom")
+    assert last_person == [(k * calls[:, -1].sum(), 160) for k in range(n_lists)]
+
+
 def test_count_matrix_in_blocks(scoring_case):
     cells = rows_of(
         count_matrix(*scoring_case, block_cells=8).cells, "sample_idx", "block", "counts"

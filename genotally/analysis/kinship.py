@@ -32,7 +32,6 @@ _PERSONS_PER_TILE = 2048
 _CELLS_PER_CUT = 2**26
 _STRIPE_RUN = 1024
 _TILE_PAIR = ("cohort", "first_a", "width_a", "first_b", "width_b")
-_TILE_PAIR_SCHEMA = "cohort string, first_a long, width_a long, first_b long, width_b long"
 
 
 def kinship_sites(genotypes: DataFrame) -> DataFrame:
@@ -113,13 +112,17 @@ def _related_places(
         align_calls(sites.select("cohort", "chrom", "record_id", "gt"), samples)
         .mapInArrow(
             partial(_cut_into_tiles, persons_per_tile, n_tasks),
-            f"{_TILE_PAIR_SCHEMA}, stripe long, n_sites long, calls_a binary, calls_b binary",
+            "cohort string, first_a long, width_a long, first_b long, width_b long, stripe long, "
+            "n_stripes long, n_sites long, calls_a binary, calls_b binary",
         )
         .repartition(n_tasks, *_TILE_PAIR, "stripe")
         .sortWithinPartitions(*_TILE_PAIR)
-        .mapInArrow(_count_agreement, f"{_TILE_PAIR_SCHEMA}, values binary")
+        .mapInArrow(
+            partial(_count_agreement, min_kinship),
+            "cohort string, first_b long, a long, values binary",
+        )
     )
-    return sum_matrices(partial_counts, _TILE_PAIR, "int32").mapInArrow(
+    return sum_matrices(partial_counts, ["cohort", "first_b", "a"], "int32").mapInArrow(
         partial(_pick_related, min_kinship),
         "cohort string, a long, b long, n_compared long, n_both_het long, n_opposite long, "
         "kinship double",
@@ -141,30 +144,49 @@ def _cut_into_tiles(
             stored = {start: to_two_bits(rows[:, start : start + tile_width]) for start in widths}
             for a, b in combinations_with_replacement(widths, 2):
                 key = dict(zip(_TILE_PAIR, (cohort, a, widths[a], b, widths[b])))
-                key |= {"stripe": stripe, "n_sites": len(rows)}
+                key |= {"stripe": stripe, "n_stripes": n_stripes, "n_sites": len(rows)}
                 yield keyed_batch(key, calls_a=pa.array([stored[a]]), calls_b=pa.array([stored[b]]))
 
 
-def _count_agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per pair of tiles, four matrices: shared calls, both het, either's hets, and the agreement.
+def _count_agreement(
+    min_kinship: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each person `a` and tile of others: shared calls, both het, either's hets, opposites.
 
-    The agreement is the number of equal homozygotes less the number of opposite ones.
+    With a single stripe these counts are final, so only persons with a relative there remain.
     """
-    for key, pieces in sorted_groups(batches, _TILE_PAIR):
-        _, _, width_a, _, width_b = key
+    for key, pieces in sorted_groups(batches, [*_TILE_PAIR, "n_stripes"]):
+        cohort, first_a, width_a, first_b, width_b, n_stripes = key
         counts = np.zeros((4, width_a, width_b), dtype=np.int32)
-        step = BLOCK_CELLS // max(width_a, width_b)
-        for chunk in (chunk for piece in pieces for chunk in piece.to_pylist()):
-            a = from_two_bits(chunk["calls_a"], chunk["n_sites"] * width_a).reshape(-1, width_a)
-            b = from_two_bits(chunk["calls_b"], chunk["n_sites"] * width_b).reshape(-1, width_b)
-            for start in range(0, len(a), step):
-                called_a, het_a, sign_a = _indicators(a[start : start + step])
-                called_b, het_b, sign_b = _indicators(b[start : start + step])
-                counts[0] += (called_a.T @ called_b).astype(np.int32)
-                counts[1] += (het_a.T @ het_b).astype(np.int32)
-                counts[2] += (het_a.T @ called_b + called_a.T @ het_b).astype(np.int32)
-                counts[3] += (sign_a.T @ sign_b).astype(np.int32)
-        yield keyed_batch(dict(zip(_TILE_PAIR, key)), values=pa.array([counts.tobytes()]))
+        for a, b in _tall_blocks(pieces, width_a, width_b):
+            (called_a, het_a, sign_a), (called_b, het_b, sign_b) = _indicators(a.T), _indicators(b)
+            compared, both_het = called_a @ called_b, het_a @ het_b
+            hets = het_a @ called_b + called_a @ het_b
+            # Where both are homozygous, equal calls add 1 to the product of signs and others -1.
+            opposite = (compared - hets + both_het - sign_a @ sign_b) / 2
+            for total, part in zip(counts, (compared, both_het, hets, opposite)):
+                total += part.astype(np.int32)
+
+        may_be_related = (n_stripes > 1) | (_kinship(counts) >= min_kinship)
+        rows = np.flatnonzero(np.triu(may_be_related, 1 + first_a - first_b).any(axis=1))
+        values = pa.array([counts[:, row].tobytes() for row in rows], pa.binary())
+        yield keyed_batch({"cohort": cohort, "first_b": first_b}, a=first_a + rows, values=values)
+
+
+def _tall_blocks(
+    pieces: Iterator[pa.RecordBatch], width_a: int, width_b: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The two tiles' calls, regrouped into blocks with enough sites for an efficient product."""
+    height = BLOCK_CELLS // max(width_a, width_b)
+    a, b = np.zeros((0, width_a), np.int8), np.zeros((0, width_b), np.int8)
+    for chunk in (chunk for piece in pieces for chunk in piece.to_pylist()):
+        n_sites = chunk["n_sites"]
+        a = np.vstack([a, from_two_bits(chunk["calls_a"], n_sites * width_a).reshape(n_sites, -1)])
+        b = np.vstack([b, from_two_bits(chunk["calls_b"], n_sites * width_b).reshape(n_sites, -1)])
+        while len(a) >= height:
+            yield a[:height], b[:height]
+            a, b = a[height:], b[height:]
+    yield a, b
 
 
 def _indicators(calls: np.ndarray) -> list[np.ndarray]:
@@ -172,22 +194,26 @@ def _indicators(calls: np.ndarray) -> list[np.ndarray]:
     return [values.astype(np.float32) for values in (called, calls == 1, (calls - 1) * called)]
 
 
+def _kinship(counts: np.ndarray) -> np.ndarray:
+    """NaN for a pair without a heterozygous call."""
+    _, both_het, hets, opposite = counts
+    return np.divide(both_het - 2 * opposite, hets, out=np.full(hets.shape, np.nan), where=hets > 0)
+
+
 def _pick_related(
     min_kinship: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for tiles in (tiles for batch in batches for tiles in batch.to_pylist()):
-        counts = np.frombuffer(tiles["values"], np.int32).reshape(4, tiles["width_a"], -1)
-        compared, both_het, hets, agreement = counts.astype(np.int64)
-        opposite = (compared - hets + both_het - agreement) // 2
-        kinship = (both_het - 2 * opposite) / np.maximum(hets, 1)
-        is_related = (hets > 0) & (kinship >= min_kinship)
-        i, j = np.nonzero(np.triu(is_related, 1 + tiles["first_a"] - tiles["first_b"]))
-        yield keyed_batch(
-            {"cohort": tiles["cohort"]},
-            a=tiles["first_a"] + i,
-            b=tiles["first_b"] + j,
-            n_compared=compared[i, j],
-            n_both_het=both_het[i, j],
-            n_opposite=opposite[i, j],
-            kinship=kinship[i, j],
-        )
+    for person in (person for batch in batches for person in batch.to_pylist()):
+        counts = np.frombuffer(person["values"], np.int32).reshape(4, -1).astype(np.int64)
+        others, kinship = person["first_b"] + np.arange(counts.shape[1]), _kinship(counts)
+        is_related = (others > person["a"]) & (kinship >= min_kinship)
+        if is_related.any():
+            compared, both_het, _, opposite = counts[:, is_related]
+            yield keyed_batch(
+                {"cohort": person["cohort"], "a": person["a"]},
+                b=others[is_related],
+                n_compared=compared,
+                n_both_het=both_het,
+                n_opposite=opposite,
+                kinship=kinship[is_related],
+            )

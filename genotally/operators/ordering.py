@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from genotally.functions.text import column
-from genotally.runtime.scratch import checkpoint
+from genotally.runtime.scratch import measured_checkpoint
 
 Order = Sequence[Column | str]
 
@@ -30,7 +30,12 @@ class Running:
 
 def sum_so_far(value: Column | str) -> Running:
     """The sum up to and including the row."""
-    return Running(value, F.sum, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
+    return Running(value, F.sum, _added)
+
+
+def sum_from_here(value: Column | str) -> Running:
+    """The sum from the row onwards."""
+    return Running(value, F.sum, _added, backward=True)
 
 
 def max_so_far(value: Column | str) -> Running:
@@ -53,13 +58,13 @@ def with_running(
     """
     spans = rows.repartitionByRange(*keys, *order).withColumn("_span", F.spark_partition_id())
     # The bounds of the spans come from a sample, so both readers must see one stored result.
-    spans = checkpoint(spans)
+    spans, last_span = measured_checkpoint(spans, F.max("_span"))
     span_keys = [*keys, "_span"]
     results = {
         name: total.aggregate(total.value).over(total.frame(span_keys, order, Window.currentRow))
         for name, total in totals.items()
     }
-    if spans.rdd.getNumPartitions() > 1:
+    if last_span:
         # Only a group that crosses a bound carries anything: at most two rows per span.
         spans = spans.join(F.broadcast(_carried_totals(spans, keys, totals)), span_keys, "left")
         results = {
@@ -93,6 +98,10 @@ def name_pairs(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _added(own: Column, carried: Column) -> Column:
+    return F.zeroifnull(own) + F.zeroifnull(carried)
+
+
 def _carried_totals(spans: DataFrame, keys: Sequence[str], totals: dict[str, Running]) -> DataFrame:
     per_span = spans.groupBy(*keys, "_span").agg(
         *(total.aggregate(total.value).alias(f"_own_{name}") for name, total in totals.items())

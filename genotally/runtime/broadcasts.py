@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from genotally.runtime.scratch import checkpoint
+from genotally.runtime.scratch import measured_checkpoint
 
 LIMIT_SETTING = "spark.genotally.broadcastBytes"
 _DEFAULT_LIMIT = 128 * 2**20
@@ -23,19 +23,27 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Weigh the rows, strings and arrays included, against the limit. This runs a job."""
-    row_bytes = _bytes_of(F.struct(*rows.columns), rows.schema)
-    (measured,) = rows.agg(F.sum(row_bytes)).collect()
+    (measured,) = rows.agg(_total_bytes(rows)).collect()
     return (measured[0] or 0) <= broadcast_limit(rows)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark rows for a broadcast join if they fit, and else for a shuffle join."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+    return _marked(rows, fits_broadcast(rows))
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """`broadcast_if_small` for rows that are too costly to compute twice."""
-    return broadcast_if_small(checkpoint(rows))
+    """`broadcast_if_small` for rows too costly to compute twice: one job stores and weighs them."""
+    stored, n_bytes = measured_checkpoint(rows, _total_bytes(rows))
+    return _marked(stored, n_bytes <= broadcast_limit(rows))
+
+
+def _marked(rows: DataFrame, is_small: bool) -> DataFrame:
+    return F.broadcast(rows) if is_small else rows.hint("merge")
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    return F.sum(_bytes_of(F.struct(*rows.columns), rows.schema))
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:

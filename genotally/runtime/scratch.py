@@ -6,7 +6,7 @@ import re
 import tempfile
 import threading
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from genotally.errors import InputError
 from genotally.runtime import storage
@@ -31,6 +31,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """`checkpoint`, with a whole-number aggregate of the rows (0 for none) from the same job."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, total.alias("total")))
+    return stored, observation.get.get("total") or 0
+
+
 def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     """`checkpoint` several independent tables at the same time."""
     actions = [functools.partial(checkpoint, table) for table in tables]

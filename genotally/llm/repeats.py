@@ -4,11 +4,11 @@ A window is a string of `min_bytes` bytes at some place in a text. It is repeate
 a neighbour in the suffix array begin alike. `suffixes` builds that array by the difference-cover
 algorithm, after a first pass has shortened its input without losing a match:
 
-Each window has a fingerprint that depends on its bytes alone, and neighbouring windows with the
-same fingerprint form a piece. Equal windows can only lie in pieces of one fingerprint. So a piece
-whose fingerprint no other piece has is left out. Equal pieces, told by 128 bits of hashes, are
-counted instead of being sorted again and again: all their windows are repeated, and one of them
-stands in for the rest wherever a different piece has their fingerprint.
+A window's fingerprint is the least hash of its substrings of some length, and the windows that get
+theirs from one and the same place form a piece. Equal windows then lie in different pieces with the
+same fingerprint, so a piece whose fingerprint no other has is left out. Equal pieces, told by 128
+bits of hashes, are counted instead of being sorted again and again: all their windows are repeated,
+and one of them stands in for the rest wherever a different piece has their fingerprint.
 """
 
 from collections.abc import Iterator
@@ -132,10 +132,9 @@ def _pieces(excerpts: _Excerpts, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Each piece's number of windows, and a record of its fingerprint and a digest of its bytes."""
     data, windows = np.frombuffer(excerpts.data, np.uint8), excerpts.window_starts(length)
     strips = range(0, len(data) - length + 1, _WINDOWS_AT_ONCE)
-    fingerprints = np.concatenate(
-        [_fingerprints(data[at : at + _WINDOWS_AT_ONCE + length - 1], length) for at in strips]
-    )[windows]
-    goes_on = (fingerprints[1:] == fingerprints[:-1]) & (np.diff(windows) == 1)
+    found = [_fingerprints(data[at : at + _WINDOWS_AT_ONCE + length - 1], length) for at in strips]
+    fingerprints, is_at_start = (np.concatenate(parts)[windows] for parts in zip(*found))
+    goes_on = (fingerprints[1:] == fingerprints[:-1]) & ~is_at_start[:-1] & (np.diff(windows) == 1)
     first = np.flatnonzero(np.concatenate([[True], ~goes_on]))
     starts, n_windows = windows[first], np.diff(first, append=len(windows))
     slices = map(slice, starts.tolist(), (starts + n_windows + length - 1).tolist())
@@ -147,15 +146,15 @@ def _pieces(excerpts: _Excerpts, length: int) -> tuple[np.ndarray, np.ndarray]:
     return n_windows, np.hstack(fields)
 
 
-def _fingerprints(data: np.ndarray, length: int) -> np.ndarray:
-    """For each window, the least hash of its substrings of some length, which neighbours share."""
+def _fingerprints(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's fingerprint, and whether it is the hash of the window's first substring."""
     hashes, width = data.astype(np.uint64), 1
     for multiplier in mixed(np.arange(1, (3 * length // 4).bit_length(), dtype=np.uint64)) | 1:
         hashes, width = hashes[:-width] * multiplier + hashes[width:], 2 * width
-    n_covered, n_substrings = 1, length - width + 1
+    least, n_covered, n_substrings = hashes, 1, length - width + 1
     while step := min(n_covered, n_substrings - n_covered):
-        hashes, n_covered = np.minimum(hashes[:-step], hashes[step:]), n_covered + step
-    return hashes
+        least, n_covered = np.minimum(least[:-step], least[step:]), n_covered + step
+    return least, least == hashes[: len(least)]
 
 
 def _judge_pieces(part: SortedRange) -> np.ndarray:

@@ -26,11 +26,10 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 1], ' ') FOR i IN range(1, greatest(len(words), 2))])
-            AS shingle
-    FROM texts
-    WHERE len(words) > 0
+    SELECT doc_id, unnest(words[:-2]) || ' ' || unnest(words[2:]) AS shingle
+    FROM texts WHERE len(words) > 1
+    UNION
+    SELECT doc_id, words[1] FROM texts WHERE len(words) = 1
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id)

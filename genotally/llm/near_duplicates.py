@@ -82,7 +82,11 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
         sets = workspace.store(
             sketches.where(F.col("size") > 0)
             .groupBy("digest", "size")
-            .agg(F.min("doc_id").alias("least_id"), *(F.first(c).alias(c) for c in ("key", "sketch")))
+            .agg(
+                F.min("doc_id").alias("least_id"),
+                F.any_value("key").alias("key"),
+                F.any_value("sketch").alias("sketch"),
+            )
             .withColumn("node", F.monotonically_increasing_id())
         )
         roots = _components(sets, texts.drop("doc_id"), similarity, workspace)

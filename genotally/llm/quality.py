@@ -116,7 +116,8 @@ def fit_label_model(ballots: DataFrame) -> LabelModel:
     if not 1 <= len(rules) <= MAX_RULES:
         raise InputError(f"Give between 1 and {MAX_RULES} rules")
     patterns = ballots.groupBy("votes").agg(F.sum("count").alias("count")).toArrow().flatten()
-    *cast, counts = patterns.sort_by([(name, "ascending") for name in patterns.column_names]).columns
+    in_order = [(name, "ascending") for name in patterns.column_names]
+    *cast, counts = patterns.sort_by(in_order).columns
     in_favour = np.column_stack([votes.fill_null(False) for votes in cast]).astype(float)
     against = 1 - np.column_stack([votes.fill_null(True) for votes in cast]).astype(float)
     counts = counts.to_numpy()

@@ -209,8 +209,9 @@ def _spans(answered: DataFrame, flag: int, length: int) -> DataFrame:
             last = np.flatnonzero(flagged & ~is_joined[1:])
             owner = np.searchsorted(bounds, first, "right") - 1
             shift = start[owner] - bounds[owner]
-            keys = pa.StructArray.from_arrays([half[owner] for half in key], ["id_hash", "text_hash"])
-            yield pa.record_batch({"key": keys, "start": first + shift, "end": last + shift + length})
+            keys = pa.StructArray.from_arrays(key, ["id_hash", "text_hash"]).take(owner)
+            starts, ends = first + shift, last + shift + length
+            yield pa.record_batch({"key": keys, "start": starts, "end": ends})
 
     columns = "key struct<id_hash: long, text_hash: long>, start long, end long"
     return answered.mapInArrow(locate, columns)
@@ -247,6 +248,10 @@ def _between(data: Column, start: Column, end: Column) -> Column:
     return data.substr((start + 1).cast("int"), (end - start).cast("int"))
 
 
+def _continues_character(data: Column, place: Column) -> Column:
+    return _between(data, place, place + 1).between(b"\x80", b"\xbf")
+
+
 def _remainder(whole_characters: bool) -> Column:
     """The stretches of `text` between the `removed` spans, joined."""
 
@@ -255,10 +260,7 @@ def _remainder(whole_characters: bool) -> Column:
             if not whole_characters:
                 return place
             nearby = F.array(*(place + direction * steps for steps in range(4)))
-            # In UTF-8, these bytes continue a character.
-            return F.get(
-                F.filter(nearby, lambda at: ~_between(data, at, at + 1).between(b"\x80", b"\xbf")), 0
-            )
+            return F.get(F.filter(nearby, lambda at: ~_continues_character(data, at)), 0)
 
         stretches = F.zip_with(
             F.array_prepend("removed.end", F.lit(0).cast("long")),

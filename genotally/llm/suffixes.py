@@ -13,7 +13,7 @@ as long as the level above, and the recursion has ended after log3(length) level
 input. Ranks are exact: two suffixes share one if and only if these prefixes are equal.
 
 A string is a block with `symbols`, a matrix with the bytes of one symbol per row, and `wanted`,
-which marks the suffixes to sort. These must have `length` symbols, and a block at least one of them.
+which marks the suffixes to sort. These have at least `length` symbols, and each block has one.
 """
 
 from collections.abc import Callable
@@ -106,7 +106,7 @@ def _sampled_triples(block: Block) -> Block:
 
 
 def _merge_records(block: Block, length: int) -> np.ndarray:
-    """Each wanted suffix as its position modulo 3 and two keys, each of which stands for its prefix.
+    """Each wanted suffix as its position modulo 3 and two keys that each stand for its prefix.
 
     The first key goes through the next position that is 1 modulo 3, the second through the next
     that is 2. A key has the symbols before that position, its rank, and the symbols that remain.

@@ -42,7 +42,8 @@ def test_three_parties(table, capsys):
 def test_nulls_ties_and_repeats(table):
     turns = [(None, None, "a", "last"), (None, 5, None, None), (2, 0, "system", "alone")]
     turns += [(3, 1, "a", "y"), (3, 1, "a", "x"), (3, 1, "a", "x")]
-    assert rows_of(rotate_perspectives(table(TURNS, turns), SHORT), "conv_id", "perspective", "text") == [
+    result = rotate_perspectives(table(TURNS, turns), SHORT)
+    assert rows_of(result, "conv_id", "perspective", "text") == [
         (None, "a", "<user unknown>$|<assistant>last$|"),
         (None, "unknown", "<assistant>$|<user a>last$|"),
         (2, None, "<system>alone$|"),

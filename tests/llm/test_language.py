@@ -1,6 +1,5 @@
 """Language identification."""
 
-import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -31,8 +30,8 @@ def backoff_scores(labelled: dict[str, str], text: str) -> np.ndarray:
             tables = [counts[lang, n] for lang in labelled]
             known = [f for f in features(word, n) if any(table[f] for table in tables)]
             if known:
-                logs = [[math.log(t[f] / t.total() if t[f] else 1e-6) for t in tables] for f in known]
-                return np.mean(logs, axis=0)
+                shares = [[t[f] / t.total() if t[f] else 1e-6 for t in tables] for f in known]
+                return np.log(shares).mean(axis=0)
         return np.zeros(len(labelled))
 
     likelihoods = np.exp(np.mean([word_score(word) for word in text.split()], axis=0))
@@ -65,7 +64,7 @@ def test_held_out_accuracy(spark, corpus):
 def test_held_out_labels_are_never_seen(spark, test_data, tmp_path):
     folder = str(test_data / "sf0.001")
     honest = queries.predicted_languages(spark, folder)
-    marked = queries.read_corpus_table(spark, folder).join(honest.select("doc_id", "held_out"), "doc_id")
+    marked = queries.read_corpus_table(spark, folder).join(honest, "doc_id")
     forged = marked.withColumn("lang", F.when(F.col("held_out"), "xx").otherwise(F.col("lang")))
     forged.write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(queries.predicted_languages(spark, str(tmp_path))) == rows_of(honest)

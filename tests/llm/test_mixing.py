@@ -49,9 +49,11 @@ def test_budgets_are_nested_exact_and_independent_of_layout(spark, table, like_a
     source = F.when(F.col("id") % 3 == 0, "small").otherwise("hot").alias("source")
     sized = spark.range(30_000).select(F.col("id").alias("doc_id"), source, F.lit(1).alias("size"))
     weights = table(WEIGHTS, [("hot", 1.0), ("small", 1.0)])
-    mix = rows_of(mix_sources(sized, weights, [0.1, 0.9, 1.2, 9], 1.5), "doc_id", "source", "copies")
+    budgets = [0.1, 0.9, 1.2, 9]
+    mix = rows_of(mix_sources(sized, weights, budgets, 1.5), "doc_id", "source", "copies")
     assert all(copies == sorted(copies) for *_, copies in mix)
-    for name, expected in ("small", [1500, 13500, 15000, 15000]), ("hot", [1500, 13500, 21000, 30000]):
+    totals = {"small": [1500, 13500, 15000, 15000], "hot": [1500, 13500, 21000, 30000]}
+    for name, expected in totals.items():
         assert list(map(sum, zip(*(copies for _, s, copies in mix if s == name)))) == expected
     again = mix_sources(sized.repartition(7), weights, [0.9], 1.5)
     assert rows_of(again, "doc_id", "copies") == [(i, [copies[1]]) for i, _, copies in mix]

@@ -70,7 +70,7 @@ def test_a_crowd_of_near_copies_costs_few_pairs_each(documents, rng, monkeypatch
 def test_a_pair_at_the_threshold_is_hardly_ever_ruled_out(table):
     similarity, size = Similarity(), F.col("size")
     sizes = table("size long", [(n,) for n in (5, 125, 130, 160, 250, 1000, 100_000)])
-    for n, fewest in rows_of(sizes, size, similarity.fewest_sampled(0.8 * size, size)):
+    for n, fewest in sizes.select(size, similarity.fewest_sampled(0.8 * size, size)).collect():
         drawn, shared = min(n, similarity.sketch_size), 4 * n // 5
         ways = (math.comb(shared, i) * math.comb(n - shared, drawn - i) for i in range(drawn + 1))
         assert sum(w for i, w in enumerate(ways) if i < fewest) / math.comb(n, drawn) < 1e-6 / 3

@@ -37,7 +37,8 @@ def test_unusable_vectors_take_no_part(spark, table, tmp_path):
         (4, [0.25, 0.25, 9.0]),
         (None, [1.0, 1.0]),
     ]
-    table("vec_id long, embedding array<float>", rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    embeddings = table("vec_id long, embedding array<float>", rows)
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert_matches_sql(spark, tmp_path, "embeddings.parquet/*.parquet")
 
 

@@ -24,12 +24,12 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and keep the texts for which one outweighs all the others.
 
-    Texts that are null, have no letter or are in an unknown script go; without any label, all do.
-    A document that stays keeps its label, or gets the predicted one if it has none.
+    Texts that are null or have no letter go, and so do those that fit several languages equally,
+    as an unknown script does. Rows without a label are judged like the others; if there is no label
+    at all, none stays.
     """
     identified = identify_languages(docs, learn_languages(docs))
-    known = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return identified.where(F.col("score") > MIN_LANGUAGE_SCORE).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

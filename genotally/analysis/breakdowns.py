@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from genotally.functions.calls import effect_allele_count, mean_call, with_call_counts
-from genotally.functions.packed import unpacked
+from genotally.functions.calls import mean_call, with_call_counts
+from genotally.functions.packed import flipped_where
 from genotally.operators.cohorts import merged_samples, persons_of
 from genotally.operators.matching import listed_fields, used_weights
 from genotally.operators.merging import align_calls
 from genotally.operators.records import RECORD_SITE, with_calls
 from genotally.operators.regions import RegionIndex, usable_regions
-from genotally.operators.scoring import SCORE_KEY, used_terms, weighted_sums, with_terms
+from genotally.operators.scoring import used_terms, weighted_sums, with_terms
 from genotally.operators.weights import usable_weights
 from genotally.runtime.batches import BLOCK_CELLS, call_blocks, keyed_batch, runs
 from genotally.runtime.broadcasts import lookup_table
@@ -77,24 +77,16 @@ def scores_by_threshold(
 
 
 def effect_counts(genotypes: DataFrame, samples: DataFrame, weights: DataFrame) -> DataFrame:
-    """The terms of all scores as a long table, one row per person and used weight.
+    """The terms of all scores, with one row per cohort and used weight.
 
-    `effect_count` is null where the call is missing; `filled_count` is what the score uses.
+    `counts` has a character for each person of `merged_samples`: their count of the effect allele,
+    or `.` where the call is missing and the score uses `filled_count`.
     """
     used = used_weights(weights, genotypes).select(*RECORD_SITE, *WEIGHT, "beta", "status")
-    rows = unpacked(with_call_counts(align_calls(with_calls(used, genotypes), samples)))
-    counts_alt = F.col("status") == "alt"
-    return (
-        rows.select("*", F.posexplode("gt").alias("sample_idx", "call"))
-        .join(lookup_table(merged_samples(samples)), ["cohort", "sample_idx"])
-        .select(
-            *SCORE_KEY,
-            "variant_id",
-            "effect_allele",
-            "beta",
-            effect_allele_count(F.col("call"), counts_alt).alias("effect_count"),
-            effect_allele_count(F.coalesce("call", mean_call()), counts_alt).alias("filled_count"),
-        )
+    aligned = align_calls(with_calls(used, genotypes), samples)
+    counted = with_call_counts(flipped_where(aligned, F.col("status") == "ref"))
+    return counted.select(
+        "cohort", *WEIGHT, "beta", F.col("gt").alias("counts"), mean_call().alias("filled_count")
     )
 
 

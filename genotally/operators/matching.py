@@ -13,7 +13,7 @@ from genotally.functions.variants import has_id
 from genotally.operators.cohorts import for_each_cohort, in_every_cohort
 from genotally.operators.records import join_to_calls
 from genotally.operators.weights import is_valid_weight, usable_weights
-from genotally.runtime.scratch import checkpoint
+from genotally.runtime.broadcasts import Weighed
 from genotally.schemas import VARIANT, WEIGHT
 
 REPORT_COLUMNS = (
@@ -35,7 +35,7 @@ def scorable(genotypes: DataFrame) -> DataFrame:
 
 def extract_variants(genotypes: DataFrame, listed: DataFrame) -> DataFrame:
     """The `scorable` rows whose ID is a `variant_id` of `listed`. Alleles are not compared."""
-    ids = checkpoint(listed.select("variant_id").distinct())
+    ids = Weighed.of(listed.select("variant_id").distinct())
     extracted = join_to_calls(scorable(genotypes), ids, ["variant_id"], sieve=["variant_id"])
     return extracted.select(genotypes.columns)
 

@@ -1,8 +1,8 @@
 """Sums down the columns of the genotype matrix: one value per person, over many variants.
 
 Exploding the calls would make a row of every cell. Instead each task adds up its own rows as
-matrices, and Spark adds the tasks' partial sums, so only vectors as long as a sample list are
-shuffled and a large shard costs no more per row than a small one.
+matrices, and Spark adds the tasks' sums by their place in the sample list. Only the totals of each
+shard are joined to the persons.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from genotally.operators.cohorts import list_keys, persons_of
 from genotally.runtime.batches import call_blocks
-from genotally.runtime.cells import Cells
+from genotally.runtime.cells import MISSING, Cells, call_matrix, flat_dosages
 from genotally.runtime.scratch import checkpoint
 
 _HELD_VALUES = 2**24
+_UNLISTED = -1
 
 
 @dataclass(frozen=True)
@@ -27,60 +28,72 @@ class Tally:
     """What to add up.
 
     `measure` takes a block of rows with one sample list. For each combination of the text `keys`
-    it yields their values, a vector of the `cohort_sums`, which hold for everyone in the cohort,
-    and a matrix with a row for each of the `own_sums` and a column for each sample.
+    it yields their values and a matrix, with a row for each of the `sums` and with the columns of
+    `sample_values`.
     """
 
     keys: Sequence[str]
-    cohort_sums: Sequence[str]
-    own_sums: Sequence[str]
-    measure: Callable[[pa.RecordBatch], Iterable[tuple[tuple, np.ndarray, np.ndarray]]]
+    sums: Sequence[str]
+    measure: Callable[[pa.RecordBatch], Iterable[tuple[tuple, np.ndarray]]]
 
 
-def sum_by_person(rows: DataFrame, samples: DataFrame, tally: Tally) -> DataFrame:
-    """One row per person and key that occurs in their cohort, with all sums as doubles.
+def sample_values(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """A block's ALT counts, 0 where missing, and where they are known. Dosages beat calls.
 
-    Rows of a shard that does not list a person add nothing to that person's own sums.
+    Before the samples' columns stands one, all missing, for the persons whom the list lacks.
     """
-    shard = list_keys(samples)
-    schema = ", ".join(
-        [f"{name} string" for name in (*shard, *tally.keys)]
-        + [f"{name} double" for name in tally.cohort_sums]
-        + [f"{name} array<double>" for name in tally.own_sums]
-    )
-    partial_sums = checkpoint(rows.mapInArrow(partial(_add_up, shard, tally), schema))
+    calls = np.pad(call_matrix(block["gt"]), [(0, 0), (1, 0)], constant_values=MISSING)
+    known = calls != MISSING
+    values = calls * known
+    if "ds" in block.schema.names:
+        rows = block["ds"].is_valid().to_numpy(zero_copy_only=False)
+        dosages = flat_dosages(block["ds"]).values.reshape(rows.sum(), values.shape[1] - 1)
+        has_dosage = ~np.isnan(dosages)
+        values = values.astype(dosages.dtype)
+        values[rows, 1:] = np.where(has_dosage, dosages, values[rows, 1:])
+        known[rows, 1:] |= has_dosage
+    return values, known
 
-    persons = persons_of(samples)
-    cohort_sums = partial_sums.groupBy("cohort", *tally.keys).agg(
-        *(F.sum(name).alias(name) for name in tally.cohort_sums)
-    )
-    per_sample = F.posexplode(F.arrays_zip(*tally.own_sums)).alias("sample_idx", "own")
-    own_sums = (
-        partial_sums.select(*shard, *tally.keys, per_sample)
-        .join(samples, [*shard, "sample_idx"])
-        .groupBy(*persons.columns, *tally.keys)
-        .agg(*(F.sum(F.col("own")[name]).alias(name) for name in tally.own_sums))
+
+def sum_by_person(rows: DataFrame, samples: DataFrame, tally: Tally) -> DataFrame:
+    """One row per person and key that occurs in their cohort, with all sums as doubles."""
+    shard, persons = list_keys(samples), persons_of(samples)
+    keys = [*shard, *tally.keys]
+    columns = [f"{name} string" for name in keys] + [f"{name} array<double>" for name in tally.sums]
+    vectors = rows.mapInArrow(partial(_add_up, shard, tally), ", ".join(columns))
+    # A shard's vectors meet whole, so that they are mostly summed before their values become rows.
+    vectors = checkpoint(vectors.hint("rebalance", *keys))
+    shard_totals = (
+        vectors.select(*keys, F.posexplode(F.arrays_zip(*tally.sums)).alias("column", "own"))
+        .groupBy(*keys, (F.col("column") + _UNLISTED).alias("sample_idx"))
+        .agg(*(F.sum(F.col("own")[name]).alias(name) for name in tally.sums))
     )
+    places = persons
+    if "chrom" in shard:
+        places = (
+            persons.join(vectors.select(*shard).distinct(), "cohort")
+            .join(samples, [*persons.columns, "chrom"], "left")
+            .fillna(_UNLISTED, ["sample_idx"])
+        )
     return (
-        persons.join(cohort_sums, "cohort")
-        .join(own_sums, [*persons.columns, *tally.keys], "left")
-        .withColumns({name: F.zeroifnull(name) for name in tally.own_sums})
+        places.join(shard_totals, [*shard, "sample_idx"])
+        .groupBy(*persons.columns, *tally.keys)
+        .agg(*(F.sum(name).alias(name) for name in tally.sums))
     )
 
 
 def _add_up(
     shard: Sequence[str], tally: Tally, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    names = [*shard, *tally.keys, *tally.cohort_sums, *tally.own_sums]
-    sums: dict[tuple, list[np.ndarray]] = {}
+    names = [*shard, *tally.keys, *tally.sums]
+    sums: dict[tuple, np.ndarray] = {}
     n_held = 0
     for shard_key, block in call_blocks(batches, shard):
-        for key, common, own in tally.measure(block):
+        for key, measured in tally.measure(block):
             if shard_key + key not in sums:
-                sums[shard_key + key] = [np.zeros(common.shape), np.zeros(own.shape)]
-                n_held += own.size
-            sums[shard_key + key][0] += common
-            sums[shard_key + key][1] += own
+                sums[shard_key + key] = np.zeros(measured.shape)
+                n_held += measured.size
+            sums[shard_key + key] += measured
             if n_held > _HELD_VALUES:
                 yield _as_batch(sums, names)
                 sums, n_held = {}, 0
@@ -88,11 +101,9 @@ def _add_up(
         yield _as_batch(sums, names)
 
 
-def _as_batch(sums: dict[tuple, list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
-    common, own = zip(*sums.values())
+def _as_batch(sums: dict[tuple, np.ndarray], names: list[str]) -> pa.RecordBatch:
     columns = [
         *(pa.array(values, pa.string()) for values in zip(*sums)),
-        *(pa.array(values, pa.float64()) for values in zip(*common)),
-        *(Cells.of(vectors).as_lists() for vectors in zip(*own)),
+        *(Cells.of(vectors).as_lists() for vectors in zip(*sums.values())),
     ]
     return pa.record_batch(columns, names)

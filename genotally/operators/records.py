@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from genotally.functions.chromosomes import AUTOSOMES, is_autosome
 from genotally.functions.variants import passes_filter
-from genotally.runtime.broadcasts import fits_broadcast, lookup_table
-from genotally.runtime.scratch import checkpoint
+from genotally.runtime.broadcasts import Weighed, lookup_table
 from genotally.schemas import RECORD, SHARD
 
 RECORD_SITE = (*RECORD, "chrom", "pos")
@@ -26,6 +25,17 @@ def select_shards(
     return rows.where(F.col("cohort").isin(*cohorts) & F.col("chrom").isin(*chroms))
 
 
+def rows_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `keys` in all its columns.
+
+    The few cohorts and chromosomes among the keys also become a plain condition, by which a Parquet
+    scan skips the other shards.
+    """
+    for name in (name for name in SHARD if name in keys.columns):
+        rows = rows.where(F.col(name).isin(keys.agg(F.collect_set(name)).collect()[0][0]))
+    return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
+
+
 def passing_autosomes(genotypes: DataFrame) -> DataFrame:
     """The rows on chromosomes 1 to 22 that pass their filters."""
     return genotypes.where(is_autosome() & passes_filter())
@@ -52,11 +62,11 @@ def drop_repeats(genotypes: DataFrame, repeats: DataFrame) -> DataFrame:
 def with_calls(chosen: DataFrame, genotypes: DataFrame) -> DataFrame:
     """Add `gt` from the genotype row that each chosen row names by `RECORD_SITE`."""
     calls = genotypes.select(*RECORD_SITE, "gt")
-    return join_to_calls(calls, checkpoint(chosen), RECORD_SITE, sieve=["chrom", "pos"])
+    return join_to_calls(calls, Weighed.of(chosen), RECORD_SITE, sieve=["chrom", "pos"])
 
 
 def join_to_calls(
-    genotypes: DataFrame, table: DataFrame, keys: Sequence[str], sieve: Sequence[str]
+    genotypes: DataFrame, table: Weighed, keys: Sequence[str], sieve: Sequence[str]
 ) -> DataFrame:
     """Join a stored table to genotype rows, moving as few calls as the table's size allows.
 
@@ -64,10 +74,10 @@ def join_to_calls(
     still be small, and keep most rows out of the shuffle. Either way the rows of a shard end up
     together, which lets the next step add them up inside each task.
     """
-    if fits_broadcast(table):
-        return genotypes.join(F.broadcast(table), list(keys))
-    hashes = checkpoint(table.select(F.xxhash64(*sieve).alias("_hash")).distinct())
-    if fits_broadcast(hashes):
+    if table.is_small:
+        return genotypes.join(F.broadcast(table.rows), list(keys))
+    hashes = Weighed.of(table.rows.select(F.xxhash64(*sieve).alias("_hash")).distinct())
+    if hashes.is_small:
         is_wanted = F.xxhash64(*sieve) == F.col("_hash")
-        genotypes = genotypes.join(F.broadcast(hashes), is_wanted, "left_semi")
-    return genotypes.join(table.hint("merge"), list(keys)).hint("rebalance", *SHARD)
+        genotypes = genotypes.join(F.broadcast(hashes.rows), is_wanted, "left_semi")
+    return genotypes.join(table.rows.hint("merge"), list(keys)).hint("rebalance", *SHARD)

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from genotally.operators.cohorts import list_keys, persons_of
 from genotally.operators.matching import listed_fields, scorable
-from genotally.operators.person_sums import Tally, sum_by_person
+from genotally.operators.person_sums import Tally, sample_values, sum_by_person
 from genotally.operators.records import drop_repeats, find_repeats, join_to_calls
 from genotally.operators.weights import usable_weights
 from genotally.runtime.batches import BLOCK_CELLS, number_groups
-from genotally.runtime.cells import MISSING, call_matrix, flat_dosages, row_means
+from genotally.runtime.broadcasts import Weighed
+from genotally.runtime.cells import row_means
 from genotally.runtime.jobs import concurrently
-from genotally.runtime.scratch import checkpoint
 
 SCORE_KEY = ("cohort", "list_name", "fid", "iid")
 SCORE_COLUMNS = ("allele_ct", "denom", "named_allele_dosage_sum", "score_avg", "score_sum")
@@ -77,7 +77,7 @@ def with_terms(
     terms, repeats = concurrently(
         genotypes.sparkSession,
         [
-            partial(checkpoint, terms_by_variant(weights, labels)),
+            partial(Weighed.of, terms_by_variant(weights, labels)),
             partial(find_repeats, listed_fields(genotypes, weights), ["cohort", "variant_id"]),
         ],
     )
@@ -98,21 +98,18 @@ def weighted_sums(
     needed |= {"ds"} if use_dosages else set()
     tally = Tally(
         keys=[f"key_{name}" for name in by],
-        cohort_sums=["n_weights", "mean_score"],
-        own_sums=["n_observed", "effect_copies", "observed_sum", "observed_mean"],
+        sums=["n_weights", "n_missing", "filled_sum", "effect_copies", "observed_sum"],
         measure=partial(_weigh_block, by),
     )
     sums = sum_by_person(rows.select(sorted(needed & set(rows.columns))), samples, tally)
-    has_gaps = F.col("n_observed") < F.col("n_weights")
-    filled_sum = F.when(has_gaps, F.col("mean_score") - F.col("observed_mean")).otherwise(0.0)
     return sums.select(
         *persons_of(samples).columns,
         *(F.col(key).alias(name) for key, name in zip(tally.keys, by)),
         F.col("n_weights").cast("long"),
-        F.col("n_observed").cast("long"),
+        (F.col("n_weights") - F.col("n_missing")).cast("long").alias("n_observed"),
         "effect_copies",
         "observed_sum",
-        (F.col("observed_sum") + filled_sum).alias("score_sum"),
+        (F.col("observed_sum") + F.col("filled_sum")).alias("score_sum"),
     )
 
 
@@ -154,51 +151,34 @@ def used_terms(block: pa.RecordBatch) -> pa.RecordBatch:
     return signed.filter(pc.or_(is_alt, is_ref))
 
 
-def _weigh_block(
-    by: Sequence[str], block: pa.RecordBatch
-) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+def _weigh_block(by: Sequence[str], block: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
     """The sums of `weighted_sums` for one block, as products of coefficient and call matrices.
 
-    A weight's count is `offset + sign * value`. The score of someone with no call at all is
-    `mean_score`; each call replaces its share of that, `observed_mean`, by the real term.
+    Missing calls, ALT copies and REF copies each have their matrix. No term is added only to be
+    taken away again, so a huge beta cannot blur the scores of those who lack its allele.
     """
     terms = used_terms(block)
     row, sign, beta = (terms[name].to_numpy() for name in ("row", "sign", "beta"))
     labels = [terms[name] if name in terms.schema.names else block[name].take(row) for name in by]
     keys, group = number_groups(pa.record_batch(labels, list(by)))
 
-    values, known = _values_of(block)
-    n_rows, n_samples = values.shape
-    offset = 1 - sign
-    mean_term = beta * (offset + sign * row_means(values, known)[row, 0])
-    factors = [np.ones(len(row)), offset, beta * offset, mean_term, sign, beta * sign]
-    values, known = values.astype(np.float64), known.astype(np.float64)
+    values, known = sample_values(block)
+    n_rows, n_columns = values.shape
+    fill_term = beta * (1 - sign + sign * row_means(values, known)[row, 0])
+    on_alt, on_ref = sign > 0, sign < 0
+    factors = [np.ones(len(row)), fill_term, on_alt, beta * on_alt, on_ref, beta * on_ref]
+    missing, alt = (~known).astype(np.float64), values.astype(np.float64)
+    ref = (2 - alt) * known
 
-    step = max(1, BLOCK_CELLS // (len(factors) * max(n_rows, n_samples)))
+    step = max(1, BLOCK_CELLS // (len(factors) * max(n_rows, n_columns)))
     for first in range(0, len(keys), step):
         n_keys = min(step, len(keys) - first)
         taken = (group >= first) & (group < first + n_keys)
         cell = (group[taken] - first) * n_rows + row[taken]
-        coefficients = np.stack(
+        of_missing, of_alt, of_ref = np.stack(
             [np.bincount(cell, factor[taken], n_keys * n_rows) for factor in factors]
-        ).reshape(len(factors), n_keys, n_rows)
-        own = (coefficients[:4].reshape(-1, n_rows) @ known).reshape(4, n_keys, n_samples)
-        own[1:3] += (coefficients[4:].reshape(-1, n_rows) @ values).reshape(2, n_keys, n_samples)
-        common = coefficients[[0, 3]].sum(axis=2)
+        ).reshape(3, 2 * n_keys, n_rows)
+        n_weights = np.outer(of_missing[:n_keys].sum(axis=1), np.ones(n_columns))
+        sums = np.vstack([n_weights, of_missing @ missing, of_alt @ alt + of_ref @ ref])
         for place in range(n_keys):
-            yield keys[first + place], common[:, place], own[:, place]
-
-
-def _values_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The block's ALT counts, 0 where missing, and where they are known. Dosages beat calls."""
-    calls = call_matrix(block["gt"])
-    known = calls != MISSING
-    values = calls * known
-    if "ds" in block.schema.names:
-        rows = block["ds"].is_valid().to_numpy(zero_copy_only=False)
-        dosages = flat_dosages(block["ds"]).values.reshape(rows.sum(), values.shape[1])
-        has_dosage = ~np.isnan(dosages)
-        values = values.astype(dosages.dtype)
-        values[rows] = np.where(has_dosage, dosages, values[rows])
-        known[rows] |= has_dosage
-    return values, known
+            yield keys[first + place], sums[place::n_keys]

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from genotally import schemas
 from genotally.errors import InputError
-from genotally.operators.scoring import (
-    SCORE_KEY,
-    add_scores,
-    polygenic_scores,
-    score_changes,
-    with_terms,
-)
+from genotally.operators.scoring import SCORE_KEY, polygenic_scores
 from genotally.operators.weights import usable_weights
 from genotally.runtime import storage
 from genotally.runtime.scratch import checkpoint
@@ -42,25 +36,28 @@ class ScoreTable:
     def update(self, weights: DataFrame) -> DataFrame:
         """Bring the scores in line with `weights`, one row per weight, and show how they moved.
 
-        Only the weights that differ from the published ones are scored. Scores left without a
-        weight are removed, and if nothing differs, nothing is written. Returns each person's old
-        and new `score_sum` and `denom`, null on a side without a score.
+        Only the lists that differ from the published ones are scored, but from scratch, so a wrong
+        beta leaves no trace. Scores left without a weight are removed, and if nothing differs,
+        nothing is written. Returns each person's old and new `score_sum` and `denom`, null on a
+        side without a score.
         """
         old = checkpoint(self.scores())
         wanted = checkpoint(weights.select(_WEIGHT_VALUE))
         published = self._read("weights", schemas.WEIGHT_LISTS).select(_WEIGHT_VALUE)
-        differences = checkpoint(
-            wanted.withColumn("change", F.lit("added"))
-            .union(published.withColumn("change", F.lit("withdrawn")))
+        changed_lists = checkpoint(
+            wanted.union(published)
             .groupBy(_WEIGHT_VALUE)
-            .agg(F.when(F.count("*") == 1, F.first("change")).alias("change"))
-            .dropna()
+            .count()
+            .where(F.col("count") == 1)
+            .select("list_name")
+            .distinct()
         )
         new = old
-        if not differences.isEmpty():
-            rows = with_terms(self.genotypes, differences, ["list_name", "change"])
-            changes = score_changes(rows, self.samples)
-            scores = add_scores(old, changes).where(F.col("denom") > 0)
+        if not changed_lists.isEmpty():
+            lines = wanted.withColumn("line_id", F.lit(0))
+            revised = lines.join(changed_lists, "list_name", "left_semi")
+            scores = polygenic_scores(self.genotypes, self.samples, revised).select(old.columns)
+            scores = scores.unionByName(old.join(changed_lists, "list_name", "left_anti"))
             new = publish(self.folder, scores=scores, weights=wanted)["scores"]
         return _side(old, "old").join(_side(new, "new"), list(SCORE_KEY), "full")
 

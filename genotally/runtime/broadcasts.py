@@ -5,6 +5,8 @@ compute such a table first and weigh it: if it is small, the genotypes are never
 not, the join sorts and merges, and adaptive execution splits its hot keys.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +18,19 @@ _DEFAULT_LIMIT = 128 * 2**20
 _WORD = 8
 
 
+class Weighed(NamedTuple):
+    """A stored table, and whether it is small enough to broadcast."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Weighed":
+        """Store and weigh the rows in one job."""
+        stored, n_bytes = measured_checkpoint(rows, _total_bytes(rows))
+        return cls(stored, n_bytes <= broadcast_limit(rows))
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that the session of `rows` allows in one broadcast."""
     return int(rows.sparkSession.conf.get(LIMIT_SETTING, str(_DEFAULT_LIMIT)))
@@ -33,9 +48,8 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """`broadcast_if_small` for rows too costly to compute twice: one job stores and weighs them."""
-    stored, n_bytes = measured_checkpoint(rows, _total_bytes(rows))
-    return _marked(stored, n_bytes <= broadcast_limit(rows))
+    """`broadcast_if_small` for rows that are too costly to compute twice."""
+    return _marked(*Weighed.of(rows))
 
 
 def _marked(rows: DataFrame, is_small: bool) -> DataFrame:

@@ -17,6 +17,7 @@ from genotally.runtime.batches import keyed_batch, sorted_groups
 from genotally.runtime.scratch import checkpoint, scratch_table
 
 _EDGES_AT_ONCE = 2**21
+_OPEN, _FREE, _CLAIMED = range(3)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -97,13 +98,37 @@ def _local_roots(cohort: str, edges: np.ndarray) -> pa.RecordBatch:
 
 
 def _claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Visit a task's nodes in turn. One whose fate hangs on another task stays open."""
+    """Settle a task's nodes. One whose fate hangs on another task stays open."""
     for (cohort,), pieces in sorted_groups(batches, ["cohort"]):
-        fates: dict[int, str] = {}
-        for piece in pieces:
-            for node, earlier, waits in zip(*piece.drop_columns("cohort").to_pydict().values()):
-                earlier_fate = fates.get(earlier, "open") if waits else "free"
-                if fates.setdefault(node, "free") != "claimed" and earlier_fate != "claimed":
-                    fates[node] = "claimed" if earlier_fate == "free" else "open"
-        claimed = [node for node, fate in fates.items() if fate == "claimed"]
-        yield keyed_batch({"cohort": cohort}, node=np.array(claimed, dtype=np.int64))
+        edges = pa.Table.from_batches(pieces)
+        nodes, ends = np.unique([edges["node"], edges["earlier"]], return_inverse=True)
+        later, earlier = ends.reshape(2, -1)
+        fates = np.full(len(nodes), _OPEN, dtype=np.int8)
+        fates[earlier[edges["waits"].is_null().to_numpy()]] = _FREE
+        _settle_in_turn(fates, *_settle_in_waves(fates, later, earlier))
+        yield keyed_batch({"cohort": cohort}, node=nodes[fates == _CLAIMED].astype(np.int64))
+
+
+def _settle_in_waves(
+    fates: np.ndarray, later: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Settle all ready nodes at once for as long as that thins out the edges; return those left."""
+    while True:
+        fates[later[fates[earlier] == _FREE]] = _CLAIMED
+        is_open = fates[later] == _OPEN
+        matters = is_open & (fates[earlier] == _OPEN)
+        fates[later[is_open]] = _FREE
+        fates[later[matters]] = _OPEN
+        later, earlier = later[matters], earlier[matters]
+        if len(later) >= 0.99 * len(matters):
+            return later, earlier
+
+
+def _settle_in_turn(fates: np.ndarray, later: np.ndarray, earlier: np.ndarray) -> None:
+    """Follow what is left, mostly long chains, node by node. The edges come in order of turn."""
+    starts = np.flatnonzero(np.diff(later, prepend=-1))
+    for node, claimants in zip(later[starts], np.split(earlier, starts[1:])):
+        if (fates[claimants] == _FREE).any():
+            fates[node] = _CLAIMED
+        elif (fates[claimants] == _CLAIMED).all():
+            fates[node] = _FREE

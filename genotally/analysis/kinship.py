@@ -4,6 +4,7 @@ No pair may be missed, so all persons of a cohort are compared, but as matrix pr
 two tiles of persons and a stripe of the variants. Only related pairs ever become rows.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations_with_replacement
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from genotally.analysis.graphs import connected_components
 from genotally.analysis.matrix_sums import sum_matrices
 from genotally.analysis.quality import person_call_counts
-from genotally.operators.cohorts import merged_samples
+from genotally.operators.cohorts import merged_samples, total_cells
 from genotally.operators.merging import align_calls
 from genotally.operators.records import drop_repeats, find_repeats, passing_autosomes
 from genotally.runtime.batches import BLOCK_CELLS, call_blocks, keyed_batch, sorted_groups
@@ -31,6 +32,7 @@ DUPLICATE = 0.354
 _PERSONS_PER_TILE = 2048
 _CELLS_PER_CUT = 2**26
 _STRIPE_RUN = 1024
+_FEWEST_PARTS_PER_COHORT = 16
 _TILE_PAIR = ("cohort", "first_a", "width_a", "first_b", "width_b")
 
 
@@ -107,11 +109,13 @@ def _related_places(
     sites: DataFrame, samples: DataFrame, min_kinship: float, persons_per_tile: int
 ) -> DataFrame:
     """The related pairs, with persons given as `a` and `b`, their places in `merged_samples`."""
-    n_tasks = task_count(sites.sparkSession)
+    # A call takes a quarter of a byte, and goes to each of the tiles that its own is paired with.
+    bytes_per_site = F.col("n_persons") / 4 * (1 + F.ceil(F.col("n_persons") / persons_per_tile))
+    n_tasks = task_count(sites.sparkSession, total_cells(sites, samples, bytes_per_site))
     partial_counts = (
         align_calls(sites.select("cohort", "chrom", "record_id", "gt"), samples)
         .mapInArrow(
-            partial(_cut_into_tiles, persons_per_tile, n_tasks),
+            partial(_cut_into_tiles, persons_per_tile),
             "cohort string, first_a long, width_a long, first_b long, width_b long, stripe long, "
             "n_stripes long, n_sites long, calls_a binary, calls_b binary",
         )
@@ -129,15 +133,17 @@ def _related_places(
     )
 
 
-def _cut_into_tiles(
-    tile_width: int, n_tasks: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pack the calls of each pair of tiles. A cohort with few pairs gets stripes for all tasks."""
+def _cut_into_tiles(tile_width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack the calls of each pair of tiles.
+
+    Only a cohort of up to three tiles is also cut into stripes, whose counts must be added up. So
+    these counts stay few, whatever the size of the cohort and of the cluster.
+    """
     for (cohort,), block in call_blocks(batches, ["cohort"], _CELLS_PER_CUT):
         calls = call_matrix(block["gt"])
         size = calls.shape[1]
         widths = {start: min(tile_width, size - start) for start in range(0, size, tile_width)}
-        n_stripes = 1 + 2 * n_tasks // (len(widths) ** 2 + 1)
+        n_stripes = max(1, _FEWEST_PARTS_PER_COHORT // math.comb(len(widths) + 1, 2))
         stripes = block["record_id"].to_numpy() // _STRIPE_RUN % n_stripes
         for stripe in np.unique(stripes).tolist():
             rows = calls[stripes == stripe]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genotally.analysis.matrix_sums import sum_matrices
-from genotally.operators.cohorts import in_every_cohort, merged_samples
+from genotally.operators.cohorts import in_every_cohort, merged_samples, total_cells
 from genotally.operators.merging import align_calls
 from genotally.operators.records import RECORD_SITE, passing_autosomes, with_calls
 from genotally.runtime.batches import BLOCK_CELLS
@@ -28,7 +28,6 @@ from genotally.schemas import VARIANT
 Coding = Callable[[np.ndarray], np.ndarray]
 """Turns a variants-by-persons block of calls into the values that a method works with."""
 
-_MAX_PERSONS_FOR_GRAM = 2048
 _VALUES_PER_SLICE = 2**16
 
 
@@ -70,7 +69,7 @@ class StudyMatrix:
         variants = (
             align_calls(with_calls(chosen, genotypes), samples)
             .join(starts, "cohort", "left")
-            .repartition(task_count(spark), *VARIANT)
+            .repartition(task_count(spark, total_cells(chosen, persons)), *VARIANT)
             .groupBy(*VARIANT)
             .agg(F.collect_list(piece).alias("pieces"))
             .mapInArrow(
@@ -101,13 +100,11 @@ class StudyMatrix:
     def similarity(self, coding: Coding) -> Callable[[np.ndarray], np.ndarray]:
         """A function that multiplies columns of person values by X'X, for the coded matrix X.
 
-        For a small study X'X is computed once. Otherwise it is never formed: each product is a pass
-        over the variants, with as many columns at a time as may be broadcast.
+        X'X is never formed: each product is a pass over the variants, with as many columns at a
+        time as may be broadcast.
         """
         n = self.n_persons
         n_columns = max(1, broadcast_limit(self.variants) // (8 * max(1, n)))
-        if n <= min(_MAX_PERSONS_FOR_GRAM, n_columns):
-            return self._sum_over_blocks(coding, lambda x: x.T @ x, (n, n)).dot
 
         def multiply_slab(vectors: np.ndarray) -> np.ndarray:
             shared = self.variants.sparkSession.sparkContext.broadcast(vectors)

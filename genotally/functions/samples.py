@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from genotally.functions.text import column
+from genotally.schemas import TRAITS
 
 ID_DELIMITER = "^"
 """Joins the two IDs. The customary underscore is common inside IDs, so it cannot."""
@@ -11,6 +12,9 @@ ID_DELIMITER = "^"
 UNKNOWN_ID = "0"
 """Stands for a family or parent that is not known."""
 
+NOT_AVAILABLE = "NA"
+"""Stands for any other value that is not known."""
+
 
 def sample_name(fid: Column | str = "fid", iid: Column | str = "iid") -> Column:
     """`<fid>^<iid>`."""
@@ -31,3 +35,8 @@ def split_sample_name(name: Column | str) -> Column:
 def holds_delimiter(fid: Column | str = "fid", iid: Column | str = "iid") -> Column:
     """Whether the sample's name would not split back into the same IDs."""
     return column(fid).contains(ID_DELIMITER) | column(iid).contains(ID_DELIMITER)
+
+
+def trait_fields() -> list[Column]:
+    """Parents, sex and phenotype as the fields of a text file."""
+    return [F.coalesce(F.col(name).cast("string"), F.lit(NOT_AVAILABLE)) for name in TRAITS]

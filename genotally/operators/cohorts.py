@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from genotally.functions.aggregates import collect_in_order
+from genotally.functions.chromosomes import chrom_order
 from genotally.functions.packed import unpacked
+from genotally.functions.samples import UNKNOWN_ID
 from genotally.operators.ordering import first_rows
 from genotally.runtime.broadcasts import broadcast_if_small
-from genotally.schemas import PERSON, SHARD
+from genotally.schemas import PERSON, SHARD, TRAITS
 
 
 def list_keys(samples: DataFrame) -> list[str]:
@@ -33,9 +35,7 @@ def merged_samples(samples: DataFrame) -> DataFrame:
     """One list per cohort with everyone whom a shard lists, ordered by `fid`, then `iid`."""
     if "chrom" not in samples.columns:
         return samples
-    # A cohort has as many persons as one genotype row has calls, so one task can sort them.
-    place = F.row_number().over(Window.partitionBy("cohort").orderBy("fid", "iid")) - 1
-    return persons_of(samples).select("cohort", place.alias("sample_idx"), "fid", "iid")
+    return persons_of(samples).select("cohort", _merged_place(), "fid", "iid")
 
 
 def with_subjects(persons: DataFrame, subjects: DataFrame, how: str = "inner") -> DataFrame:
@@ -43,6 +43,30 @@ def with_subjects(persons: DataFrame, subjects: DataFrame, how: str = "inner") -
     return persons.join(first_rows(subjects, PERSON, ["subject_id"]), list(PERSON), how)
 
 
+def with_traits(samples: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
+    """Give samples their `TRAITS`: from the roll if there is one, or else those that they have.
+
+    A parent who is unknown, or whose name is empty or has white space, is `0`. Sex and phenotype
+    are null unless they are 1 or 2.
+    """
+    others = samples.drop(*TRAITS)
+    rows = samples if subjects is None else with_subjects(others, subjects, "left")
+    pat, mat, *coded = (F.col(name) if name in rows.columns else F.lit(None) for name in TRAITS)
+    parents = [F.when(iid.rlike(r"(?U)\A\S+\z"), iid).otherwise(UNKNOWN_ID) for iid in (pat, mat)]
+    codes = [F.when(code.isin(1, 2), code).cast("int") for code in coded]
+    return rows.withColumns(dict(zip(TRAITS, parents + codes))).select(*others.columns, *TRAITS)
+
+
+def merged_with_traits(samples: DataFrame) -> DataFrame:
+    """`merged_samples`, with the `TRAITS` that each person has in their first shard."""
+    samples = with_traits(samples)
+    if "chrom" not in samples.columns:
+        return samples
+    traits = F.min_by(F.struct(*TRAITS), F.struct(*chrom_order())).alias("traits")
+    persons = samples.groupBy(*PERSON).agg(traits)
+    return persons.select("cohort", _merged_place(), "fid", "iid", "traits.*")
+
+
 def sample_arrays(samples: DataFrame, **values: Column | str) -> DataFrame:
     """One row per sample list, with each value as an array that lines up with the calls."""
     arrays = [collect_in_order(value, "sample_idx").alias(name) for name, value in values.items()]
@@ -64,6 +88,14 @@ def carrier_calls(genotypes: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
+def total_cells(rows: DataFrame, samples: DataFrame, per_row: Column | None = None) -> int:
+    """The calls that the rows have once aligned, or the sum of `per_row`, a term in `n_persons`."""
+    sizes = persons_of(samples).groupBy("cohort").agg(F.count("*").alias("n_persons"))
+    cells = F.col("count") * (F.col("n_persons") if per_row is None else per_row)
+    ((total,),) = rows.groupBy("cohort").count().join(sizes, "cohort").agg(F.sum(cells)).collect()
+    return int(total or 0)
+
+
 def cohort_names(*tables: DataFrame) -> list[str]:
     """The cohorts that occur in any of the tables, sorted."""
     cohorts = tables[0].select("cohort")
@@ -88,3 +120,9 @@ def in_every_cohort(rows: DataFrame, keys: Sequence[str], samples: DataFrame) ->
     cohorts = samples.select("cohort").distinct()
     holders = rows.join(cohorts, "cohort", "left_semi").groupBy(*keys).count()
     return holders.where(F.col("count") == cohorts.agg(F.count("*")).scalar()).drop("count")
+
+
+def _merged_place() -> Column:
+    # A cohort has as many persons as one genotype row has calls, so one task can sort them.
+    in_order = Window.partitionBy("cohort").orderBy("fid", "iid")
+    return (F.row_number().over(in_order) - 1).alias("sample_idx")

@@ -7,6 +7,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_BYTES_PER_TASK = 2**28
+
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run the actions at once, so that small jobs fill the slots that large ones leave idle.
@@ -18,6 +20,9 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [job.result() for job in running]
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost the size of its input rows does not show."""
-    return spark.sparkContext.defaultParallelism
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """Enough tasks to use every core and to keep each one's share of `n_bytes` small.
+
+    It is for work whose cost the size of the shuffled rows does not show.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-n_bytes // _BYTES_PER_TASK))

@@ -12,6 +12,7 @@ SHARD = ("cohort", "chrom")
 PERSON = ("cohort", "fid", "iid")
 RECORD = ("cohort", "record_id")
 VARIANT = ("chrom", "pos", "ref_allele", "alt_allele")
+TRAITS = ("pat", "mat", "sex", "phenotype")
 WEIGHT = ("list_name", "variant_id", "effect_allele")
 
 _VARIANT_FIELDS = (
@@ -21,6 +22,7 @@ _VARIANT_FIELDS = (
 GENOTYPES = f"{_VARIANT_FIELDS}, gt array<tinyint>, ds array<float>, called_at timestamp"
 PACKED_GENOTYPES = f"{_VARIANT_FIELDS}, gt string, ds binary, called_at timestamp"
 SHARD_SAMPLES = "cohort string, chrom string, sample_idx int, fid string, iid string"
+SAMPLES_WITH_TRAITS = f"{SHARD_SAMPLES}, pat string, mat string, sex int, phenotype int"
 SUBJECTS = (
     "subject_id bigint, cohort string, fid string, iid string, pat string, mat string, "
     "sex int, phenotype int, age_years int"

@@ -54,9 +54,10 @@ def test_kinship_pairs_and_groups(spark, known):
     assert rows_of(population.related_person_groups(spark, known.folder)) == sorted(expected)
 
 
-def test_kinship_is_the_same_across_tiles(spark, odd_study, like_a_cluster):
+@pytest.mark.parametrize("width", [2, 5])
+def test_kinship_is_the_same_across_tiles(spark, odd_study, like_a_cluster, width):
     tables = read_tables(spark, odd_study, "genotypes", "shard_samples")
-    pairs = kinship.related_pairs(*tables, persons_per_tile=5).drop("relation")
+    pairs = kinship.related_pairs(*tables, persons_per_tile=width).drop("relation")
     assert rows_of(pairs) == sorted(brute_force.kinship_pairs(brute_force.Study(odd_study)))
 
 
@@ -150,7 +151,7 @@ def test_components_and_adjusted_scores(spark, known):
         np.testing.assert_allclose(of_list[:, 1], residuals / residuals.std(ddof=1), atol=1e-4)
 
 
-def test_components_without_forming_the_relationship_matrix(spark, odd_study):
+def test_components_from_products_in_several_slabs(spark, odd_study):
     known = brute_force.Study(odd_study)
     spark.conf.set("spark.genotally.broadcastBytes", str(8 * 10 * len(known.persons)))
     try:
@@ -191,15 +192,16 @@ def test_held_out_risks(spark, known):
     assert found == pytest.approx(brute_force.held_out_risks(known), abs=1e-8)
 
 
-def test_cohorts_of_held_out_persons_are_mostly_right(spark, test_data):
-    known = brute_force.Study(str(test_data / "sf0.01"))
+@pytest.mark.parametrize(("scale", "accuracy"), [("sf0.01", 0.65), ("sf0.1", 0.95)])
+def test_cohorts_of_held_out_persons_are_mostly_right(spark, test_data, scale, accuracy):
+    known = brute_force.Study(str(test_data / scale))
     predictions = population.predict_cohort(spark, known.folder).collect()
     enrolled = [known.subjects[p]["subject_id"] for p in known.persons if p in known.subjects]
     assert sorted(row.subject_id for row in predictions) == sorted(
         n for n in enrolled if n % 5 == 0
     )
     assert all(0 < row.confidence <= 1 for row in predictions)
-    assert np.mean([row.cohort == row.predicted_cohort for row in predictions]) >= 0.65
+    assert np.mean([row.cohort == row.predicted_cohort for row in predictions]) >= accuracy
 
 
 def test_held_out_calls_do_not_shape_the_cohort_model(table):

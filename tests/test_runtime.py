@@ -3,9 +3,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from genotally.errors import InputError
+from genotally.operators.cohorts import total_cells
 from genotally.runtime.broadcasts import LIMIT_SETTING, fits_broadcast
+from genotally.runtime.jobs import task_count
 from genotally.runtime.scratch import scratch_folder
 
 
@@ -32,3 +35,12 @@ def test_broadcasts_are_weighed_by_their_content(spark, table):
         assert not fits_broadcast(table(schema, [([{"name": "x" * 1000}],)]))
     finally:
         spark.conf.unset(LIMIT_SETTING)
+
+
+def test_the_number_of_tasks_grows_with_the_calls(spark):
+    samples = spark.range(100_000).selectExpr("'A' cohort", "'1' chrom", "'f' fid", "id iid")
+    small, large = (
+        task_count(spark, total_cells(spark.range(n).select(F.lit("A").alias("cohort")), samples))
+        for n in (10, 1_000_000)
+    )
+    assert small == spark.sparkContext.defaultParallelism and large > 300

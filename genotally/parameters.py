@@ -6,17 +6,24 @@ from collections.abc import Iterable
 from genotally.errors import InputError
 
 Names = str | os.PathLike | Iterable[str | os.PathLike | None] | None
-"""Several names or paths, as a list or as one comma-separated string."""
+"""Several names or paths, as a comma-separated string or a list of such strings."""
+
+
+class Verbatim(str):
+    """A name that was found, not typed. It may hold commas, and spaces at its ends."""
 
 
 def split_names(names: Names) -> list[str]:
-    """List the names in order, trimmed, without blanks and repeats."""
-    if isinstance(names, str):
-        names = names.split(",")
-    elif names is None or isinstance(names, os.PathLike):
+    """List the names in order, trimmed, without blanks and repeats. Path objects are kept whole."""
+    if names is None or isinstance(names, str | os.PathLike):
         names = [names]
-    trimmed = (os.fspath(name).strip() for name in names if name is not None)
-    return list(dict.fromkeys(filter(None, trimmed)))
+    listed = []
+    for entry in filter(None, names):
+        if isinstance(entry, Verbatim | os.PathLike):
+            listed.append(Verbatim(os.fspath(entry)))
+        else:
+            listed += map(str.strip, entry.split(","))
+    return list(dict.fromkeys(filter(None, listed)))
 
 
 def require_parameters(**parameters: Names) -> None:

@@ -11,8 +11,6 @@ from genotally.runtime import storage
 from genotally.runtime.scratch import scratch_folder
 from genotally.streaming.tables import BatchTable
 
-_BATCHES_PER_SNAPSHOT = 16
-
 
 class StreamJob(ABC):
     """A job that keeps its tables and its progress in one folder.
@@ -22,6 +20,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    batches_per_snapshot = 16
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -51,10 +50,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The published table as of the last finished batch."""
 
-    def _table(
-        self, name: str, schema: str, keys: Sequence[str] = (), often_replaced: bool = False
-    ) -> BatchTable:
-        snapshot_every = _BATCHES_PER_SNAPSHOT if often_replaced else None
+    def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> BatchTable:
+        """Batches look up tables with keys, so these get snapshots. Others are only added to."""
+        snapshot_every = self.batches_per_snapshot if keys else None
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, keys, snapshot_every)
 
     def _store_and_apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genotally.operators.ordering import first_rows
+from genotally.operators.records import rows_matching
 from genotally.runtime import storage
 from genotally.sinks.publishing import OutputFolder, publish
 
@@ -17,9 +18,9 @@ _BATCH = "batch_no"
 class BatchTable:
     """A batch writes only the rows that it changes, into a folder of its own.
 
-    With `keys`, a row replaces earlier rows with the same key; without, rows add up. A table whose
-    rows are often replaced is also written whole every `snapshot_every` batches, so that reads can
-    skip the older versions. A batch that is run again reads the table as it was `before` that
+    With `keys`, a row replaces earlier rows with the same key; without, rows add up. Every
+    `snapshot_every` batches the table is written whole and sorted, so that reads can skip the older
+    folders and other shards. A batch that is run again reads the table as it was `before` that
     batch, comes to the same result, and leaves a folder alone that it finds finished.
     """
 
@@ -33,8 +34,7 @@ class BatchTable:
         """The current rows, or only those with the key values of some row of `matching`."""
         versions = self._versions(before)
         if matching is not None:
-            matches = versions.join(matching.distinct(), matching.columns, "left_semi")
-            versions = matches.select(versions.columns)
+            versions = rows_matching(versions, matching)
         if self.keys:
             versions = first_rows(versions, self.keys, [F.desc(_BATCH)])
         return versions.drop(_BATCH)
@@ -45,12 +45,12 @@ class BatchTable:
 
     def commit(self, batch_id: int, changes: DataFrame) -> None:
         """Publish a batch's rows, at most one per key. The batch -1 holds initial rows."""
-        self._write(self._folder("changes", batch_id), batch_id, changes)
+        self._write("changes", batch_id, changes)
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
-            self._write(self._folder("snapshot", batch_id), batch_id, self.read(batch_id + 1))
+            self._write("snapshot", batch_id, self.read(batch_id + 1).orderBy(*self.keys))
 
-    def _write(self, folder: str, batch_id: int, rows: DataFrame) -> None:
-        if OutputFolder(folder).record() is None:
+    def _write(self, kind: str, batch_id: int, rows: DataFrame) -> None:
+        if OutputFolder(folder := self._folder(kind, batch_id)).record() is None:
             publish(folder, rows=rows.withColumn(_BATCH, F.lit(batch_id).cast("long")))
 
     def _versions(self, before: int | None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from genotally.functions.calls import with_call_counts
+from genotally.parameters import Verbatim
 from genotally.runtime import storage
 from genotally.runtime.jobs import concurrently
 from genotally.sources.archives import unpack_archive
@@ -13,13 +14,16 @@ from genotally.sources.vcf import MULTIALLELIC, VcfFiles
 from genotally.streaming.jobs import StreamJob
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark ignores files much older than the newest it has seen, and moved files keep their times.
+_ANY_AGE = "365000d"
 
 
 class VcfImportStream(StreamJob):
     """Imports each file below `watched` exactly once and keeps a ledger of what it accepted.
 
-    The stream carries only the names of new files, which must arrive whole. Their content is read
-    by the batch reader, so a large file is still split among tasks.
+    The stream carries only the names of new files, however old. They must arrive whole; a name that
+    starts with `_` or `.` marks one that is still being written. Their content is read by the batch
+    reader, so a large file is still split among tasks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, watched: str):
@@ -51,13 +55,14 @@ class VcfImportStream(StreamJob):
             schema=_FILE_SCHEMA,
             recursiveFileLookup=True,
             maxFilesPerTrigger=files_per_batch,
+            maxFileAge=_ANY_AGE,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("path")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in batch.collect()]
+        paths = [Verbatim(row.path) for row in batch.collect()]
         if not paths:
             return
         vcf = VcfFiles(self.spark, paths, self.watched)

@@ -1,11 +1,14 @@
 """Tables that follow a stream or a list of corrections."""
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from genotally import schemas
 from genotally.plans.score_table import ScoreTable
-from genotally.streaming.genotypes import ExclusionStream, ScoreStream
+from genotally.streaming.genotypes import ExclusionStream, ScoreStream, SliceStream
 from genotally.streaming.tables import BatchTable
 from genotally.streaming.vcf import VcfImportStream
 from genotally.streaming.weights import RevisionStream
@@ -79,6 +82,49 @@ def test_each_vcf_file_is_imported_once(spark, tmp_path):
     assert rows_of(job.rejected.read(), "reason") == [("bad_fields",)] * 2
 
 
+def test_a_file_with_an_old_time_is_imported_after_a_fresh_one(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    job = VcfImportStream(spark, tmp_path / "job", tmp_path / "in")
+    for name, days in ("fresh.vcf", 0), ("old, moved.vcf", 30):
+        (tmp_path / "in" / name).write_text("#CHROM\n")
+        os.utime(tmp_path / "in" / name, (time.time() - days * 86_400,) * 2)
+        job.start(job.arrivals()).awaitTermination()
+    assert rows_of(job.result(), "file_path") == [("fresh.vcf",), ("old, moved.vcf",)]
+
+
+def test_a_stream_reads_a_bounded_number_of_folders(spark, table, deliver, tmp_path):
+    regions = table("chrom string, start_pos long, end_pos long", [("1", 1, 9)])
+
+    class OftenCompacted(SliceStream):
+        batches_per_snapshot = 2
+
+    job = OftenCompacted(spark, tmp_path / "job", regions)
+    for n in range(5):
+        result = deliver(job, [record(n, variant_id=f"v{n}")])
+        assert len({path.split("/")[-3] for path in result.inputFiles()}) <= 2
+    assert result.count() == 5
+
+
+def test_a_lookup_scans_only_the_shards_that_it_touches(spark, table, tmp_path, capsys):
+    schema = "cohort string, chrom string"
+    stored = BatchTable(spark, str(tmp_path), schema, schemas.SHARD)
+    stored.commit(0, table(schema, [("A", "1"), ("A", "2"), ("B", "1")]))
+    found = stored.read(matching=table(schema, [("A", "2")]))
+    found.explain("formatted")
+    assert "EqualTo(cohort,A), EqualTo(chrom,2)" in capsys.readouterr().out
+    assert rows_of(found) == [("A", "2")]
+
+
+def test_correcting_a_huge_beta_leaves_no_trace(table, tmp_path):
+    genotypes = table(schemas.GENOTYPES, [record(1), record(2, gt=1, variant_id="u")])
+    scores = ScoreTable(str(tmp_path), genotypes, table(schemas.SHARD_SAMPLES, SAMPLES))
+    others = [(2, "w", "u", "C", 0.1234), (3, "x", "u", "C", 0.1234), (4, "x", "v", "A", 1e12)]
+    scores.create(table(schemas.WEIGHT_LISTS, [(1, "w", "v", "C", 1e12), *others]))
+    scores.update(table(schemas.WEIGHT_LISTS, [(1, "w", "v", "C", 0.05), *others]))
+    found = dict(rows_of(scores.scores(), "list_name", "score_sum"))
+    assert found == pytest.approx({"w": 0.2234, "x": 0.1234}, abs=1e-12)
+
+
 def test_a_batch_table_reads_from_its_last_snapshot(spark, table, tmp_path):
     schema = "key int, value int"
     stored = BatchTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)

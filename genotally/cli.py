@@ -1,6 +1,7 @@
 """The command line: `python -m genotally <command> --help` describes each command."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -32,6 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(2, f"{error}\n")
 
 
+def _prepare(spark: SparkSession, **options) -> None:
+    n_failed = prepare_weight_files(spark, **options).n_failed_files
+    if n_failed:
+        raise InputError(f"{n_failed} of the files could not be used; the others were prepared")
+
+
 def _check(spark: SparkSession, **options) -> None:
     inventory = check_inputs(spark, **options).orderBy("cohort", chrom_rank())
     for fields in [inventory.columns, *inventory.collect()]:
@@ -43,7 +50,9 @@ def _run(spark: SparkSession, **options) -> None:
 
 
 def _job(spark: SparkSession, name: str, tables: str, folder: str) -> None:
-    publish(folder, result=all_jobs()[name](spark, tables))
+    job = all_jobs()[name]
+    options = {"output": folder} if "output" in inspect.signature(job).parameters else {}
+    publish(folder, result=job(spark, tables, **options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,9 +66,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser.add_argument
 
-    add = options_of("prepare", prepare_weight_files, "Turn weight lists into scores and regions.")
+    add = options_of("prepare", _prepare, "Turn weight lists into scores and regions.")
     add("--lists", help="comma-separated headerless files of ID, effect allele and beta")
     add("--tables", help="comma-separated tables with a header and Beta_* columns")
+    add("--id-column", help="the tables' column of variant IDs, if it is not the first")
+    add("--allele-column", help="their column of effect alleles, if it is not the second")
+    add("--beta-columns", help="their comma-separated beta columns, if not those named Beta_*")
     add("--output", dest="folder", required=True, help="the folder to publish in")
 
     add = options_of("check", _check, "List each requested shard with its samples and variants.")
@@ -77,11 +89,12 @@ def _parser() -> argparse.ArgumentParser:
     add("--score-sets", help="use only these score sets")
     add("--products", help="scores, counts or, by default, scores,counts")
     add("--padding", type=int, help="widen each region by this many bases")
-    add("--strict", action="store_true", help="fail on rows that do not match the genome")
+    add("--strict", action="store_true", help="fail on rows that would be quarantined")
     add("--repair-swaps", action="store_true", help="turn around rows with REF and ALT exchanged")
     add("--use-dosages", action="store_true", help="score from dosages where they exist")
+    add("--keep-dosages", action="store_true", help="keep dosages up to normalization")
     add("--no-mean-impute", dest="mean_impute", action="store_false", help="skip missing calls")
-    add("--write-filesets", action="store_true", help="also publish .pgen file sets")
+    add("--write-filesets", action="store_true", help="also publish stages as .pgen file sets")
     add("--resume", action="store_true", help="reuse finished stages with unchanged inputs")
 
     add = options_of("detect", detect_conflicts, "Write exclusion lists for variant tables.")
@@ -93,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--with-dosages", action="store_true", help="also import the DS entries")
     add("--output", dest="folder", required=True, help="the folder to publish in")
 
-    add = options_of("job", _job, "Run a ready-made job and publish it as result.parquet.")
+    add = options_of("job", _job, "Run a ready-made job and keep its result and side products.")
     add("name", choices=all_jobs(), metavar="name", help="one of: %(choices)s")
     add("--tables", required=True, help="the folder that holds the input tables")
     add("--output", dest="folder", required=True, help="the folder to publish in")

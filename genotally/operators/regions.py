@@ -4,13 +4,13 @@ A region is `(chrom, start_pos, end_pos)`. Spark would join positions to regions
 alone, so the joins here go through bins, or sweep along the chromosome.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genotally.functions.chromosomes import bare_chrom, chrom_order
+from genotally.functions.chromosomes import AUTOSOMES, bare_chrom, chrom_order
 from genotally.functions.variants import passes_filter
 from genotally.operators.ordering import (
     max_so_far,
@@ -20,12 +20,14 @@ from genotally.operators.ordering import (
     with_running,
 )
 from genotally.runtime.broadcasts import lookup_table
+from genotally.runtime.jobs import concurrently
 from genotally.runtime.scratch import checkpoint
 
 BOUNDS = ("chrom", "start_pos", "end_pos")
 
 _MAX_BIN_BITS = 12
-_MAX_REGIONS_IN_FILTER = 256
+_RANGES_IN_FILTER = 256
+_GRID_CELLS = 2**16
 # No human chromosome is this long. Later positions share one bin, so open-ended regions stay cheap.
 _LAST_BINNED_POSITION = 2**28
 
@@ -63,12 +65,11 @@ class RegionIndex:
     def __init__(self, regions: DataFrame, labels: Sequence[str] = (), padding: int = 0):
         start, end = _padded_bounds(padding)
         length = _binnable(end) - _binnable(start)
-        ((n_regions, mean_length),) = regions.agg(F.count("*"), F.avg(length)).collect()
+        spanned = F.size(F.collect_set(_chrom_test())) * F.max(_binnable(start)).cast("long")
+        ((mean_length, extent),) = regions.agg(F.avg(length), spanned).collect()
         self._bin_bits = min(int(mean_length or 0).bit_length(), _MAX_BIN_BITS)
         self._labels = labels
-        self._scan_filter = F.lit(True)
-        if n_regions <= _MAX_REGIONS_IN_FILTER:
-            self._scan_filter = _as_condition(regions.select("chrom", start, end).collect())
+        padded = regions.withColumns({"start_pos": start, "end_pos": end})
         binned = regions.select(
             *labels,
             F.col("chrom").alias("_chrom"),
@@ -78,25 +79,36 @@ class RegionIndex:
         )
         start_in_bin = F.greatest("_start", F.shiftleft("_bin", self._bin_bits)).alias("_start")
         pieces = binned.groupBy(*labels, "_chrom", "_bin", start_in_bin)
-        self._pieces = lookup_table(pieces.agg(F.max("_end").alias("_end")))
+        self._pieces, self._scan_filter = concurrently(
+            regions.sparkSession,
+            [
+                partial(lookup_table, pieces.agg(F.max("_end").alias("_end"))),
+                partial(_covering_condition, padded, 1 + (extent or 0) // _GRID_CELLS),
+            ],
+        )
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in some region, each once. `rows` may be a stream.
 
-        A few regions, such as a study's lead hits, are also stated as a plain condition. Unlike the
-        join, that reaches a Parquet scan, which then skips the row groups and pages outside them.
+        Ranges that cover the regions are also stated as a plain condition. Unlike the join, that
+        reaches a Parquet scan, which then skips the row groups and pages outside them.
         """
         return rows.where(self._scan_filter).join(self._pieces, self._holds_row(), "left_semi")
 
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with whether they lie in some region."""
+        return rows.withColumn(name, self._pieces.where(self._holds_row(outer=True)).exists())
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Each row with the labels of the regions that hold it. Overlaps may repeat a row."""
         return rows.join(self._pieces, self._holds_row()).select(*rows.columns, *self._labels)
 
-    def _holds_row(self) -> Column:
+    def _holds_row(self, outer: bool = False) -> Column:
+        chrom, pos = (F.col(name).outer() if outer else F.col(name) for name in ("chrom", "pos"))
         return (
-            (F.col("chrom") == F.col("_chrom"))
-            & (self._bin_of(F.col("pos")) == F.col("_bin"))
-            & F.col("pos").between(F.col("_start"), F.col("_end"))
+            (chrom == F.col("_chrom"))
+            & (self._bin_of(pos) == F.col("_bin"))
+            & pos.between(F.col("_start"), F.col("_end"))
         )
 
     def _bin_of(self, pos: Column) -> Column:
@@ -197,14 +209,33 @@ def block_coverage(regions: DataFrame, genotypes: DataFrame) -> DataFrame:
     return blocks.join(covered, block, "left").fillna(0, ["n_sites", "n_cohorts"])
 
 
-def _as_condition(regions: Iterable[tuple[str, int, int]]) -> Column:
-    ranges = defaultdict(list)
-    for chrom, start, end in sorted(set(regions)):
-        ranges[chrom].append(f"pos = {end}" if start == end else f"pos >= {start} AND pos <= {end}")
-    condition = F.lit(False)
-    for chrom, tests in ranges.items():
-        condition |= (F.col("chrom") == chrom) & F.expr(" OR ".join(tests))
-    return condition
+def _chrom_test() -> Column:
+    """The SQL condition for a row's autosome. All other chromosomes share one."""
+    own_test = F.when(F.col("chrom").isin(*AUTOSOMES), F.format_string("chrom = '%s'", "chrom"))
+    return own_test.otherwise(f"chrom NOT IN {tuple(AUTOSOMES)}")
+
+
+def _covering_condition(regions: DataFrame, cell_width: int) -> Column:
+    """A condition of bounded size that holds in all regions, and not in the widest gaps between.
+
+    Regions are first joined within the cells of a grid, so that their number does not matter.
+    """
+    cell = F.floor(_binnable(F.col("start_pos")) / cell_width)
+    cells = regions.groupBy(_chrom_test(), cell).agg(F.min("start_pos"), F.max("end_pos")).collect()
+    bounds, gaps = {}, []
+    for test, _, start, end in sorted(cells):
+        first, reach = bounds.get(test, (start, end))
+        if start > reach + 1:
+            gaps.append((start - reach, test, reach, start))
+        bounds[test] = [first, max(reach, end)]
+    for _, test, *ends in sorted(gaps, reverse=True)[: _RANGES_IN_FILTER - len(bounds)]:
+        bounds[test] += ends
+    tests = ["false"]
+    for test, ends in bounds.items():
+        ends.sort()
+        ranges = map("pos >= {} AND pos <= {}".format, ends[::2], ends[1::2])
+        tests.append(f"{test} AND ({' OR '.join(ranges)})")
+    return F.expr(" OR ".join(tests))
 
 
 def _padded_bounds(padding: int) -> tuple[Column, Column]:

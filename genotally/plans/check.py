@@ -21,7 +21,7 @@ def check_inputs(
     A missing shard is reported like any other, unless `strict` makes it an error.
     """
     require_parameters(cohorts=cohorts, input_pattern=input_pattern, genome=genome)
-    release = read_release(spark, input_pattern, cohorts, skip_missing=True)
+    release = read_release(spark, input_pattern, cohorts, skip_missing=True, strict=strict)
     requested = cohort_table(spark, split_names(cohorts))
     assembly = read_genome(spark, genome)
     return shard_inventory(requested, release.records, release.samples, assembly, strict)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from genotally.functions.text import without_suffix
 from genotally.operators.conflicts import exclusion_counts, exclusion_list
-from genotally.parameters import Names, require_parameters, split_names
+from genotally.parameters import Names, Verbatim, require_parameters, split_names
 from genotally.runtime import storage
 from genotally.runtime.scratch import checkpoint
 from genotally.sinks.lists import id_lists
@@ -26,7 +26,7 @@ class Detected(NamedTuple):
     def read_lists(self) -> DataFrame:
         """The written lists as `(file_path, variant_id, id_rank)`."""
         spark = self.summary.sparkSession
-        lines = read_text(spark, [self.folder], self.folder, suffix=".txt").lines
+        lines = read_text(spark, Verbatim(self.folder), self.folder, suffixes=[".txt"]).lines
         named = lines.toDF("list_file", "id_rank", "variant_id").join(self.summary, "list_file")
         return named.select("file_path", "variant_id", "id_rank")
 

@@ -2,6 +2,7 @@
 
 Each takes a session and that folder and returns a DataFrame. Jobs that publish files do so in a
 scratch folder, which lasts until the program ends; the functions in `plans` take a folder to keep.
+Jobs that also make a model, a score file or a quarantine keep it below their optional `output`.
 """
 
 import inspect

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from genotally.functions.packed import packed
 from genotally.operators.cohorts import cohort_names
 from genotally.operators.weights import unpivot_weights
+from genotally.runtime import storage
 from genotally.runtime.scratch import scratch_folder
 from genotally.sinks.run_folder import RunFolder
 from genotally.sources.tables import read_table, read_tables
@@ -50,6 +51,11 @@ def scratch_run(*tables: DataFrame) -> RunFolder:
     return RunFolder(spark, scratch_folder(spark, "run"), cohort_names(*tables))
 
 
+def side_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a job puts a model, file or report: below `output`, or else in a scratch folder."""
+    return f"{storage.qualify(output)}/{name}" if output else scratch_folder(spark, name)
+
+
 def with_calls_text(genotypes: DataFrame) -> DataFrame:
     """Replace `gt` by `calls`, with one character per call: 0, 1, 2, or `.` for missing."""
     return packed(genotypes).withColumnRenamed("gt", "calls")

@@ -7,8 +7,8 @@ from genotally.analysis import evaluation, risk_models
 from genotally.analysis.subjects import is_held_out
 from genotally.functions.chromosomes import chrom_rank
 from genotally.operators.scoring import SCORE_KEY, polygenic_scores
-from genotally.queries.common import all_score_sets, scoring_tables
-from genotally.runtime.scratch import checkpoint, scratch_folder
+from genotally.queries.common import all_score_sets, scoring_tables, side_folder
+from genotally.runtime.scratch import checkpoint
 from genotally.sinks.lists import score_files
 from genotally.sinks.publishing import publish
 from genotally.sources.tables import read_table, read_tables
@@ -44,22 +44,24 @@ def variant_replication(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.replicate_effects(*scoring_tables(spark, data_dir), subjects)
 
 
-def fit_risk_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_risk_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a model of score, sex and age per list; return held-out persons' risks."""
     factors = checkpoint(risk_models.risk_factors(*_scores_and_subjects(spark, data_dir)))
     models = risk_models.fit_logistic_models(factors.where(~is_held_out()))
-    saved = publish(scratch_folder(spark, "models"), coefficients=models)["coefficients"]
+    saved = publish(side_folder(spark, output, "models"), coefficients=models)["coefficients"]
     predictions = risk_models.with_risk(factors.where(is_held_out()), saved)
     return predictions.select("list_name", "subject_id", "cohort", "risk")
 
 
-def learn_effect_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_effect_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Learn a weight list from the training cases and controls, and write it as a score file."""
     tables = read_tables(spark, data_dir, "genotypes", "shard_samples", "subjects")
     weights = risk_models.ridge_weights(*tables, trains=~is_held_out())
     named = weights.withColumn("list_name", F.lit("learned"))
     order = [chrom_rank(), "pos", "variant_id"]
-    publish(scratch_folder(spark, "weights"), score_files(named, order=order))
+    publish(side_folder(spark, output, "weights"), score_files(named, order=order))
     return weights.select("variant_id", "effect_allele", "beta")
 
 

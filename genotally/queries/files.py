@@ -9,7 +9,7 @@ from genotally.functions.packed import count_dosages
 from genotally.plans.deliveries import import_deliveries
 from genotally.plans.detect import detect_conflicts
 from genotally.plans.exports import export_filesets, export_vcf_shards
-from genotally.queries.common import variant_listing, with_calls_text
+from genotally.queries.common import side_folder, variant_listing, with_calls_text
 from genotally.runtime.broadcasts import broadcast_if_small
 from genotally.runtime.scratch import scratch_folder
 from genotally.schemas import SHARD
@@ -29,19 +29,21 @@ from genotally.sources.vcf import VcfFiles
 from genotally.sources.weight_files import read_score_sets, read_weight_tables
 
 
-def read_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_score_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every line of the score files, as named score sets, with bad lines marked."""
     folder = _unpack(spark, data_dir, ".score")
     files = read_score_sets(spark, [folder], folder)
-    _report(spark, failed_files=files.failed_files)
+    _report(spark, output, failed_files=files.failed_files)
     return files.weights.drop("file_path")
 
 
-def read_wide_weight_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_wide_weight_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The study tables, with each beta column as a score set of its own."""
     folder = _unpack(spark, data_dir, ".tsv")
     files = read_weight_tables(spark, [folder], folder)
-    _report(spark, rejected_lines=files.rejected_lines, failed_files=files.failed_files)
+    _report(spark, output, rejected_lines=files.rejected_lines, failed_files=files.failed_files)
     return files.weights
 
 
@@ -51,11 +53,11 @@ def read_region_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_regions(spark, [folder], folder)
 
 
-def read_variant_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_variant_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The records of the variant tables, each file read by its own header."""
     folder = _unpack(spark, data_dir, ".pvar")
     files = read_variant_tables(spark, [folder], folder)
-    _report(spark, rejected_lines=files.rejected_lines, failed_files=files.failed_files)
+    _report(spark, output, rejected_lines=files.rejected_lines, failed_files=files.failed_files)
     return files.variants
 
 
@@ -65,11 +67,11 @@ def detect_duplicates_in_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_conflicts(spark, [folder], scratch_folder(spark, "exclusions")).read_lists()
 
 
-def read_sample_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_sample_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The sample tables, with the matrix column that each line stands for."""
     folder = _unpack(spark, data_dir, ".psam")
     files = read_sample_tables(spark, [folder], folder)
-    _report(spark, doubtful_samples=files.doubtful_samples, failed_files=files.failed_files)
+    _report(spark, output, doubtful_samples=files.doubtful_samples, failed_files=files.failed_files)
     return files.samples
 
 
@@ -80,12 +82,12 @@ def read_fasta_genome(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(scratch_folder(spark, "genome"), tiles=tiles)["tiles"]
 
 
-def read_contig_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_contig_indexes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The genome indexes in order, with whether each genome's names need the `chr` prefix."""
     folder = _unpack(spark, data_dir, ".fai")
     files = read_contig_index(spark, [folder], folder)
     unindexed = unindexed_assemblies(read_table(spark, data_dir, "text_lines"))
-    _report(spark, rejected_lines=files.rejected_lines, unindexed_assemblies=unindexed)
+    _report(spark, output, rejected_lines=files.rejected_lines, unindexed_assemblies=unindexed)
     return files.contigs
 
 
@@ -108,7 +110,7 @@ def export_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every shard as a VCF file; return its header line and records as read back."""
     folder = scratch_folder(spark, "vcf")
     export_vcf_shards(*read_tables(spark, data_dir, "genotypes", "shard_samples"), folder)
-    text = read_text(spark, [folder], folder, header_starts=["#CHROM"], suffix=".vcf")
+    text = read_text(spark, [folder], folder, header_starts=["#CHROM"], suffixes=[".vcf"])
     cohort, chrom = (F.regexp_extract("file_path", r"(.*)/chr(.*)\.vcf", group) for group in (1, 2))
     files = text.files.select(
         "file_path", "header_no", cohort.alias("cohort"), chrom.alias("chrom")
@@ -139,8 +141,8 @@ def _unpack(spark: SparkSession, data_dir: str, suffix: str) -> str:
     return unpack_archive(read_table(spark, data_dir, "text_lines"), suffix)
 
 
-def _report(spark: SparkSession, **reports: DataFrame) -> None:
-    folder = scratch_folder(spark, "reports")
+def _report(spark: SparkSession, output: str | None, **reports: DataFrame) -> None:
+    folder = side_folder(spark, output, "reports")
     publish(folder, **reports)
     logging.getLogger(__name__).info("Wrote %s to %s", " and ".join(reports), folder)
 

@@ -9,9 +9,9 @@ from genotally.analysis.subjects import is_held_out
 from genotally.operators.cohorts import persons_of, with_subjects
 from genotally.operators.matching import listed_rows, shared_weights
 from genotally.operators.scoring import polygenic_scores
-from genotally.queries.common import scoring_tables, study_weights
+from genotally.queries.common import scoring_tables, side_folder, study_weights
 from genotally.runtime.jobs import concurrently
-from genotally.runtime.scratch import checkpoint, scratch_folder
+from genotally.runtime.scratch import checkpoint
 from genotally.sinks.lists import score_files
 from genotally.sinks.publishing import publish
 from genotally.sources.tables import read_table, read_tables
@@ -34,12 +34,14 @@ def linkage_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.linked_blocks(genotypes, study_weights(spark, data_dir))
 
 
-def shrink_weights_for_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrink_weights_for_linkage(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The study's effects re-estimated per cohort; those not 0 are written as `<cohort>.score`."""
     genotypes = read_table(spark, data_dir, "genotypes")
     effects = checkpoint(shrink_effects(genotypes, study_weights(spark, data_dir)))
     kept = effects.where(F.col("beta") != 0).withColumn("list_name", F.col("cohort"))
-    publish(scratch_folder(spark, "weights"), score_files(kept))
+    publish(side_folder(spark, output, "weights"), score_files(kept))
     return effects
 
 
@@ -73,14 +75,14 @@ def ancestry_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return ancestry.adjust_for_ancestry(scores, components)
 
 
-def predict_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_cohort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save a classifier of cohorts; return its predictions for the held-out persons."""
     genotypes, samples, subjects = read_tables(
         spark, data_dir, "genotypes", "shard_samples", "subjects"
     )
     enrolled = checkpoint(with_subjects(persons_of(samples), subjects))
     model = ancestry.fit_cohort_model(genotypes, samples, enrolled.where(~is_held_out()))
-    saved = ancestry.CohortModel(**publish(scratch_folder(spark, "model"), **model._asdict()))
+    saved = ancestry.CohortModel(**publish(side_folder(spark, output, "model"), **model._asdict()))
     return (
         ancestry.classify_persons(genotypes, samples, saved)
         .join(enrolled.where(is_held_out()), ["cohort", "fid", "iid"])

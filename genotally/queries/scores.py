@@ -12,7 +12,13 @@ from genotally.operators.scoring import SCORE_KEY, polygenic_scores
 from genotally.plans.deliveries import score_deliveries
 from genotally.plans.score_table import ScoreTable
 from genotally.plans.stages import score_stage
-from genotally.queries.common import scoring_tables, scratch_run, study_weights, variant_listing
+from genotally.queries.common import (
+    scoring_tables,
+    scratch_run,
+    side_folder,
+    study_weights,
+    variant_listing,
+)
 from genotally.runtime.scratch import checkpoint, scratch_folder, scratch_table
 from genotally.schemas import RECORD, VARIANT
 from genotally.sinks.lists import id_lists
@@ -77,14 +83,16 @@ def quality_filtered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return polygenic_scores(stored, samples, weights)
 
 
-def shared_variant_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_variant_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Scores on only the weights that every cohort can use; their IDs are written per list."""
     genotypes, samples, weights = scoring_tables(spark, data_dir)
     shared = checkpoint(matching.shared_weights(weights, genotypes, samples))
     ids = shared.select("list_name", "variant_id").distinct()
     name = F.concat("list_name", F.lit(".shared.txt"))
     lists = weights.select("list_name").distinct()
-    publish(scratch_folder(spark, "shared"), id_lists(ids, name, lists))
+    publish(side_folder(spark, output, "shared"), id_lists(ids, name, lists))
     return polygenic_scores(genotypes, samples, shared)
 
 
@@ -127,7 +135,7 @@ def p_value_threshold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def effect_allele_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every person's count of every used weight's effect allele, as called and as filled."""
+    """Per cohort and used weight, all persons' effect-allele counts and the value for gaps."""
     return breakdowns.effect_counts(*scoring_tables(spark, data_dir))
 
 

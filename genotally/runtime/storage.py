@@ -19,6 +19,7 @@ from genotally.errors import InputError
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_RENAMING_SYSTEMS = ("local", "hdfs")
 _GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
 
 
@@ -97,6 +98,11 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()
 
 
+def data_bytes(path: str) -> int:
+    """The size of a file, or of the files in a folder without hidden ones such as checksums."""
+    return sum(file.size for file in _files(path) if not file.base_name.startswith(("_", ".")))
+
+
 def open_file(path: str) -> pa.NativeFile:
     """Open a file's bytes for random access."""
     system, inner = _locate(path)
@@ -110,11 +116,16 @@ def create_file(path: str, compression: str | None = None) -> pa.NativeFile:
     return system.open_output_stream(inner, compression=compression)
 
 
+def renames_folders(path: str) -> bool:
+    """Whether the path's file system moves a folder in one step, as object stores cannot."""
+    return _locate(path)[0].type_name in _RENAMING_SYSTEMS
+
+
 def move(source: str, target: str) -> None:
     """Rename a file or folder within one file system."""
     system, old = _locate(source)
     _, new = _locate(target)
-    if system.type_name in ("local", "hdfs"):
+    if renames_folders(source):
         system.create_dir(posixpath.dirname(new))
         system.move(old, new)
         return

@@ -6,6 +6,7 @@ where Spark does not look; it is never deleted, and files of other origin stay w
 """
 
 import json
+import threading
 import time
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
@@ -15,10 +16,12 @@ from pyspark.sql import DataFrame
 
 from genotally.runtime import storage
 from genotally.runtime.jobs import concurrently
+from genotally.runtime.moves import move_all
 from genotally.sinks.files import Files, write_files
 
 _MANIFEST = "_published.json"
 _SUPERSEDED = "_superseded"
+_extension_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -31,34 +34,59 @@ class OutputFolder:
         """What the last publication recorded about itself; None if there is no finished one."""
         return self._manifest()["record"]
 
+    def lost_entries(self) -> list[str]:
+        """The published entries that are gone, or that no longer have the size they had."""
+        present = storage.children(self.path)
+        return [
+            name
+            for name, n_bytes in self._manifest()["entries"].items()
+            if name not in present or n_bytes not in (None, storage.data_bytes(present[name]))
+        ]
+
     def replace(
         self, staged: Mapping[str, str], record: dict | None = None, keep: Collection[str] = ()
     ) -> None:
         """Move in the `staged` paths under their names. Of earlier entries, only `keep` stay."""
-        earlier = set(self._manifest()["entries"])
-        kept = (earlier & set(keep)) - set(staged)
-        self._write_manifest(earlier | set(staged), record=None)
-
+        earlier = self._manifest()["entries"]
+        self._write_manifest(earlier | dict.fromkeys(staged), record=None)
+        kept = {name: n_bytes for name, n_bytes in earlier.items() if name in keep}
+        self._write_manifest(kept | self._move_in(staged, set(earlier) - set(kept)), record or {})
+
+    def extend(self, staged: Mapping[str, str], record: dict) -> None:
+        """Add entries and facts to a finished publication, which stays finished meanwhile."""
+        added = self._move_in(staged)
+        with _extension_lock:
+            earlier = self._manifest()
+            self._write_manifest(earlier["entries"] | added, earlier["record"] | record)
+
+    def _move_in(self, staged: Mapping[str, str], outdated: Collection[str] = ()) -> dict[str, int]:
+        """Returns the size of each new entry."""
+        sizes = {name: storage.data_bytes(path) for name, path in staged.items()}
         stamp = storage.unique_name(time.strftime("%Y%m%dT%H%M%SZ", time.gmtime()))
-        outdated = (earlier - kept) | set(staged)
-        for name, path in storage.children(self.path).items():
-            if name in outdated:
-                storage.move(path, f"{self.path}/{_SUPERSEDED}/{stamp}/{name}")
-        for name, path in staged.items():
-            storage.move(path, f"{self.path}/{name}")
-        self._write_manifest(kept | set(staged), record or {})
+        move_all(
+            {
+                path: f"{self.path}/{_SUPERSEDED}/{stamp}/{name}"
+                for name, path in storage.children(self.path).items()
+                if name in outdated or name in staged
+            }
+        )
+        move_all({path: f"{self.path}/{name}" for name, path in staged.items()})
+        return sizes
 
     def _manifest(self) -> dict:
         path = f"{self.path}/{_MANIFEST}"
         if not storage.exists(path):
-            return {"entries": [], "record": None}
-        with storage.open_file(path) as manifest:
-            return json.loads(manifest.read())
+            return {"entries": {}, "record": None}
+        with storage.open_file(path) as file:
+            manifest = json.loads(file.read())
+        sizes = dict.fromkeys(manifest["entries"]) | manifest.get("sizes", {})
+        return {"entries": sizes, "record": manifest["record"]}
 
-    def _write_manifest(self, entries: Collection[str], record: dict | None) -> None:
+    def _write_manifest(self, sizes: Mapping[str, int | None], record: dict | None) -> None:
         draft = f"{self.path}/{storage.unique_name('_draft')}"
+        manifest = {"entries": sorted(sizes), "sizes": sizes, "record": record}
         with storage.create_file(draft) as out:
-            out.write(json.dumps({"entries": sorted(entries), "record": record}, indent=2).encode())
+            out.write(json.dumps(manifest, indent=2).encode())
         storage.move(draft, f"{self.path}/{_MANIFEST}")
 
 

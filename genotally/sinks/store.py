@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from genotally.functions.file_names import escape_name
 from genotally.runtime import storage
 from genotally.runtime.jobs import concurrently, task_count
+from genotally.runtime.moves import move_all
 from genotally.schemas import SHARD
 from genotally.sinks.publishing import OutputFolder
 from genotally.sinks.tables import SplitTable, by_shard
@@ -21,16 +22,19 @@ def write_store(genotypes: DataFrame, samples: DataFrame, folder: str) -> str:
     staging = storage.WorkFolder(folder, "_staging")
     whole_lists = samples.repartition(task_count(samples.sparkSession), *SHARD)
     tables = {
-        "genotypes": by_shard(genotypes, genotypes.groupBy(*SHARD).count()),
+        "genotypes": by_shard(genotypes),
         "shard_samples": SplitTable(whole_lists, SHARD, ["sample_idx"]),
     }
     writes = [partial(table.write, f"{staging.path}/{name}") for name, table in tables.items()]
     concurrently(genotypes.sparkSession, writes)
 
-    for name, table in tables.items():
-        for (cohort, chrom), path in table.folders(f"{staging.path}/{name}", depth=2).items():
-            shard = escape_name(f"{cohort}/chr{chrom}")
-            storage.move(path, f"{staging.path}/store/{shard}/{name}.parquet")
+    move_all(
+        {
+            path: f"{staging.path}/store/{escape_name(f'{cohort}/chr{chrom}')}/{name}.parquet"
+            for name, table in tables.items()
+            for (cohort, chrom), path in table.folders(f"{staging.path}/{name}", depth=2).items()
+        }
+    )
     OutputFolder(folder).replace(storage.children(f"{staging.path}/store"))
     staging.discard()
     return folder + "/{ancestry}/chr{chr}"

@@ -4,7 +4,9 @@ Line order carries meaning in these formats: it ties samples to matrix columns a
 two repeats stays. Files may be gzip-compressed. A final carriage return is part of the line ending.
 """
 
-from collections.abc import Sequence
+import logging
+import re
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,10 +18,16 @@ from genotally.functions.file_names import unescape_name
 from genotally.parameters import Names, require_parameters, split_names
 from genotally.runtime import storage
 from genotally.runtime.broadcasts import broadcast_if_small
-from genotally.runtime.jobs import task_count
 from genotally.runtime.scratch import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _SERIAL_RUN_BITS = 8
+_HIDDEN = re.compile(r"(\A|/)[._]")
+# What Spark and this library leave beside their output.
+_BOOKKEEPING = re.compile(
+    r"(\A|/)((_SUCCESS|_published\.json|_draft-\w+|\.[^/]*\.crc)\Z|_superseded/|_staging-|_parts-)"
+)
 
 
 class TextFiles(NamedTuple):
@@ -50,14 +58,16 @@ def read_text(
     paths: Names,
     base: str | None = None,
     header_starts: Sequence[str] = (),
-    suffix: str = "",
+    suffixes: Sequence[str] = ("",),
+    sieve: Callable[[DataFrame], DataFrame] | None = None,
 ) -> TextFiles:
-    """Read the files at or below the paths that end in `suffix`. A missing path is an error.
+    """Read the files that `scan_text` finds.
 
     `file_path` is relative to the folder `base`, if one is given. A file's header is its first line
-    that starts with one of `header_starts`.
+    that starts with one of `header_starts`. A `sieve` adds `is_wanted` to lines in the column
+    `value`; other lines are then counted, but neither stored nor returned.
     """
-    scan = scan_text(spark, paths, suffix)
+    scan = scan_text(spark, paths, suffixes)
     text = F.col("value")
     is_header = F.lit(False)
     for start in header_starts:
@@ -69,16 +79,21 @@ def read_text(
         F.monotonically_increasing_id().alias("serial"),
         without_return.alias("value"),
     )
+    if sieve:
+        if_wanted = F.when(F.col("is_wanted") | is_header, text).alias("value")
+        scanned = sieve(scanned).select("uri", "split", "serial", if_wanted)
     uris = scan.inputFiles()
     if any(uri.endswith(".gz") for uri in uris):
         # One task has to unpack such a file, but many can parse it.
-        scanned = scanned.repartition(task_count(spark), F.shiftright("serial", _SERIAL_RUN_BITS))
+        runs = scanned.withColumn("run", F.shiftright("serial", _SERIAL_RUN_BITS))
+        scanned = runs.hint("rebalance", "run").drop("run")
     # How Spark splits a file depends on the executors at hand, so the numbered scan is stored.
     scanned = checkpoint(scanned)
     splits = checkpoint(_number_splits(scanned, is_header, base))
 
     shifts = broadcast_if_small(splits.select("uri", "split", "file_path", "shift"))
-    lines = scanned.join(shifts, ["uri", "split"]).select(
+    stored = scanned.where(text.isNotNull())
+    lines = stored.join(shifts, ["uri", "split"]).select(
         "file_path", (F.col("serial") + F.col("shift")).alias("line_no"), text.alias("line_text")
     )
     listing = spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
@@ -87,19 +102,33 @@ def read_text(
     return TextFiles(lines, files.join(headers, "file_path", "left"))
 
 
-def scan_text(spark: SparkSession, paths: Names, suffix: str = "") -> DataFrame:
-    """The unnumbered lines, in the column `value`, of the files whose names end in `suffix`."""
+def scan_text(spark: SparkSession, paths: Names, suffixes: Sequence[str] = ("",)) -> DataFrame:
+    """The unnumbered lines of files, in the column `value`.
+
+    A named file is read whatever it is called. From a folder come the files that end in one of the
+    `suffixes`, with or without `.gz`. A missing path is an error, and so is an input that Spark
+    would pass over as hidden.
+    """
     require_parameters(paths=paths)
     paths = list(dict.fromkeys(map(storage.qualify, split_names(paths))))
     storage.require_paths(paths, "input")
-    hidden = [path for path in paths if path.rsplit("/", 1)[-1].startswith(("_", "."))]
+    endings = tuple(suffix + packing for suffix in suffixes for packing in ("", ".gz"))
+    patterns, hidden = {f"*{ending}" for ending in endings}, []
+    for path in paths:
+        if storage.is_folder(path):
+            folder, names = path, _inputs_below(path, endings)
+        else:
+            folder, *names = path.rsplit("/", 1)
+        hidden += [f"{folder}/{name}" for name in names if _HIDDEN.search(name)]
+        unusual = (name for name in names if not name.endswith(endings))
+        patterns.update(storage.literal(name).replace(",", r"\,") for name in unusual)
     if hidden:
         raise InputError(f"Spark skips names that start with _ or .; rename {', '.join(hidden)}")
     return spark.read.text(
         [storage.literal(path) for path in paths],
         lineSep="\n",
         recursiveFileLookup=True,
-        pathGlobFilter=f"*{suffix}",
+        pathGlobFilter="{" + ",".join(sorted(patterns)) + "}",
     )
 
 
@@ -125,6 +154,14 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _inputs_below(folder: str, endings: tuple[str, ...]) -> list[str]:
+    names = [name for name in storage.files_below(folder) if not _BOOKKEEPING.search(name)]
+    inputs = [name for name in names if name.endswith(endings)]
+    if len(inputs) < len(names):
+        logger.info("%d of the %d files in %s end in %s", len(inputs), len(names), folder, endings)
+    return inputs
+
+
 def _number_splits(scanned: DataFrame, is_header: Column, base: str | None) -> DataFrame:
     """Per split of a file: the `shift` from serial to line number, and the header if it has it."""
     earlier = Window.partitionBy("uri").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)

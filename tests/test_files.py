@@ -4,6 +4,7 @@ All file contents, the damaged lines included, are made up for these tests.
 """
 
 import gzip
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -11,14 +12,16 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from genotally import schemas
+from genotally import cli, schemas
 from genotally.errors import InputError
+from genotally.operators.regions import RegionIndex
 from genotally.parameters import require_parameters, split_names
 from genotally.plans.deliveries import import_deliveries
 from genotally.plans.detect import detect_conflicts
 from genotally.plans.exports import export_vcf_shards
 from genotally.plans.prepare import prepare_weight_files, prepare_weights
 from genotally.runtime import storage
+from genotally.runtime.scratch import checkpoint
 from genotally.sinks.files import tab_files
 from genotally.sinks.publishing import OutputFolder, publish
 from genotally.sinks.store import write_store
@@ -26,6 +29,7 @@ from genotally.sources.genome_files import read_fasta, unindexed_assemblies
 from genotally.sources.release import read_release
 from genotally.sources.sample_files import read_sample_tables
 from genotally.sources.text import read_text
+from genotally.sources.vcf import VcfFiles
 from genotally.sources.weight_files import read_score_sets, read_weight_tables
 from tests.comparison import rows_of
 
@@ -42,6 +46,7 @@ def visible(folder):
 
 def test_parameters():
     assert split_names(" a, b,,a ") == split_names(["a ", None, "", "b", "a"]) == ["a", "b"]
+    assert split_names(["a, b", Path("c,d")]) == ["a", "b", "c,d"]
     with pytest.raises(InputError, match="blank: one, two, three$"):
         require_parameters(one=None, two=" ", three=["", None], four="x")
 
@@ -79,16 +84,29 @@ def test_tasks_that_fail_halfway_and_run_again_write_each_line_once(
     assert sorted(path.name for path in tmp_path.iterdir()) == ["_published.json", "ids"]
 
 
-def test_publishing_on_a_store_without_folder_renames():
+def test_moving_a_folder_on_a_store_without_folder_renames():
     # "mock" is PyArrow's in-memory file system.
-    output = OutputFolder("mock:///bucket/out")
+    storage.create_file("mock:///bucket/staged/part=1/rows").close()
+    storage.move("mock:///bucket/staged", "mock:///bucket/out")
+    assert storage.files_below("mock:///bucket") == ["out/part=1/rows"]
+
+
+def test_without_folder_renames_tasks_move_the_published_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "_RENAMING_SYSTEMS", ())
+    own_moves, move = [], storage.move
+    monkeypatch.setattr(storage, "move", lambda *paths: own_moves.append(paths[1]) or move(*paths))
+    output, parts = OutputFolder(f"file://{tmp_path}/out"), [f"part=1/{n}" for n in range(9)]
     for name in ("old", "new"):
-        storage.create_file(f"mock:///bucket/staged/{name}/part=1/rows").close()
-        output.replace({name: f"mock:///bucket/staged/{name}"}, {"holds": name})
+        write(tmp_path / name, dict.fromkeys(parts, "rows"))
+        output.replace({name: f"file://{tmp_path}/{name}"}, {"holds": name})
     assert output.record() == {"holds": "new"}
-    manifest, superseded, current = storage.files_below(output.path)
-    assert (manifest, current) == ("_published.json", "new/part=1/rows")
-    assert superseded.startswith("_superseded/") and superseded.endswith("/old/part=1/rows")
+    (superseded,) = tmp_path.glob("out/_superseded/*")
+    assert storage.files_below(output.path) == [
+        "_published.json",
+        *(f"_superseded/{superseded.name}/old/{part}" for part in parts),
+        *(f"new/{part}" for part in parts),
+    ]
+    assert set(own_moves) == {f"{output.path}/_published.json"}
 
 
 def test_a_publication_that_breaks_off_is_not_finished(tmp_path):
@@ -120,6 +138,15 @@ def test_unreadable_paths_are_errors(spark, tmp_path):
         read_score_sets(spark, tmp_path / "_a.score")
 
 
+def test_folders_give_their_files_of_the_format_and_hide_none(spark, tmp_path):
+    write(tmp_path, dict.fromkeys(["in/a.score", "in/notes.txt", "in/_SUCCESS", "c,d"], "x\tA\t1"))
+    weights = read_score_sets(spark, [tmp_path / "in", tmp_path / "c,d"]).weights
+    assert rows_of(weights, "list_name") == [("a",), ("c,d",)]
+    write(tmp_path, {"in/_b.score": "", "in/.old/e.score.gz": ""})
+    with pytest.raises(InputError, match="rename .*old/e.score.gz, .*_b.score"):
+        read_score_sets(spark, tmp_path / "in")
+
+
 def test_score_files_by_comma_separated_paths(spark, tmp_path):
     write(tmp_path, {"a.score": "x\tA\t1", "b.score": "y\tC\t2\n", "old/b.score": ""})
     paths = f"{tmp_path}/a.score, {tmp_path}/b.score,,{tmp_path}/a.score ,{tmp_path}/old/b.score"
@@ -174,6 +201,25 @@ def test_vcf_import_quarantines(spark, tmp_path):
     assert rows_of(tables["failed_files"]) == [("b.vcf", "no_header")]
 
 
+@pytest.mark.parametrize("name", ["a.vcf", "a.vcf.gz"])
+def test_vcf_lines_outside_the_regions_are_never_stored(
+    spark, table, tmp_path, monkeypatch, name, like_a_cluster
+):
+    records = "".join(f"chr1 {pos} . A C . . . GT 0/1\n" for pos in [*range(1, 300), "x"])
+    text = ("#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT f^i\n" + records).replace(" ", "\t")
+    (tmp_path / name).write_bytes((gzip.compress if "gz" in name else bytes)(text.encode()))
+    regions = table("chrom string, start_pos long, end_pos long", [("1", 7, 8), ("1", 250, 250)])
+    stored = []
+    monkeypatch.setattr(
+        "genotally.sources.text.checkpoint",
+        lambda rows: stored.append(checkpoint(rows)) or stored[-1],
+    )
+    vcf = VcfFiles(spark, tmp_path, regions=RegionIndex(regions))
+    assert rows_of(vcf.records(), "line_no", "pos") == [(8, 7), (9, 8), (251, 250)]
+    assert rows_of(vcf.rejected_lines(), "line_no", "reason") == [(301, "bad_pos")]
+    assert stored[0].where(F.col("value").contains("0/1")).count() == 4
+
+
 def test_exported_vcf_reads_back_as_a_release(spark, table, tmp_path):
     samples = table(schemas.SHARD_SAMPLES, [("A", "1", 0, "F_1", "ü"), ("A", "1", 1, "a^b", "c")])
     genotypes = table(
@@ -224,6 +270,20 @@ def test_prepared_files(spark, tmp_path, caplog):
     assert "hits.score has 1 repeated loci and 1 invalid IDs" in caplog.text
 
 
+def test_preparing_tables_with_named_columns_and_one_name(spark, tmp_path, caplog, capsys):
+    studies = {f"{n}/s.tsv": f"logOR\tA1\tSNP\n{n}\tC\tchr1:{n}:A:C\n" for n in (1, 2)}
+    write(tmp_path / "in", studies | {"broken.tsv": "A1\n"})
+    columns = ["--id-column=SNP", "--allele-column=A1", "--beta-columns=logOR"]
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["prepare", f"--tables={tmp_path}/in", f"--output={tmp_path}/out", *columns])
+    assert "1 of the files could not be used" in capsys.readouterr().err
+    assert "broken.tsv cannot be used: no_id_or_allele_column" in caplog.text
+    assert "2/s.tsv shares the score set name s_logOR" in caplog.text
+    assert {path.name: path.read_text() for path in tmp_path.glob("out/scores/*")} == {
+        f"s_logOR~{n}.score": f"chr1:{n}:A:C\tC\t{n}.0\n" for n in (1, 2)
+    }
+
+
 def test_two_score_sets_of_one_name_are_refused(table, tmp_path):
     lines = [(1, "same", "v", "A", 1.0, source) for source in ("a", "b")]
     with pytest.raises(InputError, match="list_name=same"):

@@ -1,6 +1,7 @@
 """Binary file sets: round trips, and bytes written by hand from the format's description."""
 
 import struct
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,11 @@ from genotally.functions.packed import unpacked
 from genotally.operators.slicing import slice_variants
 from genotally.plans.exports import export_filesets
 from genotally.queries import files
+from genotally.sinks.filesets import fileset_files
 from genotally.sources import pgen_records as pgen
 from genotally.sources.filesets import PgenFile
 from genotally.sources.release import read_release
+from genotally.sources.tables import read_tables
 from tests.comparison import duckdb_tables, rows_of
 
 # Records for five samples: type byte, bytes in hexadecimal, and the calls that they stand for.
@@ -41,13 +44,25 @@ HAND_MADE = [
 )
 def test_records_round_trip(n_samples, shares, dosage_share):
     rng = np.random.default_rng(0)
-    calls = rng.choice(4, n_samples, p=np.divide(shares, sum(shares))).astype(np.int8)
-    dosages = np.where(rng.random(n_samples) < dosage_share, 2 * rng.random(n_samples), np.nan)
-    decoded, decoded_dosages = pgen.decode_record(*pgen.encode_record(calls, dosages), n_samples)
-    np.testing.assert_array_equal(decoded, calls)
-    np.testing.assert_allclose(
-        np.nan if decoded_dosages is None else decoded_dosages, dosages, atol=2**-15
-    )
+    mixes = [np.roll(shares, shift) / sum(shares) for shift in (0, 1, 2, 3, 0)]
+    calls = np.array([rng.choice(4, n_samples, p=mix) for mix in mixes], dtype=np.int8)
+    dosages = np.where(rng.random(calls.shape) < dosage_share, 2 * rng.random(calls.shape), np.nan)
+    dosages[1] = np.nan
+    for row, (kind, record) in enumerate(zip(*pgen.encode_records(calls, dosages))):
+        decoded, decoded_dosages = pgen.decode_record(kind, record.as_py(), n_samples)
+        np.testing.assert_array_equal(decoded, calls[row])
+        np.testing.assert_allclose(
+            np.nan if decoded_dosages is None else decoded_dosages, dosages[row], atol=2**-15
+        )
+
+
+def test_a_long_exception_list_is_written_as_the_format_describes_it():
+    calls = np.zeros((2, 600), dtype=np.int8)
+    calls[:, [*range(63), 300, 400, 401]] = 1
+    kinds, records = pgen.encode_records(calls, np.full(calls.shape, np.nan))
+    length, firsts, group_size, codes = "42", "0000 9001", "01", "55" * 16 + "05"
+    expected = bytes.fromhex(length + firsts + group_size + codes + "01" * 62 + "ee01" + "01")
+    assert (kinds.tolist(), records.to_pylist()) == ([4, 4], [expected] * 2)
 
 
 def test_all_forms_of_calls_behind_a_four_bit_index():
@@ -56,13 +71,26 @@ def test_all_forms_of_calls_behind_a_four_bit_index():
     header = struct.pack("<3sIIBQ", b"\x6c\x1b\x10", len(records), 5, 0x40, 20 + len(index))
     file = PgenFile(pa.BufferReader(header + index + b"".join(records)))
     for number in (2, 6, 1, 0, 5, 4, 3):
-        assert file.read(number)[0].tolist() == HAND_MADE[number][2]
+        assert next(file.read([number]))[0].tolist() == HAND_MADE[number][2]
+    assert [calls.tolist() for calls, _ in file.read(range(7))] == [row[2] for row in HAND_MADE]
+
+
+def test_each_stretch_of_records_takes_one_read():
+    data, reads = struct.pack("<3sIIB", b"\x6c\x1b\x02", 3000, 400, 0x40) + bytes(300_000), []
+
+    def read_at(count, offset):
+        reads.append(count)
+        return data[offset : offset + count]
+
+    file = PgenFile(SimpleNamespace(read_at=read_at))
+    assert len(list(file.read([*range(0, 500, 2), *range(2900, 3000)]))) == 350
+    assert reads == [pgen.HEADER_BYTES, 49_900, 10_000]
 
 
 def test_fixed_width_file():
     header = struct.pack("<3sIIB", b"\x6c\x1b\x02", 2, 5, 0x40)
     file = PgenFile(pa.BufferReader(header + bytes.fromhex("00 00 e4 01")))
-    assert file.read(1)[0].tolist() == [0, 1, 2, 3, 1]
+    assert next(file.read([1]))[0].tolist() == [0, 1, 2, 3, 1]
 
 
 @pytest.mark.parametrize(
@@ -83,7 +111,7 @@ def test_dosages_are_found_behind_phase_tracks(kind, tracks):
 def test_a_study_round_trips(spark, odd_study):
     expected = duckdb_tables(odd_study).sql(
         "SELECT cohort, chrom, pos, variant_id, ref_allele, alt_allele, "
-        "coalesce(filter_status, '.'), coalesce(info, '.'), "
+        "coalesce(filter_status, '.'), info, "
         "array_to_string([coalesce(c::VARCHAR, '.') FOR c IN gt], ''), "
         "nullif(list_count(ds), 0), len(gt) "
         "FROM genotypes WHERE len(gt) > 0 ORDER BY cohort, chrom, pos, record_id"
@@ -93,6 +121,16 @@ def test_a_study_round_trips(spark, odd_study):
     assert [row[1:] for row in in_file_order] == expected.fetchall()
 
 
+def test_rows_without_a_sample_list_are_quarantined_or_refused(spark, odd_study, tmp_path, caplog):
+    genotypes, samples = read_tables(spark, odd_study, "genotypes", "shard_samples")
+    export_filesets(genotypes, samples, tmp_path)
+    unlisted = rows_of(spark.read.parquet(f"{tmp_path}/unlisted_rows.parquet"), "record_id")
+    assert unlisted == rows_of(genotypes.where("size(gt) = 0"), "record_id") != []
+    assert f"{len(unlisted)} rows have no sample list" in caplog.text
+    with pytest.raises(InputError, match="Rows have no sample list"):
+        fileset_files(genotypes, samples, F.col("cohort"))
+
+
 def test_written_files_declare_their_sizes(spark, odd_study):
     expected = duckdb_tables(odd_study).sql(
         "SELECT cohort, chrom, count(DISTINCT record_id), count(DISTINCT sample_idx) "

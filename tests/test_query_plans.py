@@ -5,14 +5,18 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from genotally.operators.cohorts import cohort_names
 from genotally.operators.conflicts import exclusion_list
 from genotally.operators.normalization import normalize_variants
 from genotally.operators.regions import extract_regions
 from genotally.operators.scoring import with_terms
 from genotally.operators.slicing import slice_variants
 from genotally.operators.weights import usable_weights
+from genotally.plans import stages
 from genotally.queries import scores
+from genotally.sinks.run_folder import RunFolder
 from genotally.sources.tables import read_genome_tables, read_tables
 from tests.comparison import rows_of
 
@@ -45,7 +49,8 @@ def test_slicing_normalizing_and_matching_shuffle_no_calls(spark, odd_study, tab
     assert re.search(r"PushedFilters: .*In\(chrom", plan)
 
 
-def test_few_regions_let_the_scan_skip_row_groups(spark, table, tmp_path):
+@pytest.mark.parametrize("n_regions", [2, 5000])
+def test_regions_let_the_scan_skip_row_groups(spark, table, tmp_path, n_regions):
     path = tmp_path / "rows.parquet"
     rows = {"chrom": ["1"] * 20, "pos": range(20), "gt": ["0120"] * 20}
     pq.write_table(pa.table(rows), path, row_group_size=10)
@@ -55,7 +60,8 @@ def test_few_regions_let_the_scan_skip_row_groups(spark, table, tmp_path):
         file.seek(calls.dictionary_page_offset)
         file.write(bytes(calls.total_compressed_size))
 
-    regions = table("chrom string, start_pos long, end_pos long", [("1", 3, 3), ("1", 30, 40)])
+    later = [("1", 10 + 20 * n, 20 + 20 * n) for n in range(1, n_regions)]
+    regions = table("chrom string, start_pos long, end_pos long", [("1", 3, 3), *later])
     assert rows_of(extract_regions(spark.read.parquet(str(path)), regions)) == [("1", 3, "0120")]
 
 
@@ -66,6 +72,28 @@ def test_nothing_over_the_limit_is_broadcast(tables, plan_of, like_a_cluster):
     assert "Broadcast" not in plan
 
 
+def test_scores_are_summed_before_they_are_shuffled(spark, odd_study, capsys, like_a_cluster):
+    scores.score_without_imputation(spark, odd_study).explain()
+    steps = re.findall(r"Exchange|Join|partial_sum|Generate posexplode", capsys.readouterr().out)
+    assert steps[steps.index("Generate posexplode") - 1] == "partial_sum"
+
+
+def test_normalizing_reads_each_row_s_calls_once(spark, odd_study, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("array<tinyint>")
+    def counted(calls: pa.Array) -> pa.Array:
+        n_read.add(len(calls))
+        return calls
+
+    genotypes, samples = read_tables(spark, odd_study, "genotypes", "shard_samples")
+    genome = read_genome_tables(spark, odd_study)
+    run = RunFolder(spark, f"file://{tmp_path}", cohort_names(genotypes, samples))
+    run.publish(stages.normalize_stage(genotypes.withColumn("gt", counted("gt")), samples, genome))
+    run.extend(stages.vcf_export(run, samples, genome), {})
+    assert n_read.value == genotypes.count()
+
+
 def test_decisions_about_variants_read_no_calls(spark, odd_study, tables, plan_of):
     for result in (exclusion_list(tables[0]), scores.match_report(spark, odd_study)):
         plan = plan_of(result)

@@ -13,6 +13,7 @@ from genotally.plans.exports import export_filesets
 from genotally.plans.run import run
 from genotally.plans.settings import RunSettings
 from genotally.plans.stages import STAGES, stage_genotypes
+from genotally.sinks.run_folder import RunFolder
 from genotally.sources.release import read_release
 from genotally.sources.results import read_scores
 from tests.comparison import rows_of
@@ -46,7 +47,8 @@ def first_run(table, tmp_path_factory):
         for place, iid in enumerate(["p_2", "p_1"] if chrom == "2" else ["p_1", "p_2"])
     ]
     genotypes = [(n, cohort, *row) for cohort in "AB" for n, row in enumerate(ROWS)]
-    release = table(schemas.GENOTYPES, genotypes), table(schemas.SHARD_SAMPLES, samples)
+    samples = [(*row, "p_0", None, 2, 1) if row[::4] == ("B", "p_1") else row for row in samples]
+    release = table(schemas.GENOTYPES, genotypes), table(schemas.SAMPLES_WITH_TRAITS, samples)
     pattern = export_filesets(*release, folder / "release")
     (folder / "genome.fa.gz").write_bytes(gzip.compress(b">chr1\nACGTGAAAAC\n>chr2\nTTTT\n"))
     (folder / "genome.fa.gz.fai").write_text("chr1\t10\t6\t10\t11\nchr2\t4\t23\t4\t5\n")
@@ -86,7 +88,12 @@ def test_published_files(spark, settings, tmp_path):
     def text(name):
         return (tmp_path / "first/B" / name).read_text()
 
-    assert text("slice/chr2.psam") == "#FID\tIID\tSEX\nf\tp_2\tNA\nf\tp_1\tNA\n"
+    header, first, second = "#FID IID PAT MAT SEX PHENO1", "f p_1 p_0 0 2 1", "f p_2 0 0 NA NA"
+    assert text("slice/chr2.psam").replace("\t", " ").splitlines() == [header, second, first]
+    for prefix in "merge/merged", "clean/cleaned", "normalize/normalized":
+        assert text(f"{prefix}.psam").replace("\t", " ").splitlines() == [header, first, second]
+    slices = sorted(path.name for path in tmp_path.glob("first/B/slice/*.pgen"))
+    assert slices == ["chr1.pgen", "chr2.pgen"]
     assert text("merge/merge_list.txt") == "chr1\nchr2\n"
     assert text("detect/exclude.txt") == "imputed\n"
     assert text("detect/summary.tsv") == "n_excluded\n1\n"
@@ -101,7 +108,7 @@ def test_published_files(spark, settings, tmp_path):
     assert text("score/hits.matches.tsv").splitlines()[1].startswith("2\t1\t0\t1\t0\t0\t3\t")
     assert text("score/hits.raw").replace("\t", " ") == (
         "FID IID PAT MAT SEX PHENOTYPE chr1:2:C:T_T chr1:5:GA:G_GA chr2:1:T:A_A\n"
-        "f p_1 0 0 NA NA 1 2 0\n"
+        "f p_1 p_0 0 2 1 1 2 0\n"
         "f p_2 0 0 NA NA NA 0 2\n"
     )
     rejected = spark.read.parquet(f"{tmp_path}/first/B/normalize/rejected.parquet")
@@ -183,6 +190,46 @@ def test_a_stopped_run_resumes_without_reading_unfinished_output(spark, settings
     assert scores == [(cohort, score) for cohort in "AB" for score in (-0.125, 4.125)]
 
 
+def test_a_stage_with_a_lost_table_is_refused_and_then_redone(spark, settings, tmp_path):
+    for part in tmp_path.glob("first/A/normalize/genotypes.parquet/*.parquet"):
+        part.unlink()
+    with pytest.raises(InputError, match="missing or damaged: .*A/normalize/genotypes.parquet"):
+        stage_genotypes(RunFolder(spark, f"file://{tmp_path}/first", ["A"]), "normalize")
+    (tmp_path / "more.score").write_text(WEIGHTS)
+    more = replace(settings, score_files=tmp_path / "more.score", products="scores", resume=True)
+    result = run(spark, replace(more, write_filesets=False))
+    assert {cohort for cohort, stage in result.reused_stages if stage == "normalize"} == {"B"}
+    assert (tmp_path / "first/A/score/more.sscore").read_text() == SCORES
+    assert (tmp_path / "first/A/normalize/normalized.vcf").exists()
+
+
+def test_a_vcf_release_is_scored_without_waiting_for_exports(
+    spark, settings, tmp_path, monkeypatch
+):
+    header = "#CHROM POS ID REF ALT QUAL FILTER INFO FORMAT f^i\n"
+    records = "1 2 a C T . . . GT 1/1\n2 1 b T A,C . . . GT 1/2\n2 4 c T A,C . . . GT 1/2\n"
+    (tmp_path / "V.vcf").write_text((header + records).replace(" ", "\t"))
+    pattern = f"{tmp_path}/{{ancestry}}.vcf"
+    vcf_run = replace(settings, cohorts="V", input_pattern=pattern, write_filesets=False)
+    with pytest.raises(InputError, match="Unusable VCF records: .*line_no=3, reason=multiallelic$"):
+        run(spark, replace(vcf_run, strict=True))
+
+    def never_finishes(*_):
+        raise TimeoutError
+
+    with monkeypatch.context() as patched, pytest.raises(TimeoutError):
+        patched.setattr("genotally.plans.stages.vcf_files", never_finishes)
+        patched.setattr("genotally.plans.stages.count_matrix", never_finishes)
+        run(spark, vcf_run)
+    assert (tmp_path / "first/V/score/hits.sscore").read_text().endswith("\t0.5\t1.0\n")
+    rejected = spark.read.parquet(f"{tmp_path}/first/V/slice/rejected_lines.parquet")
+    assert rows_of(rejected, "line_no", "reason") == [(3, "multiallelic")]
+
+    result = run(spark, replace(vcf_run, resume=True))
+    assert result.reused_stages == {("V", stage) for stage in STAGES[:-1]}
+    assert {"normalized.vcf", "hits.raw"} < {path.name for path in stamps(tmp_path / "first/V")}
+
+
 def test_a_changed_parameter_redoes_the_stages_that_it_affects(spark, settings, tmp_path):
     before = stamps(tmp_path / "first")
     with pytest.raises(InputError, match="REF alleles do not match the genome: chrom=2, pos=2"):

@@ -23,10 +23,23 @@ _OPEN, _FREE, _CLAIMED = range(3)
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` on an edge `(cohort, a, b)`, the lowest node connected to it, as `root`."""
     both_ways = edges.select("cohort", "a", "b").union(edges.select("cohort", "b", "a"))
+    arranged = both_ways.repartitionByRange("cohort", "a", "b").sortWithinPartitions("cohort", "a")
+    return _join_across_tasks(arranged)
+
+
+def stored_components(edges: DataFrame) -> DataFrame:
+    """`connected_components` for a stored table of edges `(a, b)` without cohorts.
+
+    The edges are first joined where they lie, by tasks that each take as many as they can hold.
+    """
+    n_tasks = 1 + edges.count() // _EDGES_AT_ONCE
+    gathered = edges.coalesce(n_tasks).withColumn("cohort", F.lit(""))
+    return _join_across_tasks(gathered).drop("cohort")
+
+
+def _join_across_tasks(edges: DataFrame) -> DataFrame:
     local = checkpoint(
-        both_ways.repartitionByRange("cohort", "a", "b")
-        .sortWithinPartitions("cohort", "a")
-        .mapInArrow(_join_within_task, "cohort string, node long, local_root long")
+        edges.mapInArrow(_join_within_task, "cohort string, node long, local_root long")
     )
     roots = local.groupBy("cohort", "node").agg(F.min("local_root").alias("root"))
     # A node that was given several roots ties these together.

@@ -9,7 +9,7 @@ import itertools
 import shutil
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from operator import itemgetter
 
 import pyarrow as pa
@@ -62,19 +62,15 @@ def tab_files(
     return Files(rows, name, order, tab_line(*fields), heads)
 
 
-def write_files(files: Files, folder: str) -> None:
-    """Write the files below `folder`. Tasks may be retried: each attempt writes its own parts."""
+def write_files(folder: str, *files: Files) -> None:
+    """Write all files below `folder`. Tasks may be retried: each attempt writes its own parts."""
+    if not files:
+        return
     folder = storage.qualify(folder)
     work = storage.WorkFolder(folder, "_parts")
-    parts = (
-        files.rows.withColumn("_file", files.name)
-        .repartitionByRange("_file", *files.order)
-        .sortWithinPartitions("_file", *files.order)
-        .select(F.col("_file").alias("file"), files.content.cast("binary").alias("content"))
-        .mapInArrow(partial(_write_parts, work.path), "file string, place long, part string")
-    )
-    if files.heads is not None:
-        parts = parts.unionByName(files.heads, allowMissingColumns=True)
+    written = [_parts_of(each, work.path) for each in files]
+    heads = [each.heads for each in files if each.heads is not None]
+    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written + heads)
     joined = (
         parts.repartition(task_count(parts.sparkSession), "file")
         .sortWithinPartitions("file", F.asc_nulls_first("place"))
@@ -84,6 +80,16 @@ def write_files(files: Files, folder: str) -> None:
     work.discard()
 
 
+def _parts_of(files: Files, work_folder: str) -> DataFrame:
+    return (
+        files.rows.withColumn("_file", files.name)
+        .repartitionByRange("_file", *files.order)
+        .sortWithinPartitions("_file", *files.order)
+        .select(F.col("_file").alias("file"), files.content.cast("binary").alias("content"))
+        .mapInArrow(partial(_write_parts, work_folder), "file string, place long, part string")
+    )
+
+
 def _write_parts(work_folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place = TaskContext.get().partitionId()
     written = []

@@ -98,7 +98,7 @@ def publish(folder: str, *files: Files, **tables: DataFrame) -> dict[str, DataFr
     folder = storage.qualify(folder)
     spark = [*(each.rows for each in files), *tables.values()][0].sparkSession
     staging = storage.WorkFolder(folder, "_staging")
-    writes = [partial(write_files, each, staging.path) for each in files]
+    writes = [partial(write_files, staging.path, *files)]
     writes += [
         partial(table.write.parquet, f"{staging.path}/{name}.parquet")
         for name, table in tables.items()

@@ -11,5 +11,5 @@ def unpack_archive(lines: DataFrame, suffix: str = "") -> str:
     """Write the files whose path ends in `suffix` to a new scratch folder, and return it."""
     folder = scratch_folder(lines.sparkSession, "files")
     wanted = lines.where(F.col("file_path").endswith(suffix))
-    write_files(tab_files(wanted, F.col("file_path"), ["line_no"], ["line_text"]), folder)
+    write_files(folder, tab_files(wanted, F.col("file_path"), ["line_no"], ["line_text"]))
     return folder

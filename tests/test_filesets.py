@@ -1,10 +1,12 @@
 """Binary file sets: round trips, and bytes written by hand from the format's description."""
 
 import struct
+from collections import defaultdict
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -22,6 +24,7 @@ from genotally.sources import pgen_records as pgen
 from genotally.sources.filesets import PgenFile
 from genotally.sources.release import read_release
 from genotally.sources.tables import read_tables
+from tests import plain_pgen
 from tests.comparison import duckdb_tables, rows_of
 
 # Records for five samples: type byte, bytes in hexadecimal, and the calls that they stand for.
@@ -75,6 +78,25 @@ def test_all_forms_of_calls_behind_a_four_bit_index():
     assert [calls.tolist() for calls, _ in file.read(range(7))] == [row[2] for row in HAND_MADE]
 
 
+def test_files_of_another_writer_read_as_the_format_describes_them(test_data):
+    chunks, contents = pq.read_table(test_data / "sf0.01/pgen_chunks.parquet"), defaultdict(bytes)
+    for chunk in chunks.sort_by("byte_offset").to_pylist():
+        contents[chunk["file_path"]] += chunk["content"]
+    kinds = set()
+    for data in (data for data in contents.values() if data.startswith(pgen.MAGIC)):
+        try:
+            expected = plain_pgen.read_all(data)
+        except EOFError:
+            continue
+        found = PgenFile(pa.BufferReader(data)).read(range(len(expected)))
+        for (calls, dosages), (kind, *record) in zip(found, expected, strict=True):
+            known = {} if dosages is None else {n: d for n, d in enumerate(dosages) if d >= 0}
+            assert [calls.tolist(), known] == record
+            kinds.add(kind)
+    assert {kind & pgen.FORM_BITS for kind in kinds} == {0, 1, 2, 3, 4, 6, 7}
+    assert {kind & pgen.DOSAGE_BITMAP for kind in kinds} == {0, 0x20, 0x40, 0x60}
+
+
 def test_each_stretch_of_records_takes_one_read():
     data, reads = struct.pack("<3sIIB", b"\x6c\x1b\x02", 3000, 400, 0x40) + bytes(300_000), []
 

@@ -1,6 +1,6 @@
 """Cutting a corpus into shards of equal bytes by histogram sort, with built-in functions only.
 
-Rounds of exact byte counts below candidate keys narrow down the splitters; only these counts are
+Passes of exact byte counts below candidate keys narrow down the splitters; only these counts are
 shuffled (Kale and Krishnan, "A Comparison Based Parallel Sorting Algorithm", 1993). The documents
 then move once. Each shard is cut into parts in the same way, so that no shard needs one task.
 """
@@ -20,10 +20,10 @@ from genotally.llm.columns import unused_name
 from genotally.llm.workspace import Workspace
 
 MAX_PARTS = 2**16
-"""Bounds the splitters that tasks receive and, with the probes of a round, what is collected."""
+"""Bounds the splitters that tasks receive and, with the probes of a pass, what is collected."""
 
 _TEXT_BITS, _ID_BITS = 40, 22
-_PROBES_PER_ROUND = 2**15
+_PROBES_PER_PASS = 2**15
 _FEWEST_PROBE_BITS = 3
 _PART_TOLERANCE = 0.25
 
@@ -55,7 +55,7 @@ def assign_shards(
     part_bytes: int = 2**27,
     seed: int = 0,
 ) -> DataFrame:
-    """Shuffle documents into shards; add `shard` and `slot`, both gapless from 0 within the data.
+    """Shuffle documents into shards; add each one's `shard` and its `slot` there, gapless from 0.
 
     Documents are ordered by a hash of `text`, then of `doc_id`. A shard's bytes differ from the
     mean by at most the share `tolerance` of it or the largest document, whichever is more. Equal
@@ -94,7 +94,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _splitters(sizes: DataFrame, goals: Sequence[_Goal], end: _Probe) -> list[_Probe]:
-    """A probe near each goal. Every round divides the key ranges that hold unmet goals."""
+    """A probe near each goal. Every pass divides the key ranges that hold unmet goals."""
     brackets = dict.fromkeys(goals, (_Probe(0, 0, 0), end))
 
     def nearest(goal: _Goal) -> _Probe:
@@ -103,7 +103,7 @@ def _splitters(sizes: DataFrame, goals: Sequence[_Goal], end: _Probe) -> list[_P
     width = _TEXT_BITS + _ID_BITS
     while width and (unmet := [g for g in brackets if abs(nearest(g).size - g.size) > g.slack]):
         starts = {brackets[goal][0] for goal in unmet}
-        bits = max(_FEWEST_PROBE_BITS, int(math.log2(_PROBES_PER_ROUND / len(starts))))
+        bits = max(_FEWEST_PROBE_BITS, int(math.log2(_PROBES_PER_PASS / len(starts))))
         # All cuts between texts are tried before any cut between copies of one text.
         step = max(width - bits, _ID_BITS if width > _ID_BITS else 0)
         buckets = _counted_buckets(sizes, starts, width, step)

@@ -4,27 +4,34 @@
    the Resemblance and Containment of Documents", 1997). Equal sets go on as one.
 2. Inverted lists of the retained values tell which sketches overlap. Similar sets share so many
    values that they must meet in the list of one of their rarest, so only these lists are built.
-3. The k least values of two sketches' union estimate the similarity, which filters the pairs.
+3. Two sketches make a sketch of their sets' union, whose estimate of the similarity filters pairs.
 4. The exact Jaccard similarity of the full sets confirms a link.
 
 A list is not expanded into its pairs. Its members are compared with one pivot, and later rounds
-compare only members that are still unconnected, so a crowd of copies costs one pair per copy.
+compare only members that are still unconnected, so a crowd of copies costs one pair per copy. The
+copies that fall just short of the threshold would each meet the whole crowd, as a sketch is too
+coarse to rule them out. So the members of a long list that one pivot does not finish go on with
+sketches that retain every value, whose bounds are exact.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from genotally.analysis.graphs import connected_components
+from genotally.analysis.graphs import stored_components
 from genotally.errors import InputError
 from genotally.llm.columns import attach, document_key
 from genotally.llm.shingles import shared_shingles, sketch_of
 from genotally.llm.workspace import Workspace, store
+from genotally.runtime.barriers import compute_once
+from genotally.runtime.broadcasts import broadcast_if_small, lookup_table
 
-_PIVOT_GROWTH = 64
+_LONGEST_COARSE_LIST = 16
+_EVERY_VALUE = 2**31 - 1
+_PIVOT_GROWTH = 1024
 _ROUNDING_SLACK = 1e-6
 
 
@@ -35,7 +42,7 @@ class Similarity:
     Texts are linked if their sets of `shingle_words`-word shingles have a Jaccard similarity of at
     least `threshold`. Sketches rule a pair out only when they fall short of that by `margin`
     standard deviations. With the defaults, a pair exactly at the threshold is missed less than once
-    in a million, a closer one far less often, and none whose union fits in a sketch.
+    in a million, a closer one far less often, and none whose sets fit in their sketches.
     """
 
     shingle_words: int = 5
@@ -47,10 +54,11 @@ class Similarity:
         if not (0 < self.threshold <= 1 and min(self.shingle_words, self.sketch_size) >= 1):
             raise InputError("The threshold must lie in (0, 1], and both sizes be at least 1")
 
-    def fewest_sampled(self, shared: Column, size: Column) -> Column:
-        """How few of `shared` values the sketch of a set of `size` values may plausibly retain."""
-        drawn, share = F.least(size, F.lit(self.sketch_size)), F.least(shared / size, F.lit(1.0))
-        variance = drawn * share * (1 - share) * (1 - drawn / size)
+    def fewest_sampled(self, shared: Column, size: Column, drawn: Column | None = None) -> Column:
+        """How few of a set's `shared` values may plausibly be in its sketch, or among `drawn`."""
+        drawn = F.least(size, F.lit(self.sketch_size)) if drawn is None else drawn
+        share = F.least(shared / size, F.lit(1.0))
+        variance = drawn * share * (1 - share) * F.greatest(1 - drawn / size, F.lit(0.0))
         return drawn * share - self.margin * F.sqrt(variance) - _ROUNDING_SLACK
 
     def least_intersection(self, sum_of_sizes: Column) -> Column:
@@ -90,13 +98,14 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
             .withColumn("node", F.monotonically_increasing_id())
         )
         roots = _components(sets, texts.drop("doc_id"), similarity, workspace)
-        linked = workspace.store(sets.join(roots, "node").select("digest", "least_id", "root"))
-        leaders = workspace.store(linked.groupBy("root").agg(F.min("least_id").alias("leader")))
+        leaders = workspace.store(
+            sets.join(roots, "node").groupBy("root").agg(F.min("least_id").alias("leader"))
+        )
+        led = sets.join(roots, "node", "left").join(broadcast_if_small(leaders), "root", "left")
         groups = store(
             sketches.select("key", "doc_id", "size", "digest")
             .distinct()
-            .join(sets.select("digest", "least_id", "node"), "digest", "left")
-            .join(roots.join(leaders, "root"), "node", "left")
+            .join(led.select("digest", "least_id", "leader"), "digest", "left")
             .select(
                 "key",
                 F.col("size").alias("n_shingles"),
@@ -116,30 +125,63 @@ def _components(
     list is finished when one component is left in it, so no pair that matters goes uncompared.
     """
     postings = workspace.store(_postings(sets, similarity, workspace))
-    postings = postings.withColumn("root", F.col("node"))
-    roots, members = postings.select("node", "root").limit(0), None
-    links, n_pivots = [], 1
-    while not (lists := workspace.store(_open_lists(postings))).isEmpty():
-        listed = workspace.store(
-            postings.join(lists, "value").select(*postings.columns, _is_pivot(n_pivots))
-        )
-        if members is None:
-            members = workspace.store(_members(listed, sets, texts, workspace))
-        links.append(workspace.store(_verified(_overlaps(listed, similarity), members, similarity)))
-        edges = reduce(DataFrame.union, links).withColumn("cohort", F.lit(""))
-        roots = workspace.store(connected_components(edges).drop("cohort"))
-        postings = (
-            listed.where(~F.col("is_pivot"))
-            .drop("is_pivot", "root")
-            .join(roots, "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
-        )
-        n_pivots *= _PIVOT_GROWTH
+    listed = _with_pivots(postings.withColumn("root", F.col("node")), 1, workspace)
+    if listed is None:
+        return postings.select("node", F.col("node").alias("root")).limit(0)
+    # Only the sets that stand in a list are ever looked at again.
+    sets = workspace.store(sets.join(lookup_table(listed.select("node").distinct()), "node"))
+    texts = workspace.store(attach(texts, F.col("key"), sets.select("key", "node"), "inner"))
+    links = []
+    while listed is not None:
+        likely = workspace.store(_likely(_overlaps(listed, similarity), sets, similarity))
+        links.append(workspace.store(_verified(likely, texts, similarity, workspace)))
+        components = stored_components(reduce(DataFrame.union, links))
+        roots = broadcast_if_small(workspace.store(components))
+        rest = listed.where(~F.col("is_pivot")).select(postings.columns)
+        if len(links) == 1:
+            rest = _sharpened(rest, roots, texts, similarity, workspace)
+        listed = _with_pivots(_rooted(rest, roots), _PIVOT_GROWTH ** len(links), workspace)
     return roots
 
 
+def _rooted(postings: DataFrame, roots: DataFrame) -> DataFrame:
+    return postings.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _with_pivots(postings: DataFrame, n_pivots: int, workspace: Workspace) -> DataFrame | None:
+    """The entries of the unfinished lists, marked by `is_pivot`; None if there are none."""
+    lists = workspace.store(_open_lists(postings))
+    if lists.isEmpty():
+        return None
+    entries = postings.join(broadcast_if_small(lists), "value")
+    return workspace.store(entries.select(*postings.columns, _is_pivot(n_pivots)))
+
+
+def _sharpened(
+    postings: DataFrame,
+    roots: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    workspace: Workspace,
+) -> DataFrame:
+    """Replace the long unfinished lists by lists over the whole sets of all their members."""
+    lists = _open_lists(_rooted(postings, roots))
+    long_lists = workspace.store(lists.where("is_long").select("value"))
+    if long_lists.isEmpty():
+        return postings
+    long_lists = broadcast_if_small(long_lists)
+    exact = replace(similarity, sketch_size=_EVERY_VALUE)
+    crowd = _texts_of(postings.join(long_lists, "value"), texts)
+    whole = crowd.withColumn("set", sketch_of("text", exact.shingle_words, exact.sketch_size))
+    sets = workspace.store(whole.select("node", "set.size", "set.sketch"))
+    sharp = workspace.store(_postings(sets, exact, workspace))
+    # Hashed once more, the new lists stay apart from the short ones that have the same values.
+    renamed = sharp.withColumn("value", F.xxhash64("value"))
+    return postings.join(long_lists, "value", "left_anti").unionByName(renamed)
+
+
 def _postings(sets: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    """The entries of the inverted lists: `value`, `node`, `size` and `n_left`.
+    """The entries of the inverted lists: `value`, `node`, `size`, `n_retained` and `n_left`.
 
     All sketches order their values alike, rarest first. `n_left` counts a sketch's values from this
     one on, and so bounds its overlap with any sketch that shares no rarer value. Entries whose
@@ -160,7 +202,8 @@ def _postings(sets: DataFrame, similarity: Similarity, workspace: Workspace) ->
         .select("node", "size", "needed", F.posexplode("values").alias("place", "value"))
         .withColumn("n_left", F.col("place") + 1)
         .where(F.col("n_left") >= F.col("needed"))
-        .select("value", "node", "size", "n_left")
+        .withColumn("n_retained", F.least("size", F.lit(similarity.sketch_size)))
+        .select("value", "node", "size", "n_retained", "n_left")
     )
 
 
@@ -176,6 +219,7 @@ def _open_lists(postings: DataFrame) -> DataFrame:
         F.max("best")["node"].alias("centre"),
         F.max(F.struct("n", "root"))["root"].alias("largest"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
+        (F.sum("n") > _LONGEST_COARSE_LIST).alias("is_long"),
     )
     return lists.where(F.col("n_outside") > 0)
 
@@ -189,14 +233,10 @@ def _is_pivot(n_pivots: int) -> Column:
     return ((F.col("root") != F.col("largest")) & is_drawn).alias("is_pivot")
 
 
-def _members(
-    listed: DataFrame, sets: DataFrame, texts: DataFrame, workspace: Workspace
-) -> DataFrame:
-    """The `size`, `sketch` and one `text` of each node that stands in some list."""
-    wanted = sets.join(listed.select("node").distinct(), "node", "left_semi")
-    nodes = workspace.store(wanted.select("key", "node"))
-    found = attach(texts, F.col("key"), nodes, "inner").select("node", "text")
-    return found.dropDuplicates(["node"]).join(sets.select("node", "size", "sketch"), "node")
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One `text` for each `node` that occurs, even if its row is repeated."""
+    wanted = lookup_table(nodes.select("node").distinct())
+    return texts.join(wanted, "node").select("node", "text").dropDuplicates(["node"])
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
@@ -207,7 +247,8 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
 def _overlaps(listed: DataFrame, similarity: Similarity) -> DataFrame:
     """Each pivot `b` with the unconnected members `a` whose size and overlap allow a link."""
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    needed = similarity.fewest_sampled(similarity.least_intersection(smaller + larger), larger)
+    least = similarity.least_intersection(smaller + larger)
+    needed = similarity.fewest_sampled(least, larger, F.greatest("n_retained_a", "n_retained_b"))
     return (
         _side(listed, "a")
         .join(_side(listed.where("is_pivot"), "b"), F.col("value_a") == F.col("value_b"))
@@ -219,23 +260,39 @@ def _overlaps(listed: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _verified(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that pass the estimate from their sketches and then the exact test."""
+def _with_both_ends(pairs: DataFrame, facts: DataFrame) -> DataFrame:
+    return pairs.join(_side(facts, "a"), "a").join(_side(facts, "b"), "b")
 
-    def with_both(rows: DataFrame, column: str) -> DataFrame:
-        facts = members.select("node", "size", column)
-        return rows.join(_side(facts, "a"), "a").join(_side(facts, "b"), "b")
 
+def _likely(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs, with their sizes, that the estimate from their union's sketch leaves possible."""
     sizes = F.col("size_a") + F.col("size_b")
     least = similarity.least_intersection(sizes)
-    merged = F.slice(F.sort_array(F.array_union("sketch_a", "sketch_b")), 1, similarity.sketch_size)
-    n_agreeing = F.size(F.array_intersect(merged, F.array_intersect("sketch_a", "sketch_b")))
-    likely = with_both(pairs, "sketch").where(
-        n_agreeing >= similarity.fewest_sampled(least, sizes - least)
+    # Up to where the first incomplete sketch ends, the two hold every value of the union.
+    ends = [
+        F.when(F.col(f"size_{end}") > similarity.sketch_size, F.element_at(f"sketch_{end}", -1))
+        for end in "ab"
+    ]
+    known_up_to = F.least(*ends, F.lit(2**63 - 1))
+    union_sketch = F.filter(F.array_union("sketch_a", "sketch_b"), lambda v: v <= known_up_to)
+    estimated = compute_once(
+        _with_both_ends(pairs, sets.select("node", "size", "sketch")),
+        n_drawn=F.size(union_sketch),
+        n_agreeing=F.size(F.array_intersect("sketch_a", "sketch_b")),
     )
+    needed = similarity.fewest_sampled(least, sizes - least, F.col("n_drawn"))
+    return estimated.where(F.col("n_agreeing") >= needed).select("a", "b", "size_a", "size_b")
+
+
+def _verified(
+    pairs: DataFrame, texts: DataFrame, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
+    """The pairs whose whole texts reach the threshold."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    shared, sizes = F.col("shared"), F.col("size_a") + F.col("size_b")
     return (
-        with_both(likely.select("a", "b"), "text")
+        _with_both_ends(pairs, workspace.store(_texts_of(ends, texts)))
         .withColumn("shared", shared_shingles("text_a", "text_b", similarity.shingle_words))
-        .where(similarity.is_reached(F.col("shared"), sizes - F.col("shared")))
+        .where(similarity.is_reached(shared, sizes - shared))
         .select("a", "b")
     )

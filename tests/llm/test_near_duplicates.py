@@ -55,15 +55,17 @@ def test_chains_and_borderline_crowds_match_all_pairs(documents, rng, width, lik
 
 
 def test_a_crowd_of_near_copies_costs_few_pairs_each(documents, rng, monkeypatch):
-    compared, verify = [], near_duplicates._verified
+    compared, estimate = [], near_duplicates._likely
     monkeypatch.setattr(
         near_duplicates,
-        "_verified",
-        lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest),
+        "_likely",
+        lambda pairs, *rest: compared.append(pairs.count()) or estimate(pairs, *rest),
     )
-    original = prose(rng, 200)
-    groups = group_near_duplicates(documents([edited(rng, original, 1) for _ in range(2000)]))
-    assert rows_of(groups.where("kept"), "doc_id") == [(0,)]
+    words = prose(rng, 400).split()
+    copies = [edited(rng, " ".join(words), 1) for _ in range(1500)]
+    near_misses = [" ".join([*words[:350], prose(rng, 50)]) for _ in range(500)]
+    groups = group_near_duplicates(documents(copies + near_misses))
+    assert rows_of(groups.where("kept"), "doc_id") == [(n,) for n in (0, *range(1500, 2000))]
     assert sum(compared) < 3 * 2000
 
 

@@ -7,7 +7,7 @@
 3. Two sketches make a sketch of their sets' union, whose estimate of the similarity filters pairs.
 4. The exact Jaccard similarity of the full sets confirms a link.
 
-A list is not expanded into its pairs. Its members are compared with one pivot, and later rounds
+A list is not expanded into its pairs. Its members are compared with one pivot, and later passes
 compare only members that are still unconnected, so a crowd of copies costs one pair per copy. The
 copies that fall just short of the threshold would each meet the whole crowd, as a sketch is too
 coarse to rule them out. So the members of a long list that one pivot does not finish go on with
@@ -121,7 +121,7 @@ def _components(
 ) -> DataFrame:
     """The `root` of each `node` that has a link.
 
-    In each round the pivots of a list meet its members of other components and then leave it. A
+    In each pass the pivots of a list meet its members of other components and then leave it. A
     list is finished when one component is left in it, so no pair that matters goes uncompared.
     """
     postings = workspace.store(_postings(sets, similarity, workspace))

@@ -15,6 +15,7 @@ from genotally.functions.chromosomes import chrom_order
 from genotally.functions.packed import unpacked
 from genotally.functions.samples import UNKNOWN_ID
 from genotally.operators.ordering import first_rows
+from genotally.parameters import Verbatim
 from genotally.runtime.broadcasts import broadcast_if_small
 from genotally.schemas import PERSON, SHARD, TRAITS
 
@@ -101,7 +102,7 @@ def cohort_names(*tables: DataFrame) -> list[str]:
     cohorts = tables[0].select("cohort")
     for table in tables[1:]:
         cohorts = cohorts.union(table.select("cohort"))
-    return sorted(row.cohort for row in cohorts.distinct().collect())
+    return sorted(Verbatim(row.cohort) for row in cohorts.distinct().collect())
 
 
 def cohort_table(spark: SparkSession, cohorts: Sequence[str]) -> DataFrame:

@@ -10,12 +10,19 @@ from genotally import schemas
 from genotally.functions.calls import with_call_counts
 from genotally.functions.packed import packed
 from genotally.functions.variants import has_id, is_imputed, passes_filter
+from genotally.operators.cohorts import cohort_names
 from genotally.operators.conflicts import class_counts, imputed_wins
 from genotally.operators.matching import scorable
 from genotally.operators.ordering import first_rows
 from genotally.operators.records import passing_autosomes
 from genotally.operators.regions import RegionIndex, usable_regions
-from genotally.operators.scoring import SCORE_KEY, add_scores, score_changes, terms_by_variant
+from genotally.operators.scoring import (
+    SCORE_COLUMNS,
+    SCORE_KEY,
+    add_scores,
+    score_changes,
+    terms_by_variant,
+)
 from genotally.operators.slicing import ID_IN_SHARD
 from genotally.operators.weights import usable_weights
 from genotally.runtime.broadcasts import lookup_table
@@ -24,6 +31,9 @@ from genotally.runtime.scratch import checkpoint
 from genotally.streaming.jobs import StreamJob
 from genotally.streaming.tables import BatchTable
 
+# Taking a share of this size out of a sum leaves a rounding error of about 1e-12.
+_LARGEST_WITHDRAWAL = 2**12
+
 
 class SliceStream(StreamJob):
     """Keeps the result of `slice_variants` for all rows received so far."""
@@ -102,7 +112,8 @@ class ScoreStream(StreamJob):
     """Keeps the result of `polygenic_scores`, by scoring only what each batch changes.
 
     The row that holds each listed ID is stored. When an earlier record arrives for that ID, the
-    stored row's share is taken out of the scores and the new row's share is put in.
+    stored row's share is taken out of the scores and the new row's share is put in. A huge share
+    has rounded the others away, so a cohort that loses one is summed anew from its stored rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, samples: DataFrame, weights: DataFrame):
@@ -125,14 +136,28 @@ class ScoreStream(StreamJob):
         rows = new.withColumn("change", F.lit("added")).unionByName(
             displaced.withColumn("change", F.lit("withdrawn"))
         )
-        rows = rows.join(self._terms, "variant_id").hint("rebalance", *schemas.SHARD)
-        changes = checkpoint(score_changes(rows, self._samples))
-        scores = self._scores.read(batch_id, matching=changes.select("cohort", "list_name"))
-        self._scores.commit(batch_id, add_scores(scores, changes))
+        changes = checkpoint(self._changes(rows))
+        earlier = self._scores.read(batch_id, matching=changes.select("cohort", "list_name"))
+        scores = add_scores(earlier, changes)
+        huge = changes.where((F.col("denom") < 0) & (F.abs("score_sum") > _LARGEST_WITHDRAWAL))
+        if blurred := cohort_names(huge):
+            scores = self._summed_anew(scores, blurred, batch_id)
+        self._scores.commit(batch_id, scores)
 
     def result(self) -> DataFrame:
         return self._scores.read().where(F.col("denom") > 0)
 
+    def _changes(self, rows: DataFrame) -> DataFrame:
+        with_terms = rows.join(self._terms, "variant_id").hint("rebalance", *schemas.SHARD)
+        return score_changes(with_terms, self._samples)
+
+    def _summed_anew(self, scores: DataFrame, cohorts: list[str], batch_id: int) -> DataFrame:
+        is_redone = F.col("cohort").isin(cohorts)
+        zeros = {name: F.when(is_redone, 0).otherwise(F.col(name)) for name in SCORE_COLUMNS}
+        held = self._holders.read(batch_id + 1).where(is_redone)
+        fresh = self._changes(held.withColumn("change", F.lit("added")))
+        return add_scores(scores.withColumns(zeros), fresh)
+
 
 class DeliveryMonitor(StreamJob):
     """Counts rows, failed filters, imputed rows and missing calls per cohort and hour.

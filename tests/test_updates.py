@@ -59,6 +59,14 @@ def test_scores_follow_earlier_records_and_survive_a_crash(spark, table, deliver
     assert rows_of(deliver(job, [record(1, alt="G")])) == []
 
 
+def test_withdrawing_a_huge_share_leaves_no_rounding_error(spark, table, deliver, tmp_path):
+    weights = table(schemas.WEIGHT_LISTS, [(1, "w", "v", "C", 1e12), (2, "w", "u", "C", 0.1234)])
+    job = ScoreStream(spark, tmp_path / "job", table(schemas.SHARD_SAMPLES, SAMPLES), weights)
+    deliver(job, [record(5), record(6, gt=1, variant_id="u")])
+    ((denom, score),) = deliver(job, [record(3, gt=0)]).select("denom", "score_sum").collect()
+    assert (denom, score) == (4, pytest.approx(0.1234, abs=1e-12))
+
+
 def test_a_late_set_does_not_revive_a_dropped_weight(spark, table, deliver, tmp_path):
     weights = table(schemas.WEIGHT_LISTS, [(1, "w", "v", "C", 0.5), (2, "w", "u", "C", 1.0)])
     drop = (1, "w", "v", "C", None, "drop", START.replace(day=9))

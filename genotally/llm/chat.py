@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from genotally.errors import InputError
 from genotally.operators.ordering import sum_so_far, with_running
+from genotally.runtime.broadcasts import lookup_table
 
 SYSTEM, USER, ASSISTANT, UNKNOWN_SPEAKER = "system", "user", "assistant", "unknown"
 
@@ -77,9 +78,14 @@ def rotate_perspectives(
 
 
 def _segments(turns: DataFrame, segment_turns: int, segment_chars: int) -> DataFrame:
-    """The ordered `turns` of each segment. No task has to see a whole conversation."""
+    """The ordered `turns` of each segment. No task has to see a whole conversation.
+
+    Sizes alone tell which conversations overflow a segment. Only these are sorted across tasks to
+    find their cuts, so the texts of all others are shuffled just once.
+    """
     tidy = turns.select(
         F.struct("conv_id").alias("conversation"),
+        F.isnull("turn").alias("is_unnumbered"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce("text", F.lit("")).alias("content"),
@@ -87,11 +93,17 @@ def _segments(turns: DataFrame, segment_turns: int, segment_chars: int) -> DataF
     # A turn takes one of its segment's places, or as many as its share of the characters.
     share = F.ceil(F.length("content") / (segment_chars // segment_turns))
     places = F.least(F.greatest(share, F.lit(1)), F.lit(segment_turns))
-    order = [F.isnull("turn"), "turn", "speaker", "content"]
-    placed = with_running(tidy, ["conversation"], order, end=sum_so_far(places))
-    segment = F.floor((F.col("end") - places) / segment_turns)
-    return placed.groupBy("conversation", segment.alias("segment")).agg(
-        F.sort_array(F.collect_list(F.struct("end", "speaker", "content"))).alias("turns")
+    sizes = tidy.groupBy("conversation").agg(F.sum(places).alias("places"))
+    overflowing = lookup_table(sizes.where(F.col("places") > segment_turns).select("conversation"))
+    whole = tidy.join(overflowing, "conversation", "left_anti").withColumn("segment", F.lit(0))
+    to_cut = tidy.join(overflowing, "conversation", "left_semi")
+    order = ["is_unnumbered", "turn", "speaker", "content"]
+    placed = with_running(to_cut, ["conversation"], order, end=sum_so_far(places))
+    cut = placed.withColumn("segment", F.floor((F.col("end") - places) / segment_turns))
+    return (
+        whole.unionByName(cut.drop("end"))
+        .groupBy("conversation", "segment")
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
     )
 
 

@@ -63,6 +63,21 @@ def test_a_long_conversation_goes_on_in_segments(table, like_a_cluster):
         assert own == [f"{text}$" for text in texts[first::2]]
 
 
+def test_only_conversations_that_overflow_are_cut(table):
+    turns = [(size, turn, "a", str(turn)) for size in (3, 4, 5) for turn in range(size)]
+    turns += [(None, None, "a", "same")] * 6
+    result = rotate_perspectives(table(TURNS, turns[::-1]), SHORT, segment_turns=4)
+    rows = result.toArrow().to_pylist()
+    assert {(row["conv_id"], row["segment"]): "".join(trained(row)) for row in rows} == {
+        (3, 0): "0$1$2$",
+        (4, 0): "0$1$2$3$",
+        (5, 0): "0$1$2$3$",
+        (5, 1): "4$",
+        (None, 0): "same$" * 4,
+        (None, 1): "same$" * 2,
+    }
+
+
 def test_sample_matches_brute_force(spark, test_data):
     folder, conversations = test_data / "sf0.01", defaultdict(list)
     for turn in pq.read_table(folder / "conversations.parquet").sort_by("turn").to_pylist():

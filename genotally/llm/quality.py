@@ -4,6 +4,9 @@ Each rule votes good or bad, or abstains. Expectation-maximisation learns from t
 without any labels, how accurate each is on good and on bad documents (Dawid and Skene, "Maximum
 Likelihood Estimation of Observer Error-Rates Using the EM Algorithm", 1979). A document's votes
 then give the probability that it is good.
+
+Texts are measured twice, for the fit and for the verdict. Keeping the measures would save a pass,
+but joining them back would shuffle the whole corpus; this way only counts of vote patterns move.
 """
 
 import math
@@ -15,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from genotally.errors import InputError
-from genotally.llm.columns import attach, document_key
-from genotally.llm.text_signals import text_signals
-from genotally.llm.workspace import store
+from genotally.llm.columns import unused_name
+from genotally.llm.text_signals import SIGNALS, text_signals
 
 MAX_RULES = 12
 """The fit collects one count per pattern of votes, so at most 3 ** MAX_RULES rows."""
@@ -89,19 +91,19 @@ def judge_quality(
     same verdict, `doc_id` may be null, and an empty table stays empty.
     """
     rules = prose_rules() if rules is None else rules
-    measured = store(
-        documents.select(document_key().alias("key"), text_signals("text").alias("signals"))
-        .groupBy("key", "signals")
-        .count()
-        .select("key", "count", "signals.*")
+    signals = unused_name(documents, "signals")
+    measured = (
+        documents.withColumn(signals, text_signals("text"))
+        .withColumns({name: F.col(signals)[name] for name in SIGNALS})
+        .drop(signals)
         .withColumn("votes", F.struct(*(rule.alias(name) for name, rule in rules.items())))
     )
-    model = fit_label_model(measured)
+    model = fit_label_model(measured.select("votes", F.lit(1).alias("count")))
     n_words, repeats = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < _MIN_WORDS) | (100 * repeats > _MAX_REPEAT_PERCENT * n_words)
     judged = (
-        attach(documents, document_key(), measured.drop("count"))
-        .withColumns({"p_good": model.probability(F.col("votes")), "base_failed": base_failed})
+        measured.withColumn("p_good", model.probability(F.col("votes")))
+        .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= min_probability))
     )
     return judged, model

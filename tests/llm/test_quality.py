@@ -86,3 +86,10 @@ def test_odd_rows(documents, rng, like_a_cluster):
     ]
     assert_strangers_kept(judged)
     assert judge_quality(documents([]))[0].count() == 0
+
+
+def test_verdicts_take_one_pass_and_move_no_text(spark, test_data, capsys):
+    judged, _ = judge_quality(queries.read_corpus_table(spark, str(test_data / "sf0.001")))
+    judged.where("kept").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

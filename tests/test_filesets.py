@@ -14,14 +14,16 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from genotally import schemas
+from genotally.analysis.quality import person_totals
 from genotally.errors import InputError
 from genotally.functions.packed import unpacked
 from genotally.operators.slicing import slice_variants
 from genotally.plans.exports import export_filesets
 from genotally.queries import files
+from genotally.runtime.cells import flat_bytes
 from genotally.sinks.filesets import fileset_files
 from genotally.sources import pgen_records as pgen
-from genotally.sources.filesets import PgenFile
+from genotally.sources.filesets import PgenFile, deferred_calls
 from genotally.sources.release import read_release
 from genotally.sources.tables import read_tables
 from tests import plain_pgen
@@ -109,6 +111,19 @@ def test_each_stretch_of_records_takes_one_read():
     assert reads == [pgen.HEADER_BYTES, 49_900, 10_000]
 
 
+def test_many_records_are_decoded_as_one_matrix():
+    rng = np.random.default_rng(1)
+    mixes = rng.dirichlet([0.3] * 4, 300)
+    calls = np.array([rng.choice(4, 900, p=mix) for mix in mixes], dtype=np.int8)
+    dosages = np.where(rng.random(calls.shape) < 0.5, calls / 2, np.nan)
+    dosages[::3] = np.nan
+    kinds, records = pgen.encode_records(calls, dosages)
+    decoded = pgen.decode_records(kinds, flat_bytes(records, "uint8"), 900)
+    np.testing.assert_array_equal(decoded.calls, calls)
+    np.testing.assert_array_equal(decoded.dosages, dosages)
+    assert decoded.has_dosages.tolist() == [False, True, True] * 100
+
+
 def test_fixed_width_file():
     header = struct.pack("<3sIIB", b"\x6c\x1b\x02", 2, 5, 0x40)
     file = PgenFile(pa.BufferReader(header + bytes.fromhex("00 00 e4 01")))
@@ -198,3 +213,18 @@ def test_mismatched_files_are_errors(spark, table, tmp_path):
     (tmp_path / "A/chr1.psam").write_text("#IID\ni\nj\n")
     with pytest.raises(PythonException, match="does not match its variant and sample tables"):
         read_release(spark, pattern, "A", ["1"]).genotypes.collect()
+
+
+def test_totals_over_several_index_blocks_pass_no_calls_through_spark(spark, table, tmp_path):
+    n_rows = pgen.VARIANTS_PER_BLOCK + 2
+    genotypes = spark.range(n_rows).selectExpr(
+        *"id record_id, 'A' cohort, '1' chrom, id pos, '.' variant_id, 'A' ref_allele".split(", "),
+        *"'C' alt_allele, 'PASS' filter_status, '.' info, binary(null) ds".split(", "),
+        "if(id % 3 = 0, '00', '21') gt",
+    )
+    samples = table(schemas.SHARD_SAMPLES, [("A", "1", 0, "f", "a"), ("A", "1", 1, "f", "b")])
+    release = read_release(spark, export_filesets(genotypes, samples, str(tmp_path)), "A", ["1"])
+    records, fetch = deferred_calls(release)
+    assert not {"gt", "ds"} & set(records.columns)
+    totals = rows_of(person_totals(records, samples, fetch), "iid", "n_called", "alt_count")
+    assert totals == [("a", n_rows, n_rows // 3 * 4), ("b", n_rows, n_rows // 3 * 2)]

@@ -65,6 +65,16 @@ def test_regions_let_the_scan_skip_row_groups(spark, table, tmp_path, n_regions)
     assert rows_of(extract_regions(spark.read.parquet(str(path)), regions)) == [("1", 3, "0120")]
 
 
+def test_many_regions_leave_the_scan_short_enough_to_compile(table, tables, capsys):
+    spans = [(str(1 + n % 22), 100 * n, 100 * n + 10) for n in range(1000)]
+    kept = extract_regions(tables[0], table("chrom string, start_pos long, end_pos long", spans))
+    kept.collect()
+    kept.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM compiles no method of more than 8000 bytes.
+    assert max(map(int, sizes)) < 8000
+
+
 def test_nothing_over_the_limit_is_broadcast(tables, plan_of, like_a_cluster):
     genotypes, regions, weights = tables
     plan = plan_of(with_terms(slice_variants(genotypes, regions), usable_weights(weights)))

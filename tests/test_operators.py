@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from genotally import schemas
 from genotally.analysis.releases import shard_inventory
 from genotally.errors import InputError
-from genotally.functions.packed import packed, unpacked
+from genotally.functions.packed import packed, reordered_calls, unpacked
 from genotally.functions.samples import sample_name, split_sample_name
 from genotally.operators.conflicts import exclusion_list
 from genotally.operators.count_matrix import count_matrix
@@ -239,6 +239,13 @@ def test_count_matrix_in_blocks(scoring_case):
     assert [counts for _, _, counts in cells] == ["02", "0", "12", "0", "21", "0", ".0", "."]
 
 
+def test_rows_in_merged_order_need_no_places(table):
+    rows = [(0, "012", b""), (1, "012", bytes.fromhex("00000002 ffffffff")), (2, "2.", b"")]
+    picked = table("n int, gt string, places binary", rows).coalesce(1)
+    picked = picked.select("n", reordered_calls("gt", "places").alias("gt"))
+    assert rows_of(picked) == [(0, "012"), (1, "2."), (2, "2.")]
+
+
 def test_sample_names_split_only_at_one_delimiter(table):
     persons = table("fid string, iid string", [("F_1", "I_1"), ("a^b", "c")])
     split = persons.select(split_sample_name(sample_name()).alias("person")).select("person.*")

@@ -11,12 +11,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from genotally.runtime.memory import releasing
+
 Block = dict[str, np.ndarray | list[bytes] | int]
 
 
 def map_blocks(blocks: DataFrame, compute: Callable[[Block], Block], columns: str) -> DataFrame:
     """Replace each block's content by what `compute` makes of it, laid out as `columns`."""
 
+    @releasing
     def over_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
             yield block_row({"block": block["block"], **compute(block)})

@@ -23,6 +23,7 @@ from genotally.llm.words import Words, per_text, small_batches
 from genotally.llm.workspace import Workspace
 from genotally.runtime.broadcasts import LIMIT_SETTING, broadcast_if_small, fits_broadcast
 from genotally.runtime.cells import Cells
+from genotally.runtime.memory import releasing
 
 UNDETERMINED = "und"
 
@@ -149,6 +150,7 @@ def _features_of(words: pa.Array, n: int) -> tuple[np.ndarray, pa.Array]:
     return np.concatenate(owners), pa.concat_arrays(grams)
 
 
+@releasing
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         counts = pa.concat_tables(map(_word_counts, small_batches([batch])))

@@ -21,6 +21,7 @@ from genotally.llm.words import ranges, small_batches
 from genotally.llm.workspace import store
 from genotally.operators.ordering import with_rank
 from genotally.runtime.cells import Cells
+from genotally.runtime.memory import releasing
 
 _PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
 _NO_SUCH_GAP = 2**40
@@ -37,6 +38,7 @@ def cut_pieces(documents: DataFrame, encoder: Encoder, capacity: int, end_id: in
         raise InputError("A sequence must hold at least one token")
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             ids, bounds = shared.value.encode(batch["text"])

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from genotally.llm.blocks import Block, map_blocks, read_blocks
 from genotally.llm.workspace import Workspace
 from genotally.runtime.cells import Cells, flat_bytes
+from genotally.runtime.memory import releasing
 
 REQUEST = "records binary, is_multiple binary, places binary, sample array<binary>"
 """The columns that `RecordSort.request` fills."""
@@ -100,6 +101,7 @@ class RecordSort:
         shared = requests.sparkSession.sparkContext.broadcast(splitters.values)
         n_ranges = len(splitters.bounds)
 
+        @releasing
         def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_runs_by_range(block, shared.value, order) for block in read_blocks(batches))
 

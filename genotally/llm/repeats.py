@@ -27,6 +27,7 @@ from genotally.llm.record_sort import REQUEST, RecordSort, SortedRange, as_strin
 from genotally.llm.suffixes import repeated_prefixes
 from genotally.llm.words import mixed, ranges
 from genotally.llm.workspace import Workspace, store
+from genotally.runtime.memory import releasing
 
 _FINGERPRINT_BYTES, _DIGEST_BYTES = 6, 10
 _WINDOWS_AT_ONCE = 2**14
@@ -93,6 +94,7 @@ def _compare_pieces(
 ) -> DataFrame:
     """Blocks whose `answers` say which pieces are repeated whole, and which need sorting."""
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for excerpts in _excerpts(batches, length, block_bytes):
             n_windows, records = _pieces(excerpts, length)
@@ -176,6 +178,7 @@ def _is_first(places: np.ndarray) -> np.ndarray:
 def _strings(texts: DataFrame, undecided: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """The undecided spans as blocks for `suffixes`, in which exactly their windows are wanted."""
 
+    @releasing
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for excerpts in _excerpts(batches, length, block_bytes):
             symbols = np.frombuffer(excerpts.data, np.uint8)[:, None]
@@ -198,6 +201,7 @@ def _strings(texts: DataFrame, undecided: DataFrame, length: int, block_bytes: i
 def _spans(answered: DataFrame, flag: int, length: int) -> DataFrame:
     """The `key`, `start` and `end` of the bytes under each run of windows with the flag."""
 
+    @releasing
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in read_blocks(batches):
             *key, start, n_windows = block["origins"].T

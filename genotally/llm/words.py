@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from genotally.runtime.cells import Cells, flat_bytes
+from genotally.runtime.memory import releasing
 
 _SLICE_BYTES = 2**21
 # The multipliers of the SplitMix64 finalizer.
@@ -74,11 +75,13 @@ def word_count(text: Column | str) -> Column:
 def per_text(compute: Callable[[pa.Array], pa.Array], kind: str, text: Column | str) -> Column:
     """A column of type `kind` that `compute` makes from a few megabytes of texts at a time."""
 
-    def over_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in _slices(texts)])
+    @releasing
+    def over_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[rows]) for rows in _slices(texts)])
 
     # Spark would otherwise run the function again for each filter on its result.
-    return F.arrow_udf(over_batch, kind).asNondeterministic()(text)
+    return F.arrow_udf(over_task, kind).asNondeterministic()(text)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,7 @@ class Encoder:
         texts = texts.fill_null("")
         if not self._by_words:
             return Cells.of([np.array(self._ids(text), "<u4") for text in texts.to_pylist()])
-        words = _cut_into_words(texts)
+        words = _cut_into_words(texts, self._opens_word)
         distinct = words.distinct.to_numpy(zero_copy_only=False).tolist()
         known = map(self._remembered.get, distinct)
         ids = [found or self._learn(word) for word, found in zip(distinct, known)]
@@ -63,6 +63,12 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _opens_word(self) -> np.ndarray:
+        """The bytes that surely start a word. White space before an added token ends a text."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return _OPENS_WORD & ~np.isin(_BYTES, [token.content.encode()[0] for token in added])
+
     @cached_property
     def _spellings(self) -> list[str]:
         """What has become of each Latin-1 character when it reaches the tokenizer's model."""
@@ -87,12 +93,12 @@ class Encoder:
         return encoded
 
 
-def _cut_into_words(texts: pa.Array) -> Words:
+def _cut_into_words(texts: pa.Array, opens_word: np.ndarray) -> Words:
     """Cut before the white space character that precedes a word, after it unless it is a space,
     and between a letter and a punctuation mark."""
     data, bounds = flat_bytes(texts, "uint8")
     marks = np.flatnonzero(data[1:-1] <= ord("?")) + 1
-    gaps = marks[_IS_SPACE[data[marks]] & _OPENS_WORD[data[marks + 1]]]
+    gaps = marks[_IS_SPACE[data[marks]] & opens_word[data[marks + 1]]]
     stops = marks[_IS_PUNCTUATION[data[marks]] & _IS_LETTER[data[marks - 1]]]
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     for places in bounds, gaps, gaps[data[gaps] != ord(" ")] + 1, stops:

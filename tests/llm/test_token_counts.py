@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -33,6 +33,7 @@ def test_encoder_gives_the_ids_of_whole_texts(file, by_words):
 
     @settings(max_examples=300, deadline=None, database=None)
     @given(TEXTS)
+    @example(["\n\n<|endoftext|>"])
     def agree(texts):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         found = encoder.encode(pa.array(texts, pa.string())).rows()

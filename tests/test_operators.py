@@ -14,7 +14,13 @@ from genotally.functions.samples import sample_name, split_sample_name
 from genotally.operators.conflicts import exclusion_list
 from genotally.operators.count_matrix import count_matrix
 from genotally.operators.genome import Genome
-from genotally.operators.matching import ambiguous_matches, meet_weights, weight_statuses
+from genotally.operators.matching import (
+    ambiguous_matches,
+    match_counts,
+    meet_weights,
+    used_variants,
+    weight_statuses,
+)
 from genotally.operators.merging import align_calls
 from genotally.operators.normalization import check_ref, normalize_variants, repair_swaps
 from genotally.operators.ordering import max_so_far, min_from_here, sum_so_far, with_running
@@ -200,6 +206,18 @@ def test_weight_statuses(scoring_case):
     ]
 
 
+def test_a_variant_with_weights_for_several_alleles_is_used_once(table, scoring_case):
+    genotypes, samples, _ = scoring_case
+    snp, indel = "chr1:2:C:T", "chr1:5:GA:G"
+    lines = [("w", snp, "C"), ("w", snp, "T"), ("w", indel, "G"), ("v", snp, "T"), ("v", snp, "A")]
+    weights = table(schemas.WEIGHT_LISTS, [(n, *line, 1.0) for n, line in enumerate(lines)])
+    met = meet_weights(weights, genotypes)
+    used = rows_of(used_variants(met), "list_name", "variant_id")
+    assert used == [("v", snp), ("w", snp), ("w", indel)]
+    counts = match_counts(weights, met, samples).where(F.col("cohort") == "A")
+    assert rows_of(counts, "list_name", "n_variants_used") == [("v", 1), ("w", 2)]
+
+
 def test_repeats_are_reported_and_only_the_first_counts(table, scoring_case):
     genotypes, samples, weights = scoring_case
     later_row = (9, "A", "1", 5, "chr1:5:GA:G", "GA", "G", None, None, [2, 2, 2, 2])

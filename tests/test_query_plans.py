@@ -7,16 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from genotally.functions.file_names import escape_name
 from genotally.operators.cohorts import cohort_names
 from genotally.operators.conflicts import exclusion_list
 from genotally.operators.normalization import normalize_variants
-from genotally.operators.regions import extract_regions
+from genotally.operators.regions import RegionIndex, extract_regions, usable_regions
 from genotally.operators.scoring import with_terms
 from genotally.operators.slicing import slice_variants
 from genotally.operators.weights import usable_weights
 from genotally.plans import stages
 from genotally.queries import scores
+from genotally.sinks.lists import region_file
+from genotally.sinks.results import used_variant_files
 from genotally.sinks.run_folder import RunFolder
+from genotally.sources.shards import Release
 from genotally.sources.tables import read_genome_tables, read_tables
 from tests.comparison import rows_of
 
@@ -39,6 +43,18 @@ def shuffles_calls(plan):
     return bool(re.search(r"\) Exchange\nInput .*\bgt#", plan))
 
 
+def with_read_count(rows):
+    """The rows, and an accumulator that grows by one whenever Spark reads one of them."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), n_read
+
+
 def test_slicing_normalizing_and_matching_shuffle_no_calls(spark, odd_study, tables, plan_of):
     genotypes, regions, weights = tables
     sliced = slice_variants(genotypes, regions)
@@ -104,6 +120,36 @@ def test_normalizing_reads_each_row_s_calls_once(spark, odd_study, tmp_path):
     assert n_read.value == genotypes.count()
 
 
+def test_slices_get_their_sample_lists_without_another_scan(spark, odd_study, tmp_path):
+    names = "genotypes", "shard_samples", "target_regions"
+    genotypes, samples, regions = read_tables(spark, odd_study, *names)
+    counted, n_read = with_read_count(genotypes)
+    run = RunFolder(spark, f"file://{tmp_path}", cohort_names(genotypes, samples))
+    run.publish(stages.slice_stage(Release(counted, samples), RegionIndex(usable_regions(regions))))
+    assert n_read.value == 2 * genotypes.count()
+
+    listed = slice_variants(genotypes, regions).join(samples, ["cohort", "chrom"], "left_semi")
+    assert set(tmp_path.rglob("*.psam")) == {
+        tmp_path / escape_name(f"{cohort}/slice/chr{chrom}.psam")
+        for cohort, chrom in rows_of(listed, "cohort", "chrom")
+    }
+
+
+def test_matching_rows_to_their_terms_reads_the_weights_once(tables):
+    genotypes, _, weights = tables
+    counted, n_read = with_read_count(weights)
+    assert with_terms(genotypes, usable_weights(counted)).count() > 0
+    assert n_read.value == weights.count()
+
+
+def test_long_files_are_sorted_by_stored_keys(tables, plan_of):
+    genotypes, regions, _ = tables
+    for files in (used_variant_files(genotypes), region_file(regions, "all.bed")):
+        plan = plan_of(files.rows.sortWithinPartitions(*files.order))
+        (keys,) = re.findall(r"Arguments: .* ASC .*", plan)
+        assert "find_in_set" not in keys
+
+
 def test_decisions_about_variants_read_no_calls(spark, odd_study, tables, plan_of):
     for result in (exclusion_list(tables[0]), scores.match_report(spark, odd_study)):
         plan = plan_of(result)
